@@ -58,6 +58,12 @@ def replay(
     )
 
 
+def chained_modes(loads: DataFrame, pages: DataFrame, limits: FeedLimits = FeedLimits()) -> DataFrame:
+    """Like ``decide_modes``, but from the state that each load finds in its chain."""
+    page_cap = F.expr(f"IF(load_mode = 'full', {limits.full_pages}, {limits.incremental_pages})")
+    return materialize(replay(loads, pages, limits).drop("kept", "saved_mark").withColumn("page_cap", page_cap))
+
+
 def _with_rules(loads: DataFrame, pages: DataFrame, limits: FeedLimits) -> DataFrame:
     """Add ``thresholds``, one per valid record, and ``rules``, by ascending ``below``."""
     longest_reach = loads.select("load_id", "requested_mode", F.lit(limits.full_pages).alias("page_cap"))

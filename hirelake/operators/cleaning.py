@@ -107,9 +107,9 @@ def batch_status(
     )
 
 
-def load_days(batches: DataFrame) -> Column:
+def load_days(raw: DataFrame) -> Column:
     """All load days as one list; the calendar bounds its length."""
-    return batches.agg(F.collect_set("load_date")).scalar()
+    return raw.agg(F.collect_set("load_date")).scalar()
 
 
 @dataclass(frozen=True)

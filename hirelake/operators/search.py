@@ -38,12 +38,13 @@ def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: Sequence[s
     ``score`` grows with the logarithm of each word's occurrences. Only the vocabulary is stemmed,
     not every entry of the index.
     """
+    stem = portuguese_stem("word")
     wanted = (
         index.sparkSession.range(1, numPartitions=1)
         .select(F.explode(literal_list(searches)).alias("search"))
         .withColumn("word", F.explode(words("search")))
         .transform(_without_stop_words, stop_words)
-        .transform(with_costly_column, "stem", stem := portuguese_stem("word"))
+        .transform(with_costly_column, "stem", stem)
         .groupBy("search")
         .agg(F.collect_set("stem").alias("stems"))
         .selectExpr("search", "size(stems) AS stems_wanted", "explode(stems) AS stem")

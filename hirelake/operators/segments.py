@@ -19,10 +19,13 @@ def assign_segments(postings: DataFrame, segments: int = 10, seed: int = 1) -> D
     """
     skilled = with_costly_column(postings, "skills", skill_set("skills_tech")).where("size(skills) > 0")
     baskets = materialize(skill_baskets(postings))
-    if baskets.isEmpty():
+    # Spark's k-means fails if it starts with fewer centres than k. Drawing them from the different
+    # skill sets at random always yields that many.
+    k = min(segments, baskets.count())
+    if k < 2:
         return skilled.withColumn("segment", F.lit(0))
     vectorizer = CountVectorizer(inputCol="skills", outputCol="features").fit(baskets)
-    k_means = KMeans(k=segments, seed=seed, weightCol="postings", predictionCol="segment")
+    k_means = KMeans(k=k, initMode="random", seed=seed, weightCol="postings", predictionCol="segment")
     return k_means.fit(vectorizer.transform(baskets)).transform(vectorizer.transform(skilled)).drop("features")
 
 

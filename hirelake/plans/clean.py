@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import cleaning
 from hirelake.operators.cleaning import POSTING_OF_BOARD, PROCESSORS, Processor
-from hirelake.operators.relational import conform, join_on, latest_per_key
+from hirelake.operators.relational import conform, join_on, latest_per_key, union_all
 from hirelake.operators.terms import Dictionary
 from hirelake.plans.lake import Lake
 from hirelake.schemas import CLEAN_POSTINGS, RAW_POSTINGS
@@ -76,7 +76,14 @@ def rebuild_clean(
     rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
     with scratch_folder(lake.spark) as scratch:
         rows = scratch.keep(rows)
-        replace_matching(lake.clean, rows, rows.select("source_name").distinct())
+        rebuilt = rows.select("source_name").distinct()
+        stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
+        if dict(stored.dtypes) == dict(rows.dtypes):
+            replace_matching(lake.clean, rows, rebuilt)
+        else:
+            # Columns of an older schema last only as long as a board that was not rebuilt.
+            others = join_on(stored, rebuilt, ["source_name"], "left_anti")
+            lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
     return report
 
 

@@ -18,18 +18,24 @@ from hirelake.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def ingest(lake: Lake, inputs: Inputs, mode: str = "auto", limits: FeedLimits = FeedLimits()) -> DataFrame:
+def ingest(
+    lake: Lake, inputs: Inputs, mode: str = "auto", chained: bool = False, limits: FeedLimits = FeedLimits()
+) -> DataFrame:
     """Apply the enabled boards' loads that are not done yet, and return a summary of each.
 
+    A load is judged by the checkpoint that it found when it was fetched; with ``chained``, by the one
+    that the pending load before it leaves.
+
     Rows are written before checkpoints and carry their ``load_id``. A run that stops in between is
     simply repeated, and replaces the rows that it had written. Whatever a board sends, at worst its
     own loads keep nothing.
     """
-    pending = lake.checkpoints.pending(loads.enabled_loads(inputs.read("feed_loads"), inputs.read("feed_sources")))
-    modes = materialize(loads.decide_modes(loads.request_mode(pending, mode), limits))
-    pages = join_on(inputs.read_spread("feed_pages"), modes, ["load_id"], "left_semi")
+    enabled = loads.enabled_loads(inputs.read("feed_loads"), inputs.read("feed_sources"))
+    pending = materialize(lake.checkpoints.pending(loads.request_mode(enabled, mode)))
+    pages = join_on(inputs.read_spread("feed_pages"), pending, ["load_id"], "left_semi")
+    modes = backlog.chained_modes(pending, pages, limits) if chained else loads.decide_modes(pending, limits)
     seen = loads.seen_records(modes, feeds.parse_responses(pages), limits)
-    if modes.isEmpty():
+    if pending.isEmpty():
         log.info("no load is pending")
         return loads.summarize(modes, seen)
     with scratch_folder(lake.spark) as scratch:
@@ -47,11 +53,3 @@ def _write_rows(raw: Table, kept: DataFrame, summary: DataFrame) -> None:
     surviving = join_on(kept, reloads, ["source_name"], "left").where(F.isnull("reload") | (turn >= F.col("reload")))
     rows = surviving.select(*RAW_POSTINGS, "load_id")
     replace_matching(raw, rows, reloads.select("source_name"), summary.select("load_id"))
-
-
-def replay_backlog(lake: Lake, inputs: Inputs, limits: FeedLimits = FeedLimits()) -> DataFrame:
-    """Run each enabled board's loads as a chain, store the final checkpoints and return each load's outcome."""
-    chained = loads.enabled_loads(inputs.read("feed_loads"), inputs.read("feed_sources"))
-    outcomes = materialize(backlog.replay(chained, inputs.read_spread("feed_pages"), limits))
-    lake.checkpoints.record(lake.checkpoints.pending(outcomes).withColumnRenamed("saved_mark", "newest_seen"))
-    return outcomes

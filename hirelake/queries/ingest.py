@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import feeds, loads
-from hirelake.plans.ingest import ingest, replay_backlog
+from hirelake.operators import backlog, feeds, loads
+from hirelake.plans.ingest import ingest
 from hirelake.queries.setting import new_lake, read, read_spread
 from hirelake.schemas import POSTING_FIELDS, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
+from hirelake.sources.scratch import materialize
 
 
 def _dated_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feeds.parse_responses(read_spread(spark, sf_dir, "feed_pages"), ["posting_id", "published_date"])
 
 
+def _enabled_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return loads.enabled_loads(read(spark, sf_dir, "feed_loads"), read(spark, sf_dir, "feed_sources"))
+
+
 def feed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every usable response, under the declared schema."""
     records = feeds.unnest_records(feeds.parse_responses(read_spread(spark, sf_dir, "feed_pages")))
@@ -56,8 +61,7 @@ def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checkpoint of each enabled board after its loads, saved and read back."""
-    enabled = loads.enabled_loads(read(spark, sf_dir, "feed_loads"), read(spark, sf_dir, "feed_sources"))
-    modes = loads.decide_modes(enabled)
+    modes = loads.decide_modes(_enabled_loads(spark, sf_dir))
     store = new_lake(spark).checkpoints
     store.record(loads.summarize(modes, loads.seen_records(modes, _dated_responses(spark, sf_dir))))
     return store.read().drop("checkpoint_json")
@@ -78,4 +82,6 @@ def raw_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scheduled_load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loads as a backlog, in which each resumes from the checkpoint that the one before left."""
-    return replay_backlog(new_lake(spark), Inputs(spark, sf_dir)).drop("started_at")
+    outcomes = materialize(backlog.replay(_enabled_loads(spark, sf_dir), read_spread(spark, sf_dir, "feed_pages")))
+    new_lake(spark).checkpoints.record(outcomes.withColumnRenamed("saved_mark", "newest_seen"))
+    return outcomes.drop("started_at")

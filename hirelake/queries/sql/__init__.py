@@ -13,6 +13,16 @@ _STATEMENTS = {
     if file.name.endswith(".sql")
 }
 
+# Queries that are one job run on the result of another: a file, and what stands in for names in it.
+_CHAINS = {
+    "stream_serving_sync": ("serving_sync_job", {"clean_layer": "servable_clean_layer"}),
+    "end_to_end_run": ("serving_sync_job", {"clean_layer": "clean_layer_after_run"}),
+    "clean_layer_after_run": ("appended_clean_layer", {"raw_layer": "raw_ingest_job"}),
+    "end_to_end_full_run": ("skills_monitor", {"clean_layer": "clean_layer_after_reload"}),
+    "clean_layer_after_reload": ("rebuilt_clean_layer", {"raw_layer": "raw_layer_after_reload"}),
+    "raw_layer_after_reload": ("raw_ingest_job", {"requested_loads": "full_loads"}),
+}
+
 
 def with_dependencies(statement: str, **stand_ins: str) -> str:
     """The statement with the files that it selects from as common table expressions.
@@ -29,18 +39,11 @@ def with_dependencies(statement: str, **stand_ins: str) -> str:
     return f"WITH {',\n'.join(parts)}\nSELECT * FROM result\n"
 
 
+def has_statement(name: str) -> bool:
+    return name in _STATEMENTS or name in _CHAINS
+
+
 def statement(name: str) -> str:
     """The complete SQL for the query of that name."""
-
-    def of(file: str, **stand_ins: str) -> str:
-        return with_dependencies(_STATEMENTS[file], **stand_ins)
-
-    if name == "end_to_end_run":
-        cleaned = of("clean_day_job", raw_layer=of("raw_ingest_job"))
-        return of("serving_sync_job", clean_layer=of("appended_clean_layer", clean_day_job=cleaned))
-    if name == "end_to_end_full_run":
-        rebuilt = of("clean_rebuild_job", raw_layer=of("raw_ingest_job", requested_loads=of("full_loads")))
-        return of("skills_monitor", clean_layer=of("rebuilt_clean_layer", clean_rebuild_job=rebuilt))
-    if name == "stream_serving_sync":
-        return of("serving_sync_job", clean_layer=of("servable_clean_layer"))
-    return of(name)
+    file, stand_ins = _CHAINS.get(name, (name, {}))
+    return with_dependencies(_STATEMENTS[file], **{view: statement(other) for view, other in stand_ins.items()})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.queries.setting import RUN_TIME, dictionary, new_lake, read
+from hirelake.queries.setting import RUN_TIME, new_lake, read
 from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.streaming import feed, monitors, postings
@@ -16,16 +16,15 @@ def _stream(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table that the valid records of all landed responses were streamed into."""
     lake = new_lake(spark)
-    pages, loads = _stream(spark, sf_dir, "feed_pages"), read(spark, sf_dir, "feed_loads")
-    feed.ingest_responses(pages, loads, lake).awaitTermination()
+    feed.ingest_responses(_stream(spark, sf_dir, "feed_pages"), Inputs(spark, sf_dir), lake).awaitTermination()
     return lake.raw.read()
 
 
 def stream_feed_to_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dimension after streaming all landed responses through the raw and clean layers."""
     lake = new_lake(spark)
-    pages, loads = _stream(spark, sf_dir, "feed_pages"), read(spark, sf_dir, "feed_loads")
-    job = feed.feed_to_dimension(pages, loads, dictionary(spark, sf_dir), lake, interval=None, clock=lambda: RUN_TIME)
+    pages = _stream(spark, sf_dir, "feed_pages")
+    job = feed.feed_to_dimension(pages, Inputs(spark, sf_dir), lake, interval=None, clock=lambda: RUN_TIME)
     job.awaitTermination()
     return lake.posting_dimension.read()
 
@@ -76,5 +75,5 @@ def stream_skills_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A live skill monitor over the raw stream, in which each posting counts once."""
     lake = new_lake(spark)
     raw = _stream(spark, sf_dir, "raw_postings")
-    monitors.keep_skills_monitor(raw, dictionary(spark, sf_dir), lake).awaitTermination()
+    monitors.keep_skills_monitor(raw, Inputs(spark, sf_dir), lake).awaitTermination()
     return lake.live_skills_monitor.read()

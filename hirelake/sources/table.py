@@ -131,6 +131,13 @@ class Table:
         """The partitions that gained or lost files after the given version."""
         return set(map(_partition_of, set(self.version().folders) ^ set(self.version(number).folders)))
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older versions name, which a retention job may remove."""
+        history = self.history()
+        expired = {folder for version in history[:-keep_versions] for folder in version.folders}
+        in_use = {folder for version in history[-keep_versions:] for folder in version.folders}
+        return [f"{self.path}/data/{folder}" for folder in sorted(expired - in_use)]
+
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and the schema."""
         self._publish("overwrite", self.version(), rows, dict(rows.dtypes), [], marks)

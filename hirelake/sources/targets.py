@@ -1,8 +1,11 @@
 """The keyed targets that postings are served from: a table in the lake, or one in a SQL database."""
 
+import sqlite3
 from collections.abc import Callable, Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
+from importlib import import_module
 from itertools import batched
 from typing import Any, Protocol
 
@@ -18,6 +21,7 @@ from hirelake.sources.table import Table
 
 SERVING_PARTITION = "published_month"
 
+_SQLITE = "sqlite:///"
 _SQL_TYPES = {"string": "TEXT", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP", "date": "DATE"}
 
 
@@ -54,6 +58,14 @@ class DatabaseTarget:
     rows_per_commit: int = 1000
     connections: int = 8
 
+    @classmethod
+    def from_url(cls, url: str) -> "DatabaseTarget":
+        """A target for ``postgresql://…``, or for ``sqlite:///<file>`` in a local session."""
+        if url.startswith(_SQLITE):
+            return cls(partial(sqlite3.connect, url.removeprefix(_SQLITE)), placeholder="?", connections=1)
+        # psycopg is optional, so it is imported only on connecting.
+        return cls(lambda: import_module("psycopg").connect(url))
+
     def upsert(self, rows: DataFrame) -> None:
         self._prepare_table()
         connect, statement, rows_per_commit = self.connect, self._upsert_statement(), self.rows_per_commit

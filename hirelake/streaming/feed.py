@@ -14,6 +14,7 @@ from hirelake.operators.relational import join_on, latest_per_key
 from hirelake.operators.terms import Dictionary
 from hirelake.plans.lake import Lake
 from hirelake.schemas import CLEAN_POSTINGS, DIMENSION, RAW_POSTINGS
+from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import refresh, upsert
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Marks
@@ -28,36 +29,39 @@ STREAMED_RAW = {
 _ARRIVAL_ORDER = ("ingested_at", "page_id", "record_pos")
 
 
-def validated_records(pages: DataFrame, loads: DataFrame) -> DataFrame:
-    """The stamped, valid records of all usable responses, with their load's board if it is known."""
-    responses = join_on(feeds.parse_responses(pages), loads.select("load_id", "source_name"), ["load_id"], "left")
+def validated_records(responses: DataFrame, loads: DataFrame) -> DataFrame:
+    """The stamped, valid records of parsed responses, with their load's board if it is known."""
+    responses = join_on(responses, loads.select("load_id", "source_name"), ["load_id"], "left")
     records = feeds.with_published_at(feeds.unnest_records(responses)).where("published_at IS NOT NULL")
     return feeds.stamp(records).select(*STREAMED_RAW)
 
 
-def ingest_responses(pages: DataFrame, loads: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
-    """Append the valid records of each landed response to the raw table, once."""
+def ingest_responses(pages: DataFrame, inputs: Inputs, lake: Lake, interval: int | None = None) -> StreamingQuery:
+    """Append the valid records of each landed response to the raw table, once.
+
+    The loads are read anew for every batch, since they keep landing too.
+    """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         if not lake.raw.has_applied(marks):
-            lake.raw.append(validated_records(batch, loads), marks)
+            lake.raw.append(validated_records(batch, inputs.read("feed_loads")), marks)
 
-    return for_each_batch(pages, apply, lake.stream_checkpoint("ingest_responses"), interval)
+    return for_each_batch(feeds.parse_responses(pages), apply, lake.stream_checkpoint("ingest_responses"), interval)
 
 
 def feed_to_dimension(
     pages: DataFrame,
-    loads: DataFrame,
-    dictionary: Dictionary,
+    inputs: Inputs,
     lake: Lake,
     interval: int | None = RUN_INTERVAL_SECONDS,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
     """Pass landed responses through the raw and clean layers into the posting dimension."""
+    dictionary = Dictionary.from_table(inputs.read("term_lists"))
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         with scratch_folder(lake.spark) as scratch:
-            records = scratch.keep(validated_records(batch, loads))
+            records = scratch.keep(validated_records(batch, inputs.read("feed_loads")))
             if not lake.raw.has_applied(marks):
                 lake.raw.append(records, marks)
             cleaned = (
@@ -68,4 +72,4 @@ def feed_to_dimension(
             upsert(lake.clean, cleaned, ["posting_id"], _ARRIVAL_ORDER)
         refresh(lake.posting_dimension, lake.clean, lambda rows: rows.select(*DIMENSION))
 
-    return for_each_batch(pages, apply, lake.stream_checkpoint("feed_to_dimension"), interval)
+    return for_each_batch(feeds.parse_responses(pages), apply, lake.stream_checkpoint("feed_to_dimension"), interval)

@@ -11,6 +11,7 @@ from hirelake.operators.relational import join_on, latest_per_key
 from hirelake.operators.tagging import tag
 from hirelake.operators.terms import Dictionary
 from hirelake.plans.lake import Lake
+from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import add_counts, merge_rows, refresh, upsert
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Marks, Table
@@ -62,6 +63,7 @@ def keep_ingest_volume(raw: DataFrame, lake: Lake, interval: int | None = None)
 
 def keep_market_trends(clean: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
     """Keep the market trends exact by adding up rows per company and recounting the changed months."""
+    clean = clean.select(*analytics.MARKET_GROUP, "company")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         add_counts(lake.postings_per_company, analytics.postings_per_company(batch), "new_postings", marks)
@@ -70,10 +72,10 @@ def keep_market_trends(clean: DataFrame, lake: Lake, interval: int | None = None
     return for_each_batch(clean, apply, lake.stream_checkpoint("market_trends"), interval)
 
 
-def keep_skills_monitor(
-    raw: DataFrame, dictionary: Dictionary, lake: Lake, interval: int | None = None
-) -> StreamingQuery:
+def keep_skills_monitor(raw: DataFrame, inputs: Inputs, lake: Lake, interval: int | None = None) -> StreamingQuery:
     """Keep a skill monitor in which each posting counts once: a newer version withdraws the older one."""
+    dictionary = Dictionary.from_table(inputs.read("term_lists"))
+    raw = raw.select(*POSTING_OF_BOARD, "ingested_at", "load_date", "title", "description")
 
     def mentions(postings: DataFrame, sign: int) -> DataFrame:
         return analytics.skill_mentions(postings).selectExpr(*analytics.SKILL_GROUP, f"{sign}L AS total_postings")

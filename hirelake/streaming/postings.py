@@ -41,11 +41,11 @@ def record_publications(raw: DataFrame, lake: Lake, interval: int | None = None)
     """Append each publication once per load day, however late it is delivered again."""
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        arrived = with_load_month(batch.select(*PUBLICATION))
+        arrived = with_load_month(batch)
         known = lake.publications.read_or_empty(dict(arrived.dtypes), lake.publications.partitions_of(arrived))
         lake.publications.append(join_on(arrived.distinct(), known, PUBLICATION, "left_anti"))
 
-    return for_each_batch(raw, apply, lake.stream_checkpoint("record_publications"), interval)
+    return for_each_batch(raw.select(*PUBLICATION), apply, lake.stream_checkpoint("record_publications"), interval)
 
 
 def keep_latest(raw: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:

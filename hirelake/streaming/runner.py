@@ -38,8 +38,8 @@ def replay_table(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:
     table = inputs.read(name)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        folder, files = f"{ScratchFolder(spark).path}/{name}", batches
-        rows_per_file = ceil(table.count() / batches)
+        folder = f"{ScratchFolder(spark).path}/{name}"
+        rows_per_file = ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.save(folder, inputs.file_format, maxRecordsPerFile=rows_per_file)
         files = len(spark.read.load(folder, inputs.file_format, table.schema).inputFiles())
     return read_landed(spark, folder, INPUT_TABLES[name], inputs.file_format, ceil(files / batches))
@@ -60,7 +60,8 @@ def for_each_batch(
     """Call ``apply`` with each batch and the marks that identify it.
 
     Spark repeats the last batch after a stop. A write that must not happen twice stores the marks
-    with its rows, and is skipped if the table has applied them.
+    with its rows, and is skipped if the table has applied them. Columns are not pruned across the
+    batch, so ``stream`` should hold only those that ``apply`` needs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
