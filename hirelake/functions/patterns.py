@@ -6,8 +6,9 @@ share their prefixes, and cheap look-aheads dismiss most positions before any te
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Collection, Iterable
-from itertools import groupby
+from itertools import chain, groupby
 from string import ascii_lowercase
 
 # U+10000 is a letter anyway. Naming it makes Java's look-behinds step over whole code points.
@@ -16,9 +17,7 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 NEVER = "(?!)"
 
 _BOUNDARY = f"(?:(?<!{WORD_CHAR})(?={WORD_CHAR})|(?<={WORD_CHAR})(?!{WORD_CHAR}))"
-# Java tests a spelled-out character class by table lookup, several times faster than a range.
-_NOT_INSIDE_A_WORD = f"(?<![{ascii_lowercase}](?=[{ascii_lowercase}]))"
-_GUARDED_CHARACTERS = 4
+_LENGTH_CLASSES = (4, 6)
 
 
 def any_of(terms: Iterable[str]) -> str:
@@ -35,11 +34,18 @@ def any_of(terms: Iterable[str]) -> str:
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-def _guard(terms: Collection[str]) -> str:
-    """A look-ahead that fails wherever the next few characters cannot begin any of the terms."""
-    leading = zip(*(term[:_GUARDED_CHARACTERS] for term in terms))
-    classes = "".join(f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in leading)
-    return f"(?={classes})" if terms else NEVER
+def _shape(terms: Iterable[str]) -> str:
+    """One character class per place that all the terms have: a quick test that each of them passes."""
+    return "".join(f"[{re.escape(''.join(sorted(set(column))))}]" for column in zip(*terms))
+
+
+def _guard(terms: Iterable[str]) -> str:
+    """A look-ahead that fails quickly at most places where none of the terms begins.
+
+    Short, medium and long terms are tested apart, so that a short one doesn't blunt the whole test.
+    """
+    by_length = groupby(sorted(terms, key=len), key=lambda term: bisect_right(_LENGTH_CLASSES, len(term)))
+    return f"(?={'|'.join(_shape(alike) for _, alike in by_length)})"
 
 
 def term_pattern(terms: Collection[str]) -> str:
@@ -47,25 +53,30 @@ def term_pattern(terms: Collection[str]) -> str:
 
     A phrase (a term with a space) fits anywhere. A single term needs a word boundary at both ends.
     """
-    phrases = [term for term in terms if " " in term]
-    singles = [term for term in terms if " " not in term]
-    phrase = _guard(phrases) + any_of(phrases)
-    single = _NOT_INSIDE_A_WORD + _guard(singles) + _BOUNDARY + any_of(singles) + _BOUNDARY
-    return f"{_guard(terms)}(?:{phrase}|{single})"
+    phrases = any_of(term for term in terms if " " in term)
+    singles = any_of(term for term in terms if " " not in term)
+    return f"(?={_shape(terms)}){_guard(terms)}(?:{phrases}|{_BOUNDARY}{singles}{_BOUNDARY})"
 
 
 def standalone_pattern(terms: Collection[str]) -> str:
     """The longest term that touches no word character on either side, so ``c++`` can be found."""
-    return f"{_NOT_INSIDE_A_WORD}{_guard(terms)}(?<!{WORD_CHAR}){any_of(terms)}(?!{WORD_CHAR})"
-
+    return f"(?<!{WORD_CHAR}){any_of(terms)}(?!{WORD_CHAR})"
 
-def cue(term: str) -> str:
-    """The tail of a term that follows no ASCII letter wherever ``term_pattern`` matches the term."""
-    if " " in term:
-        return term.split(" ", 1)[1]
-    return term if term[0] in ascii_lowercase else term[1:]
 
+def passage_pattern(terms: Collection[str]) -> str:
+    """The stretches of a text that hold terms, each with the character before it.
 
-def cue_pattern(terms: Iterable[str]) -> str:
-    """Capture, as group 1, the longest cue after each character that is no ASCII letter."""
-    return f"[^{ascii_lowercase}](?=({any_of(map(cue, terms))}))"
+    Terms are tried once per word here, not once per character. A passage begins at a word that is
+    itself a term, or behind which a term goes on with a space or sign, as ' mart' does in
+    'metadata mart'. It lasts until a word ends and no term can go on. So every occurrence of a term
+    lies within one passage, with the word boundaries that it has in the text, which must begin with
+    a character that is in no term.
+    """
+    letters = set(ascii_lowercase).union(filter(str.isalnum, "".join(terms)))
+    letter = "".join(sorted(letters))
+    tails = {term: [term[place:] for place, sign in enumerate(term) if sign not in letters] for term in terms}
+    words = [term for term in terms if not tails[term]]
+    first_tails = [own[0] for own in tails.values() if own]
+    is_term = f"{_guard(words)}{any_of(words)}(?![{letter}])"
+    starts_term = f"[{letter}]*+{_guard(first_tails)}{any_of(first_tails)}"
+    return f"[^{letter}](?={is_term}|{starts_term})(?:[{letter}]++|{any_of(chain(*tails.values()))}|{WORD_CHAR})++"

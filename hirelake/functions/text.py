@@ -1,16 +1,15 @@
 """Cleaning and splitting of free text."""
 
-import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from string import ascii_lowercase, digits
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.patterns import WHITE_SPACE, WORD_CHAR, any_of
+from hirelake.functions.patterns import WHITE_SPACE, WORD_CHAR, any_of, passage_pattern
 
-# The only characters that survive in the search text.
+# The only characters that survive in the search text. Spelled out, Java tests them faster than as ranges.
 SEARCH_ALPHABET = ascii_lowercase + digits + "áéíóúç"
 
 HTML_TAG = "</?[A-Za-z][^<>]*+>"
@@ -21,19 +20,14 @@ _MAY_BE_DECOMPOSED = r"[^\x00-\x{2FF}]"
 
 
 def _runs_to_space(text: Column | str, character: str) -> Column:
-    """Turn each run of a character class into one space, without rewriting lone spaces."""
-    return F.regexp_replace(text, f"{character}(?:{character}++|(?<! ))", " ")
+    """Turn each run of a character class into one space, passing over the lone space before a word."""
+    return F.regexp_replace(text, f"{character}(?<! (?=[{ascii_lowercase}])){character}*+", " ")
 
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def literal_list(texts: Iterable[str]) -> Column:
-    """A constant list, handed to Spark in one piece instead of one call per entry."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def collapse_white_space(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space."""
     return _runs_to_space(text, WHITE_SPACE)
@@ -69,6 +63,13 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHAR}++"), 0)
 
 
+def passages(text: Column | str, terms: Collection[str]) -> Column:
+    """A text cut down to where the terms occur. Any list of them matches it just as it does the whole."""
+    in_terms = set("".join(terms))
+    gap = next(sign for sign in "\n\r\v\f\0" if sign not in in_terms)
+    return F.array_join(F.regexp_extract_all(F.concat(F.lit(gap), text), F.lit(passage_pattern(terms)), 0), gap)
+
+
 def distinct_matches(text: Column | str, pattern: str) -> Column:
     """The different matches of a pattern, in code point order."""
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)))

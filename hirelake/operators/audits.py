@@ -20,7 +20,7 @@ def retag_changes(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     stored = postings.withColumn("old_skills", skill_set("skills_tech")).selectExpr(
         "posting_id", "title", "clean_description AS description", "old_skills", "seniority AS old_seniority"
     )
-    tagged = tagging.with_seniority(tagging.with_skills(tagging.with_search_text(stored), dictionary), dictionary)
+    tagged = tagging.with_skills_and_seniority(stored, dictionary.only("tech", "level"))
     return (
         with_costly_column(tagged, "new", F.struct("skills_tech", "seniority"))
         .where("new.skills_tech <> old_skills OR new.seniority IS DISTINCT FROM old_seniority")
@@ -36,8 +36,8 @@ def retag_changes(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def term_usage(raw: DataFrame, term_lists: DataFrame) -> DataFrame:
     """Per configured skill, the latest raw postings and the employers that it tags; 0 if it never fires."""
-    latest = tagging.with_search_text(latest_per_key(raw, POSTING_OF_BOARD, ["ingested_at"]))
-    uses = skill_mentions(tagging.with_skills(latest, Dictionary.from_table(term_lists))).selectExpr(
+    latest = latest_per_key(raw, POSTING_OF_BOARD, ["ingested_at"])
+    uses = skill_mentions(tagging.with_skills_and_seniority(latest, Dictionary.from_table(term_lists))).selectExpr(
         "skill_kind AS list_kind", "skill AS term", "company_id", "load_date", "true AS used"
     )
     configured = term_dictionary(term_lists).where(F.col("list_kind").isin(*SKILL_KINDS))

@@ -52,8 +52,9 @@ def frequent_titles(raw: DataFrame, min_share: float = 0.0025, tracked: int = 10
         titles.where("title <> ''")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(title, {tracked}) AS sketch"), F.expr("count(*) AS titled"))
+        # Without a grouping key, a task that gets no rows would emit an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(titled) AS titled"))
-        .where("titled > 0")
         .selectExpr("titled", f"inline(approx_top_k_estimate(sketch, {min(tracked, ceil(2 / min_share))}))")
         .where(F.col("count") >= min_share * F.col("titled"))
         .selectExpr("item AS common_title", "count AS rows_estimate")

@@ -23,7 +23,7 @@ def match_by_skills(
     """Each résumé's best ``k`` postings by the Jaccard similarity of technical skills, newest first on ties."""
     newest_first = [F.desc_nulls_last("published_at"), F.asc_nulls_last("posting_id")]
     as_postings = resumes.selectExpr("resume_id", "headline AS title", "resume_text AS description")
-    tagged = tagging.with_skills(tagging.with_search_text(as_postings), dictionary)
+    tagged = tagging.with_skills_and_seniority(as_postings, dictionary)
     candidates = materialize(tagged.selectExpr("resume_id", "skills_tech AS offered"))
 
     # Postings with equal skills score alike for everyone, so only the newest k of them can place.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.stemming import portuguese_stem
-from hirelake.functions.text import literal_list, words
+from hirelake.functions.text import words
 from hirelake.operators.relational import join_on, with_costly_column
 from hirelake.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: Sequence[s
     stem = portuguese_stem("word")
     wanted = (
         index.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(literal_list(searches)).alias("search"))
+        .select(F.explode(F.lit(list(searches)).cast("array<string>")).alias("search"))
         .withColumn("word", F.explode(words("search")))
         .transform(_without_stop_words, stop_words)
         .transform(with_costly_column, "stem", stem)

@@ -1,18 +1,18 @@
 """Skills, seniority and subject areas, found in a posting's ``title`` and ``description``.
 
-Tagging is a chain of projections over whole texts: it needs no join and no shuffle.
+Tagging is a chain of projections over whole texts: it needs no join and no shuffle. A text is
+scanned once for the passages that hold any term, and the single lists search only those.
 """
 
 import unicodedata
-from collections.abc import Collection, Iterable
-from itertools import chain
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import text
 from hirelake.functions.labels import UNKNOWN_SENIORITY
-from hirelake.functions.patterns import cue, cue_pattern, standalone_pattern, term_pattern
+from hirelake.functions.patterns import standalone_pattern, term_pattern
 from hirelake.operators.terms import SKILL_KINDS, Dictionary
 
 # The level lists and the seniority that each stands for, highest first.
@@ -26,56 +26,20 @@ FEWEST_SKILLS_OF_TECH_POSTING = 3
 _NO_AREAS = "CAST(array() AS ARRAY<STRUCT<area: STRING, title_matches: INT, description_matches: INT>>)"
 
 
-class _Cues:
-    """One quick scan that tells which of several lists can match a text at all.
-
-    A posting touches few of the lists, so this spares most of them their own, exact scan.
-    """
-
-    column = "_cues"
-
-    def __init__(self, lists: Iterable[Collection[str]]):
-        self._terms = set(chain.from_iterable(lists))
-
-    def scan(self, postings: DataFrame, *texts: str) -> DataFrame:
-        padded = F.concat_ws(" ", F.lit(""), *texts)
-        return postings.withColumn(self.column, F.regexp_extract_all(padded, F.lit(cue_pattern(self._terms))))
-
-    def allow(self, terms: Collection[str]) -> Column:
-        """False only if none of the terms matches. The scan reports the longest cue at each place."""
-        own = tuple(map(cue, terms))
-        signs = sorted({found for found in map(cue, self._terms) if found.startswith(own)})
-        return F.arrays_overlap(self.column, text.literal_list(signs))
-
-
-def with_search_text(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("search_text", text.search_text("title", "description"))
-
-
-def with_skills(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Add ``skills_tech``, ``skills_soft``, ``total_skills`` and ``is_tech`` from ``search_text``."""
-    skills = {
-        f"skills_{kind}": text.distinct_matches("search_text", term_pattern(dictionary.terms(kind)))
-        for kind in SKILL_KINDS
-    }
-    totals = {
-        "total_skills": F.expr("size(skills_tech) + size(skills_soft)"),
-        "is_tech": F.expr(f"size(skills_tech) >= {FEWEST_SKILLS_OF_TECH_POSTING}"),
-    }
-    return postings.withColumns(skills).withColumns(totals)
-
-
-def with_seniority(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Add ``seniority``: the highest level that ``search_text`` names."""
-    configured = dictionary.lists("level")
-    levels = {level: configured.get(name, []) for name, level in LEVEL_OF_LIST.items()}
-    cues = _Cues(levels.values())
-    named = (
-        F.when(cues.allow(terms) & F.regexp_like("search_text", F.lit(term_pattern(terms))), level)
-        for level, terms in levels.items()
+def with_skills_and_seniority(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Add the skills of both kinds that the search text names, their totals, and its highest ``seniority``."""
+    skills = {f"skills_{kind}": dictionary.terms(kind) for kind in SKILL_KINDS}
+    levels = {level: dictionary.lists("level").get(name, []) for name, level in LEVEL_OF_LIST.items()}
+    passages = text.passages(text.search_text("title", "description"), set().union(*skills.values(), *levels.values()))
+    found = {column: text.distinct_matches("_passages", term_pattern(terms)) for column, terms in skills.items()}
+    named = (F.when(F.regexp_like("_passages", F.lit(term_pattern(terms))), level) for level, terms in levels.items())
+    return (
+        postings.withColumn("_passages", passages)
+        .withColumns({**found, "seniority": F.coalesce(*named, F.lit(UNKNOWN_SENIORITY)).cast("tinyint")})
+        .withColumn("total_skills", F.expr("size(skills_tech) + size(skills_soft)"))
+        .withColumn("is_tech", F.expr(f"size(skills_tech) >= {FEWEST_SKILLS_OF_TECH_POSTING}"))
+        .drop("_passages")
     )
-    seniority = F.coalesce(*named, F.lit(UNKNOWN_SENIORITY)).cast("tinyint")
-    return cues.scan(postings, "search_text").withColumn("seniority", seniority).drop(cues.column)
 
 
 def with_area_scores(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -83,28 +47,21 @@ def with_area_scores(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
 
     Title and description are searched apart and uncleaned, so terms with signs can match here.
     """
-    areas = dictionary.lists("area")
-    cues = _Cues(areas.values())
-    lowered = {f"_{name}": F.lower(text.or_empty(name)) for name in ("title", "description")}
+    fields = ("title", "description")
+    passages = {f"_{name}": text.passages(F.lower(text.or_empty(name)), dictionary.terms("area")) for name in fields}
 
     def count_matches(area: str, terms: Collection[str]) -> Column:
         pattern = F.lit(term_pattern(terms))
-        counts = F.struct(
-            F.lit(area).alias("area"),
-            F.regexp_count("_title", pattern).alias("title_matches"),
-            F.regexp_count("_description", pattern).alias("description_matches"),
-        )
-        return F.when(cues.allow(terms), counts)
-
-    counts = F.array(*(count_matches(*area) for area in areas.items())) if areas else F.expr(_NO_AREAS)
-    scored = F.transform(
-        counts, lambda area: area.withField("score", TITLE_WEIGHT * area.title_matches + area.description_matches)
-    )
-    return (
-        cues.scan(postings.withColumns(lowered), *lowered)
-        .withColumn("area_scores", F.filter(scored, lambda area: area.score > 0))
-        .drop(cues.column, *lowered)
-    )
+        matches = (F.regexp_count(f"_{name}", pattern).alias(f"{name}_matches") for name in fields)
+        return F.struct(F.lit(area).alias("area"), *matches)
+
+    def with_score(area: Column) -> Column:
+        return area.withField("score", TITLE_WEIGHT * area.title_matches + area.description_matches)
+
+    counts = [count_matches(area, terms) for area, terms in dictionary.lists("area").items()]
+    scored = F.transform(F.array(*counts) if counts else F.expr(_NO_AREAS), with_score)
+    scoring = F.filter(scored, lambda area: area.score > 0)
+    return postings.withColumns(passages).withColumn("area_scores", scoring).drop(*passages)
 
 
 def with_areas(postings: DataFrame) -> DataFrame:
@@ -127,20 +84,20 @@ def with_areas(postings: DataFrame) -> DataFrame:
 def tag(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add skills, seniority and areas."""
     return (
-        postings.transform(with_search_text)
-        .transform(with_skills, dictionary)
-        .transform(with_seniority, dictionary)
+        postings.transform(with_skills_and_seniority, dictionary)
         .transform(with_area_scores, dictionary)
         .transform(with_areas)
-        .drop("search_text", "area_scores")
+        .drop("area_scores")
     )
 
 
 def with_exact_skills(postings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Add ``skills_tech`` and ``skills_soft`` with accents and signs intact, as in 'colaboração' or 'c++'."""
-    joined = F.concat_ws(" ", "title", "description")
-    postings = postings.withColumn("_text", text.collapse_white_space(F.lower(text.compose_accents(joined))))
-    for kind in SKILL_KINDS:
-        terms = {unicodedata.normalize("NFC", term) for term in dictionary.all_terms(kind)}
-        postings = postings.withColumn(f"skills_{kind}", text.distinct_matches("_text", standalone_pattern(terms)))
-    return postings.drop("_text")
+    skills = {
+        f"skills_{kind}": {unicodedata.normalize("NFC", term) for term in dictionary.all_terms(kind)}
+        for kind in SKILL_KINDS
+    }
+    whole = text.collapse_white_space(F.lower(text.compose_accents(F.concat_ws(" ", "title", "description"))))
+    found = {column: text.distinct_matches("_passages", standalone_pattern(terms)) for column, terms in skills.items()}
+    passages = text.passages(whole, set().union(*skills.values()))
+    return postings.withColumn("_passages", passages).withColumns(found).drop("_passages")

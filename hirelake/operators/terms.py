@@ -55,6 +55,10 @@ class Dictionary:
                 terms[row.term] = row.reachable
         return cls(dict(entries))
 
+    def only(self, *kinds: str) -> "Dictionary":
+        """The lists of some kinds. Tagging is quicker without those whose results are not wanted."""
+        return Dictionary({key: terms for key, terms in self.entries.items() if key[0] in kinds})
+
     def lists(self, kind: str) -> dict[str, list[str]]:
         """The reachable terms of each list of a kind."""
         return {

@@ -13,8 +13,9 @@ from hirelake.sources.inputs import Inputs
 _FETCH = ("posting_id", "ingested_at")
 
 
-def _searchable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return tagging.with_search_text(read_spread(spark, sf_dir, "raw_postings"))
+def _searched_for(spark: SparkSession, sf_dir: str, *kinds: str) -> DataFrame:
+    raw = read_spread(spark, sf_dir, "raw_postings")
+    return tagging.with_skills_and_seniority(raw, dictionary(spark, sf_dir).only(*kinds))
 
 
 def term_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,8 +25,11 @@ def term_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def posting_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's search text and cleaned description."""
-    cleaned = text.clean_description("description").alias("clean_description")
-    return _searchable(spark, sf_dir).select(*_FETCH, "search_text", cleaned)
+    return read_spread(spark, sf_dir, "raw_postings").select(
+        *_FETCH,
+        text.search_text("title", "description").alias("search_text"),
+        text.clean_description("description").alias("clean_description"),
+    )
 
 
 def description_without_markup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def description_without_markup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The technical and soft skills that each raw posting names."""
-    tagged = tagging.with_skills(_searchable(spark, sf_dir), dictionary(spark, sf_dir))
+    tagged = _searched_for(spark, sf_dir, *terms.SKILL_KINDS)
     return tagged.select(*_FETCH, "skills_tech", "skills_soft", "total_skills", "is_tech")
 
 
@@ -51,8 +55,7 @@ def skill_extraction_unicode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def seniority_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The highest seniority that each raw posting names."""
-    tagged = tagging.with_seniority(_searchable(spark, sf_dir), dictionary(spark, sf_dir))
-    return tagged.select(*_FETCH, "seniority")
+    return _searched_for(spark, sf_dir, "level").select(*_FETCH, "seniority")
 
 
 def area_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,3 +59,7 @@ def test_frequent_titles_among_far_more_titles_than_the_sketch_holds(spark):
     title = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN string(int(sqrt(id % 20000))) ELSE 'n' || id END"
     raw = spark.range(300_000, numPartitions=4).selectExpr(f"{title} AS title")
     assert_frequent(dict(tuples(estimates.frequent_titles(raw))), Counter(values(raw, "title")))
+
+
+def test_rows_without_titles_give_no_frequent_titles(spark):
+    assert tuples(estimates.frequent_titles(frame(spark, "title string", [(None,), (" \t",)]))) == []
