@@ -256,6 +256,7 @@ def _history(args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hirelake", description="A job-postings lake on Spark.")
     parser.add_argument("--input-format", default="parquet", help="file format of the input tables")
+    parser.add_argument("--response-folder", help="folder of bare response files to read instead of feed_pages")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, arguments) in _COMMANDS.items():
@@ -274,7 +275,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "lake" in args:
         args.lake = Lake(args.spark, args.lake)
     if "inputs" in args:
-        args.inputs = Inputs(args.spark, args.inputs, args.input_format)
+        args.inputs = Inputs(args.spark, args.inputs, args.input_format, args.response_folder)
     try:
         result = args.command(args)
     except MissingTableError as error:

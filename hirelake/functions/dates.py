@@ -32,6 +32,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_time(instant: Column | str) -> Column:
+    """What a UTC clock shows at an instant, as ``timestamp_ntz``."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def utc_midnight(day: date) -> Column:
     """The instant at which a UTC day begins, as a literal that scans can filter on."""
     return F.lit(datetime.combine(day, time.min, UTC).isoformat()).cast("timestamp")

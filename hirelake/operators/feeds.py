@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import documents
 from hirelake.functions.dates import parse_instant
-from hirelake.operators.relational import with_costly_column
+from hirelake.operators.relational import join_on, with_costly_column
 from hirelake.schemas import FEED_KEYS, POSTING_FIELDS
 
 # Per declared type: what to extract a JSON value as, and the SQL that types it or gives null.
@@ -63,6 +63,13 @@ def unnest_records(responses: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (record)", "record.*")
 
 
+def pick_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The records that ``chosen`` names by ``page_id`` and ``record_pos``, with its other columns."""
+    per_page = chosen.groupBy(*chosen.drop("record_pos").columns).agg(F.collect_list("record_pos").alias("positions"))
+    records = unnest_records(parse_responses(pages.join(per_page, "page_id")))
+    return records.where("array_contains(positions, record_pos)").drop("positions")
+
+
 def with_published_at(records: DataFrame) -> DataFrame:
     """Add the publication instant. Records in which it is null don't pass validation."""
     return records.withColumn("published_at", parse_instant("published_date"))
@@ -81,6 +88,22 @@ def stamp(records: DataFrame) -> DataFrame:
     )
 
 
+def response_health(pages: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per board: its responses, how many of them failed in which way, and when one was last usable."""
+    responses = _with_elements(pages.withColumn("status", F.col("http_status")), "boolean")
+    return (
+        join_on(loads, responses, ["load_id"], "left")
+        .groupBy("source_name")
+        .agg(
+            F.expr("count(page_id) AS responses"),
+            F.expr("count(page_id) - count(status) AS timeouts"),
+            F.expr("count_if(status NOT BETWEEN 200 AND 299) AS http_errors"),
+            F.expr("count_if(status BETWEEN 200 AND 299 AND elements IS NULL) AS broken_payloads"),
+            F.expr("max(fetched_at) FILTER (WHERE elements IS NOT NULL) AS last_usable_at"),
+        )
+    )
+
+
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Which keys and kinds of values the records really have, declared or not, and since when."""
     json_kind = F.expr(

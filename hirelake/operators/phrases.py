@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.lists import flatten_list
 from hirelake.functions.patterns import WORD_CHAR, any_of
 from hirelake.functions.text import collapse_white_space
-from hirelake.operators.relational import collect_settings, join_on, top_per_group
+from hirelake.operators.relational import collect_settings, join_on
 
 PHRASES_PER_POSTING = 5
 

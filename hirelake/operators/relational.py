@@ -69,11 +69,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def count_values(value: Column | str) -> Column:
-    """The number of different values, counting null as one."""
-    return F.count_distinct(F.struct(value))
-
-
 def collect_settings(rows: DataFrame, what: str, limit: int = 100_000) -> list[Row]:
     """Fetch a configuration table to compile it into expressions, refusing one of implausible size."""
     settings = rows.take(limit + 1)

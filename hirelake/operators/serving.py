@@ -27,3 +27,18 @@ def serving_rows(postings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def meets_constraints() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+
+
+def pending_changes(dimension: DataFrame, served: DataFrame) -> DataFrame:
+    """What a sync would do: each posting's ``action`` and, for an update, the columns that would change."""
+    stored = conform(served, SERVED_POSTINGS).select(SERVING_KEY, F.struct("*").alias("stored"))
+    differing = (F.expr(f"IF({name} <=> stored.{name}, NULL, '{name}')") for name in SERVED_POSTINGS)
+    action = F.when(~meets_constraints(), "set_aside").when(F.isnull("stored"), "insert").otherwise("update")
+    return (
+        serving_rows(dimension)
+        .join(stored, SERVING_KEY, "left")
+        .withColumn("action", action)
+        .withColumn("changed_columns", F.when(F.expr("action = 'update'"), F.array_compact(F.array(*differing))))
+        .where("action <> 'update' OR size(changed_columns) > 0")
+        .select(SERVING_KEY, "action", "changed_columns")
+    )

@@ -18,7 +18,7 @@ from hirelake.plans.lake import Lake
 from hirelake.schemas import CLEAN_POSTINGS, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import replace_matching, upsert
-from hirelake.sources.scratch import materialize, scratch_folder
+from hirelake.sources.scratch import materialize
 
 FIRST_LOAD_DAY = date(2025, 11, 1)
 
@@ -74,16 +74,14 @@ def rebuild_clean(
     Failing batches are skipped, and a board that yields no rows keeps those that it has.
     """
     rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
-    with scratch_folder(lake.spark) as scratch:
-        rows = scratch.keep(rows)
-        rebuilt = rows.select("source_name").distinct()
-        stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
-        if dict(stored.dtypes) == dict(rows.dtypes):
-            replace_matching(lake.clean, rows, rebuilt)
-        else:
-            # Columns of an older schema last only as long as a board that was not rebuilt.
-            others = join_on(stored, rebuilt, ["source_name"], "left_anti")
-            lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
+    rebuilt = materialize(report.where("processed_postings > 0").select("source_name").distinct())
+    stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
+    if dict(stored.dtypes) == dict(rows.dtypes):
+        replace_matching(lake.clean, rows, rebuilt)
+    else:
+        # Columns of an older schema last only as long as a board that was not rebuilt.
+        others = join_on(stored, rebuilt, ["source_name"], "left_anti")
+        lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
     return report
 
 

@@ -9,11 +9,11 @@ from hirelake.operators import backlog, feeds, loads
 from hirelake.operators.loads import FeedLimits
 from hirelake.operators.relational import join_on
 from hirelake.plans.lake import Lake
-from hirelake.schemas import RAW_POSTINGS
+from hirelake.schemas import LOAD_SUMMARY, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import replace_matching
 from hirelake.sources.scratch import materialize, scratch_folder
-from hirelake.sources.table import Table
+from hirelake.sources.table import Marks, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,32 +24,46 @@ def ingest(
     """Apply the enabled boards' loads that are not done yet, and return a summary of each.
 
     A load is judged by the checkpoint that it found when it was fetched; with ``chained``, by the one
-    that the pending load before it leaves.
+    that the pending load before it leaves. A board that fails, whatever it answers, only keeps nothing
+    itself: its rows and checkpoint stay, and the other boards are loaded.
 
     Rows are written before checkpoints and carry their ``load_id``. A run that stops in between is
-    simply repeated, and replaces the rows that it had written. Whatever a board sends, at worst its
-    own loads keep nothing.
+    simply repeated, and replaces the rows that it had written.
     """
     enabled = loads.enabled_loads(inputs.read("feed_loads"), inputs.read("feed_sources"))
     pending = materialize(lake.checkpoints.pending(loads.request_mode(enabled, mode)))
-    pages = join_on(inputs.read_spread("feed_pages"), pending, ["load_id"], "left_semi")
-    modes = backlog.chained_modes(pending, pages, limits) if chained else loads.decide_modes(pending, limits)
-    seen = loads.seen_records(modes, feeds.parse_responses(pages), limits)
-    if pending.isEmpty():
-        log.info("no load is pending")
-        return loads.summarize(modes, seen)
+    count, first_id, last_id = pending.agg(F.count("*"), F.min("load_id"), F.max("load_id")).first()
+    log.info("pending loads: %d", count)
+    if not count:
+        return no_rows(lake.spark, LOAD_SUMMARY)
+
+    # The range of ids reaches the scan, which then skips the files of loads that are long done.
+    pages = inputs.read_spread("feed_pages").where(F.col("load_id").between(first_id, last_id))
+    pending_pages = join_on(pages, pending, ["load_id"], "left_semi")
+    modes = backlog.chained_modes(pending, pending_pages, limits) if chained else loads.decide_modes(pending, limits)
     with scratch_folder(lake.spark) as scratch:
-        seen = scratch.keep(seen)
+        # Loads are judged by their dates alone. Texts are extracted only from the pages that count.
+        dates = feeds.parse_responses(pending_pages, ["published_date"])
+        seen = scratch.keep(loads.seen_records(modes, dates, limits))
         summary = materialize(loads.summarize(modes, seen))
-        _write_rows(lake.raw, loads.kept_records(seen), summary)
-    lake.checkpoints.record(summary)
+        _write_rows(lake, pages, loads.kept_records(seen), summary)
+    lake.checkpoints.record(summary, _raw_version(lake))
     return summary
 
 
-def _write_rows(raw: Table, kept: DataFrame, summary: DataFrame) -> None:
+def _raw_version(lake: Lake) -> Marks:
+    return {"raw": lake.raw.version().number}
+
+
+def _write_rows(lake: Lake, pages: DataFrame, kept: DataFrame, summary: DataFrame) -> None:
     """Apply all loads in one write: of each board, only its last full load and what follows survive."""
     turn = F.struct("started_at", "load_id")
     reloads = summary.where("load_mode = 'full' AND kept > 0").groupBy("source_name").agg(F.max(turn).alias("reload"))
     surviving = join_on(kept, reloads, ["source_name"], "left").where(F.isnull("reload") | (turn >= F.col("reload")))
-    rows = surviving.select(*RAW_POSTINGS, "load_id")
-    replace_matching(raw, rows, reloads.select("source_name"), summary.select("load_id"))
+    records = feeds.pick_records(pages, surviving.select("page_id", "record_pos", "source_name", "load_mode"))
+
+    obsolete = [reloads.select("source_name")]
+    if not lake.checkpoints.log.has_applied(_raw_version(lake)):
+        # The table was written after the last checkpoints, perhaps by a run that stopped.
+        obsolete.append(summary.select("load_id"))
+    replace_matching(lake.raw, feeds.stamp(records).select(*RAW_POSTINGS, "load_id"), *obsolete)

@@ -39,10 +39,10 @@ def suggest_seniority(lake: Lake, trained_before: datetime) -> Suggestions:
 
 
 def _suggest(
-    lake: Lake, model: Table, trained_before: datetime, labelled: Column, label: str, predicted: str, fallback: str | int
+    lake: Lake, model: Table, cutoff: datetime, labelled: Column, label: str, predicted: str, fallback: str | int
 ) -> Suggestions:
     postings = current_postings(lake.clean.read())
-    trains = F.coalesce(labelled & (F.col("ingested_at") < wall_clock(trained_before)), F.lit(False))
+    trains = F.coalesce(labelled & (F.col("ingested_at") < wall_clock(cutoff)), F.lit(False))
     model.overwrite(classifiers.train(postings.where(trains), label))
     predictions = materialize(classifiers.predict(postings.where(~trains), model.read(), label, predicted, fallback))
     accuracy = classifiers.accuracy(predictions.where(labelled), label, predicted)

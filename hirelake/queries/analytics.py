@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import analytics, search
+from hirelake.operators import analytics, search, serving
 from hirelake.plans.analytic import analytic_partitions, build_analytic_tables
 from hirelake.plans.end_to_end import run_end_to_end
 from hirelake.plans.lake import Lake
@@ -62,6 +62,12 @@ def serving_sync_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.serving.read()
 
 
+def serving_sync_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The postings that the next sync would insert, update or set aside."""
+    dimension = analytics.posting_dimension(read(spark, sf_dir, "clean_postings"))
+    return serving.pending_changes(dimension, read(spark, sf_dir, "served_postings"))
+
+
 def serving_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored word index over the served postings."""
     lake = new_lake(spark, serving=read_spread(spark, sf_dir, "served_postings"))
@@ -71,7 +77,8 @@ def serving_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def serving_stemmed_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All served postings that match the example searches in some inflected form."""
-    hits = search.stemmed_search(serving_search_index(spark, sf_dir), read(spark, sf_dir, "stop_words"), EXAMPLE_SEARCHES)
+    index = serving_search_index(spark, sf_dir)
+    hits = search.stemmed_search(index, read(spark, sf_dir, "stop_words"), EXAMPLE_SEARCHES)
     titled = hits.join(read(spark, sf_dir, "served_postings"), "posting_id")
     return titled.select("search", "posting_id", "title", "matched_words", "score")
 

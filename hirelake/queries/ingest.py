@@ -35,6 +35,11 @@ def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feeds.schema_drift(read_spread(spark, sf_dir, "feed_pages"))
 
 
+def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each board's timeouts, HTTP errors and broken payloads, which loads pass over in silence."""
+    return feeds.response_health(read_spread(spark, sf_dir, "feed_pages"), read(spark, sf_dir, "feed_loads"))
+
+
 def load_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each load is full or incremental, from which mark, and for how many pages."""
     return loads.decide_modes(read(spark, sf_dir, "feed_loads")).drop("started_at")

@@ -1,11 +1,3 @@
-WITH updates AS (
-    SELECT posting_id, title, clean_description, company, place, work_mode, seniority::VARCHAR AS seniority, main_area,
-        CASE WHEN skills_tech IS NOT NULL THEN coalesce(array_to_string(skills_tech, ', '), '') END AS skills_tech,
-        CASE WHEN skills_soft IS NOT NULL THEN coalesce(array_to_string(skills_soft, ', '), '') END AS skills_soft,
-        is_tech, published_at, expires_on, job_url
-    FROM current_postings
-    WHERE posting_id IS NOT NULL AND title IS NOT NULL
-)
-SELECT * FROM updates
+SELECT * FROM serving_updates
 UNION ALL BY NAME
-SELECT * FROM served_postings ANTI JOIN updates USING (posting_id)
+SELECT * FROM served_postings ANTI JOIN serving_updates USING (posting_id)

@@ -133,6 +133,19 @@ FEED_PAGES = {
     "payload": "string",
 }
 
+LOAD_SUMMARY = {
+    "load_id": "bigint",
+    "source_name": "string",
+    "started_at": "timestamp_ntz",
+    "load_mode": "string",
+    "kept": "bigint",
+    "stale": "bigint",
+    "rejected": "bigint",
+    "stop_offset": "bigint",
+    "stop_pos": "int",
+    "newest_seen": "timestamp",
+}
+
 TERM_LISTS = {"term_id": "bigint", "list_kind": "string", "list_name": "string", "term": "string"}
 
 STOP_WORDS = {"word": "string", "lang": "string"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import documents
 from hirelake.operators.loads import with_checkpoint
 from hirelake.operators.relational import conform, join_on, latest_per_key
-from hirelake.sources.table import Table
+from hirelake.sources.table import Marks, Table
 
 _LOG = {
     "run_number": "bigint",
@@ -33,7 +33,7 @@ class CheckpointStore:
         """The loads that have not been recorded yet."""
         return loads.join(self.log.read_or_empty(_LOG), "load_id", "left_anti")
 
-    def record(self, summary: DataFrame) -> None:
+    def record(self, summary: DataFrame, marks: Marks | None = None) -> None:
         """Mark loads as done. Each that kept a record replaces its board's checkpoint."""
         checkpoint = F.expr(
             """named_struct(
@@ -41,7 +41,7 @@ class CheckpointStore:
                  'metadata', named_struct('mode', load_mode, 'partition', CAST(started_at AS DATE)))"""
         )
         saved = F.when(F.col("kept") > 0, F.to_json(checkpoint, _ISO_IN_UTC))
-        self._append(summary.withColumn("checkpoint_json", saved))
+        self._append(summary.withColumn("checkpoint_json", saved), marks)
 
     def save(self, source_name: str, checkpoint_json: str) -> None:
         """Set one board's checkpoint by hand."""
@@ -74,6 +74,6 @@ class CheckpointStore:
         stored = self.read().select("source_name", "checkpoint_json")
         return join_on(loads.drop("checkpoint_json"), stored, ["source_name"], "left")
 
-    def _append(self, entries: DataFrame) -> None:
+    def _append(self, entries: DataFrame, marks: Marks | None = None) -> None:
         run_number = F.lit(self.log.version().number + 1)
-        self.log.append(conform(entries.withColumn("run_number", run_number), _LOG))
+        self.log.append(conform(entries.withColumn("run_number", run_number), _LOG), marks)

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirelake.functions.dates import utc_time
 from hirelake.schemas import INPUT_TABLES, ddl
 from hirelake.sources.files import Location
 
@@ -11,23 +13,44 @@ from hirelake.sources.files import Location
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed pages from response bodies saved one per file, in ``load_id=…/page_offset=…`` folders.
+
+    Each counts as a successful response, fetched when its file was written.
+    """
+    bodies = spark.read.schema("value string, load_id bigint, page_offset bigint").text(folder, wholetext=True)
+    return bodies.select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        "load_id",
+        "page_offset",
+        utc_time("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("payload"),
+    )
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Tables named ``<folder>/<name>.<format>``, each a file or a folder of files.
 
     They are read under their declared schemas: unknown columns are dropped, absent ones are null.
+    With ``response_folder``, batch jobs take the feed pages from bare response files instead.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    response_folder: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
     def read(self, name: str) -> DataFrame:
+        if name == "feed_pages" and self.response_folder:
+            return read_response_files(self.spark, self.response_folder)
         reader = self.spark.read.format(self.file_format).schema(ddl(INPUT_TABLES[name]))
-        return reader.load(self.path(name), mode="FAILFAST")
+        # A response that was landed cut off counts as lost, so that it cannot stop the other boards.
+        return reader.load(self.path(name), mode="DROPMALFORMED" if name == "feed_pages" else "FAILFAST")
 
     def read_spread(self, name: str) -> DataFrame:
         """Read a table for CPU-heavy work. Only one too small to occupy all cores is shuffled."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.relational import first_per_key, join_on, union_all
-from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Marks, Table
 
 
@@ -21,15 +20,13 @@ def merge_rows(
 def upsert(table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
     """Insert or replace rows by key, as in ``merge_rows``. Doing it twice changes no row.
 
-    A row whose partition values change leaves its old partition.
+    Only partitions that hold one of the keys are rewritten, so a row whose partition values change
+    leaves its old partition.
     """
-    with scratch_folder(table.spark) as scratch:
-        affected = None
-        if table.partition_by and table.is_stored():
-            updates = scratch.keep(updates)
-            affected = table.partitions_of(updates, join_on(table.read(), updates, key, "left_semi"))
-        stored = table.read_or_empty(dict(updates.dtypes), affected)
-        table.replace(affected, merge_rows(stored, updates, key, version))
+    columns = dict(updates.dtypes)
+    matched = join_on(table.read_or_empty(columns), updates.select(*key).distinct(), key, "left_semi")
+    affected = table.partitions_of(matched)
+    table.replace(affected, merge_rows(table.read_or_empty(columns, affected), updates, key, version))
 
 
 def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> None:

@@ -30,6 +30,8 @@ Partition = tuple[str | None, ...]
 Marks = Mapping[str, int]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The version file tells that a write is complete, so Spark's own marker is left out.
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class MissingTableError(FileNotFoundError):
@@ -194,7 +196,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         else:
             rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}", compression="zstd")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         levels = [folder, *(f"{name}=*" for name in self.partition_by)]
         return Location(self.spark, f"{self.path}/data").find("/".join(levels))
 

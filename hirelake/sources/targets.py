@@ -12,7 +12,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import utc_date
+from hirelake.functions.dates import utc_date, utc_time
 from hirelake.operators.relational import conform
 from hirelake.operators.serving import REQUIRED_COLUMNS, SERVING_KEY
 from hirelake.schemas import SERVED_POSTINGS
@@ -77,8 +77,7 @@ class DatabaseTarget:
                     connection.commit()
 
         # Times travel as UTC text; Python's own would be in the executor's zone.
-        in_utc = F.expr("timestamp_ntz '1970-01-01' + unix_micros(published_at) * INTERVAL 1 MICROSECOND")
-        rows = rows.withColumn("published_at", in_utc)
+        rows = rows.withColumn("published_at", utc_time("published_at"))
         rows = conform(rows, {**SERVED_POSTINGS, "published_at": "string", "expires_on": "string"})
         # A key belongs to one connection only, and a task that is retried just writes its rows again.
         rows.repartition(self.connections, SERVING_KEY).foreachPartition(send)

@@ -1,7 +1,7 @@
 """Keyed tables kept current from streams of postings.
 
 Rows may arrive any time late, so no watermark could ever release state. The stored table is the
-state instead, and every batch is reduced to one row per key before it meets the table.
+state instead.
 """
 
 import logging
@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.analytics import CLEAN_VERSION
 from hirelake.operators.cleaning import POSTING_OF_BOARD
-from hirelake.operators.relational import join_on, latest_per_key
-from hirelake.operators.serving import SERVING_KEY, meets_constraints, serving_rows
+from hirelake.operators.relational import join_on
+from hirelake.operators.serving import meets_constraints, serving_rows
 from hirelake.plans.lake import Lake
 from hirelake.sources.merges import upsert
 from hirelake.sources.table import Marks
@@ -52,8 +52,7 @@ def keep_latest(raw: DataFrame, lake: Lake, interval: int | None = None) -> Stre
     """Keep the latest raw version of each board's postings."""
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        latest = latest_per_key(batch, POSTING_OF_BOARD, ["ingested_at"])
-        upsert(lake.latest_raw, with_load_month(latest), POSTING_OF_BOARD, ["ingested_at"])
+        upsert(lake.latest_raw, with_load_month(batch), POSTING_OF_BOARD, ["ingested_at"])
 
     return for_each_batch(raw, apply, lake.stream_checkpoint("keep_latest"), interval)
 
@@ -65,7 +64,7 @@ def keep_serving(clean: DataFrame, lake: Lake, interval: int | None = None) -> S
         rows = serving_rows(batch, carry=CLEAN_VERSION)
         if not lake.set_aside.has_applied(marks):
             lake.set_aside.append(rows.where(~meets_constraints()), marks)
-        lake.serving.upsert(latest_per_key(rows.where(meets_constraints()), [SERVING_KEY], CLEAN_VERSION), CLEAN_VERSION)
+        lake.serving.upsert(rows.where(meets_constraints()), CLEAN_VERSION)
         log.info("rows set aside so far in %s: %d", lake.set_aside.path, lake.set_aside.read().count())
 
     return for_each_batch(clean, apply, lake.stream_checkpoint("keep_serving"), interval)

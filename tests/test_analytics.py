@@ -60,5 +60,9 @@ def test_only_the_chosen_tables_are_overwritten_and_keep_no_old_partition(spark,
     build_analytic_tables(lake, at(days=-1).date())
     lake.clean.overwrite(frame(spark, CLEAN_POSTINGS, [clean_row("2", skills_tech=["sql"])] * 2))
     build_analytic_tables(lake, DAY, ["posting_dimension", "skills_monitor"])
-    expected = [("posting_dimension", 2026, None, 1), ("skills_monitor", None, DAY, 2), ("market_trends", 2024, None, 1)]
+    expected = [
+        ("posting_dimension", 2026, None, 1),
+        ("skills_monitor", None, DAY, 2),
+        ("market_trends", 2024, None, 1),
+    ]
     assert_rows(analytic_partitions(lake), "table_name pub_year reference_date counted", expected)

@@ -1,11 +1,14 @@
 import json
+import os
+from dataclasses import replace
+from datetime import UTC
 from pathlib import Path
 
 import pytest
 
 from hirelake.operators.loads import decide_modes
 from hirelake.plans.ingest import ingest
-from hirelake.schemas import FEED_LOADS, RAW_POSTINGS
+from hirelake.schemas import FEED_LOADS, LOAD_SUMMARY, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from tests.support import (
     DAY,
@@ -87,6 +90,19 @@ def test_inputs_may_land_as_json_lines(spark, lake, tmp_path):
     assert_rows(lake.raw.read(), "posting_id ingested_at load_date load_mode", [("1", at(1), DAY, "full")])
 
 
+def test_responses_may_land_as_bare_files(spark, lake, tmp_path):
+    # The first attempt is cut off; that is made up for the test.
+    for attempt, body in enumerate(['{"data": [{', json.dumps({"data": [record(1, name="Ação")]}, indent=2)]):
+        file = tmp_path / f"responses/load_id=1/page_offset=0/{attempt}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(body)
+        os.utime(file, (0, at(attempt).replace(tzinfo=UTC).timestamp()))
+    inputs = land(spark, tmp_path, feed_sources=BOARDS, feed_loads=[load_row(1)])
+    summary = ingest(lake, replace(inputs, response_folder=str(tmp_path / "responses")))
+    assert dict(summary.dtypes) == LOAD_SUMMARY
+    assert_rows(lake.raw.read(), "posting_id title ingested_at", [("1", "Ação", at(1))])
+
+
 def test_a_cleared_or_broken_checkpoint_makes_the_next_load_full(spark, lake):
     store = lake.checkpoints
     for board in "abc":

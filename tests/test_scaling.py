@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.relational import collect_settings, join_on, latest_per_key
 from hirelake.queries.catalog import QUERIES
+from hirelake.sources.table import Table
 from tests.support import plan_of, settings
 
 NO_BROADCAST_AND_SMALL_SKEW = {
@@ -36,6 +37,14 @@ def test_a_hot_key_is_split_even_between_an_aggregation_and_a_window_on_it(spark
     assert "skew=true" in plan_of(result)
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("int(id % 1000 = 0) AS part", "md5(string(id)) AS text")
+    table = Table(spark, str(tmp_path), ["part"])
+    with settings(spark, NO_BROADCAST_AND_SMALL_SKEW):
+        table.overwrite(rows)
+    assert len(table.read({("0",)}).inputFiles()) > len(table.read({("1",)}).inputFiles()) == 1
+
+
 @pytest.mark.parametrize("name", ["feed_records", "rejected_records", "feed_schema_drift", "kept_records"])
 def test_payloads_are_parsed_once(plan, name):
     assert len(re.findall(r"parseJson\(concat\(\[, if", plan(name))) == 1
