@@ -21,7 +21,7 @@ from hirelake.session import get_session
 from hirelake.sources.csv_files import export_csv
 from hirelake.sources.health import health_report
 from hirelake.sources.inputs import Inputs
-from hirelake.sources.table import MissingTableError
+from hirelake.sources.table import MissingTableError, Table
 from hirelake.sources.targets import DatabaseTarget, ServingTarget
 from hirelake.sources.term_files import read_term_file
 from hirelake.streaming import feed, monitors, postings
@@ -107,6 +107,12 @@ def _serving_target(args: Namespace) -> ServingTarget | None:
     return DatabaseTarget.from_url(url) if url else None
 
 
+def _named_table(args: Namespace) -> Table:
+    if args.table not in args.lake.tables:
+        raise MissingTableError(f"a lake has no table named {args.table}")
+    return args.lake.tables[args.table]
+
+
 def _filtered_postings(args: Namespace) -> DataFrame:
     panel = PostingFilter(args.area, args.seniorities, args.work_modes, args.date_from, args.date_to, args.companies)
     return panel.apply(args.lake.posting_dimension.read_or_empty(DIMENSION))
@@ -244,15 +250,19 @@ def _health(args: Namespace) -> DataFrame:
 @_command("history table --lake --keep-versions")
 def _history(args: Namespace) -> None:
     """List a table's versions, and the folders that its newest versions no longer use."""
-    if args.table not in args.lake.tables:
-        raise MissingTableError(f"a lake has no table named {args.table}")
-    table = args.lake.tables[args.table]
+    table = _named_table(args)
     for version in table.history():
         print(f"version {version.number}: {version.operation} at {version.written_at}")
     for folder in table.unused_folders(args.keep_versions):
         print(f"unused: {folder}")
 
 
+@_command("compact table --lake")
+def _compact(args: Namespace) -> None:
+    """Merge the small files that many appends have left in a table."""
+    _named_table(args).compact()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hirelake", description="A job-postings lake on Spark.")
     parser.add_argument("--input-format", default="parquet", help="file format of the input tables")

@@ -19,13 +19,14 @@ def version_history(
     """One row per run of fetches that agree on the ``tracked`` columns, with its validity period.
 
     A posting may be fetched without end, so its fetches are put in order hour by hour, and only the
-    hours' summaries meet in one window. Texts are compared by their SHA-256 and never shuffled.
+    hours' summaries meet in one window. Contents are compared by SHA-256, so no description is shuffled.
     """
+    content = F.unhex(F.sha2(F.to_json(F.struct(*tracked)), 256))
     fetches = (
-        raw.where("posting_id IS NOT NULL")
-        .select(*POSTING_OF_BOARD, "ingested_at", *shown, F.sha2(F.to_json(F.struct(*tracked)), 256).alias("content"))
+        raw.withColumn("hour", F.expr("unix_date(date(ingested_at)) * 24 + hour(ingested_at)"))
+        .where("source_name IS NOT NULL AND posting_id IS NOT NULL AND hour IS NOT NULL")
+        .select(*_SLICE, "ingested_at", *shown, content.alias("content"))
         .distinct()
-        .withColumn("hour", F.expr("unix_date(date(ingested_at)) * 24 + hour(ingested_at)"))
     )
     in_hour = Window.partitionBy(*_SLICE).orderBy("ingested_at")
     whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

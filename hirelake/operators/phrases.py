@@ -44,9 +44,9 @@ def key_phrases(
         postings.hint("repartition", "posting_id")
         .select(*key, F.posexplode_outer(phrases).alias("phrase_no", "phrase"))
         .withColumn("words", F.split("phrase", " "))
-        .selectExpr(*key, "phrase_no", "phrase", "size(words) AS length", "posexplode_outer(words) AS (pos, word)")
+        .withColumn("length", F.size("words"))
         # Only the first word carries the phrase, which can be as long as the whole text.
-        .selectExpr(*key, "phrase_no", "IF(pos = 0, phrase, NULL) AS phrase", "length", "word")
+        .selectExpr(*key, "phrase_no", "length", "inline_outer(arrays_zip(words, array(phrase))) AS (word, phrase)")
     )
     ranked = "sort_array(collect_list(struct(score, phrase)) FILTER (WHERE phrase IS NOT NULL), false)"
     return (

@@ -12,6 +12,7 @@ Partitions that a write doesn't touch are shared with the version before. Nothin
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -164,6 +165,12 @@ class Table:
         kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
         self._publish("replace" if partitions else "append", base, rows, columns, kept, marks)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = Counter(map(_partition_of, self.version().folders))
+        if scattered := {partition for partition, count in folders.items() if count > 1}:
+            self.replace(scattered, self.read(scattered))
+
     def _publish(
         self,
         operation: str,

@@ -61,6 +61,13 @@ def test_versions_are_reduced_before_the_shuffle_and_texts_are_not_read(plan):
     assert "description" not in top_areas and top_areas.count("clean_postings") == 1
 
 
+@pytest.mark.parametrize("name", ["posting_version_history", "load_latency"])
+def test_both_passes_of_a_sliced_computation_share_one_scan(spark, small_tables, name):
+    result = QUERIES[name](spark, small_tables)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_an_oversized_configuration_table_is_refused(spark):
     with pytest.raises(ValueError, match="more than 5"):
         collect_settings(spark.range(6), "terms", limit=5)

@@ -46,6 +46,16 @@ def test_append_accepts_new_columns_and_leaves_files_alone(spark, table):
         table.append(frame(spark, "id bigint, part int", [(1, 1)]))
 
 
+def test_compacting_merges_only_scattered_partitions(spark, table):
+    table.append(frame(spark, ROWS, [("a", 1, 1), ("b", 1, 2)]), {"stream": 4})
+    table.append(frame(spark, ROWS, [("c", 1, 1)]))
+    whole_files = table.read({("2",)}).inputFiles()
+    table.compact()
+    assert_rows(table.read(), "id", ["a", "b", "c"])
+    assert len(table.read().inputFiles()) == 2 and table.read({("2",)}).inputFiles() == whole_files
+    assert table.has_applied({"stream": 4})
+
+
 def test_versions_are_counted_and_an_empty_table_keeps_its_schema(spark, table):
     for number in range(1, 7):
         table.append(frame(spark, ROWS, []))
