@@ -37,9 +37,10 @@ def utc_time(instant: Column | str) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def utc_midnight(day: date) -> Column:
-    """The instant at which a UTC day begins, as a literal that scans can filter on."""
-    return F.lit(datetime.combine(day, time.min, UTC).isoformat()).cast("timestamp")
+def within_utc_days(instant: str, first: date, last: date) -> Column:
+    """Whether an instant falls on a UTC day from ``first`` to ``last``, in a form that scans can filter on."""
+    bounds = datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC)
+    return F.col(instant).between(*(F.lit(bound.isoformat()).cast("timestamp") for bound in bounds))
 
 
 def wall_clock(moment: datetime) -> Column:

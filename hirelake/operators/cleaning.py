@@ -24,8 +24,8 @@ UNDATED_YEAR, UNDATED_MONTH = 2025, 1
 BATCH = ("source_name", "load_date")
 POSTING_OF_BOARD = ("source_name", "posting_id")
 
-# Fetches can tie on their time. The deadline decides next, so that the row by which a batch is
-# judged is also the row that is cleaned.
+# Fetches can tie on their time. The deadline decides next, so that the row whose deadline is
+# checked is also the row that is cleaned.
 _FETCH_ORDER = ("ingested_at", "application_deadline")
 
 # Adds the clean layer's columns, all but ``processed_at``, to raw postings.
@@ -74,7 +74,7 @@ def latest_per_load_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(raw: DataFrame) -> DataFrame:
+def check_batches(raw: DataFrame) -> DataFrame:
     """Each batch's number of ``postings``, and whether it ``fails`` for an unreadable deadline."""
     return (
         latest_per_key(raw, [*BATCH, "posting_id"], _FETCH_ORDER)
@@ -86,12 +86,13 @@ def judge_batches(raw: DataFrame) -> DataFrame:
 def batch_status(
     batches: DataFrame, sources: DataFrame, days: Column, processors: Collection[str] = PROCESSORS
 ) -> DataFrame:
-    """What cleaning does for each board on each of ``days``, a list of dates, given ``judge_batches``."""
+    """What cleaning does for each board on each of ``days``, a list of dates, given ``check_batches``."""
 
     def outcome(status: str, reason: str | None) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).cast("string").alias("reason"))
 
     has_processor = F.coalesce(F.col("processor").isin(list(processors)), F.lit(False))
+    # The statuses and their reasons. The first that applies is reported.
     outcomes = (
         F.when(F.expr("NOT enabled"), outcome("skipped", "disabled in config"))
         .when(~has_processor, outcome("error", "import_error"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import documents
 from hirelake.functions.dates import parse_instant
-from hirelake.operators.relational import join_on, with_costly_column
+from hirelake.operators.relational import with_costly_column
 from hirelake.schemas import FEED_KEYS, POSTING_FIELDS
 
 # Per declared type: what to extract a JSON value as, and the SQL that types it or gives null.
@@ -90,18 +90,26 @@ def stamp(records: DataFrame) -> DataFrame:
 
 def response_health(pages: DataFrame, loads: DataFrame) -> DataFrame:
     """Per board: its responses, how many of them failed in which way, and when one was last usable."""
-    responses = _with_elements(pages.withColumn("status", F.col("http_status")), "boolean")
-    return (
-        join_on(loads, responses, ["load_id"], "left")
-        .groupBy("source_name")
+    counts = {
+        "responses": "count(*)",
+        "timeouts": "count_if(status IS NULL)",
+        "http_errors": "count_if(status NOT BETWEEN 200 AND 299)",
+        "broken_payloads": "count_if(status BETWEEN 200 AND 299 AND records IS NULL)",
+    }
+    per_load = (
+        parse_responses(pages.withColumn("status", F.col("http_status")), ["published_date"])
+        .groupBy("load_id")
         .agg(
-            F.expr("count(page_id) AS responses"),
-            F.expr("count(page_id) - count(status) AS timeouts"),
-            F.expr("count_if(status NOT BETWEEN 200 AND 299) AS http_errors"),
-            F.expr("count_if(status BETWEEN 200 AND 299 AND elements IS NULL) AS broken_payloads"),
-            F.expr("max(fetched_at) FILTER (WHERE elements IS NOT NULL) AS last_usable_at"),
+            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
+            F.expr("max(fetched_at) FILTER (WHERE records IS NOT NULL) AS last_usable_at"),
         )
     )
+    return (
+        loads.join(per_load, "load_id", "left")
+        .groupBy("source_name")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.max("last_usable_at").alias("last_usable_at"))
+        .fillna(0)
+    )
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import utc_date, utc_midnight
+from hirelake.functions.dates import utc_date, within_utc_days
 from hirelake.functions.labels import SENIORITY_OF_LABEL, look_up
 
 ALL_AREAS = "Todas"
@@ -50,8 +50,7 @@ class PostingFilter:
             if values and column in postings.columns:
                 postings = postings.where(F.col(column).isin(values))
         if self.date_from and self.date_to and "published_at" in postings.columns:
-            start, end = utc_midnight(self.date_from), utc_midnight(self.date_to + timedelta(days=1))
-            postings = postings.where((F.col("published_at") >= start) & (F.col("published_at") < end))
+            postings = postings.where(within_utc_days("published_at", self.date_from, self.date_to))
         return postings
 
 

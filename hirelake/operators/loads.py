@@ -1,6 +1,6 @@
 """The rules of a load: full or incremental, which pages it reads, and where it stops.
 
-All loads are judged at once. Windows run per load, which is safe because redeliveries and pages
+All loads are handled at once. Windows run per load, which is safe because redeliveries and pages
 beyond the cap are gone before the first of them.
 """
 
@@ -89,9 +89,9 @@ def page_report(loads: DataFrame, pages: DataFrame, limits: FeedLimits = FeedLim
     page = ["load_id", "page_offset"]
     responses = materialize(feeds.parse_responses(pages, ["published_date"]))
     read = pages_read(decide_modes(loads, limits), responses, limits)
-    failures = responses.where("records IS NULL").selectExpr(*page, "struct(fetched_at, page_id) AS failure")
+    attempts = responses.selectExpr(*page, "IF(records IS NULL, struct(fetched_at, page_id), NULL) AS failure")
     return (
-        join_on(read.withColumn("page_records", F.size("records")), failures, page, "left")
+        join_on(attempts, read.withColumn("page_records", F.size("records")), page)
         .groupBy(*page, "page_id", "page_records")
         .agg(F.expr("count_if(failure < struct(fetched_at, page_id)) AS failed_attempts"))
     )
@@ -110,8 +110,9 @@ def seen_records(modes: DataFrame, responses: DataFrame, limits: FeedLimits = Fe
     """
     so_far = in_feed_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = in_feed_order().rowsBetween(Window.unboundedPreceding, -1)
-    verdict = "CASE WHEN published_at IS NULL THEN 'rejected' WHEN published_at <= old_mark THEN 'stale' "
-    verdict += "ELSE 'kept' END"
+    verdict = """CASE WHEN published_at IS NULL THEN 'rejected'
+                      WHEN published_at <= old_mark THEN 'stale'
+                      ELSE 'kept' END"""
     records = feeds.stamp(feeds.unnest_records(pages_read(modes, responses, limits)))
     return (
         feeds.with_published_at(records)
@@ -141,6 +142,18 @@ def summarize(modes: DataFrame, seen: DataFrame) -> DataFrame:
     return modes.drop("old_mark", "page_cap").join(totals, "load_id", "left").fillna(0, verdicts)
 
 
+def last_reloads(summary: DataFrame) -> DataFrame:
+    """The boards whose rows a full load replaces, each with the place of its last such load as ``reload``."""
+    replacing = summary.where("load_mode = 'full' AND kept > 0")
+    return replacing.groupBy("source_name").agg(F.expr("max(struct(started_at, load_id)) AS reload"))
+
+
+def lasting_records(seen: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The kept records that no later full load replaces, so that all loads can be applied in one write."""
+    kept = join_on(kept_records(seen), reloads, ["source_name"], "left")
+    return kept.where("reload IS NULL OR struct(started_at, load_id) >= reload").drop("reload")
+
+
 def missed_postings(
     loads: DataFrame, pages: DataFrame, raw: DataFrame, limits: FeedLimits = FeedLimits()
 ) -> DataFrame:

@@ -66,8 +66,8 @@ def match_by_text(resumes: DataFrame, postings: DataFrame, k: int = SUGGESTIONS)
     1988), so posting vectors need no join with the vocabulary.
     """
     posting_words = _word_weights(postings, "posting_id", "title", "clean_description")
-    resume_words = materialize(_word_weights(resumes, "resume_id", "headline", "resume_text"))
-    usage = posting_words.join(resume_words, "word", "left_semi").groupBy("word").count()
+    resume_words = _word_weights(resumes, "resume_id", "headline", "resume_text")
+    usage = posting_words.groupBy("word").count()
     rarity = F.ln((postings.agg(F.count("*")).scalar() - F.col("count") + 0.5) / (F.col("count") + 0.5))
     telling = join_on(resume_words, usage, ["word"]).withColumn("weight", F.col("weight") * rarity)
     resume_vectors = materialize(_unit_length(telling.where("weight > 0"), "resume_id", "in_resume"))

@@ -1,6 +1,7 @@
 """The raw layer into the clean layer: a day at a time, rebuilt from scratch, or merged by key.
 
-Each job returns what happened to every board on every day that it covers.
+Each job returns what happened to every board on every day that it covers, and keeps that report in
+the table ``clean_report``.
 """
 
 from collections.abc import Mapping
@@ -39,7 +40,7 @@ def clean_days(
     """Clean a range of load days without storing the rows. Only those days' partitions are read."""
     raw = lake.raw.read_or_empty(RAW_POSTINGS).where(F.col("load_date").between(first_day, last_day))
     sources = inputs.read("feed_sources")
-    batches = materialize(cleaning.judge_batches(raw))
+    batches = materialize(cleaning.check_batches(raw))
     cleaner = cleaning.Cleaner(sources, Dictionary.from_table(inputs.read("term_lists")), run_time, processors)
     days = F.sequence(F.lit(first_day), F.lit(last_day))
     return Cleaned(cleaner.clean(raw, batches), cleaning.batch_status(batches, sources, days, processors))
@@ -59,7 +60,7 @@ def clean_day(
     stored = conform(lake.clean.read_or_empty(CLEAN_POSTINGS), CLEAN_POSTINGS).where(F.col("load_date") == day)
     last_results = latest_per_key(stored, fetch, ["processed_at"]).select(result.alias("last_result"))
     lake.clean.append(rows.join(last_results, result == F.col("last_result"), "left_anti"))
-    return report
+    return _store_report(lake, report)
 
 
 def rebuild_clean(
@@ -82,7 +83,7 @@ def rebuild_clean(
         # Columns of an older schema last only as long as a board that was not rebuilt.
         others = join_on(stored, rebuilt, ["source_name"], "left_anti")
         lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
-    return report
+    return _store_report(lake, report)
 
 
 def merge_clean(
@@ -95,4 +96,9 @@ def merge_clean(
     """Upsert the latest versions since ``first_day`` into a clean layer with one row per board and posting."""
     rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
     upsert(lake.clean, rows, POSTING_OF_BOARD, ["ingested_at"])
-    return report
+    return _store_report(lake, report)
+
+
+def _store_report(lake: Lake, report: DataFrame) -> DataFrame:
+    lake.clean_report.overwrite(report)
+    return lake.clean_report.read()

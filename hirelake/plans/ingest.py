@@ -13,7 +13,7 @@ from hirelake.schemas import LOAD_SUMMARY, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import replace_matching
 from hirelake.sources.scratch import materialize, scratch_folder
-from hirelake.sources.table import Marks, no_rows
+from hirelake.sources.table import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def ingest(
 ) -> DataFrame:
     """Apply the enabled boards' loads that are not done yet, and return a summary of each.
 
-    A load is judged by the checkpoint that it found when it was fetched; with ``chained``, by the one
+    A load resumes from the checkpoint that it found when it was fetched; with ``chained``, from the one
     that the pending load before it leaves. A board that fails, whatever it answers, only keeps nothing
     itself: its rows and checkpoint stay, and the other boards are loaded.
 
@@ -42,28 +42,14 @@ def ingest(
     pending_pages = join_on(pages, pending, ["load_id"], "left_semi")
     modes = backlog.chained_modes(pending, pending_pages, limits) if chained else loads.decide_modes(pending, limits)
     with scratch_folder(lake.spark) as scratch:
-        # Loads are judged by their dates alone. Texts are extracted only from the pages that count.
+        # Dates alone decide what is kept. Texts are extracted only from the pages that count.
         dates = feeds.parse_responses(pending_pages, ["published_date"])
         seen = scratch.keep(loads.seen_records(modes, dates, limits))
         summary = materialize(loads.summarize(modes, seen))
-        _write_rows(lake, pages, loads.kept_records(seen), summary)
-    lake.checkpoints.record(summary, _raw_version(lake))
+        reloads = loads.last_reloads(summary)
+        lasting = loads.lasting_records(seen, reloads).select("page_id", "record_pos", "source_name", "load_mode")
+        rows = feeds.stamp(feeds.pick_records(pages, lasting)).select(*RAW_POSTINGS, "load_id")
+        written_by_a_stopped_run = feeds.stamp(pending_pages).select("load_date", "load_id").distinct()
+        replace_matching(lake.raw, rows, reloads.select("source_name"), written_by_a_stopped_run)
+    lake.checkpoints.record(summary)
     return summary
-
-
-def _raw_version(lake: Lake) -> Marks:
-    return {"raw": lake.raw.version().number}
-
-
-def _write_rows(lake: Lake, pages: DataFrame, kept: DataFrame, summary: DataFrame) -> None:
-    """Apply all loads in one write: of each board, only its last full load and what follows survive."""
-    turn = F.struct("started_at", "load_id")
-    reloads = summary.where("load_mode = 'full' AND kept > 0").groupBy("source_name").agg(F.max(turn).alias("reload"))
-    surviving = join_on(kept, reloads, ["source_name"], "left").where(F.isnull("reload") | (turn >= F.col("reload")))
-    records = feeds.pick_records(pages, surviving.select("page_id", "record_pos", "source_name", "load_mode"))
-
-    obsolete = [reloads.select("source_name")]
-    if not lake.checkpoints.log.has_applied(_raw_version(lake)):
-        # The table was written after the last checkpoints, perhaps by a run that stopped.
-        obsolete.append(summary.select("load_id"))
-    replace_matching(lake.raw, feeds.stamp(records).select(*RAW_POSTINGS, "load_id"), *obsolete)

@@ -29,6 +29,7 @@ class Lake:
         self.raw = table("raw", "load_date")
         self.checkpoints = CheckpointStore(table("load_log"))
         self.clean = table("clean", *PUBLICATION_MONTH)
+        self.clean_report = table("clean_report")
         self.posting_dimension = table("posting_dimension", *PUBLICATION_MONTH)
         self.skills_monitor = table("skills_monitor", "reference_date", sort_by=monitor_order())
         self.market_trends = table("market_trends", *PUBLICATION_MONTH, sort_by=trends_order())

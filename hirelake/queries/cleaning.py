@@ -91,7 +91,7 @@ def latest_per_load_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clean_day_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether cleaning succeeds, is skipped, finds no data or fails, for every board and load day."""
     raw, sources = read(spark, sf_dir, "raw_postings"), read(spark, sf_dir, "feed_sources")
-    return cleaning.batch_status(cleaning.judge_batches(raw), sources, cleaning.load_days(raw))
+    return cleaning.batch_status(cleaning.check_batches(raw), sources, cleaning.load_days(raw))
 
 
 def clean_day_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ _STATEMENTS = {
 
 # Queries that are one job run on the result of another: a file, and what stands in for names in it.
 _CHAINS = {
+    "scheduled_load_replay": ("chained_loads", {"requested_loads": "full_loads"}),
     "stream_serving_sync": ("serving_sync_job", {"clean_layer": "servable_clean_layer"}),
     "end_to_end_run": ("serving_sync_job", {"clean_layer": "clean_layer_after_run"}),
     "clean_layer_after_run": ("appended_clean_layer", {"raw_layer": "raw_ingest_job"}),

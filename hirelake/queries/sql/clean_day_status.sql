@@ -1,6 +1,6 @@
 WITH boards_and_days AS (
     SELECT *, unnest((SELECT list(DISTINCT load_date) FROM raw_postings)) AS load_date FROM feed_sources
-), judged AS (
+), outcomes AS (
     SELECT source_name, load_date, count(fails) AS postings,
         CASE WHEN NOT enabled THEN ['skipped', 'disabled in config']
              WHEN processor IS DISTINCT FROM 'standard' THEN ['error', 'import_error']
@@ -12,4 +12,4 @@ WITH boards_and_days AS (
 )
 SELECT source_name, load_date, outcome[1] AS status, outcome[2] AS reason,
     CASE status WHEN 'sucesso' THEN postings ELSE 0 END AS processed_postings
-FROM judged
+FROM outcomes

@@ -1,4 +1,4 @@
--- Every date text of the inputs that is an instant, with that instant in UTC.
+-- Every date text of the inputs that is an instant, with that instant.
 WITH texts AS (
     SELECT published_date AS date_text FROM raw_layer
     UNION SELECT published_date FROM feed_records
@@ -15,6 +15,7 @@ WITH texts AS (
     FROM parts
 )
 SELECT date_text,
-    on_day + to_seconds(clock + CASE sign WHEN '-' THEN shift ELSE -shift END) + to_microseconds(micros) AS instant
+    (on_day + to_seconds(clock + CASE sign WHEN '-' THEN shift ELSE -shift END) + to_microseconds(micros))
+        AT TIME ZONE 'UTC' AS instant
 FROM numbers
 WHERE on_day >= DATE '0001-01-01' AND clock < 86400 AND shift <= 18 * 3600

@@ -5,8 +5,8 @@ SELECT * EXCLUDE (date_text, instant),
         ELSE workplace_type END AS work_mode,
     city || ', ' || state_code AS place,
     instant AS published_at,
-    coalesce(year(instant), 2025)::INT AS pub_year,
-    coalesce(month(instant), 1)::TINYINT AS pub_month,
+    coalesce(year(instant AT TIME ZONE 'UTC'), 2025)::INT AS pub_year,
+    coalesce(month(instant AT TIME ZONE 'UTC'), 1)::TINYINT AS pub_month,
     CASE WHEN length(application_deadline) = 10
               AND try_cast(application_deadline AS DATE)::VARCHAR = application_deadline
          THEN try_cast(application_deadline AS DATE) END AS expires_on

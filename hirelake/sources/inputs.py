@@ -42,11 +42,14 @@ class Inputs:
     file_format: str = "parquet"
     response_folder: str | None = None
 
+    def _is_bare(self, name: str) -> bool:
+        return name == "feed_pages" and self.response_folder is not None
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
     def read(self, name: str) -> DataFrame:
-        if name == "feed_pages" and self.response_folder:
+        if self._is_bare(name):
             return read_response_files(self.spark, self.response_folder)
         reader = self.spark.read.format(self.file_format).schema(ddl(INPUT_TABLES[name]))
         # A response that was landed cut off counts as lost, so that it cannot stop the other boards.
@@ -56,6 +59,7 @@ class Inputs:
         """Read a table for CPU-heavy work. Only one too small to occupy all cores is shuffled."""
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if Location(self.spark, self.path(name)).size_in_bytes() < cores * _SMALLEST_SPLIT_BYTES / 2:
+        path = self.response_folder if self._is_bare(name) else self.path(name)
+        if Location(self.spark, path).size_in_bytes() < cores * _SMALLEST_SPLIT_BYTES / 2:
             return rows.repartition(cores)
         return rows

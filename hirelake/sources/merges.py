@@ -17,26 +17,27 @@ def merge_rows(
     return first_per_key(both, key, [F.desc(name) for name in (*version, "_update")]).drop("_update")
 
 
+def _matching_rows(table: Table, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``. Keys that tell their partition spare the others a scan."""
+    candidates = table.partitions_of(keys) if set(table.partition_by) <= set(keys.columns) else None
+    return join_on(table.read_or_empty(dict(keys.dtypes), candidates), keys, keys.columns, "left_semi")
+
+
 def upsert(table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
     """Insert or replace rows by key, as in ``merge_rows``. Doing it twice changes no row.
 
     Only partitions that hold one of the keys are rewritten, so a row whose partition values change
     leaves its old partition.
     """
-    columns = dict(updates.dtypes)
-    matched = join_on(table.read_or_empty(columns), updates.select(*key).distinct(), key, "left_semi")
-    affected = table.partitions_of(matched)
-    table.replace(affected, merge_rows(table.read_or_empty(columns, affected), updates, key, version))
+    affected = table.partitions_of(_matching_rows(table, updates.select(*key).distinct()))
+    table.replace(affected, merge_rows(table.read_or_empty(dict(updates.dtypes), affected), updates, key, version))
 
 
 def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> None:
     """Remove the stored rows that agree with a row of an ``obsolete`` frame on its columns; add ``rows``."""
-    stored = table.read_or_empty(dict(rows.dtypes))
-    obsolete = [keys for keys in obsolete if set(keys.columns) <= set(stored.columns)]
-    if not obsolete:
-        table.append(rows)
-        return
-    affected = table.partitions_of(*(join_on(stored, keys, keys.columns, "left_semi") for keys in obsolete))
+    stored_columns = set(table.read_or_empty(dict(rows.dtypes)).columns)
+    obsolete = [keys for keys in obsolete if set(keys.columns) <= stored_columns]
+    affected = table.partitions_of(*(_matching_rows(table, keys) for keys in obsolete))
     remaining = table.read_or_empty(dict(rows.dtypes), affected)
     for keys in obsolete:
         remaining = join_on(remaining, keys, keys.columns, "left_anti")

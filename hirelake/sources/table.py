@@ -125,10 +125,7 @@ class Table:
         if not self.partition_by or not self.is_stored():
             return None
         as_text = [f"nullif(CAST(`{name}` AS STRING), '')" for name in self.partition_by]
-        values = frames[0].selectExpr(*as_text)
-        for rows in frames[1:]:
-            values = values.union(rows.selectExpr(*as_text))
-        return set(map(tuple, values.distinct().collect()))
+        return {tuple(values) for rows in frames for values in rows.selectExpr(*as_text).distinct().collect()}
 
     def partitions_changed_since(self, number: int) -> set[Partition]:
         """The partitions that gained or lost files after the given version."""

@@ -56,7 +56,7 @@ def test_the_panel_filters_in_the_scan_of_the_stored_dimension(spark, lake, post
     lake.posting_dimension.overwrite(postings.select(*DIMENSION))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(PostingFilter.default_view(DAY).apply(lake.posting_dimension.read()))
-    assert all(pushed in plan for pushed in ("In(seniority", "In(work_mode", "LessThan(published_at"))
+    assert all(pushed in plan for pushed in ("In(seniority", "In(work_mode", "LessThanOrEqual(published_at"))
 
 
 def test_headline_figures(spark):

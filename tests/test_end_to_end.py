@@ -52,6 +52,7 @@ def test_a_stopped_run_is_completed_by_the_next_and_a_third_changes_nothing(lake
         assert report.exit_code == 0 and all(outcome.seconds > 0 for outcome in report.stages)
         contents.append([Counter(tuples(table.read())) for table in lake.tables.values() if table.is_stored()])
     assert contents[0] == contents[1]
+    assert_rows(lake.clean_report.read(), "source_name status processed_postings", [("a", "sucesso", 2)])
     expected = [("1", "2", "remoto", "sql"), ("2", "0", None, "sql")]
     assert_rows(lake.serving.read(), "posting_id seniority work_mode skills_tech", expected)
 

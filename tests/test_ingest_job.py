@@ -67,11 +67,25 @@ def test_a_restart_neither_loses_nor_doubles_records(spark, lake, tmp_path, monk
     assert (lake.raw.version(), lake.checkpoints.log.version()) == versions
 
 
+def test_a_stopped_load_is_not_doubled_when_other_boards_run_before_its_restart(spark, lake, tmp_path, monkeypatch):
+    boards = [
+        land(spark, tmp_path / board, feed_sources=BOARDS, feed_loads=[load_row(number, board, mark=at(-60))])
+        for number, board in enumerate("ab")
+    ]
+    for number, board in enumerate("ab"):
+        land(spark, tmp_path / board, feed_pages=[page_row(number, number, [record(board)])])
+    with stopping_before_write(monkeypatch, lake.checkpoints.log), pytest.raises(Stopped):
+        ingest(lake, boards[0])
+    ingest(lake, boards[1])
+    ingest(lake, boards[0])
+    assert sorted(values(lake.raw.read(), "posting_id")) == ["a", "b"]
+
+
 @pytest.mark.parametrize(
     ("options", "expected"),
     [({}, [(1, "1"), (2, "1"), (2, "2")]), ({"chained": True}, [(1, "1"), (2, "2")]), ({"mode": "full"}, None)],
 )
-def test_ways_to_judge_a_backlog(spark, lake, tmp_path, options, expected):
+def test_ways_to_load_a_backlog(spark, lake, tmp_path, options, expected):
     loads = [load_row(1, mark=at(-60)), load_row(2, mark=at(-60))]
     pages = [page_row(1, 1, [record(1)]), page_row(2, 2, [record(2, at(1)), record(1), record(0, at(-90))])]
     ingest(lake, land(spark, tmp_path, feed_sources=BOARDS, feed_loads=loads, feed_pages=pages), **options)
@@ -98,6 +112,7 @@ def test_responses_may_land_as_bare_files(spark, lake, tmp_path):
         file.write_text(body)
         os.utime(file, (0, at(attempt).replace(tzinfo=UTC).timestamp()))
     inputs = land(spark, tmp_path, feed_sources=BOARDS, feed_loads=[load_row(1)])
+    Path(inputs.path("feed_pages")).rmdir()
     summary = ingest(lake, replace(inputs, response_folder=str(tmp_path / "responses")))
     assert dict(summary.dtypes) == LOAD_SUMMARY
     assert_rows(lake.raw.read(), "posting_id title ingested_at", [("1", "Ação", at(1))])
