@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One board or employer can hold a large share of all rows: always split its join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tagging costs much CPU per byte, so even a small shuffle should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A run or micro-batch generates more classes than the default cache holds for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Listing a few months of day partitions is quicker without a cluster job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
