@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import labels, text
 from hirelake.functions.dates import parse_date, parse_instant, utc_date, wall_clock
-from hirelake.operators.relational import join_on, latest_per_key, union_all
+from hirelake.operators.relational import join_on, latest_per_key, lead_with, union_all
 from hirelake.operators.tagging import tag
 from hirelake.operators.terms import Dictionary
 from hirelake.schemas import CLEAN_POSTINGS
@@ -28,7 +28,8 @@ POSTING_OF_BOARD = ("source_name", "posting_id")
 # checked is also the row that is cleaned.
 _FETCH_ORDER = ("ingested_at", "application_deadline")
 
-# Adds the clean layer's columns, all but ``processed_at``, to raw postings.
+# Adds the clean layer's columns, all but ``processed_at``, to raw postings. Further columns
+# that it adds become new columns of the clean table.
 Processor = Callable[[DataFrame, Dictionary], DataFrame]
 
 
@@ -52,7 +53,7 @@ def with_typed_fields(raw: DataFrame) -> DataFrame:
 
 
 def standard_processor(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
-    tagged = tag(with_typed_fields(raw), dictionary)
+    tagged = tag(with_typed_fields(raw), dictionary).drop("top_score")
     return tagged.withColumn("clean_description", text.clean_description("description"))
 
 
@@ -132,12 +133,12 @@ class Cleaner:
         candidates = join_on(sound, active.select("source_name", "processor"), ["source_name"])
         # The hash makes a rerun choose the same one of two differing rows that tie on all else.
         latest = latest_per_key(candidates, POSTING_OF_BOARD, [*_FETCH_ORDER, F.xxhash64("*")])
-        return union_all(
-            process(latest.where(F.col("processor") == name), self.dictionary)
-            .withColumn("processed_at", wall_clock(self.run_time))
-            .select(*CLEAN_POSTINGS)
+        raw_only = [name for name in latest.columns if name not in CLEAN_POSTINGS]
+        cleaned = union_all(
+            process(latest.where(F.col("processor") == name), self.dictionary).drop(*raw_only)
             for name, process in self.processors.items()
         )
+        return lead_with(cleaned.withColumn("processed_at", wall_clock(self.run_time)), list(CLEAN_POSTINGS))
 
 
 def type_violations(raw: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def merge_clean(
 ) -> DataFrame:
     """Upsert the latest versions since ``first_day`` into a clean layer with one row per board and posting."""
     rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
-    upsert(lake.clean, rows, POSTING_OF_BOARD, ["ingested_at"])
+    upsert(lake.clean, rows, POSTING_OF_BOARD, ["ingested_at"], then_by=["processed_at"])
     return _store_report(lake, report)
 
 

@@ -10,11 +10,14 @@ from hirelake.sources.table import Marks, Table
 
 
 def merge_rows(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str] = (), then_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One whole row per key: the update, unless the stored row has a greater version."""
+    """One whole row per key: the update, unless the stored row has a greater version.
+
+    If one side repeats a key and version, the greatest ``then_by`` wins.
+    """
     both = union_all([stored.selectExpr("*", "false AS _update"), updates.selectExpr("*", "true AS _update")])
-    return first_per_key(both, key, [F.desc(name) for name in (*version, "_update")]).drop("_update")
+    return first_per_key(both, key, [F.desc(name) for name in (*version, "_update", *then_by)]).drop("_update")
 
 
 def _matching_rows(table: Table, keys: DataFrame) -> DataFrame:
@@ -23,14 +26,17 @@ def _matching_rows(table: Table, keys: DataFrame) -> DataFrame:
     return join_on(table.read_or_empty(dict(keys.dtypes), candidates), keys, keys.columns, "left_semi")
 
 
-def upsert(table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
+def upsert(
+    table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = (), then_by: Sequence[str] = ()
+) -> None:
     """Insert or replace rows by key, as in ``merge_rows``. Doing it twice changes no row.
 
     Only partitions that hold one of the keys are rewritten, so a row whose partition values change
     leaves its old partition.
     """
     affected = table.partitions_of(_matching_rows(table, updates.select(*key).distinct()))
-    table.replace(affected, merge_rows(table.read_or_empty(dict(updates.dtypes), affected), updates, key, version))
+    stored = table.read_or_empty(dict(updates.dtypes), affected)
+    table.replace(affected, merge_rows(stored, updates, key, version, then_by))
 
 
 def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> None:

@@ -66,12 +66,13 @@ def test_a_rerun_adds_only_rows_that_come_out_differently(spark, lake, inputs, t
 
 def test_a_board_is_cleaned_by_the_processor_that_it_names(spark, lake, inputs, tmp_path):
     def shouting(raw, dictionary):
-        return standard_processor(raw, dictionary).withColumn("title", F.upper("title"))
+        return standard_processor(raw, dictionary).withColumns({"title": F.upper("title"), "volume": F.lit(11)})
 
     land(spark, tmp_path, feed_sources=[("loud", True, "shouting")])
     lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("1"), raw_row("2", source_name="loud")]))
     clean_day(lake, inputs, DAY, RUN_TIME, {**PROCESSORS, "shouting": shouting})
-    assert_rows(lake.clean.read(), "source_name title", [("a", "Analista"), ("loud", "ANALISTA")])
+    assert_rows(lake.clean.read(), "source_name title volume", [("a", "Analista", None), ("loud", "ANALISTA", 11)])
+    assert lake.clean.read().columns == [*CLEAN_POSTINGS, "volume"]
 
 
 def test_rebuild_skips_failed_days_and_leaves_other_boards_alone(spark, lake, inputs, monkeypatch):
@@ -109,3 +110,11 @@ def test_merge_replaces_a_row_unless_the_stored_one_is_later(spark, lake, inputs
         merge_clean(lake, inputs, RUN_TIME)
         expected = [("same", 2026), ("later", 2023), ("other", 2026), ("new", 2026)]
         assert_rows(lake.clean.read(), "posting_id pub_year", expected)
+
+
+def test_merge_keeps_the_last_run_of_a_version_that_was_appended_repeatedly(spark, lake, inputs):
+    stored = [clean_row(name, processed_at=at(minute)) for name in ("other", "same") for minute in (1, 900, 2)]
+    lake.clean.overwrite(frame(spark, CLEAN_POSTINGS, stored))
+    lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("same")]))
+    merge_clean(lake, inputs, RUN_TIME)
+    assert_rows(lake.clean.read(), "posting_id processed_at", [("other", at(900)), ("same", RUN_TIME)])
