@@ -16,6 +16,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def create_folder(self) -> str:
+        """Make this folder, which must not exist yet, and give its URI."""
+        if self.exists():
+            raise FileExistsError(f"{self._path} exists already")
+        self._fs.mkdirs(self._path)
+        return self.uri()
+
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
