@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from hirelake.llm.arrays import eight_bytes, hash_ranges, ranges, runs, sliding_min, utf8
-from hirelake.llm.frames import column, text_function
+from hirelake.llm.arrays import eight_bytes, hash_ranges, ranges, runs, sliding_min, text_slices, utf8
+from hirelake.llm.frames import column, text_function, unused_name
+from hirelake.schemas import ddl
 
 KMER_BYTES = 32
 SMER_BYTES = 6
@@ -126,7 +127,18 @@ def compare_versions(docs: DataFrame, versions: dict[str, str], *, text_col: str
 
     Adds ``fingerprint``, and for each label ``<label>_fingerprint`` and the likeness ``near_<label>``.
     """
-    own = fingerprint(column(text_col))
-    others = {label: fingerprint(column(name)) for label, name in versions.items()}
-    printed = docs.withColumns({"fingerprint": own, **{f"{label}_fingerprint": other for label, other in others.items()}})
-    return printed.withColumns({f"near_{label}": likeness(column("fingerprint"), column(f"{label}_fingerprint")) for label in versions})
+    results = {"fingerprint": "string"}
+    for label in versions:
+        results |= {f"{label}_fingerprint": "string", f"near_{label}": "double"}
+
+    def compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        columns = [_fingerprints(texts, KMER_BYTES, SMER_BYTES)]
+        for other in others:
+            parts = [_fingerprints(other[rows], KMER_BYTES, SMER_BYTES) for rows in text_slices(other)]
+            printed = pa.chunked_array(parts, pa.string()).combine_chunks()
+            columns += [printed, _pairwise(_likeness, pa.float64(), columns[0], printed)]
+        return pa.StructArray.from_arrays(columns, list(results))
+
+    name, arguments = unused_name("compared"), map(column, [text_col, *versions.values()])
+    compared = docs.withColumn(name, text_function(compare, f"struct<{ddl(results)}>")(*arguments))
+    return compared.withColumns({result: column(name)[result] for result in results}).drop(name)
