@@ -102,8 +102,7 @@ def _recurring_spans(group: pa.Table) -> pa.Table:
     recurring = np.minimum.reduceat(ids[order], firsts) != np.maximum.reduceat(ids[order], firsts)
     chosen = order[np.repeat(recurring, counts) | sure[order]]
     chosen = chosen[np.argsort(ids[chosen])]
-    firsts, counts = runs(ids[chosen])
-    return pa.table({"doc_id": ids[chosen[firsts]], "spans": lists(spans[chosen], counts)})
+    return pa.table({"doc_id": ids[chosen], "span": spans[chosen]})
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -127,8 +126,8 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
         partial(_anchors, window=window, groups=group_count(texts, size, _TEXT_BYTES_PER_ANCHOR_GROUP)),
         "group bigint, anchors array<int>, ids array<bigint>, spans array<bigint>, sure array<boolean>",
     )
-    recurring = anchors.groupBy("group").applyInArrow(_recurring_spans, "doc_id bigint, spans array<bigint>")
-    spans = settle(recurring.groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    recurring = anchors.groupBy("group").applyInArrow(_recurring_spans, "doc_id bigint, span bigint")
+    spans = settle(recurring.groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
     columns = "doc_id bigint, text_hash bigint, start bigint, windows bigint, text string"
     return join_on(texts, spans, ["doc_id"]).mapInArrow(partial(_cut_stretches, window=window), columns)
 
