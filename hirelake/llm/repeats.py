@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,6 +187,8 @@ def _deal_suffixes(
             "split": split[order],
         }
         labels = words.phrases((starts[:, None] + np.arange(window)).ravel(), counts * window)
+        # The labels are most of this shuffle, and Spark's own codec does little for short words.
+        labels = pa.array([zstandard.compress(text.as_buffer(), 1) for text in labels], pa.binary())
         packed = {name: lists(values, counts) for name, values in leaves.items()}
         yield pa.record_batch({"group": group[order[firsts]], "labels": labels, **packed})
 
@@ -206,7 +209,7 @@ def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _search_subtrees(group: pa.Table, window: int) -> pa.Table:
     """The leaves whose deep node has a leaf of an earlier document, and those of split nodes with their label."""
-    words = Words.of(group["labels"].combine_chunks())
+    words = Words.of(pa.array(list(map(zstandard.decompress, group["labels"].to_pylist())), pa.string()))
     stretches, offsets, ids, split = (flat(group[name]) for name in ("stretch", "offset", "doc_id", "split"))
     below, nodes = deep_nodes(words.symbols().reshape(-1, window))
     first_of_node = np.full(len(ids), np.iinfo(np.int64).max)
@@ -229,7 +232,7 @@ def _repeated_suffixes(stretches: DataFrame, window: int, group_suffixes: int) -
     frequent = frequent_prefixes(stretches, window, max(group_suffixes // 4, suffixes // MAX_FREQUENT_PREFIXES))
     deal = partial(_deal_suffixes, window=window, frequent=frequent, groups=group_count(stretches, suffixes, group_suffixes))
     dealt = stretches.select("stretch", "first_id", "text").mapInArrow(
-        deal, "group bigint, labels string, stretch array<bigint>, offset array<int>, doc_id array<bigint>, split array<boolean>"
+        deal, "group bigint, labels binary, stretch array<bigint>, offset array<int>, doc_id array<bigint>, split array<boolean>"
     )
     columns = "stretch bigint, offset int, doc_id bigint, first_id bigint, label string"
     leaves = settle(dealt.groupBy("group").applyInArrow(search, columns))
