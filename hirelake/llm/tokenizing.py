@@ -1,5 +1,6 @@
 """Token ids of many texts, from a tokenizer file of the ``tokenizers`` library."""
 
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -7,10 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from hirelake.llm.arrays import offsets_of, ranges, strings, text_slices, utf8
+from hirelake.llm.arrays import offsets_of, ranges, strings, utf8
 
 _REMEMBERED_BYTES = 16 << 20
-_BYTES_PER_CALL = 1 << 13
+_WORDS_PER_CALL = 500
 # The bytes that can begin white space in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -20,7 +21,28 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     added = tokenizer.get_added_tokens_decoder().values()
-    return plain and tokenizer.normalizer is None and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    spanning = any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    lossless = None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+    return plain and lossless and tokenizer.normalizer is None and not spanning
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells each byte as one character."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place up to the end: whether a space stands there before a visible character of its text."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+    starts[bounds - 1] = False
+    return starts
 
 
 class Encoder:
@@ -33,44 +55,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _cuts_at_words(self._tokenizer)
+        self._sizes = _token_sizes(self._tokenizer) if _cuts_at_words(self._tokenizer) else None
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
-
-    def _learn(self, pieces: pa.Array) -> None:
-        ids, counts = [self._ids], [self._counts]
-        for some in (pieces[rows] for rows in text_slices(pieces, _BYTES_PER_CALL)):
-            if self._by_words:
-                encoding = self._tokenizer.encode(some.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(encoding.ids, np.uint32))
-                counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-            else:
-                encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in some.to_pylist()]
-                ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-                counts.append(np.array(list(map(len, encoded))))
-        self._pieces, self._ids, self._counts = pa.concat_arrays([self._pieces, pieces]), np.concatenate(ids), np.concatenate(counts)
+        self._words = pa.array([], pa.string())
+        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [encode([text])[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode many words to a call, and tell their ids apart again by the bytes that they cover."""
+        data, bounds = utf8(words)
+        begins_call = ~_word_starts(data, bounds)[bounds]
+        begins_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(strings(data, bounds[begins_call]))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate([self._ids, ids])
+        self._counts = np.concatenate([self._counts, np.diff(np.searchsorted(offsets_of(self._sizes[ids]), bounds))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id. Null is empty."""
-        if self._pieces.nbytes > _REMEMBERED_BYTES:
+        if self._sizes is None:
+            return self._encode_whole(texts.fill_null(""))
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+        is_cut = _word_starts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = strings(data, cuts).dictionary_encode()
+        words = strings(data, cuts).dictionary_encode()
         # The batch's few words make the hash table, and the many remembered ones only probe it.
-        found = pc.index_in(self._pieces, pieces.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(pieces.dictionary) + 1, -1)
+        found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.dictionary) + 1, -1)
         entries[found] = np.arange(len(found))
         unseen = np.flatnonzero(entries[:-1] < 0)
         entries[unseen] = len(found) + np.arange(len(unseen))
-        self._learn(pieces.dictionary.take(unseen))
-        entries = entries[pieces.indices.to_numpy()]
+        self._learn(words.dictionary.take(unseen))
+        entries = entries[words.indices.to_numpy()]
         counts = self._counts[entries]
-        return self._ids[ranges(offsets_of(self._counts)[entries], counts)], offsets_of(counts)[np.searchsorted(cuts, bounds)]
+        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
+        return ids, offsets_of(counts)[np.searchsorted(cuts, bounds)]
