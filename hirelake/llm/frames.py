@@ -1,12 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import text_slices
@@ -14,7 +15,10 @@ from hirelake.sources.scratch import materialize
 
 # Findings are kept by id and text, so rows that share an id, or have none, each get their own.
 DOCUMENT_KEY = ("doc_id", "text_hash")
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def column(name: str) -> Column:
@@ -63,15 +67,23 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
     return F.arrow_udf(in_slices, returns)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and give back the shuffle files that they took."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run jobs with small Arrow batches, and give back their shuffle files as soon as each is done."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
-        return materialize(rows)
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows into the shared checkpoint folder, where no lost executor can take them along."""
+    with frugally(rows.sparkSession):
+        return materialize(rows)
 
 
 def group_count(rows: DataFrame, items: int, per_group: int) -> int:

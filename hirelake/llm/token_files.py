@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.llm.arrays import eight_bytes, lists, offsets_of, ranges, slices, small_batches
-from hirelake.llm.frames import DOCUMENT_KEY, group_count, keyed_texts
+from hirelake.llm.frames import DOCUMENT_KEY, frugally, group_count, keyed_texts
 from hirelake.llm.tokenizing import Encoder
 from hirelake.sources.files import Location
 
@@ -128,7 +128,8 @@ def write_token_files(
     folder = Location(docs.sparkSession, path).create_folder()
     ordered = keyed_texts(docs, id_col, text_col).repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     write = partial(_write_file, folder=folder, definition=definition, bits=bits, end_id=end_id)
-    ordered.mapInArrow(write, "file string, documents bigint, tokens bigint").write.parquet(f"{folder}/manifest")
+    with frugally(docs.sparkSession):
+        ordered.mapInArrow(write, "file string, documents bigint, tokens bigint").write.parquet(f"{folder}/manifest")
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
