@@ -15,9 +15,12 @@ _BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 # Open elements that the start of another one ends.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
+_ENDED_BY = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {*_CELLS, "tr"}}
 # Words in a class, id or role that name something beside the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -35,6 +38,7 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A name such as "has-sidebar" describes a layout, not the element.
 _NAME_WORDS = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]+|([a-z]+)")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _HASH_MASK = (1 << 63) - 1
 
 
@@ -113,14 +117,15 @@ class _Reader:
                 self.end(ended)
         elif tag == "br":
             self._pieces.append(" ")
-        if tag in _VOID or tag == "svg" and attributes.endswith("/"):
+        if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
         parent = self._open[-1]
         names = _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes.lower()))) if attributes else ()
-        is_main = tag == "main" or tag in _BLOCKS and "main" in names and _FURNITURE_WORDS.isdisjoint(names)
+        is_main = tag == "main" or ("main" in names and _MAIN_ROLE.search(attributes) is not None)
         named = not _FURNITURE_WORDS.isdisjoint(names) or "header" in names and not parent.in_article
-        own = tag in _FURNITURE and not (tag == "header" and self._open_tags["article"]) or named and tag not in ("html", "body")
-        furniture = tag != "main" and (own or parent.furniture)
+        heads_article = tag == "header" and self._open_tags["article"] > 0
+        own = (tag in _FURNITURE and not heads_article) or (named and tag not in ("html", "body"))
+        furniture = not is_main and (own or parent.furniture)
         box = parent.block
         if tag in _BLOCKS:
             self._boxes += 1
