@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import Words, hash_grams, lists, ranges, runs, small_batches
-from hirelake.llm.frames import DOCUMENT_KEY, column, document_key, keyed_texts, project, settle, unused_name, with_findings
+from hirelake.llm.frames import (
+    DOCUMENT_KEY,
+    column,
+    document_key,
+    keyed_texts,
+    project,
+    settle,
+    unused_name,
+    with_findings,
+)
 from hirelake.operators.relational import join_on
 
 MIN_TILE = 4
@@ -207,7 +216,8 @@ def benchmark_leaks(
         return pa.array(tiles, pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields])))
 
     items = project(benchmark, item_id=column(item_id_col).cast("bigint"), text=column(item_text_col))
-    items = items.mapInArrow(partial(_seeded_items, min_tile=min_tile), "item_id bigint, tokens string, seeds array<bigint>")
+    seed_items = partial(_seeded_items, min_tile=min_tile)
+    items = items.mapInArrow(seed_items, "item_id bigint, tokens string, seeds array<bigint>")
     items = items.where("size(seeds) > 0").groupBy("tokens", "seeds").agg(F.min("item_id").alias("item_id"))
     items = settle(items.withColumns({"item": F.unhex(F.sha2("tokens", 256)), "size": F.size("seeds") + min_tile - 1}))
 

@@ -54,7 +54,8 @@ def with_findings(
     name = unused_name("finding")
     finding = F.col(name)
     matches = [value.eqNullSafe(finding[part]) for part, value in key.items()]
-    return rows.join(findings.select(F.struct("*").alias(name)), matches, "left").withColumns(columns(finding)).drop(name)
+    joined = rows.join(findings.select(F.struct("*").alias(name)), matches, "left")
+    return joined.withColumns(columns(finding)).drop(name)
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

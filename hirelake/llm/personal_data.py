@@ -29,7 +29,8 @@ _NUMBERS = {
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5}|\d{9,15})",
     "national_id": r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,3}\) ?|\d{3}[.-])\d{3,5}[.-]\d{4}|\+\d{1,3}[ .-]?\d{1,4}(?:[ -]?\d{2,5}){2,4}(?<=[\d -]{8})",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,3}\) ?|\d{3}[.-])\d{3,5}[.-]\d{4}"
+    r"|\+\d{1,3}[ .-]?\d{1,4}(?:[ -]?\d{2,5}){2,4}(?<=[\d -]{8})",
 }
 _SECRET = rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pos]_[A-Za-z0-9]{{36}}|{_LABEL}(?=[A-Za-z_+/-]{{0,200}}+\d)[\w+/-]{{8,}}+"
 _NAME = rf"(?:{_TITLE}|(?:{_GIVEN}) ){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
@@ -42,7 +43,11 @@ MENTION = (
     rf"|{_SECRET}|(?=\p{{Lu}}){_NAME})(?![\p{{L}}\p{{N}}])"
 )
 # The start of a mention that identifies nobody and stays: a title, a label, a key's prefix, a country code.
-_LEADS = {"name": _TITLE, "secret": rf"{_LABEL}(?:AKIA|ASIA|gh[pos]_)?|AKIA|ASIA|gh[pos]_", "phone": r"\+\d{1,3}(?=\D)|\+[17]|\+\d\d"}
+_LEADS = {
+    "name": _TITLE,
+    "secret": rf"(?:{_LABEL})?(?:AKIA|ASIA|gh[pos]_)?",
+    "phone": r"\+\d{1,3}(?=\D)|\+[17]|\+\d\d",
+}
 
 
 def characters(text: Column) -> Column:

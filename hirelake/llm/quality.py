@@ -143,7 +143,8 @@ class QualityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(name, list(values.shape), values.ravel().tolist()) for name, values in self.weights.items()]
-        spark.createDataFrame(rows, "name string, shape array<int>, values array<float>").coalesce(1).write.parquet(path)
+        stored = spark.createDataFrame(rows, "name string, shape array<int>, values array<float>")
+        stored.coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
@@ -179,9 +180,10 @@ def fit_quality_model(
 
     texts = project(docs, doc_id=column(id_col), text=column(text_col))
     known = project(labels, doc_id=column(id_col), label=column(label_col).cast("int")).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(texts, "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
-    examples = texts.join(F.broadcast(chosen), "doc_id").withColumn("chunks", text_function(spread_chunks, "binary")("text"))
+    spread = text_function(spread_chunks, "binary")
+    examples = texts.join(F.broadcast(chosen), "doc_id").withColumn("chunks", spread("text"))
     sample = examples.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks")).toArrow().sort_by("doc_id")
-    chunks = np.frombuffer(b"".join(sample["chunks"].to_pylist()), np.uint8).reshape(-1, chunks_per_document, CHUNK_BYTES)
+    chunks = utf8(sample["chunks"].combine_chunks())[0].reshape(-1, chunks_per_document, CHUNK_BYTES)
     return QualityModel(_train(chunks, sample["label"].to_numpy().astype(np.float32), steps, seed))

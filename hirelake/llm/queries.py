@@ -13,7 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import decontamination, mixing, quality, repeats, sharding, simhash, site_templates, surrogates, token_files
+from hirelake.llm import (
+    decontamination,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    site_templates,
+    surrogates,
+    token_files,
+)
 from hirelake.sources.scratch import ScratchFolder
 
 END_ID = 2
@@ -36,14 +46,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and which one it covers best."""
     docs = read_table(spark, sf_dir, "documents")
-    flagged = decontamination.flag_leaks(docs, decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    flagged = decontamination.flag_leaks(docs, leaks)
     return flagged.select("doc_id", "contaminated", "leaked_items", "coverage", "item_id")
 
 
 def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, keyed by the session's setting."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    return surrogates.replace_personal_data(read_table(spark, sf_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+    replaced = surrogates.replace_personal_data(read_table(spark, sf_dir, "documents"), key)
+    return replaced.select("doc_id", "text", "n_replaced")
 
 
 def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,7 +67,8 @@ def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     path, tokenizer_file = f"{ScratchFolder(spark).path}/tokens", f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_file, END_ID)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
 def is_held_out() -> Column:
@@ -98,9 +111,10 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot, among shards of nearly equal bytes."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    sharded = sharding.assign_shards(read_table(spark, sf_dir, "documents").select("doc_id", "text", checksum), SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharding.assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 SHARD_PLACES_SQL = f"""
@@ -112,18 +126,21 @@ SELECT doc_id, size, shard::INT AS shard, row_number() OVER (PARTITION BY shard
 
 
 def weighted_mix_plan(docs: DataFrame) -> DataFrame:
-    return mixing.mix_plan(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), budget=MIX_BUDGET, max_repeats=MAX_REPEATS)
+    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
+    return mixing.mix_plan(docs, weights, budget=MIX_BUDGET, max_repeats=MAX_REPEATS)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how many words the mix takes of it, beside its source's size and target."""
-    plan = weighted_mix_plan(read_table(spark, sf_dir, "documents")).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    plan = weighted_mix_plan(read_table(spark, sf_dir, "documents"))
+    plan = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id among its near duplicates and theirs."""
-    groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=SHINGLE_WORDS, radius=MAX_BIT_DISTANCE)
+    docs = read_table(spark, sf_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, radius=MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

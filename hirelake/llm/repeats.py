@@ -39,7 +39,7 @@ GROUP_SUFFIXES = 150_000
 # Bounds the table of frequent prefixes that tasks are given, for each length; beyond it, groups grow.
 MAX_FREQUENT_PREFIXES = 1 << 22
 _TEXT_BYTES_PER_ANCHOR_GROUP = 16 << 20
-_RESULT = "struct<n_words: bigint, n_removed: bigint, removed: array<struct<start: int, words: int>>, kept_text: string>"
+_RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: int, words: int>>, kept_text string"
 
 # For each prefix length, the sorted hashes of the prefixes that start too many suffixes for one group.
 FrequentPrefixes = dict[int, np.ndarray]
@@ -54,8 +54,9 @@ def _covered(words: Words, spans: pa.Array, extra: int) -> np.ndarray:
     """Which words start a window of their text's spans, or follow such a word within ``extra`` places."""
     owners = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
     starts, windows = np.divmod(flat(spans), 1 << 32)
+    first, count = words.first_of_text[owners], words.count_of_text[owners]
     opened, closed = (
-        np.bincount(words.first_of_text[owners] + np.minimum(edge, words.count_of_text[owners]), minlength=len(words) + 1)
+        np.bincount(first + np.minimum(edge, count), minlength=len(words) + 1)
         for edge in (starts, starts + windows + extra)
     )
     return np.cumsum(opened - closed)[:-1] > 0
@@ -230,14 +231,17 @@ def _repeated_suffixes(stretches: DataFrame, window: int, group_suffixes: int) -
 
     suffixes = stretches.agg(F.sum("windows")).first()[0] or 0
     frequent = frequent_prefixes(stretches, window, max(group_suffixes // 4, suffixes // MAX_FREQUENT_PREFIXES))
-    deal = partial(_deal_suffixes, window=window, frequent=frequent, groups=group_count(stretches, suffixes, group_suffixes))
+    groups = group_count(stretches, suffixes, group_suffixes)
     dealt = stretches.select("stretch", "first_id", "text").mapInArrow(
-        deal, "group bigint, labels binary, stretch array<bigint>, offset array<int>, doc_id array<bigint>, split array<boolean>"
+        partial(_deal_suffixes, window=window, frequent=frequent, groups=groups),
+        "group bigint, labels binary, "
+        "stretch array<bigint>, offset array<int>, doc_id array<bigint>, split array<boolean>",
     )
     columns = "stretch bigint, offset int, doc_id bigint, first_id bigint, label string"
     leaves = settle(dealt.groupBy("group").applyInArrow(search, columns))
     split = leaves.where("label <> ''")
-    reunited = join_on(split.drop("first_id"), split.groupBy("label").agg(F.min("first_id").alias("first_id")), ["label"])
+    split_nodes = split.groupBy("label").agg(F.min("first_id").alias("first_id"))
+    reunited = join_on(split.drop("first_id"), split_nodes, ["label"])
     return leaves.where("label = ''").unionByName(reunited.where("first_id < doc_id")).select("stretch", "offset")
 
 
@@ -246,7 +250,8 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
     found = settle(_stretches(texts, window).withColumn("digest", F.unhex(F.sha2("text", 256))))
     distinct = found.groupBy("digest", "text", "windows").agg(F.min("doc_id").alias("first_id"))
     distinct = settle(distinct.withColumn("stretch", F.monotonically_increasing_id()))
-    repeated = _repeated_suffixes(distinct, window, group_suffixes).groupBy("stretch").agg(F.collect_list("offset").alias("offsets"))
+    repeated = _repeated_suffixes(distinct, window, group_suffixes)
+    repeated = repeated.groupBy("stretch").agg(F.collect_list("offset").alias("offsets"))
     verdicts = join_on(distinct.select("digest", "stretch", "first_id"), repeated, ["stretch"], "left")
     start = F.col("start")
     spans = F.when(F.col("doc_id") > F.col("first_id"), F.array(_span(start, F.col("windows"))))
@@ -263,7 +268,8 @@ def _remove(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:
     bounds = [(starts - words.first_of_text[owners]).astype(np.int32), lengths.astype(np.int32)]
     removed = lists(pa.StructArray.from_arrays(bounds, ["start", "words"]), np.bincount(owners, minlength=len(texts)))
     kept = words.phrases(np.flatnonzero(~gone), words.count_of_text - n_removed)
-    return pa.StructArray.from_arrays([words.count_of_text, n_removed, removed, kept], ["n_words", "n_removed", "removed", "kept_text"])
+    result = {"n_words": words.count_of_text, "n_removed": n_removed, "removed": removed, "kept_text": kept}
+    return pa.record_batch(result).to_struct_array()
 
 
 def remove_repeats(
@@ -288,5 +294,9 @@ def remove_repeats(
         raise ValueError("a window must hold a word at least")
     spans = settle(_repeated_spans(keyed_texts(docs, id_col, text_col).dropna(), window, group_suffixes))
     remove, name = text_function(partial(_remove, window=window), _RESULT), unused_name("result")
-    judged = with_findings(docs, spans, document_key(id_col, text_col), lambda found: {name: remove(column(text_col), found["spans"])})
+
+    def result(found: Column) -> dict[str, Column]:
+        return {name: remove(column(text_col), found["spans"])}
+
+    judged = with_findings(docs, spans, document_key(id_col, text_col), result)
     return judged.withColumns({field: F.col(name)[field] for field in judged.schema[name].dataType.names}).drop(name)

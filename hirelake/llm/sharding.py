@@ -60,7 +60,8 @@ def assign_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_
     bounds = range_bounds(entries, entry["id"], min(wanted, MAX_RANGES))
 
     sizes, counts = [0] * (len(bounds) + 1), [0] * (len(bounds) + 1)
-    for number, size, count in entries.groupBy(_range_of(entry, bounds)).agg(F.sum(entry["size"]), F.count("*")).collect():
+    totals = entries.groupBy(_range_of(entry, bounds)).agg(F.sum(entry["size"]), F.count("*"))
+    for number, size, count in totals.collect():
         sizes[number], counts[number] = size, count
     before = list(accumulate(sizes, initial=0)), list(accumulate(counts, initial=0))
 

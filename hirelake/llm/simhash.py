@@ -124,7 +124,8 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
             F.lit(masks).cast("array<bigint>"),
             F.array(*(F.lit(_finer_masks(mask, radius)).cast("array<bigint>") for mask in masks)),
         )
-        members = pending.withColumn("mask", F.explode(finer[F.col("mask")])).selectExpr("*", "fingerprint & mask AS key")
+        members = pending.withColumn("mask", F.explode(finer[F.col("mask")]))
+        members = members.withColumn("key", F.expr("fingerprint & mask"))
         if buckets:
             members = settle(members.distinct())
         crowded = settle(members.groupBy("mask", "key").count().where(F.col("count") > max(bucket_size, 1 << radius)))
@@ -150,13 +151,15 @@ def group_fingerprints(fingerprints: DataFrame, radius: int, bucket_size: int =
         return pa.table({"a": values[linked], "b": values[root[linked]]})
 
     tasks = group_count(fingerprints, fingerprints.count() * (radius + 1) ** 2, _FINGERPRINTS_PER_TASK)
-    members = _buckets(fingerprints, radius, bucket_size).withColumn("task", F.pmod(F.xxhash64("mask", "key"), F.lit(tasks)))
+    task = F.pmod(F.xxhash64("mask", "key"), F.lit(tasks))
+    members = _buckets(fingerprints, radius, bucket_size).withColumn("task", task)
     links = members.groupBy("task").applyInArrow(spanning_links, "a bigint, b bigint")
     labels = connected_components(links, _LINKS_PER_TASK).toDF("fingerprint", "label")
-    return join_on(fingerprints, labels, ["fingerprint"], "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = join_on(fingerprints, labels, ["fingerprint"], "left")
+    return labelled.withColumn("label", F.coalesce("label", "fingerprint"))
 
 
-def _fingerprints_and_groups(texts: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _fingerprints_and_groups(texts: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, ...]:
     """Each row's fingerprint, each fingerprint's label, and each label's ``first`` document."""
     rows = settle(texts.select(*DOCUMENT_KEY, simhash(F.col("text"), shingle_words).alias("fingerprint")))
     rank = F.struct(F.isnull("doc_id").alias("anonymous"), *DOCUMENT_KEY)

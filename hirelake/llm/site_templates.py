@@ -18,18 +18,20 @@ from hirelake.llm.frames import column, project, settle, text_function, with_fin
 from hirelake.llm.html_blocks import Block, read_page
 from hirelake.operators.relational import join_on
 
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _OUTLINE = pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64()))])
 
 
 def host_of(url: Column) -> Column:
     """The lower-cased host without user and port; null if the URL has none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def _candidates(blocks: list[Block]) -> list[int]:
     """The blocks that the markup leaves: those of a declared article, or else all but furniture and links."""
     content = [number for number, block in enumerate(blocks) if not block.furniture]
-    return [number for number in content if blocks[number].in_article] or [number for number in content if not blocks[number].only_links]
+    declared = [number for number in content if blocks[number].in_article]
+    return declared or [number for number in content if not blocks[number].only_links]
 
 
 def _core(blocks: list[Block], candidates: list[int]) -> range:
@@ -50,6 +52,10 @@ def _outline(html: str | None) -> tuple[int, list[int]]:
     return xxh3_64_intdigest(content.encode()) >> 1, list({subtree.hash for subtree in page.subtrees})
 
 
+def _outlines(htmls: pa.Array) -> pa.Array:
+    return pa.array(list(map(_outline, htmls.to_pylist())), _OUTLINE)
+
+
 def main_text(html: str | None, recurring: Collection[int] = (), pervasive: Collection[int] = ()) -> str:
     """One page's text without ``recurring`` subtrees around its core and ``pervasive`` ones anywhere."""
     page = read_page(html)
@@ -80,11 +86,12 @@ def site_templates(
     article doesn't become a template by having many URLs. The share bounds a host's lists, however
     many pages it has. Pages without a host count for nothing, and no pages give no rows.
     """
-    outline = text_function(lambda htmls: pa.array(list(map(_outline, htmls.to_pylist())), _OUTLINE), "struct<content: bigint, subtrees: array<bigint>>")
+    outline = text_function(_outlines, "content bigint, subtrees array<bigint>")
     hosted = project(pages, host=host_of(column(url_col)), html=column(html_col)).dropna()
     outlines = settle(hosted.select("host", outline("html").alias("outline")).select("host", "outline.*"))
     sizes = outlines.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    uses = outlines.withColumn("subtree", F.explode("subtrees")).groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
+    uses = outlines.withColumn("subtree", F.explode("subtrees"))
+    uses = uses.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
 
     def reaches(least: int, share: float) -> Column:
         return (F.col("pages") >= least) & (F.col("pages") >= share * F.col("host_pages"))
@@ -102,7 +109,9 @@ def _main_texts(htmls: pa.Array, recurring: pa.Array, pervasive: pa.Array) -> pa
     return pa.array(list(texts), pa.string())
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame, *, url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame, *, url_col: str = "url", html_col: str = "html"
+) -> DataFrame:
     """Add ``text``: the blocks of the whole page that are no template, in page order, joined by spaces.
 
     ``templates`` comes from ``site_templates``, of these pages or of an earlier crawl. Null or empty

@@ -7,6 +7,7 @@ words of a name are entities of their own, which keeps "Maria Silva" and "Ms. Si
 Everything runs as Spark expressions, and only the distinct entities go through the collision checks.
 """
 
+import hmac
 from hashlib import sha256
 from itertools import count
 
@@ -14,12 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.frames import DOCUMENT_KEY, column, document_key, keyed_texts, settle, with_findings
-from hirelake.llm.personal_data import GIVEN_NAMES, MENTION, NUMBER_KINDS, canonical, characters, kind_of, lead_of, luhn_sum
+from hirelake.llm.personal_data import (
+    GIVEN_NAMES,
+    MENTION,
+    NUMBER_KINDS,
+    canonical,
+    characters,
+    kind_of,
+    lead_of,
+    luhn_sum,
+)
 from hirelake.operators.relational import join_on, union_all
 
+_DIGITS = {r"\d": "0123456789"}
 # A character is replaced by one of the first class that it fits, so words stay pronounceable and keep their script.
 _CLASSES = {
-    r"\d": "0123456789",
+    **_DIGITS,
     "[aeiouà-åè-ïò-öù-ü]": "aeiou",
     r"\p{IsLatin}": "bcdfghjklmnprstvwz",
     "[аеёиоуыэюя]": "аеиоу",
@@ -75,16 +86,19 @@ def _candidate(attempt: int) -> Column:
 
     def octet(old: Column, place: Column) -> Column:
         width = F.length(old) if attempt < _FREE_OCTETS_FROM else F.lit(0)
-        return (F.get(F.lit([0, 1, 10, 100]), width) + _draw(place, F.get(F.lit([256, 9, 90, 124]), width))).cast("string")
+        least, choices = (F.get(F.lit(by_width), width) for by_width in ([0, 1, 10, 100], [256, 9, 90, 124]))
+        return (least + _draw(place, choices)).cast("string")
 
-    account = F.regexp_replace(between("^.", "$", "0"), ".$", "")
+    account = F.regexp_replace(between("^.", "$", "0", _DIGITS), ".$", "")
+    address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
+    hexadecimal = F.when(value.rlike("^[0-9a-f]+$"), between("^", "$", "0", {".": "0123456789abcdef"}))
     candidates = {
         "email": between("^", r"\.[^.]*$", "a"),
-        "ip_address": F.concat(F.array_join(F.transform(F.split(value, r"\."), octet), "."), _redrawn(F.lit("0" * extra))),
+        "ip_address": F.concat(address, _redrawn(F.lit("0" * extra), _DIGITS)),
         "card": F.concat(account, F.pmod(-luhn_sum(F.concat(account, F.lit("0"))), F.lit(10)).cast("string")),
-        "national_id": between("^", "$", "0"),
-        "phone": between("^.", "$", "0"),
-        "secret": F.when(value.rlike("^[0-9a-f]+$"), between("^", "$", "0", {".": "0123456789abcdef"})).otherwise(between("^", "$", "0")),
+        "national_id": between("^", "$", "0", _DIGITS),
+        "phone": between("^.", "$", "0", _DIGITS),
+        "secret": F.coalesce(hexadecimal, between("^", "$", "0")),
         "name": between("^", _GENDERED_ENDING, "an"),
     }
     return F.coalesce(*(F.when(F.col("kind") == kind, candidate) for kind, candidate in candidates.items()))
@@ -92,7 +106,11 @@ def _candidate(attempt: int) -> Column:
 
 def _next_given_name(key: bytes) -> Column:
     """A map that sends each listed name to the next of its list in a keyed order: one to one, never to itself."""
-    lists = [sorted(names.split(), key=lambda name: sha256(key + name.encode()).digest()) for names in GIVEN_NAMES.values()]
+
+    def keyed_place(name: str) -> bytes:
+        return hmac.digest(key, name.encode(), "sha256")
+
+    lists = [sorted(names.split(), key=keyed_place) for names in GIVEN_NAMES.values()]
     pairs = (f"{name}:{following}" for names in lists for name, following in zip(names, names[1:] + names[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
@@ -130,26 +148,34 @@ def find_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     stays. The kind is null for a look-alike that fails its check.
     """
     found = F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), 0)).alias("mention", "found")
-    mentions = keyed_texts(docs, id_col, text_col).select(*DOCUMENT_KEY, found).withColumn("kind", kind_of(F.col("found")))
+    mentions = keyed_texts(docs, id_col, text_col).select(*DOCUMENT_KEY, found)
     kind, rest = F.col("kind"), F.substr("found", F.length("lead") + 1)
     words = F.posexplode(F.when(kind == "name", F.split(rest, " ")).otherwise(F.array(rest))).alias("word", "spelling")
     return (
-        mentions.withColumn("lead", lead_of(F.col("found"), kind))
+        mentions.withColumn("kind", kind_of(F.col("found")))
+        .withColumn("lead", lead_of(F.col("found"), kind))
         .select(*DOCUMENT_KEY, "mention", "kind", "lead", words)
-        .withColumns({"lead": F.when(F.col("word") > 0, " ").otherwise(F.col("lead")), "value": canonical(F.col("spelling"), kind)})
+        .withColumn("lead", F.when(F.col("word") > 0, " ").otherwise(F.col("lead")))
+        .withColumn("value", canonical(F.col("spelling"), kind))
     )
 
 
 def _spelled_like(spelling: Column, surrogate: Column, kind: Column) -> Column:
     """The surrogate with the separators of a number, or the capitals of anything else."""
-    grouped = F.zip_with(F.split(spelling, r"\d"), characters(surrogate), lambda sign, digit: F.concat_ws("", sign, digit))
+    old, new = characters(spelling), characters(surrogate)
+    grouped = F.zip_with(F.split(spelling, r"\d"), new, lambda signs, digit: F.concat_ws("", signs, digit))
     shouted = spelling.rlike(r"^(?=.*\p{Lu})\P{Ll}*$")
     cased = F.zip_with(
-        characters(spelling), characters(surrogate), lambda old, new: F.when(shouted | old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+        old, new, lambda before, after: F.when(shouted | before.rlike(r"\p{Lu}"), F.upper(after)).otherwise(after)
     )
     return F.array_join(F.when(kind.isin(*NUMBER_KINDS), grouped).otherwise(cased), "")
 
 
+def _piece(mention: Column, word: Column, text: Column, replaced: Column) -> Column:
+    """A part of a rewritten text. Pieces sort into their order in it."""
+    return F.struct(mention.alias("mention"), word.alias("word"), text.alias("text"), replaced.alias("replaced"))
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rewrite the whole text with surrogates, and add ``n_replaced``, its number of replaced mentions.
 
@@ -163,21 +189,23 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
     if not key:
         raise ValueError("surrogates need a secret key")
     mentions = settle(find_mentions(docs, id_col=id_col, text_col=text_col))
-    spelled = F.coalesce(_spelled_like(F.col("spelling"), F.col("surrogate"), F.col("kind")), "spelling")
+    surrogate = _spelled_like(F.col("spelling"), F.col("surrogate"), F.col("kind"))
+    spelled = F.concat("lead", F.coalesce(surrogate, "spelling"))
     edits = (
         join_on(mentions, assign_surrogates(mentions, key), ["kind", "value"], "left")
-        .select(*DOCUMENT_KEY, F.struct("mention", "word", F.concat("lead", spelled).alias("text"), "kind").alias("piece"))
+        .select(*DOCUMENT_KEY, _piece(F.col("mention"), F.col("word"), spelled, F.isnotnull("kind")).alias("piece"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set("piece").alias("pieces"))
     )
 
     def before_mention(text: Column, mention: Column) -> Column:
-        return F.struct(mention.alias("mention"), F.lit(-1).alias("word"), text.alias("text"), F.lit(None).cast("string").alias("kind"))
+        return _piece(mention, F.lit(-1), text, F.lit(False))
 
     def rewritten(edit: Column) -> dict[str, Column]:
         text, pieces = column(text_col), edit["pieces"]
-        joined = F.array_join(F.sort_array(F.concat(F.transform(F.split(text, MENTION), before_mention), pieces))["text"], "")
-        replaced = F.array_size(F.filter(pieces, lambda piece: piece["kind"].isNotNull() & (piece["word"] == 0)))
+        unchanged = F.transform(F.split(text, MENTION), before_mention)
+        joined = F.array_join(F.sort_array(F.concat(unchanged, pieces))["text"], "")
+        replaced = F.array_size(F.filter(pieces, lambda piece: piece["replaced"] & (piece["word"] == 0)))
         return {text_col: F.when(edit.isNull(), text).otherwise(joined), "n_replaced": F.coalesce(replaced, F.lit(0))}
 
     return with_findings(docs, settle(edits), document_key(id_col, text_col), rewritten)

@@ -24,7 +24,7 @@ from hirelake.schemas import ddl
 KMER_BYTES = 32
 SMER_BYTES = 6
 _ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
-_PASSAGE = pa.struct([("start", pa.int32()), ("other_start", pa.int32()), ("span", pa.int32()), ("anchors", pa.int32())])
+_PASSAGE = pa.struct([(name, pa.int32()) for name in ("start", "other_start", "span", "anchors")])
 
 
 def smer_hashes(data: np.ndarray, s: int) -> np.ndarray:
@@ -117,7 +117,9 @@ def shared_passages(left: Column, right: Column) -> Column:
     return text_function(partial(_pairwise, _passages, pa.list_(_PASSAGE)), returns)(left, right)
 
 
-def with_fingerprints(docs: DataFrame, *, text_col: str = "text", k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, *, text_col: str = "text", k: int = KMER_BYTES, s: int = SMER_BYTES
+) -> DataFrame:
     """Add ``fingerprint`` to every row, repeated or not, without a shuffle. Only the text counts."""
     return docs.withColumn("fingerprint", fingerprint(column(text_col), k, s))
 

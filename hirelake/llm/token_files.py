@@ -88,7 +88,9 @@ class TokenFile:
         return self.tokens(self.starts[block], self.starts[block + 1])
 
 
-def _write_file(batches: Iterable[pa.RecordBatch], folder: str, definition: str, bits: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterable[pa.RecordBatch], folder: str, definition: str, bits: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     """Stream a partition into its file. It gets its name when it is whole, so a retry just replaces it."""
     batches = small_batches(batches)
     if (first := next(batches, None)) is None:
@@ -102,7 +104,8 @@ def _write_file(batches: Iterable[pa.RecordBatch], folder: str, definition: str,
             packed = [pack(np.append(ids[start:end], end_id), bits) for start, end in zip(bounds, bounds[1:])]
             blocks = np.empty(len(batch), _BLOCK)
             blocks["doc_id"], blocks["has_id"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()
-            blocks["offset"], blocks["tokens"] = file.tell() + offsets_of(list(map(len, packed)))[:-1], np.diff(bounds) + 1
+            blocks["offset"] = file.tell() + offsets_of(list(map(len, packed)))[:-1]
+            blocks["tokens"] = np.diff(bounds) + 1
             file.write(b"".join(packed))
             index.append(blocks)
         blocks = np.concatenate(index)
@@ -153,4 +156,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     readers = group_count(manifest, manifest.agg(F.sum("tokens")).first()[0] or 0, _TOKENS_PER_READER)
     files = manifest.select("file", start.alias("start")).repartition(readers)
-    return files.mapInArrow(partial(_read_files, folder=folder), "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
+    return files.mapInArrow(partial(_read_files, folder=folder), columns)

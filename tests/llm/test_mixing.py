@@ -19,7 +19,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, max_repeats: flo
         left = budget * sum(sizes.values()) - sum(full.values())
         others = {source: weight for source, weight in weights.items() if source not in full}
         targets = {source: left * weight / sum(others.values()) for source, weight in others.items()}
-        over = {source: max_repeats * sizes[source] for source in targets if targets[source] > max_repeats * sizes[source]}
+        limits = {source: max_repeats * sizes[source] for source in targets}
+        over = {source: limit for source, limit in limits.items() if targets[source] > limit}
         if not over:
             return full | targets
         full |= over

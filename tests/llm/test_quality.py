@@ -20,7 +20,8 @@ def junk(seed: int, words: int) -> str:
 def model(spark) -> QualityModel:
     rows = [(number, (prose if number % 2 else junk)(number, 60)) for number in range(60)]
     labels = [*((number, number % 2) for number in range(60)), (3, 1), (5, None), (7, 9), (None, 1), (901, 1), (999, 0)]
-    return fit_quality_model(with_clashing_columns(texts_of(spark, rows + ODD_ROWS)), frame(spark, LABELS, labels), steps=60)
+    docs = with_clashing_columns(texts_of(spark, rows + ODD_ROWS))
+    return fit_quality_model(docs, frame(spark, LABELS, labels), steps=60)
 
 
 @pytest.mark.parametrize("length", [0, 1, 127, 128, 129, 240, 241, 1000])
@@ -73,7 +74,8 @@ def test_without_both_labels_all_texts_score_alike(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_tables):
-    judged = queries.quality_scores(spark, medium_tables).join(queries.read_table(spark, medium_tables, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium_tables, "labels")
+    judged = queries.quality_scores(spark, medium_tables).join(labels, "doc_id")
     outcomes = tuples(judged.where("held_out"), "quality", "predicted")
     for label in (0, 1):
         assert np.mean([predicted == label for actual, predicted in outcomes if actual == label]) >= 0.9

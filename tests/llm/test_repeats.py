@@ -29,8 +29,10 @@ def plain_removal(rows, window: int) -> list[tuple]:
         for _, phrase in windows(doc_id, words):
             first[phrase] = min(first.get(phrase, doc_id), doc_id)
     for doc_id, words in split:
-        gone = {start + step for start, phrase in windows(doc_id, words) if first[phrase] < doc_id for step in range(window)}
-        result.append((doc_id, len(words), len(gone), " ".join(w for place, w in enumerate(words) if place not in gone)))
+        seen = [start for start, phrase in windows(doc_id, words) if first[phrase] < doc_id]
+        gone = {start + step for start in seen for step in range(window)}
+        kept = " ".join(word for place, word in enumerate(words) if place not in gone)
+        result.append((doc_id, len(words), len(gone), kept))
     return result
 
 
@@ -39,7 +41,8 @@ def test_removal_equals_brute_force(spark, window, vocabulary, group_suffixes):
     draw, common = random.Random(window), prose(0, 20)
     rows = [(number, prose(number, draw.randrange(60), vocabulary)) for number in range(70)]
     rows += [(number, f"{prose(number, 9)} {common}\n{prose(-number, 9)}") for number in range(100, 160)]
-    rows += [(200, rows[5][1]), (201, rows[5][1]), (None, common), (99, f"{common} {common}"), (3, common), *ODD_ROWS[:-1]]
+    rows += [(200, rows[5][1]), (201, rows[5][1]), (None, common), (99, f"{common} {common}"), (3, common)]
+    rows += ODD_ROWS[:-1]
     cleaned = remove_repeats(texts_of(spark, rows), window=window, group_suffixes=group_suffixes)
     assert_rows(cleaned, "doc_id n_words n_removed kept_text", plain_removal(rows, window))
 

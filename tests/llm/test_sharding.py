@@ -21,7 +21,8 @@ HOT_ID = [(7 if number % 3 else number, prose(number, number % 50)) for number i
 
 @pytest.mark.parametrize(("rows", "shards"), [(HOT_ID + ODD_ROWS[:-1], 7), (ODD_ROWS, 30), ([(1, None)], 1)])
 def test_shards_equal_one_running_sum(spark, rows, shards):
-    docs = with_clashing_columns(texts_of(spark, rows)).withColumns({"shard": F.lit("old"), "tags": F.expr("map(1, 2)")})
+    docs = with_clashing_columns(texts_of(spark, rows))
+    docs = docs.withColumns({"shard": F.lit("old"), "tags": F.expr("map(1, 2)")})
     placed = sorted(records(assign_shards(docs, shards)), key=lambda row: row["byte_offset"])
     assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter(rows)
     ids = [(row["doc_id"] is not None, row["doc_id"]) for row in placed]

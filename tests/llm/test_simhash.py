@@ -30,7 +30,8 @@ def clustered(seed: int, count: int, free_bits: int) -> list[int]:
     """Fingerprints that differ from one of a few centres in some of a few bits."""
     draw = random.Random(seed)
     centres = [(draw.getrandbits(64), [63, *draw.sample(range(63), free_bits)]) for _ in range(3)]
-    return list({centre ^ sum(draw.getrandbits(1) << bit for bit in bits) for centre, bits in draw.choices(centres, k=count)})
+    chosen = draw.choices(centres, k=count)
+    return list({centre ^ sum(draw.getrandbits(1) << bit for bit in bits) for centre, bits in chosen})
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])

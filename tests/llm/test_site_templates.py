@@ -47,14 +47,15 @@ def test_templates_without_telling_markup_are_learned_per_host(spark):
 
     rows = [(number, f"https://User@Big.example:80/{number}", page(number)) for number in range(12)]
     rows += [(12, "http://big.example/12", page(12)), (20, "http://small.example/", page(20))]
-    expected = [(number, prose(number, 30) + " A sentence that some articles share." * (number % 2)) for number in range(13)]
+    shared = " A sentence that some articles share."
+    expected = [(number, prose(number, 30) + shared * (number % 2)) for number in range(13)]
     expected += [(20, f"Welcome to our site {prose(20, 30)} Thanks for reading! Banner 2")]
     assert_rows(extracted(spark, rows), "page_id text", expected)
 
 
 def test_copies_of_an_article_and_odd_rows_keep_their_text(spark):
     copies = [(number, f"http://a.example/?ref={number}", f"<nav>{number}</nav><p>same</p>") for number in range(20)]
-    odd = [(None, None, "<p>no url</p>"), (30, "no host", None), (31, "http://a.example/", prose(1, 300_000)), copies[0]]
+    odd = [(None, None, "<p>no url</p>"), (30, "no host", None), (31, "//a.example", prose(1, 300_000)), copies[0]]
     pages = extracted(spark, copies + odd)
     expected = [(None, "no url"), (30, ""), (31, prose(1, 300_000)), (0, "same")]
     assert_rows(pages, "page_id text", [(number, "same") for number in range(20)] + expected)

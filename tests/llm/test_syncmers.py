@@ -22,7 +22,8 @@ def test_anchors_are_the_closed_syncmers_of_each_text(spark, k, s):
         data, (positions, hashes) = (row["text"] or "").encode(), read_anchors(row["fingerprint"])
         expected = plain_anchors(data, k, s)
         assert positions.tolist() == (expected or [0] * bool(data))
-        assert all(hash_of.setdefault(data[start : start + k], value) == value for start, value in zip(expected, hashes))
+        for start, value in zip(expected, hashes):
+            assert hash_of.setdefault(data[start : start + k], value) == value
     assert len(printed) == len(rows) and len(set(hash_of.values())) > 0.999 * len(hash_of)
     assert_clashing_columns_kept(printed)
 
@@ -47,7 +48,8 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_a_moved_passage_is_located(spark):
     passage, before, other_before = prose(1, 300), prose(2, 100), prose(3, 700)
-    docs = frame(spark, "text string, other string", [(f"{before}!{passage}!end", f"{other_before}?{passage}"), (None, "")])
+    pairs = [(f"{before}!{passage}!end", f"{other_before}?{passage}"), (None, "")]
+    docs = frame(spark, "text string, other string", pairs)
     compared = compare_versions(docs, {"other": "other"}).orderBy("text")
     nothing, [found] = compared.select(shared_passages("fingerprint", "other_fingerprint")).toArrow()[0].to_pylist()
     assert nothing == [] and found["other_start"] - found["start"] == len(other_before) - len(before)

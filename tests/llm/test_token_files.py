@@ -49,7 +49,8 @@ def test_packing_takes_the_fewest_bytes_and_is_undone(bits):
 
 
 def test_files_round_trip_in_id_order_with_random_access(spark, tmp_path):
-    rows, path, end_id = [*ODD_ROWS, *((number, prose(number, number)) for number in range(80))], tmp_path / "a b", 70_000
+    rows = [*ODD_ROWS, *((number, prose(number, number)) for number in range(80))]
+    path, end_id = tmp_path / "a b", 70_000
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(with_clashing_columns(texts_of(spark, rows)), str(path), tokenizer_file(), end_id)
     stored = tuples(read_token_files(spark, str(path)).orderBy("start"))
