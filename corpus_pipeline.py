@@ -14,7 +14,8 @@ from hirelake.llm.frames import settle
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects. Null scores as the empty text; without labels all stay."""
-    return docs.where(queries.quality_score(docs, queries.read_table(spark, sf_dir, "labels")) >= queries.QUALITY_THRESHOLD)
+    score = queries.quality_score(docs, queries.read_table(spark, sf_dir, "labels"))
+    return docs.where(score >= queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a benchmark item. Null and empty texts stay."""
-    return decontamination.drop_leaks(docs, decontamination.benchmark_leaks(docs, queries.read_table(spark, sf_dir, "benchmark")))
+    leaks = decontamination.benchmark_leaks(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_leaks(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
