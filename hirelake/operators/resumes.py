@@ -1,9 +1,16 @@
 """Postings suggested to candidates.
 
-Both methods are exact. Résumés and postings meet only through a skill or word that they share, and
-each task passes on no more than the best few matches per résumé.
+Both methods are exact, yet score few pairs. Each résumé first scores a handful of promising
+postings, and the k-th best of them sets a bar. Terms are then ordered from the rarest on. A pair can
+score no more than what is left of both sides from their rarest shared term, so only pairs in which
+that rest could reach the bar are scored in full (prefix filtering; Bayardo et al., 2007).
+
+The steps take one row per item and ``term``: ``wanted`` has a ``query``, ``offered`` a ``target``,
+and both have the term's ``weight`` in the item, its ``uses`` among the targets and the ``rest``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +22,59 @@ from hirelake.operators.terms import Dictionary
 from hirelake.sources.scratch import materialize
 
 SUGGESTIONS = 10
+_PROMISING_TERMS = 10
+_USES_PER_SALT = 10_000
+# Scores are rounded to nine decimals, so a pair this far below the bar may still tie with it.
+_SLACK = 1e-8
+
+Scorer = Callable[[DataFrame], DataFrame]
+
+
+def _bars(wanted: DataFrame, offered: DataFrame, score: Scorer, k: int) -> DataFrame:
+    """For each query, a similarity that ``k`` targets are known to reach; no row if none is known."""
+    weightiest = top_per_group(wanted, ["query"], [F.desc("weight"), "uses", "term"], _PROMISING_TERMS, "place")
+    champions = top_per_group(offered, ["term"], [F.desc("weight"), "target"], k, "place")
+    promising = join_on(weightiest.select("query", "term"), champions.select("target", "term"), ["term"])
+    best = top_per_group(score(promising.drop("term").distinct()), ["query"], [F.desc("similarity")], k, "place")
+    return best.where(f"place = {k}").selectExpr("query", f"similarity - {_SLACK} AS bar")
+
+
+def contending_pairs(wanted: DataFrame, offered: DataFrame, score: Scorer, bound: str, k: int) -> DataFrame:
+    """Each ``query`` with all targets that can be among its best ``k``.
+
+    ``rest`` is the most that an item's terms from this one on can score with anything, and ``bound``
+    the most for a pair, in terms of ``q`` and ``t``. Common terms are joined in several salted parts.
+    """
+    salts = f"ceil(uses / {_USES_PER_SALT})"
+    probes = join_on(wanted, _bars(wanted, offered, score, k), ["query"], "left").fillna(0, "bar").where("rest >= bar")
+    probes = materialize(probes.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))")))
+    salted = offered.withColumn("salt", F.expr(f"pmod(xxhash64(target), {salts})"))
+    meets = F.expr(f"q.term = t.term AND q.salt = t.salt AND {bound} >= bar")
+    return salted.alias("t").join(probes.alias("q"), meets).select("query", "target").distinct()
+
+
+def _with_rests(terms: DataFrame, item: str, rest: str) -> DataFrame:
+    """Scale weights to unit length. ``rest`` is made of ``left``: the squared weights from each term on."""
+    whole = Window.partitionBy(item)
+    squares = F.expr("sum(weight * weight)")
+    scaled = terms.withColumn("weight", F.col("weight") / F.sqrt(squares.over(whole)))
+    left = squares.over(whole.orderBy(F.desc("uses"), F.desc("term")))
+    return materialize(scaled.withColumn("left", left).withColumn("rest", F.expr(rest)).where("uses > 0"))
+
+
+def _term_rows(queries: DataFrame, targets: DataFrame, weight: str, rest: str) -> tuple[DataFrame, DataFrame]:
+    uses = materialize(targets.groupBy("term").agg(F.count("*").alias("uses")))
+
+    def prepared(terms: DataFrame, item: str) -> DataFrame:
+        weighted = join_on(terms, uses, ["term"], "left").fillna(0, "uses").withColumn("weight", F.expr(weight))
+        return _with_rests(weighted, item, rest)
+
+    return prepared(queries, "query"), prepared(targets, "target")
+
+
+def _jaccard(pairs: DataFrame) -> DataFrame:
+    shared = pairs.withColumn("shared_skills", F.size(F.array_intersect("query", "target")))
+    return shared.withColumn("similarity", F.expr("shared_skills / (size(query) + size(target) - shared_skills)"))
 
 
 def match_by_skills(
@@ -24,59 +84,51 @@ def match_by_skills(
     newest_first = [F.desc_nulls_last("published_at"), F.asc_nulls_last("posting_id")]
     as_postings = resumes.selectExpr("resume_id", "headline AS title", "resume_text AS description")
     tagged = tagging.with_skills_and_seniority(as_postings, dictionary)
-    candidates = materialize(tagged.selectExpr("resume_id", "skills_tech AS offered"))
+    candidates = materialize(tagged.selectExpr("resume_id", "skills_tech AS query"))
 
     # Postings with equal skills score alike for everyone, so only the newest k of them can place.
-    asking = with_costly_column(postings, "asked", skill_set("skills_tech")).where("size(asked) > 0")
-    contenders = top_per_group(asking, ["asked"], newest_first, k, "recency")
-    pairs = (
-        contenders.selectExpr("posting_id", "published_at", "asked", "explode(asked) AS skill")
-        .join(candidates.select("offered").distinct().selectExpr("*", "explode(offered) AS skill"), "skill")
-        .withColumn("shared", F.array_intersect("asked", "offered"))
-        # A pair meets once per shared skill. Keeping the first meeting saves grouping the pairs.
-        .where("skill = array_min(shared)")
-        .withColumn("shared_skills", F.size("shared"))
-        .withColumn("similarity", F.expr("shared_skills / (size(asked) + size(offered) - shared_skills)"))
-    )
-    best = top_per_group(pairs, ["offered"], [F.desc("similarity"), *newest_first], k, "match_rank")
-    matches = join_on(candidates, best, ["offered"])
-    return matches.select("resume_id", "match_rank", "posting_id", "shared_skills", "similarity")
+    asking = with_costly_column(postings, "target", skill_set("skills_tech")).where("size(target) > 0")
+    newest = top_per_group(asking, ["target"], newest_first, k, "recency")
+    newest = materialize(newest.select("target", "posting_id", "published_at"))
 
+    def skills_of(sets: DataFrame, item: str) -> DataFrame:
+        return sets.select(item).distinct().withColumn("term", F.explode(item))
 
-def _word_weights(texts: DataFrame, key: str, *columns: str) -> DataFrame:
-    """One row per text and word, weighted by the logarithm of its frequency in that text."""
-    return (
-        texts.hint("repartition", key)
-        .select(key, F.explode(words(plain_description(F.concat_ws(" ", *columns)))).alias("word"))
-        .groupBy(key, "word")
-        .agg(F.expr("1 + ln(count(*)) AS weight"))
-    )
+    wanted, offered = _term_rows(skills_of(candidates, "query"), skills_of(newest, "target"), "1D", "left")
+    overlap = "least(q.left * size(query), t.left * size(target))"
+    pairs = contending_pairs(wanted, offered, _jaccard, f"{overlap} / (size(query) + size(target) - {overlap})", k)
+    place = F.rank().over(Window.partitionBy("query").orderBy(F.desc("similarity")))
+    best_sets = _jaccard(pairs).withColumn("place", place).where(f"place <= {k}")
+    order = [F.desc("similarity"), *newest_first]
+    best = top_per_group(join_on(best_sets, newest, ["target"]), ["query"], order, k, "match_rank")
+    matches = join_on(candidates, best, ["query"])
+    return matches.select("resume_id", "match_rank", "posting_id", "shared_skills", "similarity")
 
 
-def _unit_length(weights: DataFrame, key: str, name: str) -> DataFrame:
-    length = F.sqrt(F.expr("sum(weight * weight)").over(Window.partitionBy(key)))
-    return weights.select(key, "word", (F.col("weight") / length).alias(name))
+def _word_counts(texts: DataFrame, key: str, item: str, *columns: str) -> DataFrame:
+    terms = F.explode(words(plain_description(F.concat_ws(" ", *columns)))).alias("term")
+    return texts.hint("repartition", key).select(F.col(key).alias(item), terms).groupBy(item, "term").count()
 
 
 def match_by_text(resumes: DataFrame, postings: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Each résumé's best ``k`` postings by the cosine similarity of their whole texts.
 
-    How much a word tells is learned from the postings: the rarer the more, and nothing if half of
-    them use it. That weight goes on the résumé's side only (the lnc.lpc scheme of Salton and Buckley,
-    1988), so posting vectors need no join with the vocabulary.
+    How much a word tells is learned from the postings: the rarer the more, but always something. Both
+    sides are weighted alike, so a posting with the very words of a résumé scores 1.
     """
-    posting_words = _word_weights(postings, "posting_id", "title", "clean_description")
-    resume_words = _word_weights(resumes, "resume_id", "headline", "resume_text")
-    usage = posting_words.groupBy("word").count()
-    rarity = F.ln((postings.agg(F.count("*")).scalar() - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    telling = join_on(resume_words, usage, ["word"]).withColumn("weight", F.col("weight") * rarity)
-    resume_vectors = materialize(_unit_length(telling.where("weight > 0"), "resume_id", "in_resume"))
-    scores = (
-        _unit_length(posting_words, "posting_id", "in_posting")
-        .join(resume_vectors, "word")
-        .groupBy("posting_id", "resume_id")
-        .agg(F.expr("int(count(*)) AS shared_words"), F.expr("round(sum(in_resume * in_posting), 9) AS similarity"))
+    wanted, offered = _term_rows(
+        _word_counts(resumes, "resume_id", "query", "headline", "resume_text"),
+        materialize(_word_counts(postings, "posting_id", "target", "title", "clean_description")),
+        f"(1 + ln(count)) * ln(({postings.count()} + 1) / (uses + 0.5D))",
+        "sqrt(left)",
     )
-    order = [F.desc("similarity"), F.asc_nulls_last("posting_id")]
-    best = top_per_group(scores, ["resume_id"], order, k, "match_rank")
-    return best.select("resume_id", "match_rank", "posting_id", "shared_words", "similarity")
+
+    def cosine(pairs: DataFrame) -> DataFrame:
+        posting_words = join_on(pairs, offered.selectExpr("target", "term", "weight AS in_posting"), ["target"])
+        shared = join_on(posting_words, wanted, ["query", "term"]).groupBy("query", "target")
+        similarity = F.expr("round(sum(weight * in_posting), 9) AS similarity")
+        return shared.agg(F.expr("int(count(*)) AS shared_words"), similarity)
+
+    scores = cosine(contending_pairs(wanted, offered, cosine, "q.rest * t.rest", k))
+    best = top_per_group(scores, ["query"], [F.desc("similarity"), F.asc_nulls_last("target")], k, "match_rank")
+    return best.selectExpr("query AS resume_id", "match_rank", "target AS posting_id", "shared_words", "similarity")

@@ -11,6 +11,7 @@ from hirelake.plans.lake import Lake
 from hirelake.queries import learning as queries
 from hirelake.queries.setting import postings
 from hirelake.schemas import CLEAN_POSTINGS, RESUMES
+from hirelake.sources.scratch import materialize
 from tests.support import NOON, assert_rows, at, clean_row, dictionary_of, frame, tuples, values
 
 
@@ -81,19 +82,21 @@ def test_text_matches_equal_the_cosine_of_every_pair(spark):
     def some_text() -> str:
         return " ".join(["comum", *(f"w{int(rng.random() ** 2 * 60)}" for _ in range(rng.randrange(15)))])
 
-    def unit_vector(text: str, rarity) -> dict[str, float]:
+    def rarity(word: str) -> float:
+        return math.log((len(offers) + 1) / (usage[word] + 0.5))
+
+    def unit_vector(text: str) -> dict[str, float]:
         weights = {word: (1 + math.log(count)) * rarity(word) for word, count in Counter(text.split()).items()}
         return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items() if weight}
 
     offers = {f"{number:02}": some_text() for number in range(80)}
     candidates = {number: some_text() for number in range(12)}
     usage = Counter(word for text in offers.values() for word in set(text.split()))
-    rarities = {word: max(0, math.log((len(offers) - used + 0.5) / (used + 0.5))) for word, used in usage.items()}
     expected = []
     for resume, text in candidates.items():
-        wanted = unit_vector(text, lambda word: rarities.get(word, 0))
+        wanted = unit_vector(text)
         cosines = {
-            posting: sum(wanted.get(word, 0) * weight for word, weight in unit_vector(offer, lambda _: 1).items())
+            posting: sum(wanted.get(word, 0) * weight for word, weight in unit_vector(offer).items())
             for posting, offer in offers.items()
         }
         ranked = sorted((-round(cosine, 9), posting) for posting, cosine in cosines.items() if cosine)
@@ -103,3 +106,31 @@ def test_text_matches_equal_the_cosine_of_every_pair(spark):
     resume_rows = [(resume, None, text.upper()) for resume, text in candidates.items()] + [(99, None, None)]
     matches = resumes.match_by_text(frame(spark, RESUMES, resume_rows), frame(spark, CLEAN_POSTINGS, offer_rows))
     assert_rows(matches, "resume_id match_rank posting_id similarity", expected)
+
+
+def test_a_postings_twin_ranks_it_first_however_common_its_words(spark):
+    offers = [clean_row(None, clean_description="sql dados"), clean_row("other", clean_description="sql sql dados x")]
+    twin = frame(spark, RESUMES, [(1, "Analista", "SQL dados")])
+    matches = sorted(tuples(resumes.match_by_text(twin, frame(spark, CLEAN_POSTINGS, offers))))
+    assert matches[0] == (1, 1, None, 3, 1.0) and matches[1][2] == "other"
+
+
+def test_few_pairs_are_scored_although_all_share_a_term(spark, monkeypatch):
+    rng, scored, contending_pairs = random.Random(2), [], resumes.contending_pairs
+
+    def terms(number: int) -> list[str]:
+        return ["comum", *(f"t{number % 20}x{term}" for term in rng.sample(range(9), 6))]
+
+    def counted(*arguments):
+        pairs = materialize(contending_pairs(*arguments))
+        scored.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(resumes, "contending_pairs", counted)
+    lists = list(map(terms, range(400)))
+    offers = [clean_row(str(n), clean_description=" ".join(own), skills_tech=own) for n, own in enumerate(lists)]
+    offers = frame(spark, CLEAN_POSTINGS, offers)
+    candidates = frame(spark, RESUMES, [(number, "", " ".join(terms(number))) for number in range(20)])
+    assert resumes.match_by_text(candidates, offers).count() == 200
+    assert resumes.match_by_skills(candidates, offers, dictionary_of(spark, tech=set().union(*lists))).count() == 200
+    assert len(scored) == 2 and max(scored) <= 0.05 * 20 * 400
