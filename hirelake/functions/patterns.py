@@ -8,7 +8,8 @@ share their prefixes, and cheap look-aheads dismiss most positions before any te
 import re
 from bisect import bisect_right
 from collections.abc import Collection, Iterable
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
+from os.path import commonprefix
 from string import ascii_lowercase
 
 # U+10000 is a letter anyway. Naming it makes Java's look-behinds step over whole code points.
@@ -18,25 +19,31 @@ NEVER = "(?!)"
 
 _BOUNDARY = f"(?:(?<!{WORD_CHAR})(?={WORD_CHAR})|(?<={WORD_CHAR})(?!{WORD_CHAR}))"
 _LENGTH_CLASSES = (4, 6)
+_SHAPE_PLACES = 16
+_NESTING = 32
 
 
-def any_of(terms: Iterable[str]) -> str:
-    """Match one of the literal terms, trying longer ones before their prefixes."""
+def any_of(terms: Iterable[str], nesting: int = _NESTING) -> str:
+    """Match one of the literal terms, trying longer ones before their prefixes.
+
+    Terms share their prefixes for ``nesting`` branchings, and are simply listed below those.
+    """
     terms = sorted(set(terms))
-    branches = [
-        re.escape(first) + any_of(term[1:] for term in group)
-        for first, group in groupby(filter(None, terms), key=lambda term: term[0])
-    ]
-    if "" in terms:
-        branches.append("")
-    if not branches:
-        return NEVER
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+    if len(terms) < 2:
+        return re.escape(terms[0]) if terms else NEVER
+    shared = commonprefix(terms)
+    rests = [term[len(shared) :] for term in terms if term != shared]
+    if nesting:
+        branches = [any_of(group, nesting - 1) for _, group in groupby(rests, key=lambda rest: rest[0])]
+    else:
+        branches = [re.escape(rest) for rest in reversed(rests)]
+    return f"{re.escape(shared)}(?:{'|'.join(branches + [''] * (shared in terms))})"
 
 
 def _shape(terms: Iterable[str]) -> str:
-    """One character class per place that all the terms have: a quick test that each of them passes."""
-    return "".join(f"[{re.escape(''.join(sorted(set(column))))}]" for column in zip(*terms))
+    """One character class for each of the first places that all terms have: a quick test that each passes."""
+    columns = islice(zip(*terms), _SHAPE_PLACES)
+    return "".join(f"[{re.escape(''.join(sorted(set(column))))}]" for column in columns)
 
 
 def _guard(terms: Iterable[str]) -> str:

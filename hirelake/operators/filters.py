@@ -67,7 +67,7 @@ def match_saved_filters(postings: DataFrame, saved_filters: DataFrame) -> DataFr
     """Each posting once per saved filter that it passes, with that ``filter_id``, from one scan.
 
     A posting meets only the filters of its own area and those of all areas, which are keyed by the
-    empty text.
+    empty text. These few keys are salted, so the join stays even if the filters are not broadcast.
     """
     levels = F.transform("seniorities", lambda label: look_up(SENIORITY_OF_LABEL, label))
     settings = saved_filters.withColumn("_levels", F.array_compact(levels)).selectExpr(
@@ -86,5 +86,8 @@ def match_saved_filters(postings: DataFrame, saved_filters: DataFrame) -> DataFr
         postings, settings = postings.withColumn("main_area", F.lit("")), settings.withColumn("_area", F.lit(""))
     keyed = postings.withColumn("_posting_area", F.expr("explode(array(nullif(main_area, ''), ''))"))
     clauses = [clause for column, clause in _SAVED_CLAUSES.items() if column in columns]
-    passes = F.expr(" AND ".join(["_posting_area = _area", *clauses]))
+    salts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("posting_id" if "posting_id" in columns else columns[0]), F.lit(salts))
+    settings = settings.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    passes = F.expr(" AND ".join(["_posting_area = _area", *clauses])) & (salt == F.col("_salt"))
     return keyed.join(settings, passes).select("filter_id", *columns)

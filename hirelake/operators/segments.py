@@ -1,7 +1,7 @@
 """Market segments: groups of postings with similar technical skills, found without the configured areas."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +11,12 @@ from hirelake.operators.skill_graph import skill_baskets
 from hirelake.sources.scratch import materialize
 
 
+def skill_vectorizer(baskets: DataFrame) -> CountVectorizerModel:
+    """Turns ``skills`` into ``features`` with a place for every skill, however many there are."""
+    skills = baskets.select(F.explode("skills")).distinct().count()
+    return CountVectorizer(inputCol="skills", outputCol="features", vocabSize=skills).fit(baskets)
+
+
 def assign_segments(postings: DataFrame, segments: int = 10, seed: int = 1) -> DataFrame:
     """The postings that have a skill, with their ``skills`` and the ``segment`` that k-means gives them.
 
@@ -24,7 +30,7 @@ def assign_segments(postings: DataFrame, segments: int = 10, seed: int = 1) -> D
     k = min(segments, baskets.count())
     if k < 2:
         return skilled.withColumn("segment", F.lit(0))
-    vectorizer = CountVectorizer(inputCol="skills", outputCol="features").fit(baskets)
+    vectorizer = skill_vectorizer(baskets)
     k_means = KMeans(k=k, initMode="random", seed=seed, weightCol="postings", predictionCol="segment")
     return k_means.fit(vectorizer.transform(baskets)).transform(vectorizer.transform(skilled)).drop("features")
 
