@@ -5,11 +5,14 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from hashlib import sha256
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators import dashboard, explorer
+from hirelake.operators.cleaning import PROCESSORS, Processor
 from hirelake.operators.filters import PostingFilter
 from hirelake.operators.loads import LOAD_MODES
 from hirelake.operators.search import stemmed_search
@@ -51,11 +54,17 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _processors(module: str) -> dict[str, Processor]:
+    return {**PROCESSORS, **import_module(module).PROCESSORS}
+
+
 _ARGUMENTS = {
     "--lake": {"required": True, "help": "root folder of the lake's tables"},
     "--inputs": {"required": True, "help": "folder of the landed input tables"},
     "--mode": {"choices": LOAD_MODES, "default": "auto", "help": "auto leaves the mode to each load"},
     "--chained": {"action": "store_true", "help": "resume each load from the pending one before it"},
+    "--resume": {"action": "store_true", "help": "resume each board from the lake's stored checkpoint"},
+    "--processors": {"type": _processors, "default": PROCESSORS, "help": "module whose PROCESSORS adds to them"},
     "--run-time": {"type": _utc_time, "default": "now", "help": "ISO 8601, UTC unless it names a zone"},
     "--day": {"type": date.fromisoformat, "help": "load day; that of the run time by default"},
     "--first-day": {"type": date.fromisoformat, "default": clean.FIRST_LOAD_DAY},
@@ -74,9 +83,7 @@ _ARGUMENTS = {
     "--pattern": {"help": "regular expression to look for in the chosen text columns"},
     "--columns": {"nargs": "+", "default": explorer.DEFAULT_COLUMNS},
     "--csv": {"help": "new folder to export all matching rows to"},
-    "--keep-versions": {"type": int, "default": 1},
     "layer": {"choices": ("raw", "clean")},
-    "table": {"help": "name of a table of the lake"},
     "path": {},
     "board": {},
     "words": {},
@@ -103,14 +110,10 @@ def _command(usage: str) -> Callable[[Command], Command]:
 def _serving_target(args: Namespace) -> ServingTarget | None:
     if args.target == "lake":
         return args.lake.serving
-    url = os.environ.get(DATABASE_URL_VARIABLE)
-    return DatabaseTarget.from_url(url) if url else None
-
-
-def _named_table(args: Namespace) -> Table:
-    if args.table not in args.lake.tables:
-        raise MissingTableError(f"a lake has no table named {args.table}")
-    return args.lake.tables[args.table]
+    if not (url := os.environ.get(DATABASE_URL_VARIABLE)):
+        return None
+    database = sha256(url.rpartition("@")[2].partition("?")[0].encode()).hexdigest()[:16]
+    return DatabaseTarget.from_url(url, Table(args.spark, f"{args.lake.root}/sent/{database}"))
 
 
 def _filtered_postings(args: Namespace) -> DataFrame:
@@ -122,35 +125,36 @@ def _errors_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.expr("status <> 'error'"), F.desc("processed_postings"), "source_name", "load_date")
 
 
-@_command("run --lake --inputs --mode --run-time --target --skip-sync")
+@_command("run --lake --inputs --mode --run-time --target --skip-sync --resume --processors")
 def _run(args: Namespace) -> int:
     """Run ingest, cleaning, the analytic tables and the sync once."""
-    target = _serving_target(args)
-    return end_to_end.run_end_to_end(args.lake, args.inputs, args.run_time, args.mode, target, args.skip_sync).exit_code
+    options = args.mode, _serving_target(args), args.skip_sync, args.processors, args.resume
+    return end_to_end.run_end_to_end(args.lake, args.inputs, args.run_time, *options).exit_code
 
 
-@_command("ingest --lake --inputs --mode --chained")
+@_command("ingest --lake --inputs --mode --chained --resume")
 def _ingest(args: Namespace) -> DataFrame:
     """Load the pending feed responses into the raw layer."""
-    return ingest.ingest(args.lake, args.inputs, args.mode, args.chained)
+    return ingest.ingest(args.lake, args.inputs, args.mode, args.chained, resume=args.resume)
 
 
-@_command("clean --lake --inputs --day --run-time")
+@_command("clean --lake --inputs --day --run-time --processors")
 def _clean(args: Namespace) -> DataFrame:
     """Append one load day to the clean layer."""
-    return _errors_first(clean.clean_day(args.lake, args.inputs, args.day or args.run_time.date(), args.run_time))
+    day = args.day or args.run_time.date()
+    return _errors_first(clean.clean_day(args.lake, args.inputs, day, args.run_time, args.processors))
 
 
-@_command("rebuild --lake --inputs --first-day --run-time")
+@_command("rebuild --lake --inputs --first-day --run-time --processors")
 def _rebuild(args: Namespace) -> DataFrame:
     """Rebuild the clean layer from a range of load days."""
-    return _errors_first(clean.rebuild_clean(args.lake, args.inputs, args.run_time, args.first_day))
+    return _errors_first(clean.rebuild_clean(args.lake, args.inputs, args.run_time, args.first_day, args.processors))
 
 
-@_command("merge --lake --inputs --first-day --run-time")
+@_command("merge --lake --inputs --first-day --run-time --processors")
 def _merge(args: Namespace) -> DataFrame:
     """Merge a range of load days into the clean layer by key."""
-    return _errors_first(clean.merge_clean(args.lake, args.inputs, args.run_time, args.first_day))
+    return _errors_first(clean.merge_clean(args.lake, args.inputs, args.run_time, args.first_day, args.processors))
 
 
 @_command("analytic --lake --tables --run-time")
@@ -160,14 +164,14 @@ def _analytic(args: Namespace) -> DataFrame:
     return analytic.analytic_partitions(args.lake)
 
 
-@_command("sync --lake --target")
+@_command("sync --lake --inputs --target")
 def _sync(args: Namespace) -> int:
-    """Upsert the posting dimension into the serving table."""
+    """Upsert the posting dimension into the serving table, and bring the search index up to date."""
     target = _serving_target(args)
     if target is None:
         log.error("%s is not set", DATABASE_URL_VARIABLE)
         return 1
-    sync.sync_serving(args.lake.posting_dimension.read(), target, args.lake.set_aside)
+    sync.sync_lake(args.lake, args.inputs, target)
     return 0
 
 
@@ -189,6 +193,13 @@ def _figures(args: Namespace) -> DataFrame:
     return dashboard.headline_figures(filtered, only_filter, args.run_time.date()).drop("filter_id")
 
 
+@_command("panels --lake --inputs")
+def _panels(args: Namespace) -> DataFrame:
+    """Show the dashboard's breakdowns for every saved filter."""
+    panels = analytic.dashboard_panels(args.lake, args.inputs.read("saved_filters"))
+    return panels.orderBy("filter_id", "panel", "label_rank", "label")
+
+
 @_command(f"explore --lake --pattern --columns --csv {_FILTER}")
 def _explore(args: Namespace) -> DataFrame:
     """Filter and search the postings; preview them, or export them as CSV."""
@@ -207,8 +218,9 @@ def _index(args: Namespace) -> None:
 @_command("search words --lake --inputs")
 def _search(args: Namespace) -> DataFrame:
     """Find the served postings that hold all the words, in any inflection."""
-    hits = stemmed_search(args.lake.search_index.read(), args.inputs.read("stop_words"), [args.words])
-    return hits.orderBy(F.desc("score"), "posting_id")
+    searches = args.spark.range(1).toDF("search_id").withColumn("search_text", F.lit(args.words))
+    hits = stemmed_search(args.lake.stem_index.read(), args.inputs.read_optional("stop_words"), searches)
+    return hits.drop("search_id").orderBy(F.desc("score"), "posting_id")
 
 
 @_command("query query --inputs")
@@ -247,22 +259,6 @@ def _health(args: Namespace) -> DataFrame:
     return health_report(args.lake.tables).orderBy(F.desc("present"), "layer_name")
 
 
-@_command("history table --lake --keep-versions")
-def _history(args: Namespace) -> None:
-    """List a table's versions, and the folders that its newest versions no longer use."""
-    table = _named_table(args)
-    for version in table.history():
-        print(f"version {version.number}: {version.operation} at {version.written_at}")
-    for folder in table.unused_folders(args.keep_versions):
-        print(f"unused: {folder}")
-
-
-@_command("compact table --lake")
-def _compact(args: Namespace) -> None:
-    """Merge the small files that many appends have left in a table."""
-    _named_table(args).compact()
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hirelake", description="A job-postings lake on Spark.")
     parser.add_argument("--input-format", default="parquet", help="file format of the input tables")

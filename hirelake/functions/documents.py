@@ -1,9 +1,28 @@
 """Strict reading of JSON text through Spark's VARIANT type, which keeps each value's JSON kind."""
 
-from pyspark.sql import Column, SparkSession
+import json
+import re
+import sys
+from uuid import uuid4
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantVal
+from pyspark.sql.variant_utils import VariantBuilder
+
+# Drawn anew in each process, so that no sender can forge it.
+_END = f"end of document {uuid4().hex}"
+# Spark's parser refuses numbers of over 1,000 digits, over 1,000 levels, and texts of over 20 million characters.
+_SHORTEST_OVER_LIMITS = 1000
+_LARGEST_VARIANT_BYTES = 128 << 20
+_KEPT_LEVELS = 64
+_TOKENS = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++', re.DOTALL)
+_LONG_NUMBER = re.compile(r"(?<![\d.eE+])[1-9]\d{38,}+(?![.eE])")
 
-_END = "end of document"
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -20,6 +39,60 @@ def parse_document(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
+class _LargeVariantBuilder(VariantBuilder):
+    """PySpark's builder stops at offsets of three bytes, though the format has room for four."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return max(1, (value.bit_length() + 7) // 8)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _shallow(text: str) -> str:
+    """The text with its deepest containers emptied, checked without recursion. Broken text raises."""
+    pieces, depth = [[]], 0
+    for token in _TOKENS.findall(text):
+        depth += token in "[{"
+        if token in "[{" and depth > _KEPT_LEVELS:
+            pieces.append([])
+        pieces[-1].append(token if token[0] == '"' else _LONG_NUMBER.sub(r"\g<0>e0", token))
+        if token in "]}" and depth > _KEPT_LEVELS:
+            container = "".join(pieces.pop())
+            json.loads(container, parse_constant=_refuse_constant)
+            pieces[-1].append(container[0] + token)
+        depth -= token in "]}"
+    json.loads(shallow := "".join(pieces[0]), parse_constant=_refuse_constant)
+    return shallow
+
+
+def _parse_without_limits(text: str | None) -> VariantVal | None:
+    if text is None:
+        return None
+    try:
+        return VariantVal(*_LargeVariantBuilder(_LARGEST_VARIANT_BYTES).build(f'[{_shallow(text)},"{_END}"]'))
+    except ValueError:
+        return None
+
+
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document`` as ``parse_document`` gives it, also for an object beyond the limits of Spark's parser.
+
+    Python gets only the refused texts that look complete and are long enough to have met a limit.
+    """
+
+    @F.pandas_udf("variant")
+    def parse_again(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(map(_parse_without_limits, texts)), dtype=object)
+
+    complete = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    refused = F.when(F.isnull("document") & (F.octet_length(text) > _SHORTEST_OVER_LIMITS) & complete, text)
+    # The generator keeps Catalyst from copying the parse into each of its uses.
+    parsed = rows.withColumn("document", F.explode(F.array(parse_document(text))))
+    return parsed.withColumn("document", F.coalesce("document", parse_again(refused)))
+
+
 def member(document: Column | str, path: str, data_type: str) -> Column:
     """The value at a path such as ``.data``; null if it is absent, unfit or the text was broken."""
     well_formed = F.try_variant_get(document, "$[1]", "string") == _END

@@ -26,7 +26,7 @@ _NO_RULES = "CAST(array() AS ARRAY<STRUCT<below: BIGINT, saves: BIGINT>>)"
 
 
 def replay(
-    loads: DataFrame, pages: DataFrame, limits: FeedLimits = FeedLimits(), block_size: int = 1000
+    loads: DataFrame, responses: DataFrame, limits: FeedLimits = FeedLimits(), block_size: int = 1000
 ) -> DataFrame:
     """Each load with the mode and mark that it finds, its number of kept records and the mark it saves.
 
@@ -39,7 +39,7 @@ def replay(
         "source_name",
         f"IF(has_checkpoint, coalesce(unix_micros(last_published), {_NO_MARK}), {_NO_CHECKPOINT}) AS state",
     )
-    moves = materialize(_with_rules(loads.drop("checkpoint_json"), pages, limits))
+    moves = materialize(_with_rules(loads.drop("checkpoint_json"), responses, limits))
     states = _states_found(moves.select("source_name", "turn", "rules"), first_states, block_size)
     incremental = f"state <> {_NO_CHECKPOINT} AND requested_mode IS DISTINCT FROM 'full'"
     return (
@@ -58,16 +58,16 @@ def replay(
     )
 
 
-def chained_modes(loads: DataFrame, pages: DataFrame, limits: FeedLimits = FeedLimits()) -> DataFrame:
+def chained_modes(loads: DataFrame, responses: DataFrame, limits: FeedLimits = FeedLimits()) -> DataFrame:
     """Like ``decide_modes``, but from the state that each load finds in its chain."""
     page_cap = F.expr(f"IF(load_mode = 'full', {limits.full_pages}, {limits.incremental_pages})")
-    return materialize(replay(loads, pages, limits).drop("kept", "saved_mark").withColumn("page_cap", page_cap))
+    return materialize(replay(loads, responses, limits).drop("kept", "saved_mark").withColumn("page_cap", page_cap))
 
 
-def _with_rules(loads: DataFrame, pages: DataFrame, limits: FeedLimits) -> DataFrame:
+def _with_rules(loads: DataFrame, responses: DataFrame, limits: FeedLimits) -> DataFrame:
     """Add ``thresholds``, one per valid record, and ``rules``, by ascending ``below``."""
     longest_reach = loads.select("load_id", "requested_mode", F.lit(limits.full_pages).alias("page_cap"))
-    read = pages_read(longest_reach, feeds.parse_responses(pages, ["published_date"]), limits)
+    read = pages_read(longest_reach, responses, limits)
     # A run of records is stale, and stops the load, once the mark reaches the newest of them.
     run = in_feed_order().rowsBetween(1 - limits.stale_run, Window.currentRow)
     earlier = in_feed_order().rowsBetween(Window.unboundedPreceding, -1)

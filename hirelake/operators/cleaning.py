@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import labels, text
 from hirelake.functions.dates import parse_date, parse_instant, utc_date, wall_clock
-from hirelake.operators.relational import join_on, latest_per_key, lead_with, union_all
+from hirelake.operators.relational import join_on, latest_per_key, lead_with
 from hirelake.operators.tagging import tag
 from hirelake.operators.terms import Dictionary
 from hirelake.schemas import CLEAN_POSTINGS
@@ -123,8 +123,8 @@ class Cleaner:
     run_time: datetime
     processors: Mapping[str, Processor] = field(default_factory=lambda: PROCESSORS)
 
-    def clean(self, raw: DataFrame, batches: DataFrame) -> DataFrame:
-        """The latest version of each board's postings among the batches that don't fail.
+    def candidates(self, raw: DataFrame, batches: DataFrame) -> DataFrame:
+        """The latest version of each board's postings among the batches that don't fail, with its ``processor``.
 
         Versions are chosen before tagging, so superseded texts are never searched.
         """
@@ -132,13 +132,15 @@ class Cleaner:
         sound = join_on(raw, batches.where("fails"), BATCH, "left_anti")
         candidates = join_on(sound, active.select("source_name", "processor"), ["source_name"])
         # The hash makes a rerun choose the same one of two differing rows that tie on all else.
-        latest = latest_per_key(candidates, POSTING_OF_BOARD, [*_FETCH_ORDER, F.xxhash64("*")])
-        raw_only = [name for name in latest.columns if name not in CLEAN_POSTINGS]
-        cleaned = union_all(
-            process(latest.where(F.col("processor") == name), self.dictionary).drop(*raw_only)
-            for name, process in self.processors.items()
-        )
-        return lead_with(cleaned.withColumn("processed_at", wall_clock(self.run_time)), list(CLEAN_POSTINGS))
+        return latest_per_key(candidates, POSTING_OF_BOARD, [*_FETCH_ORDER, F.xxhash64("*")])
+
+    def process(self, candidates: DataFrame, name: str) -> DataFrame:
+        """The clean rows that the named processor makes of its boards' candidates."""
+        raw_only = [column for column in candidates.columns if column not in CLEAN_POSTINGS]
+        cleaned = self.processors[name](candidates.where(F.col("processor") == name), self.dictionary).drop(*raw_only)
+        stamped = cleaned.withColumn("processed_at", wall_clock(self.run_time))
+        typed = stamped.withColumns({column: F.col(column).cast(kind) for column, kind in CLEAN_POSTINGS.items()})
+        return lead_with(typed, list(CLEAN_POSTINGS))
 
 
 def type_violations(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import seniority_label, work_mode_group
 from hirelake.functions.lists import labelled_entries
-from hirelake.operators.relational import conform, top_per_group
+from hirelake.operators.relational import conform, top_per_group, union_all
 from hirelake.schemas import CLEAN_POSTINGS
 
 
@@ -129,3 +129,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .selectExpr("inline(profiles)", "all_rows")
         .selectExpr("* EXCEPT (all_rows)", "100 * null_rows / all_rows AS null_pct")
     )
+
+
+def panels(dimension: DataFrame, filtered: DataFrame) -> DataFrame:
+    """All breakdowns in one table. The column profile covers the whole dimension, and so has no filter."""
+    breakdowns = {
+        "seniority_distribution": (seniority_distribution(filtered), "seniority", "postings"),
+        "work_mode_distribution": (work_mode_distribution(filtered), "work_mode", "postings"),
+        "top_areas": (top_areas(filtered), "main_area", "postings", "area_rank"),
+        "top_tech_skills": (top_tech_skills(filtered), "skill", "mentions", "skill_rank"),
+        "daily_postings": (daily_postings(filtered), "published_on", "postings"),
+        "company_ranking": (top_companies(filtered), "company", "postings", "company_rank"),
+        "column_profile": (column_profile(dimension), "column_name", "null_rows"),
+    }
+    values = {"label": "string", "amount": "bigint", "label_rank": "int"}
+    columns = {"filter_id": "bigint", "panel": "string", **values}
+    return union_all(
+        conform(rows.withColumnsRenamed(dict(zip(names, values))).withColumn("panel", F.lit(panel)), columns)
+        for panel, (rows, *names) in breakdowns.items()
+    )

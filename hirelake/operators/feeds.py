@@ -35,7 +35,7 @@ def _with_elements(pages: DataFrame, element_type: str) -> DataFrame:
     data = documents.member("document", ".data", f"array<{element_type}>")
     data_is_absent = ~F.array_contains(documents.member_names("document"), "data")
     return (
-        with_costly_column(pages, "document", documents.parse_document(body))
+        documents.with_document(pages, body)
         .withColumn("elements", F.coalesce(data, F.when(data_is_absent, F.array())))
         .drop("http_status", "payload", "document")
     )
@@ -63,10 +63,16 @@ def unnest_records(responses: DataFrame) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (record)", "record.*")
 
 
-def pick_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+def dates_only(responses: DataFrame) -> DataFrame:
+    """Parsed responses whose records keep only their date, so that no text of a stored one is read."""
+    dates = F.expr("transform(records.published_date, text -> named_struct('published_date', text))")
+    return responses.withColumn("records", dates)
+
+
+def pick_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """The records that ``chosen`` names by ``page_id`` and ``record_pos``, with its other columns."""
     per_page = chosen.groupBy(*chosen.drop("record_pos").columns).agg(F.collect_list("record_pos").alias("positions"))
-    records = unnest_records(parse_responses(pages.join(per_page, "page_id")))
+    records = unnest_records(responses.join(per_page, "page_id"))
     return records.where("array_contains(positions, record_pos)").drop("positions")
 
 

@@ -142,6 +142,23 @@ def summarize(modes: DataFrame, seen: DataFrame) -> DataFrame:
     return modes.drop("old_mark", "page_cap").join(totals, "load_id", "left").fillna(0, verdicts)
 
 
+def complete_loads(modes: DataFrame, seen: DataFrame, responses: DataFrame, limits: FeedLimits) -> DataFrame:
+    """The loads that no lost response can change, nor any load of their board before them.
+
+    That is certain of a load that stopped, reached its cap or found an empty page.
+    """
+    reach = seen.groupBy("load_id").agg(
+        F.expr(f"max(page_offset) + {limits.page_size} AS page_offset"), F.expr("bool_or(stops) AS stopped")
+    )
+    ends = responses.where("size(records) = 0").selectExpr("load_id", "page_offset", "true AS ended").distinct()
+    closed = F.expr(f"(stopped OR ended OR page_offset >= page_cap * {limits.page_size}) IS TRUE")
+    reached = modes.join(reach, "load_id", "left").fillna(0, "page_offset")
+    judged = reached.join(ends, ["load_id", "page_offset"], "left")
+    first_open = judged.where(~closed).groupBy("source_name").agg(F.expr("min(struct(started_at, load_id)) AS open"))
+    ordered = join_on(modes, first_open, ["source_name"], "left")
+    return ordered.where("open IS NULL OR struct(started_at, load_id) < open").select("load_id")
+
+
 def last_reloads(summary: DataFrame) -> DataFrame:
     """The boards whose rows a full load replaces, each with the place of its last such load as ``reload``."""
     replacing = summary.where("load_mode = 'full' AND kept > 0")

@@ -1,36 +1,39 @@
 """Key phrases of descriptions, by rapid automatic keyword extraction (Rose et al., 2010).
 
 Every window and aggregation here is per posting. They share one partitioning by ``posting_id``, so
-the words are never shuffled, and no group is larger than one description.
+words are not shuffled while the stop words are few enough to broadcast, and no group is larger than
+one description.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.lists import flatten_list
-from hirelake.functions.patterns import WORD_CHAR, any_of
-from hirelake.functions.text import collapse_white_space
-from hirelake.operators.relational import collect_settings, join_on, top_per_group
+from hirelake.functions.patterns import WHITE_SPACE, WORD_CHAR
+from hirelake.operators.relational import join_on, top_per_group
 
 PHRASES_PER_POSTING = 5
+# Signs give an empty token, which takes up a position and so ends a phrase.
+_WORD_OR_SIGNS = f"({WORD_CHAR}++)|[^{WORD_CHAR}{WHITE_SPACE}]++"
 
 
-def stop_word_list(stop_words: DataFrame) -> set[str]:
-    """The lower-cased words of the stop word table."""
-    lowered = stop_words.selectExpr("lower(word) AS word").where(F.col("word").rlike(rf"\A{WORD_CHAR}+\z"))
-    return {row.word for row in collect_settings(lowered, "stop_words")}
+def _phrase_words(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The words that are no stop words, with their ``pos`` and the ``phrase_no`` of their unbroken run.
 
-
-def _phrase_pattern(stop_words: Collection[str]) -> str:
-    """A longest run of words that are no stop words, with nothing but a space between them."""
-    word = f"(?!{any_of(stop_words)}(?!{WORD_CHAR})){WORD_CHAR}++"
-    return f"(?={WORD_CHAR})(?<!{WORD_CHAR}){word}(?: {word})*+"
+    Every posting also has one null word at the start, so that it stays even without phrases.
+    """
+    tokens = F.regexp_extract_all(F.lower("clean_description"), F.lit(_WORD_OR_SIGNS), 1)
+    numbered = F.posexplode(F.array_prepend(F.coalesce(tokens, F.array()), F.lit(None))).alias("pos", "word")
+    words = postings.hint("repartition", "posting_id").select(*key, numbered).where("word IS DISTINCT FROM ''")
+    left_out_before = F.col("pos") - F.row_number().over(Window.partitionBy("posting_id").orderBy("pos"))
+    kept = words.join(stop_words.selectExpr("lower(word) AS word").distinct(), "word", "left_anti")
+    return kept.withColumn("phrase_no", left_out_before)
 
 
 def key_phrases(
-    postings: DataFrame, stop_words: Collection[str], carry: Sequence[str] = (), k: int = PHRASES_PER_POSTING
+    postings: DataFrame, stop_words: DataFrame, carry: Sequence[str] = (), k: int = PHRASES_PER_POSTING
 ) -> DataFrame:
     """Each posting's ``phrases``: its best ``k`` phrase occurrences, best first.
 
@@ -38,13 +41,11 @@ def key_phrases(
     words' scores. ``postings`` has one row per id; the short columns named in ``carry`` are kept.
     """
     key = ["posting_id", *carry]
-    text = collapse_white_space(F.lower("clean_description"))
-    phrases = F.regexp_extract_all(text, F.lit(_phrase_pattern(stop_words)), 0)
     words = (
-        postings.hint("repartition", "posting_id")
-        .select(*key, F.posexplode_outer(phrases).alias("phrase_no", "phrase"))
-        .withColumn("words", F.split("phrase", " "))
-        .withColumn("length", F.size("words"))
+        _phrase_words(postings, stop_words, key)
+        .groupBy(*key, "phrase_no")
+        .agg(F.expr("array_compact(sort_array(collect_list(struct(pos, word))).word) AS words"))
+        .selectExpr("*", "size(words) AS length", "nullif(array_join(words, ' '), '') AS phrase")
         # Only the first word carries the phrase, which can be as long as the whole text.
         .selectExpr(*key, "phrase_no", "length", "inline_outer(arrays_zip(words, array(phrase))) AS (word, phrase)")
     )
@@ -58,18 +59,16 @@ def key_phrases(
     )
 
 
-def keywords(postings: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def keywords(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each posting's key phrases as one text."""
     return key_phrases(postings, stop_words).select("posting_id", flatten_list("phrases").alias("keywords"))
 
 
-def with_keywords(postings: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def with_keywords(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
     return join_on(postings, keywords(postings, stop_words), ["posting_id"])
 
 
-def suggest_terms(
-    postings: DataFrame, stop_words: Collection[str], dictionary: DataFrame, k: int = 20
-) -> DataFrame:
+def suggest_terms(postings: DataFrame, stop_words: DataFrame, dictionary: DataFrame, k: int = 20) -> DataFrame:
     """Each area's most common key phrases that are not yet a ``term`` of the dictionary."""
     counts = (
         key_phrases(postings, stop_words, carry=["main_area"])

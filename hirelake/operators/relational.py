@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.schemas import Columns
@@ -69,9 +69,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def collect_settings(rows: DataFrame, what: str, limit: int = 100_000) -> list[Row]:
-    """Fetch a configuration table to compile it into expressions, refusing one of implausible size."""
-    settings = rows.take(limit + 1)
-    if len(settings) > limit:
-        raise ValueError(f"{what} has more than {limit} entries")
-    return settings
+def row_digest(columns: Iterable[str]) -> Column:
+    """A 64-bit stand-in for the values of some columns, to compare rows of one key without moving them."""
+    # Spark's hash passes over nulls and the lengths of lists, so each value gets a place of its own.
+    return F.xxhash64(*(F.expr(f"struct(`{name}` IS NULL, xxhash64(`{name}`))") for name in columns))

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.stemming import portuguese_stem
-from hirelake.functions.text import words
+from hirelake.functions.text import compose_accents, words
 from hirelake.operators.relational import join_on, with_costly_column
 from hirelake.sources.scratch import materialize
 
+# Up to this many stems are handed to the scan as a filter. The join finds the hits either way.
+_STEMS_IN_FILTER = 1000
+
 
 def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     portuguese = stop_words.where("lang = 'pt'").selectExpr("lower(word) AS word")
     return join_on(rows, portuguese, ["word"], "left_anti")
 
 
-def word_index(served: DataFrame, stop_words: DataFrame) -> DataFrame:
+def word_index(served: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per word and posting: how often it stands in title and description, and where first, from 1."""
     text = F.concat_ws(" ", "title", "clean_description")
     return (
-        served.select("posting_id", F.posexplode(words(text)).alias("pos", "word"))
+        served.select("posting_id", *carry, F.posexplode(words(text)).alias("pos", "word"))
         .transform(_without_stop_words, stop_words)
-        .groupBy("word", "posting_id")
+        .groupBy("word", "posting_id", *carry)
         .agg(F.expr("int(count(*)) AS occurrences"), F.expr("min(pos) + 1 AS first_position"))
     )
 
@@ -32,35 +35,45 @@ def look_up_word(index: DataFrame, word: str) -> DataFrame:
     return index.where(F.col("word") == F.lower(F.lit(word)))
 
 
-def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: Sequence[str]) -> DataFrame:
-    """For each search, all postings that hold each of its words in some inflected form.
+def stem_index(entries: DataFrame) -> DataFrame:
+    """A word index merged by ``stem``, with the ``forms`` that it has. Only the vocabulary is stemmed."""
+    stems = with_costly_column(entries.select("word").distinct(), "stem", portuguese_stem("word"))
+    return (
+        join_on(entries, stems, ["word"])
+        .groupBy("stem", *entries.drop("word", "occurrences", "first_position").columns)
+        .agg(
+            F.expr("int(sum(occurrences)) AS occurrences"),
+            F.expr("min(first_position) AS first_position"),
+            F.expr("sort_array(collect_list(word)) AS forms"),
+        )
+    )
+
+
+def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each ``search_id``, all postings that hold each word of its ``search_text`` in some inflected form.
 
-    ``score`` grows with the logarithm of each word's occurrences. Only the vocabulary is stemmed,
-    not every entry of the index.
+    ``score`` grows with the logarithm of each word's occurrences. A search of nothing but stop words
+    and signs finds nothing. The stem index is read once, and only where the stems can lie.
     """
-    stem = portuguese_stem("word")
-    wanted = (
-        index.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(searches)).cast("array<string>")).alias("search"))
-        .withColumn("word", F.explode(words("search")))
+    wanted = materialize(
+        searches.select("search_id", F.explode(words(compose_accents(F.col("search_text")))).alias("word"))
         .transform(_without_stop_words, stop_words)
-        .transform(with_costly_column, "stem", stem)
-        .groupBy("search")
+        .transform(with_costly_column, "stem", portuguese_stem("word"))
+        .groupBy("search_id")
         .agg(F.collect_set("stem").alias("stems"))
-        .selectExpr("search", "size(stems) AS stems_wanted", "explode(stems) AS stem")
+        .selectExpr("search_id", "size(stems) AS stems_wanted", "explode(stems) AS stem")
     )
-    vocabulary = with_costly_column(index.select("word").distinct(), "stem", stem)
-    forms = materialize(vocabulary.join(wanted, "stem"))
+    stems = [row.stem for row in wanted.select("stem").distinct().take(_STEMS_IN_FILTER + 1)]
+    if len(stems) <= _STEMS_IN_FILTER:
+        index = index.where(F.col("stem").isin(stems))
     return (
-        join_on(index, forms, ["word"])
-        .groupBy("search", "stems_wanted", "posting_id", "stem")
-        .agg(F.sum("occurrences").alias("occurrences"), F.collect_list("word").alias("forms"))
-        .groupBy("search", "stems_wanted", "posting_id")
+        join_on(index, wanted, ["stem"])
+        .groupBy("search_id", "stems_wanted", "posting_id")
         .agg(
             F.expr("count(*) AS stems_found"),
             F.expr("sort_array(flatten(collect_list(forms))) AS matched_words"),
             F.expr("round(sum(1 + ln(occurrences)), 9) AS score"),
         )
         .where("stems_found = stems_wanted")
-        .select("search", "posting_id", "matched_words", "score")
+        .select("search_id", "posting_id", "matched_words", "score")
     )

@@ -3,12 +3,12 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import SEARCH_ALPHABET, strip_white_space
-from hirelake.operators.relational import collect_settings
 
 SKILL_KINDS = ("tech", "soft")
 SHORTEST_TERM = 2
@@ -48,13 +48,19 @@ class Dictionary:
 
     @classmethod
     def from_table(cls, term_lists: DataFrame) -> "Dictionary":
+        """Fetch each list's distinct terms; Spark merges repeated entries first."""
+        distinct = _normalized(term_lists).groupBy("list_kind", "list_name", "term", "reachable")
         entries = defaultdict(dict)
-        for row in sorted(collect_settings(_normalized(term_lists), "term_lists"), key=lambda r: r.term_id):
+        for row in sorted(distinct.agg(F.min("term_id").alias("term_id")).collect(), key=lambda r: r.term_id):
             terms = entries[row.list_kind, row.list_name]
             if row.term is not None:
                 terms[row.term] = row.reachable
         return cls(dict(entries))
 
+    def digest(self) -> str:
+        """Changes whenever the lists do."""
+        return sha256(repr(self.entries).encode()).hexdigest()
+
     def only(self, *kinds: str) -> "Dictionary":
         """The lists of some kinds. Tagging is quicker without those whose results are not wanted."""
         return Dictionary({key: terms for key, terms in self.entries.items() if key[0] in kinds})

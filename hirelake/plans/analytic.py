@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators import analytics
+from hirelake.operators import analytics, dashboard
+from hirelake.operators.filters import match_saved_filters
 from hirelake.operators.relational import union_all
 from hirelake.plans.lake import Lake
+from hirelake.schemas import DIMENSION
 from hirelake.sources.table import no_rows
 
 # Each analytic table, and what one of its rows counts.
@@ -47,3 +49,9 @@ def analytic_partitions(lake: Lake) -> DataFrame:
         if (table := lake.tables[name]).is_stored()
     ]
     return union_all([no_rows(lake.spark, _REPORT), *partitions])
+
+
+def dashboard_panels(lake: Lake, saved_filters: DataFrame) -> DataFrame:
+    """The dashboard's breakdowns for every filter, from the dimension as it is stored; none without one."""
+    dimension = lake.posting_dimension.read_or_empty(DIMENSION)
+    return dashboard.panels(dimension, match_saved_filters(dimension, saved_filters))

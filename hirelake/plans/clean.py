@@ -4,6 +4,7 @@ Each job returns what happened to every board on every day that it covers, and k
 the table ``clean_report``.
 """
 
+import logging
 from collections.abc import Mapping
 from datetime import date, datetime
 from typing import NamedTuple
@@ -11,56 +12,126 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import wall_clock
 from hirelake.operators import cleaning
 from hirelake.operators.cleaning import POSTING_OF_BOARD, PROCESSORS, Processor
-from hirelake.operators.relational import conform, join_on, latest_per_key, union_all
+from hirelake.operators.relational import conform, join_on, latest_per_key, row_digest, union_all
 from hirelake.operators.terms import Dictionary
 from hirelake.plans.lake import Lake
 from hirelake.schemas import CLEAN_POSTINGS, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
-from hirelake.sources.merges import replace_matching, upsert
-from hirelake.sources.scratch import materialize
+from hirelake.sources.merges import merge_rows, replace_matching, upsert
+from hirelake.sources.scratch import ScratchFolder, scratch_folder
+from hirelake.sources.table import no_rows
+
+log = logging.getLogger(__name__)
 
 FIRST_LOAD_DAY = date(2025, 11, 1)
 
+_FETCH = (*POSTING_OF_BOARD, "ingested_at")
+# A recipe stands for all that a clean row is made from: the raw row, the processor and the term lists.
+_RECIPES = {"source_name": "string", "posting_id": "string", "recipe": "bigint", "load_date": "date"}
+
 
 class Cleaned(NamedTuple):
     rows: DataFrame
+    recipes: DataFrame
     report: DataFrame
 
 
+def _process_apart(
+    cleaner: cleaning.Cleaner, candidates: DataFrame, scratch: ScratchFolder
+) -> tuple[list[DataFrame], list[str]]:
+    """Each processor's rows, staged on their own, and the boards on whose postings a processor raised.
+
+    A processor that fails is tried on halves of its boards until the failing ones stand alone.
+    """
+    staged, failed = [], []
+
+    def succeeds(name: str, rows: DataFrame) -> bool:
+        try:
+            staged.append(scratch.keep(cleaner.process(rows, name)))
+        except Exception as error:
+            log.error("processor %s raised %s: %.300s", name, type(error).__name__, error)
+            return False
+        return True
+
+    def single_out(name: str, boards: list[str]) -> None:
+        if len(boards) < 2:
+            failed.extend(boards)
+            return
+        for half in (boards[::2], boards[1::2]):
+            if not succeeds(name, candidates.where(F.col("source_name").isin(half))):
+                single_out(name, half)
+
+    for name in cleaner.processors:
+        if not succeeds(name, candidates):
+            own = candidates.where(F.col("processor") == name).select("source_name").distinct()
+            boards = [row.source_name for row in own.collect()]
+            if succeeds(name, candidates.limit(0)):
+                single_out(name, boards)
+            else:
+                failed.extend(boards)
+    return staged, failed
+
+
 def clean_days(
     lake: Lake,
     inputs: Inputs,
-    first_day: date,
-    last_day: date,
+    scratch: ScratchFolder,
+    days: tuple[date, date],
     run_time: datetime,
     processors: Mapping[str, Processor] = PROCESSORS,
+    done: DataFrame | None = None,
 ) -> Cleaned:
-    """Clean a range of load days without storing the rows. Only those days' partitions are read."""
-    raw = lake.raw.read_or_empty(RAW_POSTINGS).where(F.col("load_date").between(first_day, last_day))
-    sources = inputs.read("feed_sources")
-    batches = materialize(cleaning.check_batches(raw))
-    cleaner = cleaning.Cleaner(sources, Dictionary.from_table(inputs.read("term_lists")), run_time, processors)
-    days = F.sequence(F.lit(first_day), F.lit(last_day))
-    return Cleaned(cleaner.clean(raw, batches), cleaning.batch_status(batches, sources, days, processors))
+    """Clean the load days from the first to the last into ``scratch``. Only those days' partitions are read.
+
+    Postings whose recipe is in ``done`` are passed over before they are tagged. A board whose
+    processor raises, at whatever step, yields no rows and is reported; the others are not affected.
+    """
+    raw = lake.raw.read_or_empty(RAW_POSTINGS).where(F.col("load_date").between(*days))
+    sources, dictionary = inputs.read("feed_sources"), Dictionary.from_table(inputs.read("term_lists"))
+    batches = scratch.keep(cleaning.check_batches(raw))
+    cleaner = cleaning.Cleaner(sources, dictionary, run_time, processors)
+    candidates = cleaner.candidates(raw, batches)
+    candidates = candidates.withColumn("recipe", F.xxhash64(row_digest(candidates.columns), F.lit(dictionary.digest())))
+    candidates = scratch.keep(candidates if done is None else join_on(candidates, done, list(_RECIPES), "left_anti"))
+    staged, failed = _process_apart(cleaner, candidates, scratch)
+    raised = F.col("source_name").isin(failed)
+    batches = batches.withColumn("fails", F.col("fails") | raised)
+    report = cleaning.batch_status(batches, sources, F.sequence(*map(F.lit, days)), processors)
+    rows = union_all(staged or [no_rows(lake.spark, CLEAN_POSTINGS)])
+    return Cleaned(rows, candidates.where(~raised).select(*_RECIPES), report)
+
+
+def _not_stored(rows: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that differ from their fetch's newest stored result, and from any of this run time."""
+    result = row_digest(name for name in CLEAN_POSTINGS if name != "processed_at")
+    results = conform(stored, CLEAN_POSTINGS).select(*_FETCH, "processed_at", result.alias("_result"))
+    of_this_run = results.where(F.col("processed_at") == wall_clock(run_time))
+    known = latest_per_key(results, _FETCH, ["processed_at"]).union(of_this_run)
+    return join_on(rows.withColumn("_result", result), known, [*_FETCH, "_result"], "left_anti").drop("_result")
 
 
 def clean_day(
     lake: Lake, inputs: Inputs, day: date, run_time: datetime, processors: Mapping[str, Processor] = PROCESSORS
 ) -> DataFrame:
-    """Append one load day's clean rows.
+    """Append one load day's clean rows. Running every half hour adds only what is new or tagged differently.
 
-    A row is left out if the last run over the same fetch gave the same result, so running every half
-    hour adds only what is new or tagged differently.
+    ``clean_recipes`` remembers what was cleaned from what, so that it is not even tagged again. It
+    is trusted only while nothing else has written to the clean table. A processor counts by its
+    name, so give a changed one a new name or rebuild.
     """
-    rows, report = clean_days(lake, inputs, day, day, run_time, processors)
-    fetch = [*POSTING_OF_BOARD, "ingested_at"]
-    result = F.struct(*(name for name in CLEAN_POSTINGS if name != "processed_at"))
-    stored = conform(lake.clean.read_or_empty(CLEAN_POSTINGS), CLEAN_POSTINGS).where(F.col("load_date") == day)
-    last_results = latest_per_key(stored, fetch, ["processed_at"]).select(result.alias("last_result"))
-    lake.clean.append(rows.join(last_results, result == F.col("last_result"), "left_anti"))
-    return _store_report(lake, report)
+    clean, memory = lake.clean, lake.clean_recipes
+    trusted = memory.version().marks.get(clean.path) == clean.version().number
+    done = memory.read({(day.isoformat(),)}) if trusted else None
+    with scratch_folder(lake.spark) as scratch:
+        rows, recipes, report = clean_days(lake, inputs, scratch, (day, day), run_time, processors, done)
+        if not (trusted and recipes.isEmpty()):
+            stored = clean.read_or_empty(CLEAN_POSTINGS, clean.partitions_of(rows)).where(F.col("load_date") == day)
+            clean.append(_not_stored(rows, stored, run_time))
+            memory.replace(set() if trusted else None, recipes, {clean.path: clean.version().number})
+        return _store_report(lake, report)
 
 
 def rebuild_clean(
@@ -74,16 +145,17 @@ def rebuild_clean(
 
     Failing batches are skipped, and a board that yields no rows keeps those that it has.
     """
-    rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
-    rebuilt = materialize(report.where("processed_postings > 0").select("source_name").distinct())
-    stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
-    if dict(stored.dtypes) == dict(rows.dtypes):
-        replace_matching(lake.clean, rows, rebuilt)
-    else:
-        # Columns of an older schema last only as long as a board that was not rebuilt.
-        others = join_on(stored, rebuilt, ["source_name"], "left_anti")
-        lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
-    return _store_report(lake, report)
+    with scratch_folder(lake.spark) as scratch:
+        rows, _, report = clean_days(lake, inputs, scratch, (first_day, run_time.date()), run_time, processors)
+        rebuilt = scratch.keep(rows.select("source_name").distinct())
+        stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
+        if dict(stored.dtypes) == dict(rows.dtypes):
+            replace_matching(lake.clean, rows, rebuilt)
+        else:
+            # Columns of an older schema last only as long as a board that was not rebuilt.
+            others = join_on(stored, rebuilt, ["source_name"], "left_anti")
+            lake.clean.overwrite(rows if others.isEmpty() else union_all([rows, others]))
+        return _store_report(lake, report)
 
 
 def merge_clean(
@@ -93,10 +165,18 @@ def merge_clean(
     first_day: date = FIRST_LOAD_DAY,
     processors: Mapping[str, Processor] = PROCESSORS,
 ) -> DataFrame:
-    """Upsert the latest versions since ``first_day`` into a clean layer with one row per board and posting."""
-    rows, report = clean_days(lake, inputs, first_day, run_time.date(), run_time, processors)
-    upsert(lake.clean, rows, POSTING_OF_BOARD, ["ingested_at"], then_by=["processed_at"])
-    return _store_report(lake, report)
+    """Upsert the latest versions since ``first_day``, leaving one row per board and posting in the whole layer.
+
+    A posting that appends have stored repeatedly is reduced to its newest row, updated or not.
+    """
+    order = ["ingested_at"], ["processed_at"]
+    with scratch_folder(lake.spark) as scratch:
+        rows, _, report = clean_days(lake, inputs, scratch, (first_day, run_time.date()), run_time, processors)
+        stored = lake.clean.read_or_empty(CLEAN_POSTINGS)
+        repeated = scratch.keep(stored.groupBy(*POSTING_OF_BOARD).count().where("count > 1"))
+        versions = join_on(stored, repeated, POSTING_OF_BOARD, "left_semi")
+        upsert(lake.clean, merge_rows(versions, rows, POSTING_OF_BOARD, *order), POSTING_OF_BOARD, *order)
+        return _store_report(lake, report)
 
 
 def _store_report(lake: Lake, report: DataFrame) -> DataFrame:

@@ -1,16 +1,22 @@
 """One run of the whole chain: feed responses, raw layer, clean layer, analytic tables, serving table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from time import perf_counter
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.functions.dates import wall_clock
+from hirelake.operators.cleaning import PROCESSORS, Processor
 from hirelake.plans.analytic import build_analytic_tables
 from hirelake.plans.clean import clean_day, rebuild_clean
 from hirelake.plans.ingest import ingest
 from hirelake.plans.lake import Lake
-from hirelake.plans.sync import sync_serving
+from hirelake.plans.sync import sync_lake
+from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.targets import ServingTarget
 
@@ -48,26 +54,31 @@ def run_end_to_end(
     mode: str = "auto",
     target: ServingTarget | None = None,
     skip_sync: bool = False,
+    processors: Mapping[str, Processor] | None = None,
+    resume: bool = False,
 ) -> RunReport:
     """Run the four stages, each on what the one before stored. Mode ``full`` also rebuilds the clean layer.
 
     A failure ends the run and leaves the earlier stages' tables in place. Every stage can be repeated,
-    so a stopped run is resumed by starting it again.
+    so a stopped run is resumed by starting it again. ``processors`` are offered to the boards beside the
+    standard one, and ``resume`` is passed on to ``ingest``. A board's own failure ends nothing: it is
+    told in the tables ``clean_report`` and ``unreadable_files``.
     """
+    processors = {**PROCESSORS, **(processors or {})}
 
     def clean() -> None:
         if mode == "full":
-            rebuild_clean(lake, inputs, run_time)
+            rebuild_clean(lake, inputs, run_time, processors=processors)
         else:
-            clean_day(lake, inputs, run_time.date(), run_time)
+            clean_day(lake, inputs, run_time.date(), run_time, processors)
 
     def sync() -> None:
         if target is None:
             raise ValueError("no serving target is configured")
-        sync_serving(lake.posting_dimension.read(), target, lake.set_aside)
+        sync_lake(lake, inputs, target)
 
     stages = {
-        "ingest": lambda: ingest(lake, inputs, mode),
+        "ingest": lambda: ingest(lake, inputs, mode, resume=resume),
         "clean": clean,
         "analytic": lambda: build_analytic_tables(lake, run_time.date()),
         "sync": None if skip_sync else sync,
@@ -83,6 +94,18 @@ def run_end_to_end(
     return report
 
 
+def board_outcomes(lake: Lake, run_time: datetime) -> DataFrame:
+    """After a run, each board's stored raw rows, how its day's cleaning went, and how much text that added."""
+    of_day = F.col("load_date") == run_time.date()
+    raw = lake.raw.read_or_empty(RAW_POSTINGS).groupBy("source_name").agg(F.count("*").alias("raw_rows"))
+    appended = lake.clean.read().where(of_day & (F.col("processed_at") == wall_clock(run_time)))
+    texts = appended.groupBy("source_name").agg(F.sum(F.length("clean_description")).alias("description_chars"))
+    report = lake.clean_report.read().where(of_day)
+    outcomes = report.join(raw, "source_name", "left").join(texts, "source_name", "left")
+    columns = ("source_name", "raw_rows", "status", "reason", "processed_postings", "description_chars")
+    return outcomes.select(*columns).fillna(0)
+
+
 def _attempt(stage: str, work: Callable[[], object]) -> StageOutcome:
     started = perf_counter()
     try:

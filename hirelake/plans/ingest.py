@@ -1,10 +1,12 @@
 """Landed feed responses into the raw layer."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import wall_clock
 from hirelake.operators import backlog, feeds, loads
 from hirelake.operators.loads import FeedLimits
 from hirelake.operators.relational import join_on
@@ -19,37 +21,71 @@ log = logging.getLogger(__name__)
 
 
 def ingest(
-    lake: Lake, inputs: Inputs, mode: str = "auto", chained: bool = False, limits: FeedLimits = FeedLimits()
+    lake: Lake,
+    inputs: Inputs,
+    mode: str = "auto",
+    chained: bool = False,
+    limits: FeedLimits = FeedLimits(),
+    *,
+    resume: bool = False,
+    started_before: datetime | None = None,
 ) -> DataFrame:
-    """Apply the enabled boards' loads that are not done yet, and return a summary of each.
+    """Apply the enabled boards' loads that are not done yet (in mode full: all), and summarize each.
 
     A load resumes from the checkpoint that it found when it was fetched; with ``chained``, from the one
-    that the pending load before it leaves. A board that fails, whatever it answers, only keeps nothing
-    itself: its rows and checkpoint stay, and the other boards are loaded.
+    that the pending load before it leaves. With ``resume`` that chain starts from the lake's own
+    checkpoint, so a board whose checkpoint was cleared is loaded in full.
+
+    A board that fails, whatever it answers, only keeps nothing itself: its rows and checkpoint stay,
+    and the other boards are loaded. An unreadable landed file is listed in ``unreadable_files``. The
+    rest is loaded, but loads that may have had responses in that file stay pending.
 
     Rows are written before checkpoints and carry their ``load_id``. A run that stops in between is
     simply repeated, and replaces the rows that it had written.
     """
-    enabled = loads.enabled_loads(inputs.read("feed_loads"), inputs.read("feed_sources"))
-    pending = materialize(lake.checkpoints.pending(loads.request_mode(enabled, mode)))
-    count, first_id, last_id = pending.agg(F.count("*"), F.min("load_id"), F.max("load_id")).first()
-    log.info("pending loads: %d", count)
-    if not count:
-        return no_rows(lake.spark, LOAD_SUMMARY)
-
-    # The range of ids reaches the scan, which then skips the files of loads that are long done.
-    pages = inputs.read_spread("feed_pages").where(F.col("load_id").between(first_id, last_id))
-    pending_pages = join_on(pages, pending, ["load_id"], "left_semi")
-    modes = backlog.chained_modes(pending, pending_pages, limits) if chained else loads.decide_modes(pending, limits)
+
+    def choose(offered: DataFrame) -> DataFrame:
+        if started_before:
+            offered = offered.where(F.col("started_at") < wall_clock(started_before))
+        enabled = loads.request_mode(loads.enabled_loads(offered, inputs.read("feed_sources")), mode)
+        chosen = enabled if mode == "full" else lake.checkpoints.pending(enabled)
+        return scratch.keep(lake.checkpoints.attach(chosen) if resume else chosen)
+
+    def parse(pages: DataFrame) -> DataFrame:
+        # The range of ids reaches the scan, which then skips the files of loads that are long done.
+        return scratch.keep(feeds.parse_responses(pages.where(F.col("load_id").between(first_id, last_id))))
+
     with scratch_folder(lake.spark) as scratch:
-        # Dates alone decide what is kept. Texts are extracted only from the pages that count.
-        dates = feeds.parse_responses(pending_pages, ["published_date"])
+        pending, lost_loads = inputs.read_sound("feed_loads", choose)
+        count, first_id, last_id = pending.agg(F.count("*"), F.min("load_id"), F.max("load_id")).first()
+        log.info("pending loads: %d", count)
+        if not count:
+            _report_unreadable(lake, lost_loads)
+            return no_rows(lake.spark, LOAD_SUMMARY)
+        responses, lost_pages = inputs.read_sound("feed_pages", parse)
+        _report_unreadable(lake, lost_loads + lost_pages)
+
+        # Dates alone decide what is kept. Texts are read back only for the pages that count.
+        dates = feeds.dates_only(responses)
+        in_chain = chained or resume
+        modes = backlog.chained_modes(pending, dates, limits) if in_chain else loads.decide_modes(pending, limits)
         seen = scratch.keep(loads.seen_records(modes, dates, limits))
-        summary = materialize(loads.summarize(modes, seen))
+        done = summary = materialize(loads.summarize(modes, seen))
         reloads = loads.last_reloads(summary)
         lasting = loads.lasting_records(seen, reloads).select("page_id", "record_pos", "source_name", "load_mode")
-        rows = feeds.stamp(feeds.pick_records(pages, lasting)).select(*RAW_POSTINGS, "load_id")
-        written_by_a_stopped_run = feeds.stamp(pending_pages).select("load_date", "load_id").distinct()
-        replace_matching(lake.raw, rows, reloads.select("source_name"), written_by_a_stopped_run)
-    lake.checkpoints.record(summary)
+        rows = feeds.stamp(feeds.pick_records(responses, lasting)).select(*RAW_POSTINGS, "load_id")
+        fetches = feeds.stamp(responses).select("load_date", "load_id").distinct()
+        written_before = join_on(fetches, pending, ["load_id"], "left_semi")
+        replace_matching(lake.raw, rows, reloads.select("source_name"), written_before)
+        if lost_pages:
+            done = summary.join(loads.complete_loads(modes, seen, dates, limits), "load_id")
+        lake.checkpoints.record(done)
     return summary
+
+
+def _report_unreadable(lake: Lake, files: list[str]) -> None:
+    for file in files:
+        log.error("landed file is unreadable: %s", file)
+    if files or lake.unreadable_files.is_stored():
+        listed = F.explode(F.lit(files).cast("array<string>")).alias("file")
+        lake.unreadable_files.overwrite(lake.spark.range(1, numPartitions=1).select(listed))

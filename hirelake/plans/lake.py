@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.operators.analytics import monitor_order, trends_order
 from hirelake.schemas import PUBLICATION_MONTH
-from hirelake.sources.checkpoints import CheckpointStore
+from hirelake.sources.checkpoints import ENTRY_KIND, CheckpointStore
 from hirelake.sources.table import Table
 from hirelake.sources.targets import SERVING_PARTITION, TableTarget
 
@@ -27,8 +27,10 @@ class Lake:
             return self.tables[name]
 
         self.raw = table("raw", "load_date")
-        self.checkpoints = CheckpointStore(table("load_log"))
+        self.checkpoints = CheckpointStore(table("checkpoints", ENTRY_KIND))
+        self.unreadable_files = table("unreadable_files")
         self.clean = table("clean", *PUBLICATION_MONTH)
+        self.clean_recipes = table("clean_recipes", "load_date")
         self.clean_report = table("clean_report")
         self.posting_dimension = table("posting_dimension", *PUBLICATION_MONTH)
         self.skills_monitor = table("skills_monitor", "reference_date", sort_by=monitor_order())
@@ -36,6 +38,7 @@ class Lake:
         self.serving = TableTarget(table("serving", SERVING_PARTITION))
         self.set_aside = table("set_aside")
         self.search_index = table("search_index", sort_by=["word", "posting_id"])
+        self.stem_index = table("stem_index", SERVING_PARTITION, sort_by=["stem", "posting_id"])
 
         # Kept by the learning jobs.
         self.area_model = table("area_model")
@@ -43,13 +46,13 @@ class Lake:
         self.segments = table("segments")
 
         # Kept by the streaming jobs.
-        self.publications = table("publications", "load_month")
-        self.latest_raw = table("latest_raw", "load_month")
-        self.latest_tags = table("latest_tags", "load_month")
+        self.publications = table("publications", "load_date")
+        self.latest_raw = table("latest_raw", "load_date")
+        self.latest_tags = table("latest_tags", "load_date")
         self.live_skills_monitor = table("live_skills_monitor")
         self.postings_per_company = table("postings_per_company", *PUBLICATION_MONTH)
         self.high_water_marks = table("high_water_marks")
-        self.ingest_volume = table("ingest_volume")
+        self.ingest_volume = table("ingest_volume", "window_month")
 
         if initial:
             raise ValueError(f"a lake has no table named {', '.join(initial)}")

@@ -4,12 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from hirelake.operators.search import word_index
+from hirelake.operators.relational import conform
+from hirelake.operators.search import stem_index, word_index
 from hirelake.operators.serving import meets_constraints, serving_rows
 from hirelake.plans.lake import Lake
+from hirelake.schemas import SERVED_POSTINGS
 from hirelake.sources.inputs import Inputs
+from hirelake.sources.merges import refresh
+from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Table
-from hirelake.sources.targets import ServingTarget
+from hirelake.sources.targets import SERVING_PARTITION, ServingTarget
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +24,34 @@ def sync_serving(dimension: DataFrame, target: ServingTarget, set_aside: Table)
     Postings without id, title or description would break the target's constraints; they go to
     ``set_aside`` instead. A sync that was stopped is completed by running it again.
     """
-    rows = serving_rows(dimension)
-    set_aside.overwrite(rows.where(~meets_constraints()))
-    target.upsert(rows.where(meets_constraints()))
+    with scratch_folder(dimension.sparkSession) as scratch:
+        rows = scratch.keep(serving_rows(dimension))
+        set_aside.overwrite(rows.where(~meets_constraints()))
+        target.upsert(rows.where(meets_constraints()))
     refused = set_aside.read().count()
     log.info("postings set aside in %s: %d", set_aside.path, refused)
     return refused
 
 
+def refresh_stem_index(lake: Lake, inputs: Inputs) -> None:
+    """Index anew the months of the serving table that changed since the last time; all, if there was none."""
+    with scratch_folder(lake.spark) as scratch:
+
+        def index(served: DataFrame) -> DataFrame:
+            served = conform(served, {**SERVED_POSTINGS, SERVING_PARTITION: "date"})
+            return stem_index(scratch.keep(word_index(served, inputs.read_optional("stop_words"), [SERVING_PARTITION])))
+
+        refresh(lake.stem_index, lake.serving.table, index)
+
+
+def sync_lake(lake: Lake, inputs: Inputs, target: ServingTarget) -> int:
+    """Sync the lake's dimension, and then the search index if the target is the lake's own serving table."""
+    refused = sync_serving(lake.posting_dimension.read(), target, lake.set_aside)
+    if target is lake.serving:
+        refresh_stem_index(lake, inputs)
+    return refused
+
+
 def build_search_index(lake: Lake, inputs: Inputs) -> None:
     """Overwrite the word index of the lake's serving table."""
     lake.search_index.overwrite(word_index(lake.serving.read(), inputs.read("stop_words")))

@@ -8,18 +8,11 @@ from hirelake.operators import analytics, search, serving
 from hirelake.plans.analytic import analytic_partitions, build_analytic_tables
 from hirelake.plans.end_to_end import run_end_to_end
 from hirelake.plans.lake import Lake
-from hirelake.plans.sync import build_search_index, sync_serving
-from hirelake.queries.setting import RUN_TIME, TODAY, new_lake, read, read_spread
+from hirelake.plans.sync import build_search_index, refresh_stem_index, sync_lake, sync_serving
+from hirelake.queries.setting import RUN_TIME, TODAY, new_lake, read
 from hirelake.sources.inputs import Inputs
 
 START_OF_YEAR = datetime(TODAY.year, 1, 1)
-EXAMPLE_SEARCHES = (
-    "analistas de dados",
-    "engenheiro de plataformas",
-    "desenvolvedores",
-    "automatizando entrega",
-    "organizamos os pedidos",
-)
 
 
 def _stored(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -70,17 +63,27 @@ def serving_sync_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def serving_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored word index over the served postings."""
-    lake = new_lake(spark, serving=read_spread(spark, sf_dir, "served_postings"))
+    lake = new_lake(spark, serving=read(spark, sf_dir, "served_postings"))
     build_search_index(lake, Inputs(spark, sf_dir))
     return lake.search_index.read()
 
 
 def serving_stemmed_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All served postings that match the example searches in some inflected form."""
-    index = serving_search_index(spark, sf_dir)
-    hits = search.stemmed_search(index, read(spark, sf_dir, "stop_words"), EXAMPLE_SEARCHES)
-    titled = hits.join(read(spark, sf_dir, "served_postings"), "posting_id")
-    return titled.select("search", "posting_id", "title", "matched_words", "score")
+    """For each search request, all served postings that match it in some inflected form."""
+    lake, inputs = new_lake(spark, serving=read(spark, sf_dir, "served_postings")), Inputs(spark, sf_dir)
+    refresh_stem_index(lake, inputs)
+    hits = search.stemmed_search(lake.stem_index.read(), inputs.read("stop_words"), inputs.read("search_requests"))
+    titled = hits.join(lake.serving.read(), "posting_id")
+    return titled.select("search_id", "posting_id", "title", "matched_words", "score")
+
+
+def search_index_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored index of stems, after it has followed a sync of the serving table."""
+    dimension = analytics.posting_dimension(read(spark, sf_dir, "clean_postings"))
+    lake = new_lake(spark, serving=read(spark, sf_dir, "served_postings"), posting_dimension=dimension)
+    refresh_stem_index(lake, Inputs(spark, sf_dir))
+    sync_lake(lake, Inputs(spark, sf_dir), lake.serving)
+    return lake.stem_index.read().select("stem", "posting_id", "occurrences", "first_position")
 
 
 def _whole_lake(spark: SparkSession, sf_dir: str) -> Lake:

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions import text
 from hirelake.operators import cleaning, tagging, terms
-from hirelake.operators.analytics import CLEAN_VERSION
-from hirelake.operators.relational import latest_per_key
 from hirelake.plans.clean import clean_day, merge_clean, rebuild_clean
-from hirelake.queries.setting import RUN_TIME, TODAY, dictionary, new_lake, read, read_spread
+from hirelake.queries.setting import RUN_TIME, TODAY, dictionary, new_lake, read
 from hirelake.sources.inputs import Inputs
 
 _FETCH = ("posting_id", "ingested_at")
 
 
 def _searched_for(spark: SparkSession, sf_dir: str, *kinds: str) -> DataFrame:
-    raw = read_spread(spark, sf_dir, "raw_postings")
+    raw = read(spark, sf_dir, "raw_postings")
     return tagging.with_skills_and_seniority(raw, dictionary(spark, sf_dir).only(*kinds))
 
 
@@ -25,7 +23,7 @@ def term_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def posting_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's search text and cleaned description."""
-    return read_spread(spark, sf_dir, "raw_postings").select(
+    return read(spark, sf_dir, "raw_postings").select(
         *_FETCH,
         text.search_text("title", "description").alias("search_text"),
         text.clean_description("description").alias("clean_description"),
@@ -34,7 +32,7 @@ def posting_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def description_without_markup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's description without HTML tags or entities."""
-    return read_spread(spark, sf_dir, "raw_postings").select(
+    return read(spark, sf_dir, "raw_postings").select(
         *_FETCH,
         text.plain_description("description").alias("plain_description"),
         text.count_tags("description").alias("tags_removed"),
@@ -49,7 +47,7 @@ def skill_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_extraction_unicode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's skills with their accents and signs intact."""
-    tagged = tagging.with_exact_skills(read_spread(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
+    tagged = tagging.with_exact_skills(read(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
     return tagged.select(*_FETCH, "skills_tech", "skills_soft")
 
 
@@ -60,14 +58,14 @@ def seniority_level(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def area_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's score in every subject area that it touches."""
-    scored = tagging.with_area_scores(read_spread(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
+    scored = tagging.with_area_scores(read(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
     # Unlike plain inline, the outer form gets no inferred filter that would score each text twice.
     return scored.selectExpr(*_FETCH, "inline_outer(area_scores)").where("area IS NOT NULL")
 
 
 def area_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw posting's main area and all areas that it touches."""
-    tagged = tagging.tag(read_spread(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
+    tagged = tagging.tag(read(spark, sf_dir, "raw_postings"), dictionary(spark, sf_dir))
     return tagged.select(*_FETCH, "main_area", "top_score", "areas")
 
 
@@ -110,7 +108,6 @@ def clean_rebuild_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean layer with one row per board and posting, after merging in the newly cleaned ones."""
-    keyed = latest_per_key(read(spark, sf_dir, "clean_postings"), cleaning.POSTING_OF_BOARD, CLEAN_VERSION)
-    lake = new_lake(spark, raw=read(spark, sf_dir, "raw_postings"), clean=keyed)
+    lake = new_lake(spark, raw=read(spark, sf_dir, "raw_postings"), clean=read(spark, sf_dir, "clean_postings"))
     merge_clean(lake, Inputs(spark, sf_dir), RUN_TIME)
     return lake.clean.read()

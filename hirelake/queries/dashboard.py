@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators import analytics, dashboard, explorer, phrases
 from hirelake.operators.filters import PostingFilter, match_saved_filters
 from hirelake.operators.relational import lead_with
-from hirelake.queries.setting import TODAY, postings, read
+from hirelake.plans.analytic import build_analytic_tables, dashboard_panels
+from hirelake.plans.clean import clean_day
+from hirelake.queries.setting import RUN_TIME, TODAY, new_lake, postings, read
 from hirelake.schemas import DIMENSION
 from hirelake.sources.csv_files import export_csv
+from hirelake.sources.inputs import Inputs
 from hirelake.sources.scratch import ScratchFolder, materialize
 
 EXAMPLE_PATTERN = "sistemas|dados.*(jr|júnior)"
@@ -85,6 +88,14 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard.column_profile(postings(spark, sf_dir).select(*DIMENSION))
 
 
+def dashboard_lake_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All breakdowns for every saved filter, from a lake that has just taken in the day's postings."""
+    lake = new_lake(spark, raw=read(spark, sf_dir, "raw_postings"), clean=read(spark, sf_dir, "clean_postings"))
+    clean_day(lake, Inputs(spark, sf_dir), TODAY, RUN_TIME)
+    build_analytic_tables(lake, TODAY)
+    return dashboard_panels(lake, read(spark, sf_dir, "saved_filters"))
+
+
 def explorer_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postings that match the example pattern in one of the explorer's text columns."""
     return explorer.for_display(explorer.search(postings(spark, sf_dir), EXAMPLE_PATTERN))
@@ -102,5 +113,5 @@ def keyword_shortlist_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     of_month = postings(spark, sf_dir).where(f"pub_month = {SHORTLIST_MONTH}")
     listed = explorer.shortlist(of_month, WANTED_KEYWORDS, UNWANTED_KEYWORDS)
     listed = materialize(listed.select("posting_id", "work_mode", "seniority", "main_area", *leading))
-    stop_words = phrases.stop_word_list(read(spark, sf_dir, "stop_words"))
+    stop_words = read(spark, sf_dir, "stop_words")
     return lead_with(phrases.with_keywords(listed, stop_words), leading)

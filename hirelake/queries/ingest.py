@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import backlog, feeds, loads
 from hirelake.plans.ingest import ingest
-from hirelake.queries.setting import new_lake, read, read_spread
+from hirelake.queries.setting import new_lake, read
 from hirelake.schemas import POSTING_FIELDS, RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.scratch import materialize
 
 
 def _dated_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return feeds.parse_responses(read_spread(spark, sf_dir, "feed_pages"), ["posting_id", "published_date"])
+    return feeds.parse_responses(read(spark, sf_dir, "feed_pages"), ["posting_id", "published_date"])
 
 
 def _enabled_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _enabled_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every usable response, under the declared schema."""
-    records = feeds.unnest_records(feeds.parse_responses(read_spread(spark, sf_dir, "feed_pages")))
+    records = feeds.unnest_records(feeds.parse_responses(read(spark, sf_dir, "feed_pages")))
     return records.select("page_id", "record_pos", "load_id", "page_offset", "fetched_at", *POSTING_FIELDS)
 
 
@@ -32,12 +32,12 @@ def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys and kinds of values that the feeds really send."""
-    return feeds.schema_drift(read_spread(spark, sf_dir, "feed_pages"))
+    return feeds.schema_drift(read(spark, sf_dir, "feed_pages"))
 
 
 def feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each board's timeouts, HTTP errors and broken payloads, which loads pass over in silence."""
-    return feeds.response_health(read_spread(spark, sf_dir, "feed_pages"), read(spark, sf_dir, "feed_loads"))
+    return feeds.response_health(read(spark, sf_dir, "feed_pages"), read(spark, sf_dir, "feed_loads"))
 
 
 def load_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def load_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_pages_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pages that each load may read, given retries, gaps, empty pages and its cap."""
-    return loads.page_report(read(spark, sf_dir, "feed_loads"), read_spread(spark, sf_dir, "feed_pages"))
+    return loads.page_report(read(spark, sf_dir, "feed_loads"), read(spark, sf_dir, "feed_pages"))
 
 
 def kept_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def load_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def missed_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings that were delivered, but that a mark, the stop rule or a page cap kept out."""
-    pages = read_spread(spark, sf_dir, "feed_pages")
+    pages = read(spark, sf_dir, "feed_pages")
     return loads.missed_postings(read(spark, sf_dir, "feed_loads"), pages, read(spark, sf_dir, "raw_postings"))
 
 
@@ -87,6 +87,6 @@ def raw_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scheduled_load_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loads as a backlog, in which each resumes from the checkpoint that the one before left."""
-    outcomes = materialize(backlog.replay(_enabled_loads(spark, sf_dir), read_spread(spark, sf_dir, "feed_pages")))
+    outcomes = materialize(backlog.replay(_enabled_loads(spark, sf_dir), _dated_responses(spark, sf_dir)))
     new_lake(spark).checkpoints.record(outcomes.withColumnRenamed("saved_mark", "newest_seen"))
     return outcomes.drop("started_at")

@@ -58,12 +58,12 @@ def open_postings_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best key phrases of each posting's description."""
-    return phrases.keywords(postings(spark, sf_dir), phrases.stop_word_list(read(spark, sf_dir, "stop_words")))
+    return phrases.keywords(postings(spark, sf_dir), read(spark, sf_dir, "stop_words"))
 
 
 def area_key_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Candidates for the term lists: each area's twenty most common key phrases that none holds yet."""
-    stop_words = phrases.stop_word_list(read(spark, sf_dir, "stop_words"))
+    stop_words = read(spark, sf_dir, "stop_words")
     known = term_dictionary(read(spark, sf_dir, "term_lists"))
     return phrases.suggest_terms(postings(spark, sf_dir), stop_words, known)
 

@@ -18,10 +18,6 @@ def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return Inputs(spark, sf_dir).read(table)
 
 
-def read_spread(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return Inputs(spark, sf_dir).read_spread(table)
-
-
 def postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_postings(read(spark, sf_dir, "clean_postings"))
 

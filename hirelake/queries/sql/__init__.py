@@ -18,6 +18,7 @@ _CHAINS = {
     "scheduled_load_replay": ("chained_loads", {"requested_loads": "full_loads"}),
     "stream_serving_sync": ("serving_sync_job", {"clean_layer": "servable_clean_layer"}),
     "end_to_end_run": ("serving_sync_job", {"clean_layer": "clean_layer_after_run"}),
+    "dashboard_lake_job": ("dashboard_panels", {"clean_layer": "appended_clean_layer"}),
     "clean_layer_after_run": ("appended_clean_layer", {"raw_layer": "raw_ingest_job"}),
     "end_to_end_full_run": ("skills_monitor", {"clean_layer": "clean_layer_after_reload"}),
     "clean_layer_after_reload": ("rebuilt_clean_layer", {"raw_layer": "raw_layer_after_reload"}),

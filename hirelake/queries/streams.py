@@ -61,7 +61,7 @@ def stream_ingest_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the raw stream per half hour, and how many lack an id or a text."""
     lake = new_lake(spark)
     monitors.keep_ingest_volume(_stream(spark, sf_dir, "raw_postings"), lake).awaitTermination()
-    return lake.ingest_volume.read()
+    return lake.ingest_volume.read().drop("window_month")
 
 
 def stream_market_trends(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -162,6 +162,8 @@ SAVED_FILTERS = {
 
 RESUMES = {"resume_id": "bigint", "headline": "string", "resume_text": "string"}
 
+SEARCH_REQUESTS = {"search_id": "bigint", "search_text": "string"}
+
 INPUT_TABLES = {
     "raw_postings": RAW_POSTINGS,
     "clean_postings": CLEAN_POSTINGS,
@@ -173,4 +175,5 @@ INPUT_TABLES = {
     "stop_words": STOP_WORDS,
     "saved_filters": SAVED_FILTERS,
     "resumes": RESUMES,
+    "search_requests": SEARCH_REQUESTS,
 }

@@ -7,31 +7,30 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import documents
 from hirelake.operators.loads import with_checkpoint
-from hirelake.operators.relational import conform, join_on, latest_per_key
-from hirelake.sources.table import Table
-
-_LOG = {
-    "run_number": "bigint",
-    "source_name": "string",
-    "started_at": "timestamp_ntz",
-    "load_id": "bigint",
-    "checkpoint_json": "string",
-}
+from hirelake.operators.relational import conform, join_on, latest_per_key, union_all
+from hirelake.sources.scratch import scratch_folder
+from hirelake.sources.table import DamagedTableError, Table, no_rows
+
+ENTRY_KIND = "entry"
+_STATE, _FINISHED = "state", "finished"
+_ENTRIES = {"source_name": "string", "checkpoint_json": "string", "load_id": "bigint", ENTRY_KIND: "string"}
 _ISO_IN_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
 class CheckpointStore:
-    """An append-only log of finished loads and the checkpoints they left.
+    """One current state per board and, in files of its own, the list of finished loads.
 
-    One write records both, so a load is never done without its checkpoint, or the reverse.
+    One write records both, so a load is never done without its checkpoint, or the reverse. Earlier
+    states are never read: an unreadable one is none. If the list or the version file is damaged, the
+    whole store reads as empty, so all loads run again and replace the rows that they wrote before.
     """
 
     log: Table
 
     def pending(self, loads: DataFrame) -> DataFrame:
         """The loads that have not been recorded yet."""
-        return loads.join(self.log.read_or_empty(_LOG), "load_id", "left_anti")
+        return loads.join(self._entries(_FINISHED, self._finished_count()), "load_id", "left_anti")
 
     def record(self, summary: DataFrame) -> None:
         """Mark loads as done. Each that kept a record replaces its board's checkpoint."""
@@ -40,13 +39,20 @@ class CheckpointStore:
                  'source', source_name, 'last_published', newest_seen, 'total_postings', kept,
                  'metadata', named_struct('mode', load_mode, 'partition', CAST(started_at AS DATE)))"""
         )
-        saved = F.when(F.col("kept") > 0, F.to_json(checkpoint, _ISO_IN_UTC))
-        self._append(summary.withColumn("checkpoint_json", saved))
+        saved = F.when(F.col("kept") > 0, F.to_json(checkpoint, _ISO_IN_UTC)).alias("checkpoint_json")
+        with scratch_folder(self.log.spark) as scratch:
+            done = scratch.keep(summary.select("source_name", "started_at", "load_id", saved))
+            saving = done.where("checkpoint_json IS NOT NULL")
+            self._store(latest_per_key(saving, ["source_name"], ["started_at", "load_id"]), done)
+
+    def save_all(self, states: DataFrame) -> None:
+        """Set checkpoints by hand, from one row per ``source_name`` with its ``checkpoint_json``."""
+        self._store(states, no_rows(self.log.spark, _ENTRIES))
 
     def save(self, source_name: str, checkpoint_json: str) -> None:
         """Set one board's checkpoint by hand."""
         entry = {"source_name": F.lit(source_name), "checkpoint_json": F.lit(checkpoint_json)}
-        self._append(self.log.spark.range(1).withColumns(entry))
+        self.save_all(self.log.spark.range(1).withColumns(entry))
 
     def clear(self, source_name: str) -> None:
         """Forget one board's checkpoint, so that its next load is full."""
@@ -54,10 +60,8 @@ class CheckpointStore:
 
     def read(self) -> DataFrame:
         """One row per board that has a checkpoint. Missing or broken state reads as none."""
-        saved = self.log.read_or_empty(_LOG, ignoreCorruptFiles="true").where("checkpoint_json IS NOT NULL")
-        newest = latest_per_key(saved, ["source_name"], ["run_number", "started_at", "load_id"])
         return (
-            with_checkpoint(newest)
+            with_checkpoint(self._entries(_STATE, self._finished_count()))
             .where("has_checkpoint")
             .select(
                 "source_name",
@@ -74,6 +78,25 @@ class CheckpointStore:
         stored = self.read().select("source_name", "checkpoint_json")
         return join_on(loads.drop("checkpoint_json"), stored, ["source_name"], "left")
 
-    def _append(self, entries: DataFrame) -> None:
-        run_number = F.lit(self.log.version().number + 1)
-        self.log.append(conform(entries.withColumn("run_number", run_number), _LOG))
+    def _finished_count(self) -> int | None:
+        """How many loads are finished; None if the store is missing or not all of them can be read."""
+        try:
+            expected = self.log.version().marks.get(_FINISHED)
+        except DamagedTableError:
+            return None
+        whole = not expected or self._entries(_FINISHED, expected).agg(F.count("load_id")).first()[0] == expected
+        return expected if whole else None
+
+    def _entries(self, kind: str, finished_count: int | None) -> DataFrame:
+        if finished_count is None:
+            return no_rows(self.log.spark, _ENTRIES)
+        return self.log.read({(kind,)}, ignoreCorruptFiles="true")
+
+    def _store(self, states: DataFrame, loads: DataFrame) -> None:
+        count = self._finished_count()
+        finished = loads.select("load_id").join(self._entries(_FINISHED, count), "load_id", "left_anti")
+        states = states.select("source_name", "checkpoint_json")
+        others = join_on(self._entries(_STATE, count), states, ["source_name"], "left_anti")
+        new = [states.withColumn(ENTRY_KIND, F.lit(_STATE)), finished.withColumn(ENTRY_KIND, F.lit(_FINISHED))]
+        marks = {_FINISHED: (count or 0) + finished.count()}
+        self.log.replace(None if count is None else {(_STATE,)}, conform(union_all([others, *new]), _ENTRIES), marks)

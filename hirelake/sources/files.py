@@ -1,7 +1,10 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -27,8 +30,20 @@ class Location:
         self._fs.mkdirs(self._path)
         return self.uri()
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+    def walk(self) -> Iterator[tuple[int, int]]:
+        """The bytes and the time of change, in milliseconds, of every file at any depth, hidden or not."""
+        checksummed = is_instance_of(SparkContext._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        files, folders = self._fs.getRawFileSystem() if checksummed else self._fs, [self._path]
+        while folders:
+            for entry in files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    yield entry.getLen(), entry.getModificationTime()
+
+    def remove(self) -> None:
+        """Delete this folder. Callers do so only with one that they made themselves in this run."""
+        self._fs.delete(self._path, True)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""

@@ -10,17 +10,27 @@ from hirelake.sources.files import Location
 from hirelake.sources.table import Table
 
 _BYTES_PER_MB = 1_048_576
-_FACTS = {"layer_name": "string", "present": "boolean", "count": "bigint", "length": "bigint", "changed": "timestamp"}
+_FACTS = {
+    "layer_name": "string",
+    "present": "boolean",
+    "count": "bigint",
+    "files": "bigint",
+    "length": "bigint",
+    "changed": "timestamp",
+}
 
 
 def _facts(name: str, table: Table) -> DataFrame:
-    """A row for the table itself, one per file and one per partition. No file's content is read."""
+    """A row for the table's files and one per partition. Spark's readers would pass over hidden files."""
     spark = table.spark
     present = Location(spark, table.path).exists()
     facts = [spark.range(1, numPartitions=1).select()]
     if present:
-        files = spark.read.load(table.path, format="binaryFile", recursiveFileLookup=True)
-        facts.append(files.selectExpr("length", "modificationTime AS changed"))
+        files = length = changed = 0
+        for size, moment in Location(spark, table.path).walk():
+            files, length, changed = files + 1, length + size, max(changed, moment)
+        totals = {"files": F.lit(files), "length": F.lit(length), "changed": F.timestamp_millis(F.lit(changed or None))}
+        facts[0] = facts[0].withColumns(totals)
     if table.is_stored():
         facts.append(table.read().groupBy(*table.version().partition_by).count().select("count"))
     return conform(union_all(facts).withColumns({"layer_name": F.lit(name), "present": F.lit(present)}), _FACTS)
@@ -29,7 +39,7 @@ def _facts(name: str, table: Table) -> DataFrame:
 def health_report(tables: Mapping[str, Table]) -> DataFrame:
     """Rows, partitions, files, size and last change of each named table; zeros for a missing one.
 
-    File figures cover the whole folder, earlier versions included.
+    File figures cover the whole folder, earlier versions and hidden files included.
     """
     return (
         union_all(_facts(name, table) for name, table in tables.items())
@@ -37,7 +47,7 @@ def health_report(tables: Mapping[str, Table]) -> DataFrame:
         .agg(
             F.expr("coalesce(sum(count), 0) AS stored_rows"),
             F.expr("count_if(count > 0) AS partition_count"),
-            F.expr("count(length) AS file_count"),
+            F.expr("coalesce(sum(files), 0) AS file_count"),
             F.expr(f"coalesce(sum(length), 0) / {_BYTES_PER_MB} AS size_mb"),
             F.expr("max(changed) AS last_modified"),
         )

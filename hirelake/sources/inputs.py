@@ -1,16 +1,16 @@
 """The folder of landed input tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_time
 from hirelake.schemas import INPUT_TABLES, ddl
 from hirelake.sources.files import Location
-
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from hirelake.sources.table import no_rows
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,11 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _file_uri() -> Column:
+    """A row's file, spelled as Spark's listings and errors spell it."""
+    return F.regexp_replace("_metadata.file_path", r"^(\w+):/(?!/)", "$1:///")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Tables named ``<folder>/<name>.<format>``, each a file or a folder of files.
@@ -52,14 +57,29 @@ class Inputs:
         if self._is_bare(name):
             return read_response_files(self.spark, self.response_folder)
         reader = self.spark.read.format(self.file_format).schema(ddl(INPUT_TABLES[name]))
-        # A response that was landed cut off counts as lost, so that it cannot stop the other boards.
-        return reader.load(self.path(name), mode="DROPMALFORMED" if name == "feed_pages" else "FAILFAST")
-
-    def read_spread(self, name: str) -> DataFrame:
-        """Read a table for CPU-heavy work. Only one too small to occupy all cores is shuffled."""
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        path = self.response_folder if self._is_bare(name) else self.path(name)
-        if Location(self.spark, path).size_in_bytes() < cores * _SMALLEST_SPLIT_BYTES / 2:
-            return rows.repartition(cores)
-        return rows
+        # A line that was landed cut off becomes a response of no load, so that it stops no board.
+        return reader.load(self.path(name), mode="PERMISSIVE" if name == "feed_pages" else "FAILFAST")
+
+    def read_optional(self, name: str) -> DataFrame:
+        """Like ``read``, but a table that is not there has no rows."""
+        there = Location(self.spark, self.path(name)).exists()
+        return self.read(name) if there else no_rows(self.spark, INPUT_TABLES[name])
+
+    def read_sound(self, name: str, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+        """What ``store`` computes from the readable part of a table, and the files that are not all readable."""
+        rows, unreadable = self.read(name), self._files_with_cut_off_lines(name)
+        while True:
+            try:
+                return store(rows), unreadable
+            except Py4JJavaError as error:
+                reason = str(error)
+                named = [path for path in rows.inputFiles() if path in reason and path not in unreadable]
+                if "FAILED_READ_FILE" not in reason or not named:
+                    raise
+                rows, unreadable = rows.where(~_file_uri().isin(named)), unreadable + named
+
+    def _files_with_cut_off_lines(self, name: str) -> list[str]:
+        if (name, self.file_format) != ("feed_pages", "json") or self._is_bare(name):
+            return []
+        lines = self.spark.read.json(self.path(name), "page_id bigint, cut string", columnNameOfCorruptRecord="cut")
+        return [file for file, _ in lines.where("cut IS NOT NULL").groupBy(_file_uri()).max("page_id").collect()]

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.relational import first_per_key, join_on, union_all
+from hirelake.operators.relational import conform, first_per_key, join_on, row_digest, union_all
+from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Marks, Table
 
 
@@ -26,17 +27,44 @@ def _matching_rows(table: Table, keys: DataFrame) -> DataFrame:
     return join_on(table.read_or_empty(dict(keys.dtypes), candidates), keys, keys.columns, "left_semi")
 
 
+def _within_range_of(keys: DataFrame, name: str) -> Column:
+    """A filter that reaches the scan, which then skips the row groups whose keys all lie elsewhere."""
+    least, greatest, has_null = keys.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
+    return F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(bool(has_null)))
+
+
 def upsert(
     table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = (), then_by: Sequence[str] = ()
 ) -> None:
-    """Insert or replace rows by key, as in ``merge_rows``. Doing it twice changes no row.
+    """Insert or replace rows by key, as in ``merge_rows``. Rows of other keys stay exactly as they are.
 
-    Only partitions that hold one of the keys are rewritten, so a row whose partition values change
-    leaves its old partition.
+    Keys and versions alone decide which updates win. Only partitions that hold a replaced row are
+    rewritten, so a row whose partition values change leaves its old partition. If no update wins,
+    nothing is written.
     """
-    affected = table.partitions_of(_matching_rows(table, updates.select(*key).distinct()))
-    stored = table.read_or_empty(dict(updates.dtypes), affected)
-    table.replace(affected, merge_rows(stored, updates, key, version, then_by))
+    newest = first_per_key(updates, key, [F.desc(name) for name in (*version, *then_by)] or [F.lit(0)])
+    if table.initial is None and not table.is_stored():
+        table.overwrite(newest)
+        return
+    columns = dict(updates.dtypes)
+    with scratch_folder(table.spark) as scratch:
+        winners = newest = scratch.keep(newest)
+        deciding = {name: columns[name] for name in (*key, *version, *table.partition_by)}
+        stored = conform(table.read(), deciding).where(_within_range_of(newest, key[-1]))
+        if version:
+            offered = newest.select(*key, F.struct(*version).alias("_offered"))
+            later = join_on(stored, offered, key).where(F.struct(*version) > F.col("_offered"))
+            winners = join_on(newest, scratch.keep(later.select(*key)), key, "left_anti")
+        if table.is_stored() and winners.isEmpty():
+            return
+        affected = table.partitions_of(join_on(stored, winners, key, "left_semi"))
+        table.replace(affected, winners, carried=join_on(table.read(affected), winners.select(*key), key, "left_anti"))
+
+
+def changed_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows for which ``known`` has no entry with their key and their ``row_digest`` as ``digest``."""
+    digested = rows.withColumn("digest", row_digest(rows.columns))
+    return join_on(digested, known.select(*key, "digest"), [*key, "digest"], "left_anti").drop("digest")
 
 
 def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> None:
@@ -47,7 +75,7 @@ def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> Non
     remaining = table.read_or_empty(dict(rows.dtypes), affected)
     for keys in obsolete:
         remaining = join_on(remaining, keys, keys.columns, "left_anti")
-    table.replace(affected, union_all([remaining, rows]))
+    table.replace(affected, rows, carried=remaining)
 
 
 def add_counts(table: Table, changes: DataFrame, count: str, marks: Marks) -> None:

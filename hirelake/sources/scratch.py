@@ -43,7 +43,7 @@ class ScratchFolder(Location):
 
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+        self.remove()
 
 
 @contextmanager

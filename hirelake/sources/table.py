@@ -7,18 +7,18 @@ the partition folders that make up the table::
     <table>/data/write=v3-1f0c…/pub_year=2025/pub_month=11/part-….parquet
     <table>/versions/3.json
 
-Partitions that a write doesn't touch are shared with the version before. Nothing is deleted.
+Partitions that a write doesn't touch are shared with the version before. A job removes the folders
+that it wrote itself once neither of the two newest versions names them, and never any others.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +39,15 @@ class MissingTableError(FileNotFoundError):
     """The table has never been written."""
 
 
+class DamagedTableError(ValueError):
+    """The table's version file cannot be read. Only an overwrite mends it."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a version file. Number 0 stands for a table that has never been written."""
 
     number: int = 0
-    operation: str = ""
-    written_at: str = ""
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
@@ -75,14 +77,17 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[Column | str] = ()
     initial: DataFrame | None = None
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the newest."""
         number = self._newest_number() if number is None else number
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
-
-    def history(self) -> list[Version]:
-        return [self.version(number) for number in range(1, self._newest_number() + 1)]
+        try:
+            return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        except (ValueError, TypeError, Py4JJavaError) as error:
+            if isinstance(error, Py4JJavaError) and "ChecksumException" not in str(error):
+                raise
+            raise DamagedTableError(f"version {number} of {self.path} is unreadable") from error
 
     def is_stored(self) -> bool:
         return self._version_file(1).exists()
@@ -92,11 +97,9 @@ class Table:
         applied = self.version().marks
         return all(applied.get(upstream, -1) >= position for upstream, position in marks.items())
 
-    def read(
-        self, partitions: set[Partition] | None = None, *, version: int | None = None, **options: str
-    ) -> DataFrame:
+    def read(self, partitions: set[Partition] | None = None, **options: str) -> DataFrame:
         """The rows of some or all partitions. Columns added later are null in older rows."""
-        stored = self.version(version)
+        stored = self.version()
         if not stored.number:
             if self.initial is None:
                 raise MissingTableError(f"there is no table at {self.path}")
@@ -131,16 +134,13 @@ class Table:
         """The partitions that gained or lost files after the given version."""
         return set(map(_partition_of, set(self.version().folders) ^ set(self.version(number).folders)))
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only older versions name, which a retention job may remove."""
-        history = self.history()
-        expired = {folder for version in history[:-keep_versions] for folder in version.folders}
-        in_use = {folder for version in history[-keep_versions:] for folder in version.folders}
-        return [f"{self.path}/data/{folder}" for folder in sorted(expired - in_use)]
-
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and the schema."""
-        self._publish("overwrite", self.version(), rows, dict(rows.dtypes), [], marks)
+        try:
+            base = self.version()
+        except DamagedTableError:
+            base = Version(self._newest_number())
+        self._publish(base, self._arranged(rows), dict(rows.dtypes), [], marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, which may bring new columns, without touching stored files."""
@@ -148,58 +148,53 @@ class Table:
             rows = self.initial.unionByName(rows, allowMissingColumns=True)
         self.replace(set(), rows, marks)
 
-    def replace(self, partitions: set[Partition] | None, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Empty the given partitions (None means all) and add the rows, in one step."""
-        base = self.version()
-        if partitions is None or not base.number:
-            self.overwrite(rows, marks)
+    def replace(
+        self,
+        partitions: set[Partition] | None,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Empty the given partitions (None means all) and add the rows, in one step.
+
+        ``carried`` are rows of those partitions that stay. They are copied as they lie, without a shuffle.
+        """
+
+        def with_carried(new: DataFrame) -> DataFrame:
+            return new if carried is None else carried.unionByName(new, allowMissingColumns=True)
+
+        if partitions is None or not self.is_stored():
+            self.overwrite(with_carried(rows), marks)
             return
+        base, rows = self.version(), with_carried(self._arranged(rows))
         columns = {**base.columns, **dict(rows.dtypes)}
         if retyped := [name for name, kind in base.columns.items() if columns[name] != kind]:
             raise ValueError(f"{self.path} stores {', '.join(retyped)} with another type")
         if base.partition_by != list(self.partition_by):
             raise ValueError(f"{self.path} is partitioned by {base.partition_by}")
         kept = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        self._publish("replace" if partitions else "append", base, rows, columns, kept, marks)
+        self._publish(base, rows, columns, kept, marks)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        folders = Counter(map(_partition_of, self.version().folders))
-        if scattered := {partition for partition, count in folders.items() if count > 1}:
-            self.replace(scattered, self.read(scattered))
-
-    def _publish(
-        self,
-        operation: str,
-        base: Version,
-        rows: DataFrame,
-        columns: dict[str, str],
-        kept_folders: list[str],
-        marks: Marks | None,
-    ) -> None:
+    def _publish(self, base: Version, rows: DataFrame, columns: Columns, kept: list[str], marks: Marks | None) -> None:
         number = base.number + 1
-        new_folders = self._write(rows, f"write=v{number}-{uuid4().hex}")
-        version = Version(
-            number=number,
-            operation=operation,
-            written_at=datetime.now(UTC).isoformat(),
-            columns=columns,
-            partition_by=list(self.partition_by),
-            folders=kept_folders + new_folders,
-            marks={**base.marks, **(marks or {})},
-        )
+        written = self._write(rows, f"write=v{number}-{uuid4().hex}")
+        self._own_folders.update(written)
+        applied = {**base.marks, **(marks or {})}
+        version = Version(number, dict(columns), list(self.partition_by), kept + written, applied)
         self._version_file(number).publish_text(json.dumps(asdict(version), indent=1))
+        for folder in self._own_folders.difference(version.folders, base.folders):
+            Location(self.spark, f"{self.path}/data/{folder}").remove()
+            self._own_folders.remove(folder)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Store rows in a new folder and list its partition folders.
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Both layouts spread a hot partition over many tasks and give a small one a single file."""
+        if not self.sort_by:
+            return rows.hint("rebalance", *map(F.col, self.partition_by))
+        order = [*self.partition_by, *self.sort_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-        Both layouts spread a hot partition over many tasks and give a small one a single file.
-        """
-        if self.sort_by:
-            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        else:
-            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Store rows in a new folder and list its partition folders."""
         rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         levels = [folder, *(f"{name}=*" for name in self.partition_by)]
         return Location(self.spark, f"{self.path}/data").find("/".join(levels))

@@ -1,7 +1,7 @@
 """The keyed targets that postings are served from: a table in the lake, or one in a SQL database."""
 
 import sqlite3
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date, utc_time
-from hirelake.operators.relational import conform
+from hirelake.operators.relational import conform, row_digest
 from hirelake.operators.serving import REQUIRED_COLUMNS, SERVING_KEY
 from hirelake.schemas import SERVED_POSTINGS
 from hirelake.sources import merges
+from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Table
 
 SERVING_PARTITION = "published_month"
@@ -36,9 +37,13 @@ class TableTarget:
 
     table: Table
 
-    def upsert(self, rows: DataFrame, version: Iterable[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
+        """Without a ``version`` to go by, rows that are stored just as they come are passed over."""
+        if self.table.is_stored() and not version:
+            stored = conform(self.table.read(), dict(rows.dtypes)).withColumn("digest", row_digest(rows.columns))
+            rows = merges.changed_rows(rows, stored, [SERVING_KEY])
         rows = rows.withColumn(SERVING_PARTITION, F.trunc(utc_date("published_at"), "month"))
-        merges.upsert(self.table, rows, [SERVING_KEY], tuple(version))
+        merges.upsert(self.table, rows, [SERVING_KEY], version)
 
     def read(self) -> DataFrame:
         return conform(self.table.read_or_empty(SERVED_POSTINGS), SERVED_POSTINGS)
@@ -50,6 +55,7 @@ class DatabaseTarget:
 
     ``connect`` opens a DB-API connection and is called on the executors; ``placeholder`` is that
     module's parameter marker. Spark's JDBC writer is no alternative, since it cannot upsert.
+    With ``sent``, a table that remembers a digest of each row in the database, only changes are sent.
     """
 
     connect: Callable[[], Any]
@@ -57,17 +63,32 @@ class DatabaseTarget:
     placeholder: str = "%s"
     rows_per_commit: int = 1000
     connections: int = 8
+    sent: Table | None = None
 
     @classmethod
-    def from_url(cls, url: str) -> "DatabaseTarget":
+    def from_url(cls, url: str, sent: Table | None = None) -> "DatabaseTarget":
         """A target for ``postgresql://…``, or for ``sqlite:///<file>`` in a local session."""
         if url.startswith(_SQLITE):
-            return cls(partial(sqlite3.connect, url.removeprefix(_SQLITE)), placeholder="?", connections=1)
+            return cls(partial(sqlite3.connect, url.removeprefix(_SQLITE)), placeholder="?", connections=1, sent=sent)
         # psycopg is optional, so it is imported only on connecting.
-        return cls(lambda: import_module("psycopg").connect(url))
+        return cls(lambda: import_module("psycopg").connect(url), sent=sent)
 
     def upsert(self, rows: DataFrame) -> None:
-        self._prepare_table()
+        has_rows = self._prepare_table()
+        if self.sent is None:
+            self._send(rows)
+            return
+        resumes = has_rows and self.sent.is_stored()
+        with scratch_folder(rows.sparkSession) as scratch:
+            changed = scratch.keep(merges.changed_rows(rows, self.sent.read(), [SERVING_KEY])) if resumes else rows
+            self._send(changed)
+            digests = changed.select(SERVING_KEY, row_digest(rows.columns).alias("digest"))
+            if resumes:
+                merges.upsert(self.sent, digests, [SERVING_KEY])
+            else:
+                self.sent.overwrite(digests)
+
+    def _send(self, rows: DataFrame) -> None:
         connect, statement, rows_per_commit = self.connect, self._upsert_statement(), self.rows_per_commit
 
         def send(partition: Iterable[Row]) -> None:
@@ -86,7 +107,8 @@ class DatabaseTarget:
     def _quoted_name(self) -> str:
         return ".".join('"' + part.replace('"', '""') + '"' for part in self.table_name.split("."))
 
-    def _prepare_table(self) -> None:
+    def _prepare_table(self) -> bool:
+        """Create or widen the table, and tell whether it has rows."""
         required = ", ".join(f"{name} TEXT NOT NULL" for name in REQUIRED_COLUMNS)
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
@@ -97,6 +119,8 @@ class DatabaseTarget:
                 if name not in present:
                     cursor.execute(f"ALTER TABLE {self._quoted_name} ADD COLUMN {name} {_SQL_TYPES[kind]}")
             connection.commit()
+            cursor.execute(f"SELECT 1 FROM {self._quoted_name} LIMIT 1")
+            return cursor.fetchone() is not None
 
     def _upsert_statement(self) -> str:
         values = ", ".join([self.placeholder] * len(SERVED_POSTINGS))

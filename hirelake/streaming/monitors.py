@@ -14,11 +14,10 @@ from hirelake.plans.lake import Lake
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import add_counts, merge_rows, refresh, upsert
 from hirelake.sources.scratch import scratch_folder
-from hirelake.sources.table import Marks, Table
-from hirelake.streaming.postings import with_load_month
+from hirelake.sources.table import Marks
 from hirelake.streaming.runner import RUN_INTERVAL_SECONDS, for_each_batch
 
-_TAGS = (*POSTING_OF_BOARD, "ingested_at", "load_month", "main_area", "seniority", "skills_tech", "skills_soft")
+_TAGS = (*POSTING_OF_BOARD, "ingested_at", "load_date", "main_area", "seniority", "skills_tech", "skills_soft")
 
 
 def high_water_marks(raw: DataFrame) -> DataFrame:
@@ -48,17 +47,20 @@ def ingest_volume(raw: DataFrame, window_seconds: int = RUN_INTERVAL_SECONDS) ->
     )
 
 
-def _mirror(counts: DataFrame, table: Table, checkpoint: str, interval: int | None) -> StreamingQuery:
-    """Store a streaming aggregate whole after each batch. Its groups must not grow with the rows."""
-    return for_each_batch(counts, table.overwrite, checkpoint, interval, output_mode="complete")
-
-
 def keep_high_water_marks(raw: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
-    return _mirror(high_water_marks(raw), lake.high_water_marks, lake.stream_checkpoint("high_water_marks"), interval)
+    """Store the marks whole after each batch; there is one row per board."""
+    checkpoint = lake.stream_checkpoint("high_water_marks")
+    return for_each_batch(high_water_marks(raw), lake.high_water_marks.overwrite, checkpoint, interval, "complete")
 
 
 def keep_ingest_volume(raw: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
-    return _mirror(ingest_volume(raw), lake.ingest_volume, lake.stream_checkpoint("ingest_volume"), interval)
+    """Upsert the windows that each batch changes."""
+
+    def apply(changed: DataFrame, _: Marks) -> None:
+        monthly = changed.withColumn("window_month", F.trunc(F.col("window_start").cast("date"), "month"))
+        upsert(lake.ingest_volume, monthly, ["window_start", "load_mode", "window_month"])
+
+    return for_each_batch(ingest_volume(raw), apply, lake.stream_checkpoint("ingest_volume"), interval, "update")
 
 
 def keep_market_trends(clean: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
@@ -81,7 +83,7 @@ def keep_skills_monitor(raw: DataFrame, inputs: Inputs, lake: Lake, interval: in
         return analytics.skill_mentions(postings).selectExpr(*analytics.SKILL_GROUP, f"{sign}L AS total_postings")
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        latest = with_load_month(latest_per_key(batch, POSTING_OF_BOARD, ["ingested_at"]))
+        latest = latest_per_key(batch, POSTING_OF_BOARD, ["ingested_at"])
         with scratch_folder(lake.spark) as scratch:
             arrived = scratch.keep(tag(latest, dictionary).select(*_TAGS))
             stored = lake.latest_tags.read_or_empty(dict(arrived.dtypes))

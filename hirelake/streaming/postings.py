@@ -24,10 +24,6 @@ log = logging.getLogger(__name__)
 PUBLICATION = ("source_name", "posting_id", "published_date", "load_date")
 
 
-def with_load_month(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("load_month", F.trunc("load_date", "month"))
-
-
 def drop_quick_redeliveries(raw: DataFrame, delay: str) -> DataFrame:
     """The stream without publications that repeat within ``delay``, for sinks outside the lake.
 
@@ -41,9 +37,8 @@ def record_publications(raw: DataFrame, lake: Lake, interval: int | None = None)
     """Append each publication once per load day, however late it is delivered again."""
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        arrived = with_load_month(batch)
-        known = lake.publications.read_or_empty(dict(arrived.dtypes), lake.publications.partitions_of(arrived))
-        lake.publications.append(join_on(arrived.distinct(), known, PUBLICATION, "left_anti"))
+        known = lake.publications.read_or_empty(dict(batch.dtypes), lake.publications.partitions_of(batch))
+        lake.publications.append(join_on(batch.distinct(), known, PUBLICATION, "left_anti"))
 
     return for_each_batch(raw.select(*PUBLICATION), apply, lake.stream_checkpoint("record_publications"), interval)
 
@@ -52,7 +47,7 @@ def keep_latest(raw: DataFrame, lake: Lake, interval: int | None = None) -> Stre
     """Keep the latest raw version of each board's postings."""
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        upsert(lake.latest_raw, with_load_month(batch), POSTING_OF_BOARD, ["ingested_at"])
+        upsert(lake.latest_raw, batch, POSTING_OF_BOARD, ["ingested_at"])
 
     return for_each_batch(raw, apply, lake.stream_checkpoint("keep_latest"), interval)
 

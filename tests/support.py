@@ -10,7 +10,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -124,6 +124,28 @@ def stopping_before_write(monkeypatch, table: Table):
         yield
 
 
+@contextmanager
+def planned_writes(monkeypatch):
+    """Collect the physical plans of all rows that are written meanwhile."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(self, *arguments, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan())
+        parquet(self, *arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
+def shuffles(plan) -> list:
+    """The exchanges of a physical plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffles(plan.executedPlan())
+    below = [found for place in range(plan.children().size()) for found in shuffles(plan.children().apply(place))]
+    return [plan, *below] if plan.nodeName() == "Exchange" else below
+
+
 def term_rows(**kinds) -> list[tuple]:
     """Rows of ``term_lists`` from, say, ``tech=["sql"], area={"dados": ["etl"]}``."""
     entries = [

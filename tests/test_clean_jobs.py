@@ -118,3 +118,44 @@ def test_merge_keeps_the_last_run_of_a_version_that_was_appended_repeatedly(spar
     lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("same")]))
     merge_clean(lake, inputs, RUN_TIME)
     assert_rows(lake.clean.read(), "posting_id processed_at", [("other", at(900)), ("same", RUN_TIME)])
+
+
+def test_merge_reduces_untouched_postings_in_every_month_alike(spark, lake, inputs):
+    stored = [clean_row(f"in {month}", at(minute), pub_month=month) for month in (1, 2) for minute in (1, 2)]
+    lake.clean.overwrite(frame(spark, CLEAN_POSTINGS, [*stored, clean_row("updated", at(-1))]))
+    lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("updated")]))
+    merge_clean(lake, inputs, RUN_TIME)
+    assert_rows(lake.clean.read(), "posting_id ingested_at", [("in 1", at(2)), ("in 2", at(2)), ("updated", at())])
+
+
+def test_reruns_add_nothing_beside_a_later_different_row_and_tag_nothing_again(spark, lake, inputs):
+    tagged = []
+
+    def counting(raw, dictionary):
+        tagged.append(raw.count())
+        return standard_processor(raw, dictionary)
+
+    lake.clean.overwrite(frame(spark, CLEAN_POSTINGS, [clean_row("1", processed_at=at(900), title="other")]))
+    lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("1")]))
+    for run in range(3):
+        if run == 2:
+            lake.clean.append(frame(spark, CLEAN_POSTINGS, []))
+        clean_day(lake, inputs, DAY, RUN_TIME, {"standard": counting})
+        assert lake.clean.read().count() == 2
+    assert tagged == [1, 0, 1]
+
+
+def test_a_raising_processor_fails_only_its_board(spark, lake, inputs, tmp_path):
+    def at_once(raw, dictionary):
+        raise RuntimeError("made up for the test")
+
+    def on_one_title(raw, dictionary):
+        checked = F.expr("IF(title = 'bad', raise_error('made up for the test'), title)")
+        return standard_processor(raw.withColumn("title", checked), dictionary)
+
+    land(spark, tmp_path, feed_sources=[("x", True, "at once"), ("y", True, "picky"), ("z", True, "picky")])
+    raw = [raw_row("1", source_name=board, title="bad" * (board == "y")) for board in "axyz"]
+    lake.raw.overwrite(frame(spark, RAW_POSTINGS, raw))
+    report = clean_day(lake, inputs, DAY, RUN_TIME, {**PROCESSORS, "at once": at_once, "picky": on_one_title})
+    assert_rows(report.where("reason = 'processing_error'"), "source_name processed_postings", [("x", 0), ("y", 0)])
+    assert_rows(lake.clean.read(), "source_name", "az")

@@ -2,9 +2,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake import cli
-from hirelake.plans.end_to_end import run_end_to_end
+from hirelake.operators.cleaning import standard_processor
+from hirelake.plans.end_to_end import board_outcomes, run_end_to_end
 from hirelake.schemas import CLEAN_POSTINGS
 from hirelake.sources.inputs import Inputs
 from tests.support import (
@@ -32,6 +34,7 @@ def inputs(spark, tmp_path):
         tmp_path,
         feed_sources=[("a", True, "standard")],
         feed_loads=[load_row(1)],
+        saved_filters=[{"filter_id": 1}],
         feed_pages=[page_row(1, 1, [record(1, name="Analista Jr", workplaceType="remote"), *tied])],
         term_lists=term_rows(tech=["sql"], level={"junior": ["jr"]}),
     )
@@ -65,6 +68,17 @@ def test_an_unconfigured_sync_fails_the_run_but_keeps_its_tables(lake, inputs, m
     assert cli.main([*run, "--mode", "full", "--skip-sync"]) == 0
 
 
+def test_a_whole_run_takes_further_processors(spark, lake, inputs, tmp_path):
+    def terse(raw, dictionary):
+        return standard_processor(raw, dictionary).withColumn("clean_description", F.lit("é"))
+
+    partner = {"feed_loads": [load_row(2, "b")], "feed_pages": [page_row(2, 2, [record(9), record(9)])]}
+    land(spark, tmp_path, feed_sources=[("b", True, "terse"), ("c", True, "unknown")], **partner)
+    assert run_end_to_end(lake, inputs, RUN_TIME, skip_sync=True, processors={"terse": terse}).exit_code == 0
+    expected = [("a", 3, "sucesso", None, 2, 6), ("b", 2, "sucesso", None, 1, 1)]
+    assert_rows(board_outcomes(lake, RUN_TIME), "*", [*expected, ("c", 0, "error", "import_error", 0, 0)])
+
+
 def test_the_commands_stage_by_stage(lake, inputs, tmp_path, capsys):
     on_lake, timed = ["--lake", lake.root], ["--run-time", str(RUN_TIME)]
     on_both = [*on_lake, "--inputs", inputs.folder]
@@ -74,17 +88,17 @@ def test_the_commands_stage_by_stage(lake, inputs, tmp_path, capsys):
         return capsys.readouterr().out
 
     assert cli.main(["analytic", *on_lake]) == 1
+    assert "column_profile" not in output_of("panels", *on_both)
     assert "full" in output_of("ingest", *on_both)
     assert "sucesso" in output_of("clean", *on_both, *timed)
     assert "market_trends" in output_of("analytic", *on_lake, *timed)
-    output_of("sync", *on_lake)
-    output_of("index", *on_both)
+    output_of("sync", *on_both)
     assert "[analista]" in output_of("search", "analistas", *on_both)
     assert "50.0" in output_of("figures", *on_lake, *timed)
     explored = output_of("explore", *on_lake, "--seniorities", "Júnior", "--csv", str(tmp_path / "export"))
     assert explored.startswith("1 postings") and "Analista Jr" in explored
     assert "posting_dimension" in output_of("health", *on_lake)
-    assert "version 1: overwrite" in output_of("history", "raw", *on_lake)
+    assert "top_tech_skills" in output_of("panels", *on_both)
     output_of("clear-checkpoint", "a", *on_lake)
     assert "full" not in output_of("checkpoints", *on_lake)
     assert "sql" in output_of("query", "term_dictionary", "--inputs", inputs.folder)

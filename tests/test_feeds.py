@@ -62,3 +62,14 @@ def test_drift_counts_each_key_and_kind_once_per_object(spark):
     expected = [("id", "number", 2, True), ("id", "string", 1, True), ("ID", "boolean", 1, False)]
     expected += [("x", kind, 1, False) for kind in ("null", "array", "object")]
     assert_rows(feeds.schema_drift(pages), "json_key json_kind occurrences declared", expected)
+
+
+def test_well_formed_payloads_beyond_the_fast_parsers_limits_are_read(spark):
+    # The oversized, broken and forged responses are made up for the test.
+    nested = '{"data":[{"id":1,"name":"[\\"{","x":' + '[{"a":' * 20_000 + "%s" + "}]" * 20_000 + "}]}"
+    long_text = json.dumps({"data": [{"id": 2, "name": "x" * 21_000_000}]})
+    long_number = '{"data":[{"id":3,"name":"é","x":' + "9" * 5000 + "}]}"
+    broken = [nested % "1 2", nested % "NaN", nested % "1" + "}", '{"data":[{"id":4}]},"end of document"']
+    pages = pages_of(spark, nested % "1", long_text, long_number, *broken)
+    records = feeds.unnest_records(feeds.parse_responses(pages, ["posting_id", "title"]))
+    assert_rows(records.selectExpr("posting_id", "length(title)"), "*", [("1", 3), ("2", 21_000_000), ("3", 1)])

@@ -20,8 +20,11 @@ from tests.support import (
     land,
     load_row,
     page_row,
+    planned_writes,
     raw_row,
     record,
+    settings,
+    shuffles,
     stopping_before_write,
     values,
 )
@@ -100,7 +103,11 @@ def test_inputs_may_land_as_json_lines(spark, lake, tmp_path):
     }
     for name, row in landed.items():
         (tmp_path / f"{name}.json").write_text(json.dumps(row, default=lambda moment: moment.isoformat()))
+    with (tmp_path / "feed_pages.json").open("a") as pages:
+        # The cut-off line is made up for the test.
+        pages.write('\n{"page_id": 61, "payload": "{')
     ingest(lake, Inputs(spark, str(tmp_path), "json"))
+    assert lake.unreadable_files.read().count() == 1
     assert_rows(lake.raw.read(), "posting_id ingested_at load_date load_mode", [("1", at(1), DAY, "full")])
 
 
@@ -130,9 +137,61 @@ def test_a_cleared_or_broken_checkpoint_makes_the_next_load_full(spark, lake):
     assert_rows(decide_modes(next_loads), "source_name load_mode old_mark", expected)
 
 
-def test_a_corrupt_state_file_reads_as_no_checkpoint(lake):
-    lake.checkpoints.save("a", '{"source": "a"}')
-    for file in Path(lake.checkpoints.log.path).rglob("*.parquet"):
-        # The damage is made up for the test.
-        file.write_bytes(b"not parquet")
+@pytest.fixture
+def two_boards(spark, tmp_path):
+    loads = [load_row(1, "a", mark=at(-60)), load_row(2, "b", mark=at(-60))]
+    pages = [page_row(1, 1, [record("new"), record("old", at(-90))]), page_row(2, 2, [record("b")])]
+    return land(spark, tmp_path, feed_sources=BOARDS, feed_loads=loads, feed_pages=pages)
+
+
+@pytest.mark.parametrize("files", ["data/write=v2*/entry=state/*", "data/*/entry=finished/*", "versions/2.json"])
+def test_damaged_state_reads_as_none_and_ingest_goes_on(spark, lake, two_boards, tmp_path, files):
+    ingest(lake, two_boards)
+    lake.checkpoints.clear("a")
+    # The damage is made up for the test.
+    assert [file.write_bytes(file.read_bytes()[:20]) for file in Path(lake.checkpoints.log.path).glob(files)]
     assert lake.checkpoints.read().isEmpty()
+    land(spark, tmp_path, feed_loads=[load_row(3, "b", mark=NOON)], feed_pages=[page_row(3, 3, [record("b2", at(1))])])
+    ingest(lake, two_boards)
+    assert sorted(values(lake.raw.read(), "posting_id")) == ["b", "b2", "new"]
+    assert_rows(lake.checkpoints.read().where("source_name = 'b'"), "last_published", [(at(1),)])
+
+
+def test_a_full_run_reloads_what_is_done(lake, two_boards):
+    ingest(lake, two_boards)
+    ingest(lake, two_boards, "full")
+    assert_rows(lake.raw.read(), "posting_id load_mode", [("new", "full"), ("old", "full"), ("b", "full")])
+
+
+def test_loads_resume_from_the_store_and_clearing_makes_the_next_one_full(spark, lake, two_boards, tmp_path):
+    later = [page_row(number, number, [record("later", at(1)), record("known")]) for number in (3, 4)]
+    land(spark, tmp_path, feed_loads=[load_row(3, "a", mark=NOON), load_row(4, "b")], feed_pages=later)
+    first = ingest(lake, two_boards, resume=True, started_before=at(3))
+    assert_rows(first, "load_id load_mode", [(1, "full"), (2, "full")])
+    lake.checkpoints.clear("a")
+    assert_rows(ingest(lake, two_boards, resume=True), "load_id load_mode", [(3, "full"), (4, "incremental")])
+    assert_rows(lake.raw.read(), "load_id posting_id", [(3, "later"), (3, "known"), (2, "b"), (4, "later")])
+
+
+def test_an_unreadable_file_is_reported_and_its_load_stays_pending(spark, lake, tmp_path):
+    loads = [load_row(1, "a"), load_row(2, "b")]
+    inputs = land(spark, tmp_path, feed_sources=BOARDS, feed_loads=loads, feed_pages=[page_row(1, 1, [record("a")])])
+    [file] = Path(inputs.path("feed_pages")).iterdir()
+    land(spark, tmp_path, feed_pages=[page_row(2, 2, [record("b")]), page_row(3, 2, [], offset=100)])
+    # The damage is made up for the test.
+    whole = file.read_bytes()
+    file.write_bytes(whole[:100])
+    ingest(lake, inputs)
+    assert values(lake.raw.read(), "posting_id") == values(lake.checkpoints.read(), "source_name") == ["b"]
+    assert values(lake.unreadable_files.read(), "file") == [file.as_uri()]
+    file.write_bytes(whole)
+    assert values(ingest(lake, inputs), "load_id") == [1]
+    assert sorted(values(lake.raw.read(), "posting_id")) == ["a", "b"] and lake.unreadable_files.read().isEmpty()
+
+
+def test_payloads_are_parsed_once_and_never_shuffled(spark, lake, two_boards, monkeypatch):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with planned_writes(monkeypatch) as plans, settings(spark, no_broadcast):
+        ingest(lake, two_boards)
+    assert sum(plan.toString().count("parseJson(concat([, if") for plan in plans) == 1
+    assert not any("payload" in step.schemaString() for plan in plans for step in shuffles(plan))

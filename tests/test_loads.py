@@ -120,7 +120,7 @@ def test_a_backlog_equals_running_its_loads_one_by_one(spark, seed, block_size):
             states[load["source_name"]] = walked["newest"]
         expected.append((load["load_id"], walked["mode"], walked["mark"], kept, walked["newest"] if kept else None))
     random.Random(seed).shuffle(load_rows)
-    given = frame(spark, FEED_LOADS, load_rows), frame(spark, FEED_PAGES, page_rows)
+    given = frame(spark, FEED_LOADS, load_rows), feeds.parse_responses(frame(spark, FEED_PAGES, page_rows))
     assert_rows(backlog.replay(*given, LIMITS, block_size), "load_id load_mode old_mark kept saved_mark", expected)
 
 

@@ -71,5 +71,5 @@ def test_key_phrases(spark):
         None: ("", ""),
     }
     postings = frame(spark, CLEAN_POSTINGS, [clean_row(name, clean_description=cases[name][0]) for name in cases])
-    stop_words = phrases.stop_word_list(frame(spark, STOP_WORDS, [("De", "pt"), ("e", "en"), ("dados grandes", "pt")]))
+    stop_words = frame(spark, STOP_WORDS, [("De", "pt"), ("e", "en"), ("dados grandes", "pt")])
     assert_rows(phrases.keywords(postings, stop_words), "*", [(name, cases[name][1]) for name in cases])

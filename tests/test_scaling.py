@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators.relational import collect_settings, join_on, latest_per_key
+from hirelake.operators import phrases, tagging
+from hirelake.operators.filters import match_saved_filters
+from hirelake.operators.relational import join_on, latest_per_key
+from hirelake.operators.segments import skill_vectorizer
+from hirelake.operators.terms import Dictionary
 from hirelake.queries.catalog import QUERIES
+from hirelake.schemas import CLEAN_POSTINGS, SAVED_FILTERS
 from hirelake.sources.table import Table
-from tests.support import plan_of, settings
+from tests.support import clean_row, dictionary_of, frame, plan_of, settings, values
 
 NO_BROADCAST_AND_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,6 +73,31 @@ def test_both_passes_of_a_sliced_computation_share_one_scan(spark, small_tables,
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
-def test_an_oversized_configuration_table_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 5"):
-        collect_settings(spark.range(6), "terms", limit=5)
+def test_term_lists_and_stop_words_may_be_of_any_size(spark):
+    many = spark.range(100_001)
+    terms = many.selectExpr("id AS term_id", "'tech' AS list_kind", "'tech' AS list_name", "'SQL' AS term")
+    assert Dictionary.from_table(terms).terms("tech") == {"sql"}
+    postings = frame(spark, CLEAN_POSTINGS, [clean_row("1", clean_description="dados w100000 bancos grandes")])
+    keywords = phrases.keywords(postings, many.selectExpr("'w' || id AS word"))
+    assert values(keywords, "keywords") == ["bancos grandes, dados"]
+
+
+def test_terms_may_be_long_and_deeply_nested(spark):
+    terms = ["x" * 1200, "x" * 1199 + "y", *("a" * length for length in range(2, 200))]
+    postings = frame(spark, "title string, description string", [("a" * 150, f"{terms[1]} {terms[0]}x")])
+    tagged = tagging.with_skills_and_seniority(postings, dictionary_of(spark, tech=terms))
+    assert values(tagged, "skills_tech") == [("a" * 150, terms[1])]
+
+
+def test_every_skill_gets_a_place_in_the_segment_vectors(spark):
+    baskets = spark.range(263).selectExpr("transform(sequence(1, 1000), n -> string(id * 1000 + n)) AS skills")
+    features = skill_vectorizer(baskets).transform(baskets).first().features
+    assert (features.size, features.numNonzeros()) == (263_000, 1000)
+
+
+def test_saved_filters_spread_postings_without_a_broadcast(spark):
+    postings = spark.range(4000).selectExpr("string(id) AS posting_id", "'dados' AS main_area")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        matched = match_saved_filters(postings, frame(spark, SAVED_FILTERS, [{"filter_id": 1}]))
+        sizes = values(matched.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) < 2400

@@ -2,12 +2,15 @@ import sqlite3
 from contextlib import closing
 from datetime import date, datetime
 
+import pytest
+
 from hirelake.operators import search
 from hirelake.plans.lake import Lake
-from hirelake.plans.sync import build_search_index, sync_serving
-from hirelake.schemas import DIMENSION, SERVED_POSTINGS
+from hirelake.plans.sync import build_search_index, refresh_stem_index, sync_lake, sync_serving
+from hirelake.schemas import DIMENSION, SEARCH_REQUESTS, SERVED_POSTINGS
+from hirelake.sources.table import Table
 from hirelake.sources.targets import DatabaseTarget
-from tests.support import assert_rows, clean_row, frame, land, plan_of
+from tests.support import Stopped, assert_rows, clean_row, frame, land, plan_of, stopping_before_write
 
 OLD_FORM = "posting_id string, title string, clean_description string, company string"
 OLD_ROWS = [("stays", "Old", "", "X"), ("replaced", "Old", "", "X"), ("untitled", "Old", "", "X")]
@@ -33,6 +36,7 @@ def test_sync_into_the_lake_adds_columns_and_sets_bad_rows_aside(spark, tmp_path
         assert sync_serving(frame(spark, DIMENSION, UPDATES), lake.serving, lake.set_aside) == 2
         assert_rows(lake.serving.read(), SHOWN, SYNCED)
     assert_rows(lake.set_aside.read(), "posting_id", [("untitled",), (None,)])
+    assert lake.serving.table.version().number == 1
 
 
 def test_sync_creates_the_target_and_fills_absent_columns(spark, lake):
@@ -54,6 +58,18 @@ def test_sync_into_a_database(spark, lake, tmp_path):
         assert typed == (str(PUBLISHED), "2026-02-01", 1)
 
 
+def test_a_database_is_sent_only_what_changed_unless_it_is_empty(spark, lake, tmp_path):
+    target = DatabaseTarget.from_url(f"sqlite:///{tmp_path}/serving.db", Table(spark, str(tmp_path / "sent")))
+    edited = [("stays", "Old", "", "X"), ("replaced", "Old", "X", None)]
+    with closing(sqlite3.connect(tmp_path / "serving.db", autocommit=True)) as database:
+        sync_serving(frame(spark, OLD_FORM, OLD_ROWS[:2]), target, lake.set_aside)
+        meddling = {"UPDATE postings SET title = '?'": ["Old", "?"], "DELETE FROM postings": ["Old", "Old"]}
+        for statement, titles in meddling.items():
+            database.execute(statement)
+            sync_serving(frame(spark, OLD_FORM, edited), target, lake.set_aside)
+            assert [title for (title,) in database.execute("SELECT title FROM postings ORDER BY posting_id")] == titles
+
+
 def test_a_database_gets_a_thousand_rows_per_commit(spark, lake, tmp_path):
     path, commit_log = str(tmp_path / "serving.db"), tmp_path / "commits"
 
@@ -83,10 +99,23 @@ def test_index_and_search(spark, tmp_path):
     assert_rows(index.where("posting_id = '1'"), "word occurrences first_position", entries)
     assert "EqualTo(word,dados)" in plan_of(search.look_up_word(index, "Dados"))
 
-    hits = search.stemmed_search(index, inputs.read("stop_words"), ["organização", "engenheiro de dado", "de", "x"])
-    expected = [
-        ("organização", "1", ["organizar"]),
-        ("organização", "2", ["organizam"]),
-        ("engenheiro de dado", "1", ["dados", "engenheira"]),
-    ]
-    assert_rows(hits, "search posting_id matched_words", expected)
+    refresh_stem_index(lake, inputs)
+    searches = frame(spark, SEARCH_REQUESTS, enumerate(["organização", "engenheiro de dado", "de", "x", None]))
+    hits = search.stemmed_search(lake.stem_index.read(), inputs.read("stop_words"), searches)
+    assert "In(stem" in plan_of(hits)
+    expected = [(0, "1", ["organizar"]), (0, "2", ["organizam"]), (1, "1", ["dados", "engenheira"])]
+    assert_rows(hits, "search_id posting_id matched_words", expected)
+
+
+def test_the_index_follows_every_sync_even_after_a_stop(spark, lake, tmp_path, monkeypatch):
+    inputs = land(spark, tmp_path, stop_words=[("de", "pt")])
+    first = [clean_row("stays", title="Vendas"), clean_row("edited", title="Filas", published_at=PUBLISHED)]
+    lake.posting_dimension.overwrite(frame(spark, DIMENSION, first))
+    sync_lake(lake, inputs, lake.serving)
+    edited = clean_row("edited", title="de dados", clean_description="DADO", published_at=PUBLISHED)
+    lake.posting_dimension.overwrite(frame(spark, DIMENSION, [edited]))
+    with stopping_before_write(monkeypatch, lake.stem_index), pytest.raises(Stopped):
+        sync_lake(lake, inputs, lake.serving)
+    sync_lake(lake, inputs, lake.serving)
+    expected = [("vend", "stays", 1, 1), ("dad", "edited", 2, 2)]
+    assert_rows(lake.stem_index.read(), "stem posting_id occurrences first_position", expected)

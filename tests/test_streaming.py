@@ -104,7 +104,8 @@ def test_late_rows_count_in_their_half_hour(lake, run_with_stop):
     second = [raw_row(None, at(0), description=None)]
     table = lake.ingest_volume
     run_with_stop(lambda raw: monitors.keep_ingest_volume(raw, lake), "raw_postings", first, second, table)
-    assert_rows(table.read(), "*", [(NOON, "full", 2, 1, 1), (at(30, days=200), "full", 1, 0, 0)])
+    expected = [(NOON, "full", 2, 1, 1), (at(30, days=200), "full", 1, 0, 0)]
+    assert_rows(table.read().drop("window_month"), "*", expected)
 
 
 def test_trends_count_companies_exactly_across_batches(lake, run_with_stop):

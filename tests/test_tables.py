@@ -9,7 +9,7 @@ from hirelake.sources.files import Location
 from hirelake.sources.health import health_report
 from hirelake.sources.scratch import scratch_folder, shared_folder
 from hirelake.sources.table import MissingTableError, Table
-from tests.support import assert_rows, at, frame, plan_of, tuples, values
+from tests.support import assert_rows, at, frame, plan_of, planned_writes, settings, shuffles, tuples, values
 
 ROWS = "id string, version int, part int"
 
@@ -26,14 +26,11 @@ def test_a_missing_table_fails_or_reads_as_empty(table):
     assert empty.dtypes == [("id", "string")] and empty.isEmpty()
 
 
-def test_overwrite_replaces_schema_and_partitions_and_keeps_history(spark, table):
+def test_overwrite_replaces_schema_and_partitions(spark, table):
     table.overwrite(frame(spark, ROWS, [("a", 1, 1), ("b", 1, None)]))
     table.overwrite(frame(spark, "part int, id bigint", [(3, 7)]))
     assert table.read().dtypes == [("part", "int"), ("id", "bigint")]
     assert_rows(table.read(), "*", [(3, 7)])
-    assert_rows(table.read(version=1), "*", [("a", 1, 1), ("b", 1, None)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1", "part=__HIVE_DEFAULT_PARTITION__"]
-    assert table.unused_folders(keep_versions=2) == []
 
 
 def test_append_accepts_new_columns_and_leaves_files_alone(spark, table):
@@ -46,21 +43,33 @@ def test_append_accepts_new_columns_and_leaves_files_alone(spark, table):
         table.append(frame(spark, "id bigint, part int", [(1, 1)]))
 
 
-def test_compacting_merges_only_scattered_partitions(spark, table):
-    table.append(frame(spark, ROWS, [("a", 1, 1), ("b", 1, 2)]), {"stream": 4})
-    table.append(frame(spark, ROWS, [("c", 1, 1)]))
-    whole_files = table.read({("2",)}).inputFiles()
-    table.compact()
-    assert_rows(table.read(), "id", ["a", "b", "c"])
-    assert len(table.read().inputFiles()) == 2 and table.read({("2",)}).inputFiles() == whole_files
-    assert table.has_applied({"stream": 4})
+def test_a_job_frees_its_own_superseded_folders_and_no_others(spark, table):
+    Table(spark, table.path, ["part"]).overwrite(frame(spark, ROWS, [("a", 0, 1)]))
+    for version in range(1, 6):
+        reader = table.read()
+        table.overwrite(frame(spark, ROWS, [("a", version, 1)]))
+    assert values(reader, "version") == [4]
+    kept = sorted(file.parts[-3].split("-")[0] for file in Path(table.path).rglob("*.parquet"))
+    assert kept == ["write=v1", "write=v5", "write=v6"]
+
+
+def test_an_upsert_shuffles_no_stored_text_and_leaves_other_keys_alone(spark, table, monkeypatch):
+    columns, untouched = f"{ROWS}, description string", [("twice", 1, 1, "old"), ("twice", 2, 1, "older")]
+    table.overwrite(frame(spark, columns, [("a", 1, 1, "before"), *untouched]))
+    with planned_writes(monkeypatch) as plans, settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        merges.upsert(table, frame(spark, columns, [("a", 2, 1, "after")]), ["id"], ["version"])
+        assert "write=v1" in plans[-1].toString()
+        moved = [step.toString() for plan in plans for step in shuffles(plan) if "description" in step.schemaString()]
+    assert not any("write=v1" in step for step in moved)
+    merges.upsert(table, frame(spark, columns, [("a", 1, 1, "late")]), ["id"], ["version"])
+    assert_rows(table.read(), "*", [("a", 2, 1, "after"), *untouched])
+    assert table.version().number == 2
 
 
 def test_versions_are_counted_and_an_empty_table_keeps_its_schema(spark, table):
     for number in range(1, 7):
         table.append(frame(spark, ROWS, []))
         assert table.version().number == number
-    assert [version.operation for version in table.history()] == ["overwrite"] + ["append"] * 5
     assert table.read().columns == ["id", "version", "part"] and table.read().isEmpty()
 
 
@@ -127,10 +136,11 @@ def test_refresh_follows_rows_that_left_a_partition(spark, table, tmp_path):
 
 def test_health_counts_rows_partitions_and_files(spark, table, tmp_path):
     table.overwrite(frame(spark, ROWS, [("a", 1, 1), ("a", 1, 1), ("b", 1, 2)]))
+    Path(table.path, "versions", "_draft-left-by-a-stop").write_bytes(bytes(1 << 20))
     report = health_report({"stored": table, "missing": Table(spark, str(tmp_path / "nowhere"))})
     missing, stored = sorted(tuples(report))
     assert missing == ("missing", False, 0, 0, 0, 0.0, None)
-    files = [file for file in Path(table.path).rglob("*") if file.suffix in (".parquet", ".json")]
+    files = [file for file in Path(table.path).rglob("*") if file.is_file()]
     assert stored[:5] == ("stored", True, 3, 2, len(files))
     assert stored[5] == pytest.approx(sum(file.stat().st_size for file in files) / 2**20) and stored[6]
 
