@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hirelake.llm.arrays import Words, ranges, runs, slices
-from hirelake.llm.frames import DOCUMENT_KEY, document_key, group_count, keyed_texts, settle, text_function, unused_name
+from hirelake.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    group_count,
+    keyed_texts,
+    project,
+    settle,
+    text_function,
+    unused_name,
+)
 from hirelake.operators.components import connected_components, unite
 from hirelake.operators.relational import first_per_key, join_on, union_all
 
@@ -187,9 +196,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each group of ``near_duplicate_groups``: that with the least id, once."""
     _, _, groups = _fingerprints_and_groups(keyed_texts(docs, id_col, text_col), shingle_words, radius)
-    name = unused_name("document")
-    key = F.struct(*(value.alias(part) for part, value in document_key(id_col, text_col).items()))
-    firsts = groups.select(F.col("first").dropFields("anonymous").alias(name))
-    # Repeated rows are reduced before the shuffle, which the join then uses too.
-    distinct = first_per_key(docs.withColumn(name, key), [name], [F.lit(0)])
-    return distinct.join(firsts, name, "left_semi").drop(name)
+    names = [unused_name(part) for part in ("anonymous", *DOCUMENT_KEY)]
+
+    def plain_key(doc_id: Column, text_hash: Column) -> dict[str, Column]:
+        return dict(zip(names, [doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), text_hash]))
+
+    firsts = project(groups, **plain_key(F.col("first.doc_id"), F.col("first.text_hash")))
+    # Repeated rows are reduced before the shuffle, which a join on keys without nulls can use too.
+    distinct = first_per_key(docs.withColumns(plain_key(**document_key(id_col, text_col))), names, [F.lit(0)])
+    return distinct.join(firsts, names, "left_semi").drop(*names)
