@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tagging costs much CPU per byte, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # For the same reason, the row groups of a small file should become tasks of their own.
+    "spark.sql.files.openCostInBytes": "1m",
     # A run or micro-batch generates more classes than the default cache holds for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Listing a few months of day partitions is quicker without a cluster job.

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -134,3 +135,11 @@ def test_few_pairs_are_scored_although_all_share_a_term(spark, monkeypatch):
     assert resumes.match_by_text(candidates, offers).count() == 200
     assert resumes.match_by_skills(candidates, offers, dictionary_of(spark, tech=set().union(*lists))).count() == 200
     assert len(scored) == 2 and max(scored) <= 0.05 * 20 * 400
+
+
+def test_text_matches_agree_with_the_screeners_far_more_often_than_chance(spark, medium_tables):
+    marked = set(tuples(spark.read.parquet(f"{medium_tables}/resume_fits.parquet"), "resume_id", "posting_id"))
+    suggested = tuples(queries.resume_text_match(spark, medium_tables), "resume_id", "posting_id")
+    everything = product({resume for resume, _ in suggested}, values(postings(spark, medium_tables), "posting_id"))
+    precision, chance = (np.mean([pair in marked for pair in pairs]) for pairs in (suggested, everything))
+    assert precision >= 3 * chance
