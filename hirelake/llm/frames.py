@@ -51,11 +51,13 @@ def with_findings(
     The join shares its shuffle with no other step, so adaptive execution splits a hot key, and
     broadcasts the findings only if it measures them as small.
     """
-    name = unused_name("finding")
+    name, own = unused_name("finding"), {part: unused_name(part) for part in key}
     finding = F.col(name)
-    matches = [value.eqNullSafe(finding[part]) for part, value in key.items()]
-    joined = rows.join(findings.select(F.struct("*").alias(name)), matches, "left")
-    return joined.withColumns(columns(finding)).drop(name)
+    # With its key in columns, a text that later steps don't need is left behind before the shuffle.
+    keyed = rows.withColumns({own[part]: value for part, value in key.items()})
+    matches = [F.col(own[part]).eqNullSafe(finding[part]) for part in key]
+    joined = keyed.join(findings.select(F.struct("*").alias(name)), matches, "left")
+    return joined.withColumns(columns(finding)).drop(name, *own.values())
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
