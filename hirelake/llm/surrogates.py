@@ -4,7 +4,8 @@ Each distinct entity of the corpus draws its surrogate from an HMAC of its value
 a real value of the corpus, or another entity's surrogate, is refused and repeated. So different
 entities stay different, and all mentions of one, in any document and spelling, stay the same. The
 words of a name are entities of their own, which keeps "Maria Silva" and "Ms. Silva" one person.
-Everything runs as Spark expressions, and only the distinct entities go through the collision checks.
+Everything runs as Spark expressions. Only the distinct entities go through the collision checks,
+and only the texts that mention one are joined with their surrogates.
 """
 
 import hmac
@@ -14,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.frames import DOCUMENT_KEY, column, document_key, keyed_texts, settle, with_findings
+from hirelake.llm.frames import DOCUMENT_KEY, column, document_key, settle, unused_name, with_findings
 from hirelake.llm.personal_data import (
     GIVEN_NAMES,
     MENTION,
@@ -141,14 +142,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         pending = join_on(drawn.drop("surrogate"), assigned[-1].drop("surrogate"), ["kind", "value"], "left_anti")
 
 
-def find_mentions(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each mention, or each word of a name, with its ``kind``, ``spelling`` and ``value``.
+def _mention_words(scans: DataFrame) -> DataFrame:
+    """One row for each of ``mentions``, or each word of a name, with its ``kind``, ``spelling`` and ``value``.
 
     ``mention`` and ``word`` number them from 0, and ``lead`` is the text before the spelling that
     stays. The kind is null for a look-alike that fails its check.
     """
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), 0)).alias("mention", "found")
-    mentions = keyed_texts(docs, id_col, text_col).select(*DOCUMENT_KEY, found)
+    mentions = scans.select(*DOCUMENT_KEY, F.posexplode("mentions").alias("mention", "found"))
     kind, rest = F.col("kind"), F.substr("found", F.length("lead") + 1)
     words = F.posexplode(F.when(kind == "name", F.split(rest, " ")).otherwise(F.array(rest))).alias("word", "spelling")
     return (
@@ -188,7 +188,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    mentions = settle(find_mentions(docs, id_col=id_col, text_col=text_col))
+    document, scan = document_key(id_col, text_col), unused_name("scan")
+    found = F.regexp_extract_all(column(text_col), F.lit(MENTION), 0).alias("mentions")
+    scanned = settle(docs.withColumn(scan, F.struct(*(value.alias(part) for part, value in document.items()), found)))
+    mentions = settle(_mention_words(scanned.select(f"{scan}.*")))
     surrogate = _spelled_like(F.col("spelling"), F.col("surrogate"), F.col("kind"))
     spelled = F.concat("lead", F.coalesce(surrogate, "spelling"))
     edits = (
@@ -206,6 +209,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
         unchanged = F.transform(F.split(text, MENTION), before_mention)
         joined = F.array_join(F.sort_array(F.concat(unchanged, pieces))["text"], "")
         replaced = F.array_size(F.filter(pieces, lambda piece: piece["replaced"] & (piece["word"] == 0)))
-        return {text_col: F.when(edit.isNull(), text).otherwise(joined), "n_replaced": F.coalesce(replaced, F.lit(0))}
+        return {text_col: joined, "n_replaced": replaced}
 
-    return with_findings(docs, settle(edits), document_key(id_col, text_col), rewritten)
+    affected = F.expr(f"(size({scan}.mentions) > 0) IS TRUE")
+    changed = with_findings(scanned.where(affected), settle(edits), document, rewritten)
+    return changed.union(scanned.where(~affected).withColumn("n_replaced", F.lit(0))).drop(scan)
