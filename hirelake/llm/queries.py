@@ -6,10 +6,7 @@ query's result, or the part of it that SQL can state, for DuckDB over the same t
 """
 
 import os
-from zlib import crc32
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +57,10 @@ def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as packed token files, and give each one's place and checksum as read back."""
-
-    @F.arrow_udf("bigint")
-    def checksum(documents: pa.Array) -> pa.Array:
-        return pa.array([crc32(np.asarray(ids.values, "<u4")) for ids in documents], pa.int64())
-
     path, tokenizer_file = f"{ScratchFolder(spark).path}/tokens", f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_file, END_ID)
-    stored = token_files.read_token_files(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    stored = token_files.read_token_files(spark, path, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def is_held_out() -> Column:

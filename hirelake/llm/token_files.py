@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirelake.llm.arrays import eight_bytes, lists, offsets_of, ranges, slices, small_batches
+from hirelake.llm.arrays import eight_bytes, lists, offsets_of, ranges, slices, small_batches, strings
 from hirelake.llm.frames import DOCUMENT_KEY, frugally, group_count, keyed_texts
 from hirelake.llm.tokenizing import Encoder
 from hirelake.sources.files import Location
@@ -135,7 +135,11 @@ def write_token_files(
         ordered.mapInArrow(write, "file string, documents bigint, tokens bigint").write.parquet(f"{folder}/manifest")
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return strings(ids.astype("<i4").view(np.uint8), 4 * offsets_of(counts)).view(pa.binary())
+
+
+def _read_files(batches: Iterable[pa.RecordBatch], folder: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         file = TokenFile(f"{folder}/{entry['file']}")
         for rows in slices(file.index["tokens"], _TOKENS_AT_ONCE):
@@ -144,17 +148,20 @@ def _read_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 "doc_id": pa.array(blocks["doc_id"].copy(), mask=blocks["has_id"] == 0),
                 "start": entry["start"] + file.starts[rows],
                 "n_tokens": blocks["tokens"].copy(),
-                "ids": lists(ids.view(np.int32), blocks["tokens"]),
+                "ids": (_id_bytes if as_bytes else lists)(ids.view(np.int32), blocks["tokens"]),
             }
             yield pa.record_batch(documents)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """For each stored document ``doc_id``, ``start`` (the ids before it in all files), ``n_tokens`` and ``ids``."""
+def read_token_files(spark: SparkSession, path: str, *, as_bytes: bool = False) -> DataFrame:
+    """For each stored document ``doc_id``, ``start`` (the ids before it in all files), ``n_tokens`` and ``ids``.
+
+    The ids are an array, or with ``as_bytes`` one binary value of little-endian 32-bit integers.
+    """
     folder = Location(spark, path).uri()
     manifest = spark.read.parquet(f"{folder}/manifest")
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     readers = group_count(manifest, manifest.agg(F.sum("tokens")).first()[0] or 0, _TOKENS_PER_READER)
     files = manifest.select("file", start.alias("start")).repartition(readers)
-    columns = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
-    return files.mapInArrow(partial(_read_files, folder=folder), columns)
+    columns = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    return files.mapInArrow(partial(_read_files, folder=folder, as_bytes=as_bytes), columns)

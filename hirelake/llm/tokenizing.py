@@ -6,7 +6,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hirelake.llm.arrays import offsets_of, ranges, strings, utf8
 
@@ -56,6 +56,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._sizes = _token_sizes(self._tokenizer) if _cuts_at_words(self._tokenizer) else None
+        if self._sizes is not None and isinstance(self._tokenizer.model, models.BPE):
+            # It never sees a word twice, and its own cache would stay behind in the worker.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:
