@@ -79,8 +79,8 @@ def assert_rows(rows: DataFrame, columns: str, expected) -> None:
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
