@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +45,3 @@ def assert_clashing_columns_kept(rows: list[dict]) -> None:
 
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
-
-
-def documents_sql(sql: str, folder: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        return connection.sql(sql).fetchall()

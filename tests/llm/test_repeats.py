@@ -6,16 +6,8 @@ import pytest
 
 from hirelake.llm import queries
 from hirelake.llm.repeats import deep_nodes, frequent_prefixes, remove_repeats
-from tests.llm.corpus import (
-    ODD_ROWS,
-    assert_clashing_columns_kept,
-    documents_sql,
-    prose,
-    records,
-    texts_of,
-    with_clashing_columns,
-)
-from tests.support import assert_rows
+from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, prose, records, texts_of, with_clashing_columns
+from tests.support import assert_rows, run_sql
 
 
 def plain_removal(rows, window: int) -> list[tuple]:
@@ -72,6 +64,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_equals_its_sql(spark, medium_tables):
-    expected = documents_sql(queries.REPEATED_PASSAGES_SQL, medium_tables)
+    _, expected = run_sql(queries.REPEATED_PASSAGES_SQL, medium_tables)
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in expected)
     assert_rows(queries.repeated_passages(spark, medium_tables), "*", expected)

@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import queries
 from hirelake.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import (
-    ODD_ROWS,
-    assert_clashing_columns_kept,
-    documents_sql,
-    prose,
-    records,
-    texts_of,
-    with_clashing_columns,
-)
-from tests.support import assert_rows, plan_of, tuples
+from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, prose, records, texts_of, with_clashing_columns
+from tests.support import assert_matches_sql, assert_rows, plan_of, tuples
 
 HOT_ID = [(7 if number % 3 else number, prose(number, number % 50)) for number in range(600)]
 
@@ -49,4 +41,4 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_equals_its_sql_without_python_or_a_global_sort(spark, medium_tables):
     shards = queries.byte_balanced_shards(spark, medium_tables)
     assert not any(step in plan_of(shards) for step in ("Python", "SinglePartition", "rangepartitioning"))
-    assert_rows(shards, "doc_id size shard slot", documents_sql(queries.SHARD_PLACES_SQL, medium_tables))
+    assert_matches_sql(shards.select("doc_id", "size", "shard", "slot"), queries.SHARD_PLACES_SQL, medium_tables)
