@@ -18,6 +18,7 @@ GIVEN_NAMES = {
 _TITLES = "Mr Mrs Ms Miss Dr Dra Prof Sr Sra Srta Herr Frau Mme Mlle Monsieur Madame Господин Госпожа Κύριος Κυρία"
 _SECRET_LABELS = "password passwd senha secret token api_key apikey access_token client_secret"
 
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _TITLE = rf"(?:{_TITLES.replace(' ', '|')})\.? "
 _LABEL = rf"""(?i:{_SECRET_LABELS.replace(" ", "|")})["']? ?[=:] ?["']?"""
 _GIVEN = "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names.split())
@@ -34,14 +35,11 @@ _NUMBERS = {
 }
 _SECRET = rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pos]_[A-Za-z0-9]{{36}}|{_LABEL}(?=[A-Za-z_+/-]{{0,200}}+\d)[\w+/-]{{8,}}+"
 _NAME = rf"(?:{_TITLE}|(?:{_GIVEN}) ){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
-PATTERNS = {"email": _EMAIL, **_NUMBERS, "secret": _SECRET, "name": _NAME}
+PATTERNS = {"email": _EMAIL, **_NUMBERS, "secret": _SECRET, "name": f"{_NAME}|{_NAME_WORD}"}
 NUMBER_KINDS = ("card", "national_id", "phone")
 
 # Any mention. The look-aheads only spare most words the alternatives that cannot start there.
-MENTION = (
-    rf"(?<![\p{{L}}\p{{N}}])(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"
-    rf"|{_SECRET}|(?=\p{{Lu}}){_NAME})(?![\p{{L}}\p{{N}}])"
-)
+MENTION = rf"{_START}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})|{_SECRET}|(?=\p{{Lu}}){_NAME}){_END}"
 # The start of a mention that identifies nobody and stays: a title, a label, a key's prefix, a country code.
 _LEADS = {
     "name": _TITLE,
@@ -50,6 +48,19 @@ _LEADS = {
 }
 
 
+def name_words(mentions: Column) -> Column:
+    """The distinct words of the names among a text's mentions."""
+    names = F.filter(mentions, lambda mention: mention.rlike(f"^{_NAME}$"))
+    words = F.transform(names, lambda name: F.split(F.regexp_replace(name, f"^{_TITLE}", ""), " "))
+    return F.array_distinct(F.flatten(words))
+
+
+def mention_or_one_of(words: Column) -> Column:
+    """The pattern of a text that has introduced names: there, each of their words is a mention by itself."""
+    alone = F.concat(F.lit(f"{_START}(?:"), F.array_join(words, "|"), F.lit(f"){_END}"))
+    return F.concat_ws("|", F.lit(MENTION), F.when(F.size(words) > 0, alone))
+
+
 def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 

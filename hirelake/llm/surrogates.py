@@ -25,8 +25,10 @@ from hirelake.llm.personal_data import (
     kind_of,
     lead_of,
     luhn_sum,
+    mention_or_one_of,
+    name_words,
 )
-from hirelake.operators.relational import join_on, union_all
+from hirelake.operators.relational import join_on, union_all, with_costly_column
 
 _DIGITS = {r"\d": "0123456789"}
 # A character is replaced by one of the first class that it fits, so words stay pronounceable and keep their script.
@@ -142,6 +144,17 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         pending = join_on(drawn.drop("surrogate"), assigned[-1].drop("surrogate"), ["kind", "value"], "left_anti")
 
 
+def _with_scan(docs: DataFrame, name: str, document: dict[str, Column], text: Column) -> DataFrame:
+    """Add a struct with the document's key, the words of its ``names`` and all its ``mentions``."""
+    scan, key = F.col(name), (value.alias(part) for part, value in document.items())
+    again = F.when(F.size(scan["names"]) > 0, F.regexp_extract_all(text, mention_or_one_of(scan["names"]), 0))
+    return (
+        with_costly_column(docs, name, F.regexp_extract_all(text, F.lit(MENTION), 0))
+        .withColumn(name, F.struct(*key, scan.alias("mentions"), name_words(scan).alias("names")))
+        .withColumn(name, scan.withField("mentions", F.coalesce(again, scan["mentions"])))
+    )
+
+
 def _mention_words(scans: DataFrame) -> DataFrame:
     """One row for each of ``mentions``, or each word of a name, with its ``kind``, ``spelling`` and ``value``.
 
@@ -180,8 +193,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
     """Rewrite the whole text with surrogates, and add ``n_replaced``, its number of replaced mentions.
 
     It finds e-mail and IPv4 addresses, phone, card and national id numbers, labelled secrets and
-    access keys, and names that begin with a title or a listed given name. A surname on its own is
-    not found. The key shows in Spark's plans and event logs, so guard those as you guard the key.
+    access keys, and names that begin with a title or a listed given name. A word of such a name is
+    then found on its own too, within that text. The key shows in Spark's plans and event logs, so
+    guard those as you guard the key.
 
     A text without a mention, null or empty included, stays as it is, with a count of 0. Null and
     repeated ids and repeated rows are all kept and treated alike. An empty table stays empty.
@@ -189,8 +203,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
     if not key:
         raise ValueError("surrogates need a secret key")
     document, scan = document_key(id_col, text_col), unused_name("scan")
-    found = F.regexp_extract_all(column(text_col), F.lit(MENTION), 0).alias("mentions")
-    scanned = settle(docs.withColumn(scan, F.struct(*(value.alias(part) for part, value in document.items()), found)))
+    text, names = column(text_col), F.col(scan)["names"]
+    scanned = settle(_with_scan(docs, scan, document, text))
     mentions = settle(_mention_words(scanned.select(f"{scan}.*")))
     surrogate = _spelled_like(F.col("spelling"), F.col("surrogate"), F.col("kind"))
     spelled = F.concat("lead", F.coalesce(surrogate, "spelling"))
@@ -205,8 +219,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id"
         return _piece(mention, F.lit(-1), text, F.lit(False))
 
     def rewritten(edit: Column) -> dict[str, Column]:
-        text, pieces = column(text_col), edit["pieces"]
-        unchanged = F.transform(F.split(text, MENTION), before_mention)
+        pieces = edit["pieces"]
+        unchanged = F.transform(F.split(text, mention_or_one_of(names)), before_mention)
         joined = F.array_join(F.sort_array(F.concat(unchanged, pieces))["text"], "")
         replaced = F.array_size(F.filter(pieces, lambda piece: piece["replaced"] & (piece["word"] == 0)))
         return {text_col: joined, "n_replaced": replaced}
