@@ -92,13 +92,16 @@ class _Reader:
         self.page = Page()
         self._open = [_Element("", block=_Box("", 0, 0, 0, 0, 0, False))]
         self._open_tags = Counter()
-        self._pieces, self._only_links, self._boxes = [], True, 0
+        self._pieces, self._boxes = [], 0
+        # For the pieces of the open block that hold a word: whether they lie in a link.
+        self._linked = set()
 
     def text(self, piece: str) -> None:
         element = self._open[-1]
         if element.furniture == element.block.furniture:
             self._pieces.append(unescape(piece))
-            self._only_links = self._only_links and (self._open_tags["a"] > 0 or piece.isspace())
+            if any(map(str.isalnum, self._pieces[-1])):
+                self._linked.add(self._open_tags["a"] > 0)
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -107,8 +110,9 @@ class _Reader:
             element = self._open[-1]
             box = element.block
             box.hash = xxh3_64_intdigest(text.encode(), box.hash) & _HASH_MASK
-            self.page.blocks.append(Block(text, box.container, element.in_article, box.furniture, self._only_links))
-        self._pieces, self._only_links = [], True
+            only_links = self._linked == {True}
+            self.page.blocks.append(Block(text, box.container, element.in_article, box.furniture, only_links))
+        self._pieces, self._linked = [], set()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:

@@ -31,6 +31,7 @@ def extracted(spark, rows):
         ('<body class="sidebar"><div class="has-sidebar"><p>kept</p><div id="comments"><article>c</article>', "kept"),
         ("<form><main><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></main></form>", "a b c d e"),
         ("<ul><li><a href='/'>Home</a></ul><p>see <a href='/x'>this</a></p>", "see this"),
+        ("<div><a>Home</a> &middot; <a>About</a></div><p class='main-title'>A</p><p>* * *</p>", "A * * *"),
         ("<article></article><nav>only a menu</nav>", ""),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 50_000, "deep", id="deeply nested"),
     ],
