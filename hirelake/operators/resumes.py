@@ -39,18 +39,27 @@ def _bars(wanted: DataFrame, offered: DataFrame, score: Scorer, k: int) -> DataF
     return best.where(f"place = {k}").selectExpr("query", f"similarity - {_SLACK} AS bar")
 
 
-def contending_pairs(wanted: DataFrame, offered: DataFrame, score: Scorer, bound: str, k: int) -> DataFrame:
+def contending_pairs(
+    wanted: DataFrame, offered: DataFrame, score: Scorer, k: int, bound: str, gain: str | None = None
+) -> DataFrame:
     """Each ``query`` with all targets that can be among its best ``k``.
 
     ``rest`` is the most that an item's terms from this one on can score with anything, and ``bound``
     the most for a pair, in terms of ``q`` and ``t``. Common terms are joined in several salted parts.
+
+    If the score is a sum of each shared term's ``gain``, pairs meet until their rest is worth less
+    than half the bar, and stay only if they have gained the other half by then.
     """
-    salts = f"ceil(uses / {_USES_PER_SALT})"
-    probes = join_on(wanted, _bars(wanted, offered, score, k), ["query"], "left").fillna(0, "bar").where("rest >= bar")
-    probes = materialize(probes.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))")))
+    salts, least_rest = f"ceil(uses / {_USES_PER_SALT})", "bar / 2" if gain else "bar"
+    probes = join_on(wanted, _bars(wanted, offered, score, k), ["query"], "left").fillna(0, "bar")
+    probes = probes.where(f"rest >= {least_rest}").withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     salted = offered.withColumn("salt", F.expr(f"pmod(xxhash64(target), {salts})"))
-    meets = F.expr(f"q.term = t.term AND q.salt = t.salt AND {bound} >= bar")
-    return salted.alias("t").join(probes.alias("q"), meets).select("query", "target").distinct()
+    meets = F.expr(f"q.term = t.term AND q.salt = t.salt AND {bound} >= {least_rest}")
+    meetings = salted.alias("t").join(materialize(probes).alias("q"), meets)
+    if not gain:
+        return meetings.select("query", "target").distinct()
+    gained = meetings.groupBy("query", "target", "bar").agg(F.expr(f"sum({gain}) AS gained"))
+    return gained.where(f"gained >= bar - {least_rest}").select("query", "target")
 
 
 def _with_rests(terms: DataFrame, item: str, rest: str) -> DataFrame:
@@ -96,7 +105,7 @@ def match_by_skills(
 
     wanted, offered = _term_rows(skills_of(candidates, "query"), skills_of(newest, "target"), "1D", "left")
     overlap = "least(q.left * size(query), t.left * size(target))"
-    pairs = contending_pairs(wanted, offered, _jaccard, f"{overlap} / (size(query) + size(target) - {overlap})", k)
+    pairs = contending_pairs(wanted, offered, _jaccard, k, f"{overlap} / (size(query) + size(target) - {overlap})")
     place = F.rank().over(Window.partitionBy("query").orderBy(F.desc("similarity")))
     best_sets = _jaccard(pairs).withColumn("place", place).where(f"place <= {k}")
     order = [F.desc("similarity"), *newest_first]
@@ -129,6 +138,6 @@ def match_by_text(resumes: DataFrame, postings: DataFrame, k: int = SUGGESTIONS)
         similarity = F.expr("round(sum(weight * in_posting), 9) AS similarity")
         return shared.agg(F.expr("int(count(*)) AS shared_words"), similarity)
 
-    scores = cosine(contending_pairs(wanted, offered, cosine, "q.rest * t.rest", k))
+    scores = cosine(contending_pairs(wanted, offered, cosine, k, "q.rest * t.rest", "q.weight * t.weight"))
     best = top_per_group(scores, ["query"], [F.desc("similarity"), F.asc_nulls_last("target")], k, "match_rank")
     return best.selectExpr("query AS resume_id", "match_rank", "target AS posting_id", "shared_words", "similarity")
