@@ -14,16 +14,30 @@ GIVEN_NAMES = {
     "greek female": "αικατερίνη αναστασία βασιλική γεωργία δήμητρα ελένη μαρία σοφία",
     "greek male": "αλέξανδρος βασίλειος γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης",
 }
-# Forms of address that announce a name, and words that announce a secret. Both stay in the text.
+# Forms of address and phrases that announce a name, and words that announce a secret. All stay in the text.
 _TITLES = "Mr Mrs Ms Miss Dr Dra Prof Sr Sra Srta Herr Frau Mme Mlle Monsieur Madame Господин Госпожа Κύριος Κυρία"
+_INTRODUCTIONS = "my name is|meu nome é|me chamo|mi nombre es|me llamo|je m'appelle|mein name ist|ich heiße|меня зовут"
 _SECRET_LABELS = "password passwd senha secret token api_key apikey access_token client_secret"
+# Kinds of streets, by where they stand: behind the street's name, before it, or joined to its end.
+_STREETS_BEHIND = "street avenue road lane drive boulevard square"
+_STREETS_BEFORE = "rua avenida alameda travessa praça calle plaza paseo rue avenue boulevard"
+_STREETS_JOINED = "straße strasse weg platz allee gasse"
+# The length of an IBAN by country (ISO 13616).
+_IBAN_LENGTHS = "AT20 BE16 BR29 CH21 CZ24 DE22 DK18 ES24 FI18 FR27 GB22 GR27 IE22 IT27 LU20 NL18 NO15 PL28 PT25 SE24"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_TITLE = rf"(?:{_TITLES.replace(' ', '|')})\.? "
+_INTRODUCTION = f"(?iu:{_INTRODUCTIONS})"
+_TITLE = rf"(?:(?:{_TITLES.replace(' ', '|')})\.?|{_INTRODUCTION}) "
 _LABEL = rf"""(?i:{_SECRET_LABELS.replace(" ", "|")})["']? ?[=:] ?["']?"""
 _GIVEN = "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names.split())
 _NAME_WORD = r"(?:\p{Lu}'|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX = r"\p{XDigit}"
+_HEXTET = f"(?::{_HEX}{{1,4}})"
+_BEHIND, _BEFORE, _JOINED = (kinds.replace(" ", "|") for kinds in (_STREETS_BEHIND, _STREETS_BEFORE, _STREETS_JOINED))
+_PARTICLE = "d[aeo]s?|del|du|la"
+_STREET_FIRST = f"(?iu:{_BEFORE})(?:(?: (?:{_PARTICLE})){{0,2}} {_NAME_WORD}){{1,4}}"
+_HOUSE = r"\d{1,5}[A-Za-z]?"
 
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _NUMBERS = {
@@ -33,13 +47,42 @@ _NUMBERS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,3}\) ?|\d{3}[.-])\d{3,5}[.-]\d{4}"
     r"|\+\d{1,3}[ .-]?\d{1,4}(?:[ -]?\d{2,5}){2,4}(?<=[\d -]{8})",
 }
+_CODES = {
+    "iban": "|".join(rf"{entry[:2]}\d\d(?: ?[A-Z\d]){{{int(entry[2:]) - 4}}}" for entry in _IBAN_LENGTHS.split()),
+    "mac_address": "|".join(
+        rf"(?<!\b{_HEX}{{2}}{sign}){_HEX}{{2}}(?:{sign}{_HEX}{{2}}){{5}}(?!{sign}{_HEX})" for sign in ":-"
+    ),
+    # Global, unique local and link-local addresses, in full or with one run of zeros left out.
+    "ipv6_address": f"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+}
+_ADDRESS = (
+    rf"{_HOUSE},? (?:(?:{_NAME_WORD} ){{1,3}}(?:{_BEHIND.title()})|{_STREET_FIRST})"
+    rf"|(?=\p{{Lu}})(?:{_STREET_FIRST},?|\p{{L}}{{3,30}}(?:{_JOINED})) {_HOUSE}(?![ .-]\d)"
+)
 _SECRET = rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pos]_[A-Za-z0-9]{{36}}|{_LABEL}(?=[A-Za-z_+/-]{{0,200}}+\d)[\w+/-]{{8,}}+"
 _NAME = rf"(?:{_TITLE}|(?:{_GIVEN}) ){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
-PATTERNS = {"email": _EMAIL, **_NUMBERS, "secret": _SECRET, "name": f"{_NAME}|{_NAME_WORD}"}
-NUMBER_KINDS = ("card", "national_id", "phone")
+PATTERNS = {
+    "email": _EMAIL,
+    **_NUMBERS,
+    **_CODES,
+    "secret": _SECRET,
+    "street_address": _ADDRESS,
+    "name": f"{_NAME}|{_NAME_WORD}",
+}
+# For the kinds that are written with varying separators or zeros: the parts that carry the value.
+SYMBOLS = {
+    **dict.fromkeys(("card", "national_id", "phone", "iban", "mac_address"), r"\p{Alnum}"),
+    "ipv6_address": f"(?!0){_HEX}+",
+}
+# The words of a lower-cased address that identify no place.
+STREET_WORDS = f"(?:{_START}(?:{_BEHIND}|{_BEFORE}|{_PARTICLE})|{_JOINED}){_END}"
 
 # Any mention. The look-aheads only spare most words the alternatives that cannot start there.
-MENTION = rf"{_START}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})|{_SECRET}|(?=\p{{Lu}}){_NAME}){_END}"
+MENTION = (
+    rf"{_START}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"
+    rf"|(?=[A-Z]{{2}}\d|{_HEX}{{2,4}}+[:-])(?:{'|'.join(_CODES.values())})"
+    rf"|{_SECRET}|{_ADDRESS}|(?=\p{{Lu}}|{_INTRODUCTION}){_NAME}){_END}"
+)
 # The start of a mention that identifies nobody and stays: a title, a label, a key's prefix, a country code.
 _LEADS = {
     "name": _TITLE,
@@ -75,9 +118,28 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(characters(F.reverse(digits)), worth), F.lit(0), lambda total, value: total + value)
 
 
+def iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits between country and account that make an IBAN valid (ISO 7064, modulo 97)."""
+
+    def append(rest: Column, symbol: Column) -> Column:
+        value = F.conv(symbol, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    remainder = F.aggregate(characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.lpad((98 - remainder).cast("string"), 2, "0")
+
+
+def symbol_of(kind: Column) -> Column:
+    """The kind's pattern in ``SYMBOLS``, or null."""
+    return F.coalesce(*(F.when(kind == name, pattern) for name, pattern in SYMBOLS.items()))
+
+
 def kind_of(mention: Column) -> Column:
-    """A key of ``PATTERNS``, or null for a number that looks like a card's but fails its check."""
-    checks = {"card": luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0}
+    """A key of ``PATTERNS``; null for a card number that fails its check, and for a bare IPv6 prefix."""
+    checks = {
+        "card": luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0,
+        "ipv6_address": mention.rlike(":0*[^:0]"),
+    }
     fits = {kind: mention.rlike(f"^(?:{pattern})$") & checks.get(kind, True) for kind, pattern in PATTERNS.items()}
     return F.coalesce(*(F.when(fit, kind) for kind, fit in fits.items()))
 
@@ -88,5 +150,7 @@ def lead_of(mention: Column, kind: Column) -> Column:
 
 
 def canonical(spelling: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: the digits of a number, or else the lower case."""
-    return F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(spelling, r"\D", "")).otherwise(F.lower(spelling))
+    """What all spellings of one entity share, in lower case: the symbols of a number, or else all of it."""
+    symbols = F.regexp_extract_all(spelling, symbol_of(kind), 0)
+    joined = F.when(kind == "ipv6_address", F.array_join(symbols, ":")).otherwise(F.array_join(symbols, ""))
+    return F.lower(F.coalesce(joined, spelling))

@@ -15,18 +15,21 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.patterns import NEVER
 from hirelake.llm.frames import DOCUMENT_KEY, column, document_key, settle, unused_name, with_findings
 from hirelake.llm.personal_data import (
     GIVEN_NAMES,
     MENTION,
-    NUMBER_KINDS,
+    STREET_WORDS,
     canonical,
     characters,
+    iban_check_digits,
     kind_of,
     lead_of,
     luhn_sum,
     mention_or_one_of,
     name_words,
+    symbol_of,
 )
 from hirelake.operators.relational import join_on, union_all, with_costly_column
 
@@ -48,6 +51,10 @@ _CLASSES = {
     r"\p{IsKatakana}": "アイウエオカキクケコサシスタナマミ",
     r"[\p{L}\p{N}]": "abcdefghijklmnopqrstuvwxyz",
 }
+_HEXADECIMAL = {r"\p{XDigit}": "0123456789abcdef"}
+# Without zeros, which would shorten a group of an IPv6 address or a house number if they led it.
+_HEXTETS = {r"\p{XDigit}": "123456789abcdef"}
+_ADDRESS_CLASSES = {**_CLASSES, r"\d": "123456789"}
 # Endings that tell the bearer's gender, and so stay.
 _GENDERED_ENDING = "(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ova|eva|ov|ev|ska|ski|ου|ος|ης|ας|[aаяαη])$"
 # A format may have too few values for a corpus. From these attempts on, surrogates leave it step by step.
@@ -66,15 +73,17 @@ def _draw(place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64("digest", place), F.lit(choices)).cast("int")
 
 
-def _redrawn(text: Column, classes: dict[str, str] = _CLASSES) -> Column:
+def _redrawn(text: Column, classes: dict[str, str] = _CLASSES, kept: str = NEVER) -> Column:
+    """Draw each character anew from its class, except in the words that match ``kept``."""
+
     def replace(character: Column, place: Column) -> Column:
         options = (
             F.when(character.rlike(pattern), F.substr(F.lit(members), _draw(place, len(members)) + 1, F.lit(1)))
             for pattern, members in classes.items()
         )
-        return F.coalesce(*options, character)
+        return F.coalesce(F.when(F.length(character) > 1, character), *options, character)
 
-    return F.array_join(F.transform(characters(text), replace), "")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"{kept}|."), 0), replace), "")
 
 
 def _candidate(attempt: int) -> Column:
@@ -94,14 +103,19 @@ def _candidate(attempt: int) -> Column:
 
     account = F.regexp_replace(between("^.", "$", "0", _DIGITS), ".$", "")
     address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
-    hexadecimal = F.when(value.rlike("^[0-9a-f]+$"), between("^", "$", "0", {".": "0123456789abcdef"}))
+    hexadecimal = F.when(value.rlike("^[0-9a-f]+$"), between("^", "$", "0", _HEXADECIMAL))
+    country, bank_account = F.left(value, F.lit(2)), F.substr(between("^....", "$", "0"), F.lit(5))
     candidates = {
         "email": between("^", r"\.[^.]*$", "a"),
         "ip_address": F.concat(address, _redrawn(F.lit("0" * extra), _DIGITS)),
         "card": F.concat(account, F.pmod(-luhn_sum(F.concat(account, F.lit("0"))), F.lit(10)).cast("string")),
         "national_id": between("^", "$", "0", _DIGITS),
         "phone": between("^.", "$", "0", _DIGITS),
+        "iban": F.concat(country, iban_check_digits(country, bank_account), bank_account),
+        "mac_address": hexadecimal,
+        "ipv6_address": between("^....", "$", "1", _HEXTETS),
         "secret": F.coalesce(hexadecimal, between("^", "$", "0")),
+        "street_address": _redrawn(F.concat(value, F.lit("1" * extra)), _ADDRESS_CLASSES, STREET_WORDS),
         "name": between("^", _GENDERED_ENDING, "an"),
     }
     return F.coalesce(*(F.when(F.col("kind") == kind, candidate) for kind, candidate in candidates.items()))
@@ -174,14 +188,17 @@ def _mention_words(scans: DataFrame) -> DataFrame:
 
 
 def _spelled_like(spelling: Column, surrogate: Column, kind: Column) -> Column:
-    """The surrogate with the separators of a number, or the capitals of anything else."""
-    old, new = characters(spelling), characters(surrogate)
-    grouped = F.zip_with(F.split(spelling, r"\d"), new, lambda signs, digit: F.concat_ws("", signs, digit))
-    shouted = spelling.rlike(r"^(?=.*\p{Lu})\P{Ll}*$")
-    cased = F.zip_with(
-        old, new, lambda before, after: F.when(shouted | before.rlike(r"\p{Lu}"), F.upper(after)).otherwise(after)
-    )
-    return F.array_join(F.when(kind.isin(*NUMBER_KINDS), grouped).otherwise(cased), "")
+    """The surrogate with the capitals of the spelling, and with its separators if it is a number."""
+    symbol, shouted = symbol_of(kind), spelling.rlike(r"^(?=.*\p{Lu})\P{Ll}*$")
+
+    def behind(separator: Column, new: Column) -> Column:
+        return F.concat_ws("", separator, F.when(shouted, F.upper(new)).otherwise(new))
+
+    def in_place_of(old: Column, new: Column) -> Column:
+        return F.when(shouted | old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+
+    grouped = F.zip_with(F.split(spelling, symbol), F.regexp_extract_all(surrogate, symbol, 0), behind)
+    return F.array_join(F.coalesce(grouped, F.zip_with(characters(spelling), characters(surrogate), in_place_of)), "")
 
 
 def _piece(mention: Column, word: Column, text: Column, replaced: Column) -> Column:
@@ -192,10 +209,10 @@ def _piece(mention: Column, word: Column, text: Column, replaced: Column) -> Col
 def replace_personal_data(docs: DataFrame, key: bytes, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rewrite the whole text with surrogates, and add ``n_replaced``, its number of replaced mentions.
 
-    It finds e-mail and IPv4 addresses, phone, card and national id numbers, labelled secrets and
-    access keys, and names that begin with a title or a listed given name. A word of such a name is
-    then found on its own too, within that text. The key shows in Spark's plans and event logs, so
-    guard those as you guard the key.
+    It finds e-mail, IP, MAC and street addresses, phone, card and national id numbers, IBANs,
+    labelled secrets and access keys, and names that follow a title or an introduction or begin with
+    a listed given name. A word of such a name is then found on its own too, within that text. The
+    key shows in Spark's plans and event logs, so guard those as you guard the key.
 
     A text without a mention, null or empty included, stays as it is, with a count of 0. Null and
     repeated ids and repeated rows are all kept and treated alike. An empty table stays empty.
