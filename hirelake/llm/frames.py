@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import ceil
 from uuid import uuid4
@@ -15,6 +15,7 @@ from hirelake.sources.scratch import materialize
 
 # Findings are kept by id and text, so rows that share an id, or have none, each get their own.
 DOCUMENT_KEY = ("doc_id", "text_hash")
+_COPIES_AT_ONCE = 1024
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -34,6 +35,11 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     return dict(zip(DOCUMENT_KEY, [column(id_col).cast("bigint"), F.xxhash64(column(text_col))]))
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A tie-breaker that a retried task computes alike, from all columns that Spark can hash."""
+    return F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def project(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
@@ -60,6 +66,15 @@ def with_findings(
     return joined.withColumns(columns(finding)).drop(name, *own.values())
 
 
+def numbered_copies(rows: DataFrame, count: Column, number: str, key: Iterable[Column | str]) -> DataFrame:
+    """Each row ``count`` times, numbered from 0. The copies of one ``key`` are made in blocks, by many tasks."""
+    first, tasks = F.col(number), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_AT_ONCE))
+    # With a stated number of tasks, adaptive execution doesn't merge blocks that are small only before they grow.
+    blocks = rows.where(count > 0).withColumn(number, F.explode(firsts)).repartition(tasks, *key, first)
+    return blocks.withColumn(number, F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE, count) - 1)))
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` its Arrow arguments in slices, sized by the first: a text."""
 

@@ -14,8 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import Words
-from hirelake.llm.frames import column, document_key, project, settle, text_function, unused_name, with_findings
-from hirelake.operators.relational import join_on, union_all
+from hirelake.llm.frames import (
+    DOCUMENT_KEY,
+    column,
+    content_hash,
+    document_key,
+    numbered_copies,
+    project,
+    settle,
+    text_function,
+    unused_name,
+    with_findings,
+)
+from hirelake.operators.relational import first_per_key, join_on, union_all
 
 GROUP_SIZE = 4096
 _TOLERANCE = 1e-9
@@ -76,8 +87,8 @@ def pivot(sizes: Sequence[float], chances: Sequence[float], draws: Sequence[floa
 
 def _round_node(members: pa.Table) -> pa.Table:
     """Long documents go first, so that the one left unsettled tends to be short."""
-    members = members.sort_by([("words", "descending"), ("doc_id", "ascending"), ("text_hash", "ascending")])
-    chances = pivot(*(members[name].to_numpy().tolist() for name in ("words", "chance", "draw")))
+    members = members.sort_by([("size", "descending"), ("doc_id", "ascending"), ("text_hash", "ascending")])
+    chances = pivot(*(members[name].to_numpy().tolist() for name in ("size", "chance", "draw")))
     return members.drop_columns("chance").append_column("chance", pa.array(np.array(chances)))
 
 
@@ -116,35 +127,50 @@ def mix_plan(
 
     ``weights`` has a ``source`` and its ``weight``; a source without one is left out of the mix.
     The plan has ``doc_id``, ``text_hash``, ``source``, ``rows``, ``size`` (words), ``source_size``,
-    ``target`` and ``copies``. Each source's last unsettled document is rounded to the nearer side,
-    so the words taken miss the target by half a document at most. The plan depends on the seed and
-    the rows, not on their partitions.
+    ``target``, ``copies`` and ``rounded_up``. Each source's last unsettled document is rounded to the
+    nearer side, so the words taken miss the target by half a document at most. The plan depends on
+    the seed and the rows, not on their partitions.
 
     Null is a source and an id like any other, and a null or empty text has size 0. Rows equal in
-    id, text and source are planned together, and ``rows`` counts them. No documents, no plan.
+    id, text and source are planned together: each of these ``rows`` is taken ``copies`` times, and
+    ``rounded_up`` of them, never all, once more. No documents, no plan.
     """
     if group_size < 2:
         raise ValueError("a group must hold two documents at least")
     key = _unit_key(id_col, text_col, source_col)
     sized = project(docs, **key, size=word_count(column(text_col)))
-    units = settle(sized.groupBy(*key, "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
-    sources = units.groupBy("source").agg(F.sum("words").alias("source_size"), F.count("*").alias("documents"))
+    units = settle(sized.groupBy(*key, "size").agg(F.count("*").alias("rows")))
+    sources = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("documents"))
     weighted = join_on(sources, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
     targets = settle(source_targets(weighted, budget, max_repeats).drop("weight"))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rated = join_on(units, targets, ["source"]).withColumns({"certain": F.floor(rate), "chance": rate % 1})
+    expected = F.col("rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rated = join_on(units, targets, ["source"]).withColumns({"certain": F.floor(expected), "chance": expected % 1})
     rounded = _round_in_tree(rated, targets.agg(F.max("documents")).first()[0] or 0, seed, group_size)
-    copies = (F.col("certain") + F.col("chance")).cast("int")
-    return rounded.select(*key, "rows", "size", "source_size", "target", copies.alias("copies"))
+    return rounded.withColumn("total", F.expr("certain + bigint(chance)")).selectExpr(
+        *key, "rows", "size", "source_size", "target", "int(total DIV rows) AS copies", "total % rows AS rounded_up"
+    )
+
+
+def copies_per_row(plan: DataFrame) -> DataFrame:
+    """The plan with one entry for each input row, repeated or not, and that row's own ``copies``."""
+    each = numbered_copies(plan, F.col("rows"), "row", DOCUMENT_KEY)
+    return each.withColumn("copies", F.expr("copies + int(row < rounded_up)")).drop("rows", "row", "rounded_up")
 
 
 def apply_mix(
     docs: DataFrame, plan: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """Each row, unchanged, as many times as the plan says. A row that it doesn't know is left out."""
-    key, copy = _unit_key(id_col, text_col, source_col), unused_name("copy")
+    """Each row, unchanged, as many times as the plan says. A row that it doesn't know is left out.
+
+    Where only some of the rows equal in id, text and source are rounded up, one stands for them all.
+    """
+    key, copy, more = _unit_key(id_col, text_col, source_col), unused_name("copy"), unused_name("more")
 
     def repeat(planned: Column) -> dict[str, Column]:
         return {copy: F.explode(F.array_repeat(F.lit(0), planned["copies"]))}
 
-    return with_findings(docs, plan.select(*key, "copies"), key, repeat).drop(copy)
+    uneven = settle(plan.where("rounded_up > 0").select(*key, "rounded_up"))
+    repeated = with_findings(docs, uneven, key, lambda planned: {more: planned}).where(F.isnotnull(more))
+    standing = first_per_key(repeated, [more], [content_hash(docs)])
+    further = numbered_copies(standing, F.col(more)["rounded_up"], copy, [more]).drop(more, copy)
+    return with_findings(docs, plan.select(*key, "copies"), key, repeat).drop(copy).union(further)

@@ -124,8 +124,7 @@ def weighted_mix_plan(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how many words the mix takes of it, beside its source's size and target."""
-    plan = weighted_mix_plan(read_table(spark, sf_dir, "documents"))
-    plan = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    plan = mixing.copies_per_row(weighted_mix_plan(read_table(spark, sf_dir, "documents")))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 

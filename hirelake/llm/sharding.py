@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.frames import column, count_bounds, number_array, range_bounds, settle, unused_name
+from hirelake.llm.frames import column, content_hash, count_bounds, number_array, range_bounds, settle, unused_name
 
 RANGE_BYTES = 128 << 20
 # Bounds what the plan carries about the ranges; beyond it, ranges grow instead.
@@ -47,10 +47,9 @@ def assign_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_
         raise ValueError("there must be at least one shard")
     names = entry_name, part_name, place_name = [unused_name(stem) for stem in ("entry", "part", "place")]
     entry, part, place = map(F.col, names)
-    hashable = [column(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     order_and_size = F.struct(
         F.coalesce(column(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("id"),
-        F.pmod(F.xxhash64(*hashable), F.lit(_TIES)).alias("tie"),
+        F.pmod(content_hash(docs), F.lit(_TIES)).alias("tie"),
         (F.coalesce(F.octet_length(column(text_col)), F.lit(0)).cast("bigint") + 1).alias("size"),
     )
     docs = docs.withColumn(entry_name, order_and_size)

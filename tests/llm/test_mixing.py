@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from hirelake.llm import queries
-from hirelake.llm.mixing import apply_mix, cyclic_weights, mix_plan, pivot, source_targets
+from hirelake.llm.mixing import apply_mix, copies_per_row, cyclic_weights, mix_plan, pivot, source_targets
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, prose, records, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
 
@@ -66,6 +66,19 @@ def test_odd_rows_are_mixed_as_planned(spark):
     assert_clashing_columns_kept(records(mixed))
 
 
+@pytest.mark.parametrize("budget", [0.6, 1.45])
+def test_a_row_repeated_thousands_of_times_does_not_throw_the_target_off(spark, budget):
+    rows = [(7, prose(7, 10), "web")] * 3000 + [(number, prose(number, 10), "web") for number in range(10, 60)]
+    docs = with_clashing_columns(frame(spark, DOCS, rows).repartition(4))
+    plan = mix_plan(docs, frame(spark, WEIGHTS, [("web", 1.0)]), budget=budget)
+    planned, mixed = records(copies_per_row(plan)), records(apply_mix(docs, plan))
+    assert len(planned) == len(rows) and {row["copies"] for row in planned} == {int(budget), int(budget) + 1}
+    assert abs(len(mixed) - budget * len(rows)) <= 0.5
+    expected = Counter(row["doc_id"] for row in planned for _ in range(row["copies"]))
+    assert Counter(row["doc_id"] for row in mixed) == expected
+    assert_clashing_columns_kept(mixed)
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = frame(spark, DOCS, [(1, "", source) for source in (None, "é", "a", "Z", "a")])
     assert_rows(cyclic_weights(docs, [5, 2, 1]), "*", [("Z", 5.0), ("a", 2.0), ("é", 1.0), (None, 5.0)])
