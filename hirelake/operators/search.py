@@ -19,34 +19,47 @@ def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return join_on(rows, portuguese, ["word"], "left_anti")
 
 
-def word_index(served: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Per word and posting: how often it stands in title and description, and where first, from 1."""
-    text = F.concat_ws(" ", "title", "clean_description")
-    return (
-        served.select("posting_id", *carry, F.posexplode(words(text)).alias("pos", "word"))
-        .transform(_without_stop_words, stop_words)
-        .groupBy("word", "posting_id", *carry)
-        .agg(F.expr("int(count(*)) AS occurrences"), F.expr("min(pos) + 1 AS first_position"))
+def posting_words(served: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each posting's ``words``, of title and description, beside its id and the carried columns."""
+    return served.select("posting_id", *carry, words(F.concat_ws(" ", "title", "clean_description")).alias("words"))
+
+
+def _occurrences(postings: DataFrame) -> DataFrame:
+    """One row for each of ``words``, with its ``position`` from 1. A posting without words gives none."""
+    # A plain generator would have Catalyst split every text twice: once more to see whether it has words.
+    numbered = postings.selectExpr("* EXCEPT (words)", "posexplode_outer(words) AS (position, word)")
+    return numbered.where("word IS NOT NULL").withColumn("position", F.col("position") + 1)
+
+
+def entries_by(occurrences: DataFrame, term: str) -> DataFrame:
+    """Per posting and value of ``term``, "word" or "stem": how often it stands in the text, and where first."""
+    return occurrences.groupBy(term, "posting_id").agg(
+        F.expr("int(count(*)) AS occurrences"), F.expr("min(position) AS first_position")
     )
 
 
+def word_index(served: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The entries of all words but the Portuguese stop words."""
+    return entries_by(_without_stop_words(_occurrences(posting_words(served)), stop_words), "word")
+
+
 def look_up_word(index: DataFrame, word: str) -> DataFrame:
     """A word's entries. An index stored in word order answers this from a few row groups."""
     return index.where(F.col("word") == F.lower(F.lit(word)))
 
 
-def stem_index(entries: DataFrame) -> DataFrame:
-    """A word index merged by ``stem``, with the ``forms`` that it has. Only the vocabulary is stemmed."""
-    stems = with_costly_column(entries.select("word").distinct(), "stem", portuguese_stem("word"))
-    return (
-        join_on(entries, stems, ["word"])
-        .groupBy("stem", *entries.drop("word", "occurrences", "first_position").columns)
-        .agg(
-            F.expr("int(sum(occurrences)) AS occurrences"),
-            F.expr("min(first_position) AS first_position"),
-            F.expr("sort_array(collect_list(word)) AS forms"),
-        )
-    )
+def stemmed_vocabulary(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of ``posting_words`` that is no stop word, with its ``stem``."""
+    vocabulary = _without_stop_words(_occurrences(postings).select("word").distinct(), stop_words)
+    return with_costly_column(vocabulary, "stem", portuguese_stem("word"))
+
+
+def stem_index(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A positional index: one row for each place at which a posting has a word of the vocabulary.
+
+    Nothing is counted until a search has picked its few stems, which spares two shuffles of all words.
+    """
+    return join_on(_occurrences(postings), vocabulary, ["word"])
 
 
 def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: DataFrame) -> DataFrame:
@@ -66,14 +79,12 @@ def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: DataFrame)
     stems = [row.stem for row in wanted.select("stem").distinct().take(_STEMS_IN_FILTER + 1)]
     if len(stems) <= _STEMS_IN_FILTER:
         index = index.where(F.col("stem").isin(stems))
+    occurrences = F.expr("transform(array_distinct(hits), stem -> size(hits) - size(array_remove(hits, stem)))")
+    score = F.aggregate(occurrences, F.lit(0.0), lambda total, count: total + 1 + F.ln(count))
     return (
         join_on(index, wanted, ["stem"])
         .groupBy("search_id", "stems_wanted", "posting_id")
-        .agg(
-            F.expr("count(*) AS stems_found"),
-            F.expr("sort_array(flatten(collect_list(forms))) AS matched_words"),
-            F.expr("round(sum(1 + ln(occurrences)), 9) AS score"),
-        )
-        .where("stems_found = stems_wanted")
-        .select("search_id", "posting_id", "matched_words", "score")
+        .agg(F.expr("sort_array(collect_list(stem)) AS hits"), F.expr("sort_array(collect_set(word)) AS matched_words"))
+        .where("size(array_distinct(hits)) = stems_wanted")
+        .select("search_id", "posting_id", "matched_words", F.round(score, 9).alias("score"))
     )

@@ -38,7 +38,7 @@ class Lake:
         self.serving = TableTarget(table("serving", SERVING_PARTITION))
         self.set_aside = table("set_aside")
         self.search_index = table("search_index", sort_by=["word", "posting_id"])
-        self.stem_index = table("stem_index", SERVING_PARTITION, sort_by=["stem", "posting_id"])
+        self.stem_index = table("stem_positions", SERVING_PARTITION, sort_by=["stem", "posting_id"])
 
         # Kept by the learning jobs.
         self.area_model = table("area_model")

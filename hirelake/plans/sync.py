@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from hirelake.operators.relational import conform
-from hirelake.operators.search import stem_index, word_index
+from hirelake.operators.search import posting_words, stem_index, stemmed_vocabulary, word_index
 from hirelake.operators.serving import meets_constraints, serving_rows
 from hirelake.plans.lake import Lake
 from hirelake.schemas import SERVED_POSTINGS
@@ -39,7 +39,8 @@ def refresh_stem_index(lake: Lake, inputs: Inputs) -> None:
 
         def index(served: DataFrame) -> DataFrame:
             served = conform(served, {**SERVED_POSTINGS, SERVING_PARTITION: "date"})
-            return stem_index(scratch.keep(word_index(served, inputs.read_optional("stop_words"), [SERVING_PARTITION])))
+            postings = scratch.keep(posting_words(served, [SERVING_PARTITION]))
+            return stem_index(postings, scratch.keep(stemmed_vocabulary(postings, inputs.read_optional("stop_words"))))
 
         refresh(lake.stem_index, lake.serving.table, index)
 

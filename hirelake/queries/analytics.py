@@ -83,7 +83,7 @@ def search_index_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = new_lake(spark, serving=read(spark, sf_dir, "served_postings"), posting_dimension=dimension)
     refresh_stem_index(lake, Inputs(spark, sf_dir))
     sync_lake(lake, Inputs(spark, sf_dir), lake.serving)
-    return lake.stem_index.read().select("stem", "posting_id", "occurrences", "first_position")
+    return search.entries_by(lake.stem_index.read(), "stem")
 
 
 def _whole_lake(spark: SparkSession, sf_dir: str) -> Lake:

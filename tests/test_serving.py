@@ -1,3 +1,4 @@
+import math
 import sqlite3
 from contextlib import closing
 from datetime import date, datetime
@@ -105,6 +106,7 @@ def test_index_and_search(spark, tmp_path):
     assert "In(stem" in plan_of(hits)
     expected = [(0, "1", ["organizar"]), (0, "2", ["organizam"]), (1, "1", ["dados", "engenheira"])]
     assert_rows(hits, "search_id posting_id matched_words", expected)
+    assert_rows(hits, "search_id score", [(0, 1.0), (0, 1.0), (1, round(2 + math.log(3), 9))])
 
 
 def test_the_index_follows_every_sync_even_after_a_stop(spark, lake, tmp_path, monkeypatch):
@@ -118,4 +120,5 @@ def test_the_index_follows_every_sync_even_after_a_stop(spark, lake, tmp_path, m
         sync_lake(lake, inputs, lake.serving)
     sync_lake(lake, inputs, lake.serving)
     expected = [("vend", "stays", 1, 1), ("dad", "edited", 2, 2)]
-    assert_rows(lake.stem_index.read(), "stem posting_id occurrences first_position", expected)
+    entries = search.entries_by(lake.stem_index.read(), "stem")
+    assert_rows(entries, "stem posting_id occurrences first_position", expected)
