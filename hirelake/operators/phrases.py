@@ -19,17 +19,22 @@ PHRASES_PER_POSTING = 5
 _WORD_OR_SIGNS = f"({WORD_CHAR}++)|[^{WORD_CHAR}{WHITE_SPACE}]++"
 
 
-def _phrase_words(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The words that are no stop words, with their ``pos`` and the ``phrase_no`` of their unbroken run.
+def _phrases(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each unbroken run of words that are no stop words, as ``phrase`` with its ``phrase_no``.
 
-    Every posting also has one null word at the start, so that it stays even without phrases.
+    A null word behind each text keeps a posting without phrases, and every posting's first phrase is empty.
     """
     tokens = F.regexp_extract_all(F.lower("clean_description"), F.lit(_WORD_OR_SIGNS), 1)
-    numbered = F.posexplode(F.array_prepend(F.coalesce(tokens, F.array()), F.lit(None))).alias("pos", "word")
-    words = postings.hint("repartition", "posting_id").select(*key, numbered).where("word IS DISTINCT FROM ''")
-    left_out_before = F.col("pos") - F.row_number().over(Window.partitionBy("posting_id").orderBy("pos"))
-    kept = words.join(stop_words.selectExpr("lower(word) AS word").distinct(), "word", "left_anti")
-    return kept.withColumn("phrase_no", left_out_before)
+    numbered = F.posexplode_outer(F.array_append(tokens, F.lit(None))).alias("pos", "word")
+    words = postings.hint("repartition", "posting_id").select(*key, numbered)
+    spaced = r"transform(words, (own, i) -> IF(own.pos = get(words, i - 1).pos + 1, ' ', '\n') || own.word)"
+    return (
+        words.where("word IS DISTINCT FROM ''")
+        .join(stop_words.selectExpr("lower(word) AS word").distinct(), "word", "left_anti")
+        .groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(pos, word))) AS words"))
+        .selectExpr(*key, rf"posexplode_outer(split(array_join({spaced}, ''), '\n')) AS (phrase_no, phrase)")
+    )
 
 
 def key_phrases(
@@ -42,10 +47,9 @@ def key_phrases(
     """
     key = ["posting_id", *carry]
     words = (
-        _phrase_words(postings, stop_words, key)
-        .groupBy(*key, "phrase_no")
-        .agg(F.expr("array_compact(sort_array(collect_list(struct(pos, word))).word) AS words"))
-        .selectExpr("*", "size(words) AS length", "nullif(array_join(words, ' '), '') AS phrase")
+        _phrases(postings, stop_words, key)
+        .selectExpr(*key, "phrase_no", "split(phrase, ' ') AS words", "nullif(phrase, '') AS phrase")
+        .withColumn("length", F.size("words"))
         # Only the first word carries the phrase, which can be as long as the whole text.
         .selectExpr(*key, "phrase_no", "length", "inline_outer(arrays_zip(words, array(phrase))) AS (word, phrase)")
     )
