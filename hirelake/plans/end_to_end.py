@@ -18,6 +18,7 @@ from hirelake.plans.lake import Lake
 from hirelake.plans.sync import sync_lake
 from hirelake.schemas import RAW_POSTINGS
 from hirelake.sources.inputs import Inputs
+from hirelake.sources.scratch import freeing_intermediates
 from hirelake.sources.targets import ServingTarget
 
 log = logging.getLogger(__name__)
@@ -88,7 +89,8 @@ def run_end_to_end(
         if work is None or report.exit_code:
             outcome = StageOutcome(stage, "aborted" if work else "skipped")
         else:
-            outcome = _attempt(stage, work)
+            with freeing_intermediates(lake.spark):
+                outcome = _attempt(stage, work)
         log.info("stage %s %s after %.1f s", stage, outcome.status, outcome.seconds)
         report.stages.append(outcome)
     return report

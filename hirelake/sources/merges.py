@@ -78,14 +78,15 @@ def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> Non
     table.replace(affected, rows, carried=remaining)
 
 
-def add_counts(table: Table, changes: DataFrame, count: str, marks: Marks) -> None:
-    """Add ``changes`` to the counts kept per value of all other columns, once per mark."""
+def add_counts(table: Table, changes: DataFrame, count: str, marks: Marks, thereof: Sequence[str] = ()) -> None:
+    """Add ``changes`` to the count, and its parts ``thereof``, kept per value of all other columns, once per mark."""
     if table.has_applied(marks):
         return
-    key = [name for name in changes.columns if name != count]
+    counts = (count, *thereof)
+    key = [name for name in changes.columns if name not in counts]
     affected = table.partitions_of(changes)
     stored = table.read_or_empty(dict(changes.dtypes), affected)
-    totals = stored.unionByName(changes).groupBy(*key).agg(F.sum(count).alias(count))
+    totals = stored.unionByName(changes).groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
     table.replace(affected, totals.where(f"{count} <> 0"), marks)
 
 

@@ -7,12 +7,15 @@ their true size, so that it broadcasts them only when they are small.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.sources.files import Location
 
+_intermediates: ContextVar["ScratchFolder | None"] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -56,6 +59,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[ScratchFolder]:
         folder.discard()
 
 
+@contextmanager
+def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Free all that a step materializes once the step is over. It must store its result elsewhere."""
+    with scratch_folder(spark) as folder:
+        outer = _intermediates.set(folder)
+        try:
+            yield
+        finally:
+            _intermediates.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them until the application ends."""
-    return ScratchFolder(rows.sparkSession).keep(rows)
+    """Compute the rows once, and keep them to the end of ``freeing_intermediates`` or else of the application."""
+    return (_intermediates.get() or ScratchFolder(rows.sparkSession)).keep(rows)

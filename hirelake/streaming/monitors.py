@@ -13,7 +13,7 @@ from hirelake.operators.terms import Dictionary
 from hirelake.plans.lake import Lake
 from hirelake.sources.inputs import Inputs
 from hirelake.sources.merges import add_counts, merge_rows, refresh, upsert
-from hirelake.sources.scratch import scratch_folder
+from hirelake.sources.scratch import materialize
 from hirelake.sources.table import Marks
 from hirelake.streaming.runner import RUN_INTERVAL_SECONDS, for_each_batch
 
@@ -54,13 +54,18 @@ def keep_high_water_marks(raw: DataFrame, lake: Lake, interval: int | None = Non
 
 
 def keep_ingest_volume(raw: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
-    """Upsert the windows that each batch changes."""
+    """Add each batch's counts to the stored windows of its months.
 
-    def apply(changed: DataFrame, _: Marks) -> None:
-        monthly = changed.withColumn("window_month", F.trunc(F.col("window_start").cast("date"), "month"))
-        upsert(lake.ingest_volume, monthly, ["window_start", "load_mode", "window_month"])
+    No window ever closes, so Spark's own state would hold them all for ever. The table is the only state.
+    """
+    month = F.trunc(F.col("window_start").cast("date"), "month")
 
-    return for_each_batch(ingest_volume(raw), apply, lake.stream_checkpoint("ingest_volume"), interval, "update")
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        changes = materialize(ingest_volume(batch).withColumn("window_month", month))
+        add_counts(lake.ingest_volume, changes, "loaded_rows", marks, thereof=("without_id", "without_text"))
+
+    raw = raw.select("ingested_at", "load_mode", "posting_id", "title", "description")
+    return for_each_batch(raw, apply, lake.stream_checkpoint("ingest_volume"), interval)
 
 
 def keep_market_trends(clean: DataFrame, lake: Lake, interval: int | None = None) -> StreamingQuery:
@@ -84,14 +89,13 @@ def keep_skills_monitor(raw: DataFrame, inputs: Inputs, lake: Lake, interval: in
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         latest = latest_per_key(batch, POSTING_OF_BOARD, ["ingested_at"])
-        with scratch_folder(lake.spark) as scratch:
-            arrived = scratch.keep(tag(latest, dictionary).select(*_TAGS))
-            stored = lake.latest_tags.read_or_empty(dict(arrived.dtypes))
-            before = join_on(stored, arrived, POSTING_OF_BOARD, "left_semi")
-            after = merge_rows(before, arrived, POSTING_OF_BOARD, ["ingested_at"])
-            # The counts go first: their changes can be told only while the old tags are still stored.
-            changes = mentions(after, 1).union(mentions(before, -1))
-            add_counts(lake.live_skills_monitor, changes, "total_postings", marks)
-            upsert(lake.latest_tags, arrived, POSTING_OF_BOARD, ["ingested_at"])
+        arrived = materialize(tag(latest, dictionary).select(*_TAGS))
+        stored = lake.latest_tags.read_or_empty(dict(arrived.dtypes))
+        before = join_on(stored, arrived, POSTING_OF_BOARD, "left_semi")
+        after = merge_rows(before, arrived, POSTING_OF_BOARD, ["ingested_at"])
+        # The counts go first: their changes can be told only while the old tags are still stored.
+        changes = mentions(after, 1).union(mentions(before, -1))
+        add_counts(lake.live_skills_monitor, changes, "total_postings", marks)
+        upsert(lake.latest_tags, arrived, POSTING_OF_BOARD, ["ingested_at"])
 
     return for_each_batch(raw, apply, lake.stream_checkpoint("skills_monitor"), interval)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelake.schemas import INPUT_TABLES, Columns, ddl
 from hirelake.sources.inputs import Inputs
-from hirelake.sources.scratch import ScratchFolder
+from hirelake.sources.scratch import ScratchFolder, freeing_intermediates
 from hirelake.sources.table import Marks
 
 RUN_INTERVAL_SECONDS = 1800
@@ -61,11 +61,13 @@ def for_each_batch(
 
     Spark repeats the last batch after a stop. A write that must not happen twice stores the marks
     with its rows, and is skipped if the table has applied them. Columns are not pruned across the
-    batch, so ``stream`` should hold only those that ``apply`` needs.
+    batch, so ``stream`` should hold only those that ``apply`` needs. What it materializes is freed
+    after each batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, {stream_id: batch_id})
+        with freeing_intermediates(batch.sparkSession):
+            apply(batch, {stream_id: batch_id})
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)

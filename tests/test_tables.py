@@ -7,7 +7,7 @@ from hirelake.sources import merges
 from hirelake.sources.extracts import unite_extracts
 from hirelake.sources.files import Location
 from hirelake.sources.health import health_report
-from hirelake.sources.scratch import scratch_folder, shared_folder
+from hirelake.sources.scratch import freeing_intermediates, materialize, scratch_folder, shared_folder
 from hirelake.sources.table import MissingTableError, Table
 from tests.support import assert_rows, at, frame, plan_of, planned_writes, settings, shuffles, tuples, values
 
@@ -160,3 +160,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
         assert scratch.path.startswith(shared_folder(spark))
         assert scratch.keep(spark.range(3)).count() == 3
     assert not scratch.exists() and Location(spark, shared_folder(spark)).exists()
+
+
+def test_a_step_frees_its_own_intermediates_even_if_it_fails(spark):
+    before = materialize(spark.range(1))
+    with freeing_intermediates(spark):
+        outer = materialize(spark.range(2))
+        with pytest.raises(SparkRuntimeException), freeing_intermediates(spark):
+            inner = materialize(spark.range(3))
+            materialize(inner.where("raise_error('stopped') IS NULL"))
+        assert outer.count() == 2
+    assert not any(Location(spark, file).exists() for file in outer.inputFiles() + inner.inputFiles())
+    assert before.count() == materialize(before).count() == 1
