@@ -9,7 +9,8 @@ and empty tables get the results that the operators state, and extra columns pas
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.llm import decontamination, mixing, queries, sharding, simhash
-from hirelake.llm.frames import settle
+from hirelake.llm.frames import frugally
+from hirelake.sources.scratch import ScratchFolder, freeing_intermediates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of the folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents`` of the folder.
+
+    Once a stage's result is stored, its intermediates and the result before it are freed. So the
+    shared folder never holds the results of more than two stages.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        result = ScratchFolder(spark)
+        with freeing_intermediates(spark), frugally(spark):
+            docs = result.keep(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        previous = result
     return docs
