@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.patterns import any_of
+
 # Common given names, one list for each script and gender.
 GIVEN_NAMES = {
     "latin female": "alice amanda ana anna beatriz camille carmen claire elena elizabeth emily emma fernanda greta "
@@ -57,7 +59,7 @@ _CODES = {
 }
 _ADDRESS = (
     rf"{_HOUSE},? (?:(?:{_NAME_WORD} ){{1,3}}(?:{_BEHIND.title()})|{_STREET_FIRST})"
-    rf"|(?=\p{{Lu}})(?:{_STREET_FIRST},?|\p{{L}}{{3,30}}(?:{_JOINED})) {_HOUSE}(?![ .-]\d)"
+    rf"|(?=\p{{Lu}})(?:{_STREET_FIRST},?|\p{{L}}{{6,36}}+(?= \d)(?<={_JOINED})) {_HOUSE}(?![ .-]\d)"
 )
 _SECRET = rf"(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pos]_[A-Za-z0-9]{{36}}|{_LABEL}(?=[A-Za-z_+/-]{{0,200}}+\d)[\w+/-]{{8,}}+"
 _NAME = rf"(?:{_TITLE}|(?:{_GIVEN}) ){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
@@ -77,11 +79,14 @@ SYMBOLS = {
 # The words of a lower-cased address that identify no place.
 STREET_WORDS = f"(?:{_START}(?:{_BEHIND}|{_BEFORE}|{_PARTICLE})|{_JOINED}){_END}"
 
-# Any mention. The look-aheads only spare most words the alternatives that cannot start there.
+# A lower-case word before a space starts no mention, unless it opens an introduction or is a secret's label.
+_OPENERS = any_of(phrase.split()[0] for phrase in [*_INTRODUCTIONS.split("|"), *_SECRET_LABELS.split()])
+_NO_PLAIN_WORD = rf"(?:(?!\p{{Ll}}++ )|(?={_OPENERS} ))"
+# Any mention. The look-arounds only spare most places the alternatives that cannot start there.
 MENTION = (
-    rf"{_START}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"
+    rf"(?<![a-z]){_START}{_NO_PLAIN_WORD}(?:{_EMAIL}|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"
     rf"|(?=[A-Z]{{2}}\d|{_HEX}{{2,4}}+[:-])(?:{'|'.join(_CODES.values())})"
-    rf"|{_SECRET}|{_ADDRESS}|(?=\p{{Lu}}|{_INTRODUCTION}){_NAME}){_END}"
+    rf"|{_SECRET}|(?=[\d\p{{Lu}}])(?:{_ADDRESS})|(?=\p{{Lu}}|{_OPENERS} ){_NAME}){_END}"
 )
 # The start of a mention that identifies nobody and stays: a title, a label, a key's prefix, a country code.
 _LEADS = {
