@@ -2,10 +2,12 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.jobs import side_by_side
 from hirelake.operators import analytics, dashboard
 from hirelake.operators.filters import match_saved_filters
 from hirelake.operators.relational import union_all
@@ -31,12 +33,13 @@ def build_analytic_tables(lake: Lake, run_date: date, tables: Collection[str] =
     if unknown := set(tables) - set(ANALYTIC_TABLES):
         raise ValueError(f"there is no analytic table named {', '.join(sorted(unknown))}")
     clean = lake.clean.read()
-    if "posting_dimension" in tables:
-        lake.posting_dimension.overwrite(analytics.posting_dimension(clean))
-    if "skills_monitor" in tables:
-        lake.skills_monitor.overwrite(analytics.skills_monitor(clean, run_date))
-    if "market_trends" in tables:
-        lake.market_trends.overwrite(analytics.market_trends(clean))
+    derivations = {
+        "posting_dimension": analytics.posting_dimension,
+        "skills_monitor": lambda rows: analytics.skills_monitor(rows, run_date),
+        "market_trends": analytics.market_trends,
+    }
+    chosen = {name: derive(clean) for name, derive in derivations.items() if name in tables}
+    side_by_side(lake.spark, *(partial(lake.tables[name].overwrite, rows) for name, rows in chosen.items()))
 
 
 def analytic_partitions(lake: Lake) -> DataFrame:

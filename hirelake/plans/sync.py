@@ -1,9 +1,11 @@
 """The posting dimension into the serving table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hirelake.jobs import side_by_side
 from hirelake.operators.relational import conform
 from hirelake.operators.search import posting_words, stem_index, stemmed_vocabulary, word_index
 from hirelake.operators.serving import meets_constraints, serving_rows
@@ -26,9 +28,9 @@ def sync_serving(dimension: DataFrame, target: ServingTarget, set_aside: Table)
     """
     with scratch_folder(dimension.sparkSession) as scratch:
         rows = scratch.keep(serving_rows(dimension))
-        set_aside.overwrite(rows.where(~meets_constraints()))
-        target.upsert(rows.where(meets_constraints()))
-    refused = set_aside.read().count()
+        fit, unfit = rows.where(meets_constraints()), rows.where(~meets_constraints())
+        writes = partial(set_aside.overwrite, unfit), partial(target.upsert, fit)
+        refused, *_ = side_by_side(rows.sparkSession, unfit.count, *writes)
     log.info("postings set aside in %s: %d", set_aside.path, refused)
     return refused
 

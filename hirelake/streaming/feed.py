@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import wall_clock
+from hirelake.jobs import side_by_side
 from hirelake.operators import feeds
 from hirelake.operators.cleaning import standard_processor
 from hirelake.operators.relational import join_on, latest_per_key
@@ -59,17 +60,22 @@ def feed_to_dimension(
     """Pass landed responses through the raw and clean layers into the posting dimension."""
     dictionary = Dictionary.from_table(inputs.read("term_lists"))
 
+    def store_raw(records: DataFrame, marks: Marks) -> None:
+        if not lake.raw.has_applied(marks):
+            lake.raw.append(records, marks)
+
+    def store_clean(records: DataFrame) -> None:
+        cleaned = (
+            standard_processor(latest_per_key(records, ["posting_id"], _ARRIVAL_ORDER), dictionary)
+            .withColumn("processed_at", wall_clock(clock()))
+            .select(*CLEAN_POSTINGS, "page_id", "record_pos")
+        )
+        upsert(lake.clean, cleaned, ["posting_id"], _ARRIVAL_ORDER)
+
     def apply(batch: DataFrame, marks: Marks) -> None:
         with scratch_folder(lake.spark) as scratch:
             records = scratch.keep(validated_records(batch, inputs.read("feed_loads")))
-            if not lake.raw.has_applied(marks):
-                lake.raw.append(records, marks)
-            cleaned = (
-                standard_processor(latest_per_key(records, ["posting_id"], _ARRIVAL_ORDER), dictionary)
-                .withColumn("processed_at", wall_clock(clock()))
-                .select(*CLEAN_POSTINGS, "page_id", "record_pos")
-            )
-            upsert(lake.clean, cleaned, ["posting_id"], _ARRIVAL_ORDER)
+            side_by_side(lake.spark, partial(store_raw, records, marks), partial(store_clean, records))
         refresh(lake.posting_dimension, lake.clean, lambda rows: rows.select(*DIMENSION))
 
     return for_each_batch(feeds.parse_responses(pages), apply, lake.stream_checkpoint("feed_to_dimension"), interval)
