@@ -5,8 +5,7 @@ import pytest
 import corpus_pipeline
 from hirelake.llm.frames import settle
 from hirelake.llm.queries import read_table
-from hirelake.sources.files import Location
-from hirelake.sources.scratch import shared_folder
+from hirelake.sources import scratch
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, prose, records, with_clashing_columns
 from tests.support import frame, values
 
@@ -51,11 +50,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
 
 
-def test_a_whole_run_gives_balanced_shards_and_keeps_nothing_else(spark, small_tables):
-    shared = Location(spark, shared_folder(spark))
-    before = set(shared.find("*/*"))
+def test_a_whole_run_gives_balanced_shards_and_keeps_nothing_else(spark, small_tables, tmp_path, monkeypatch):
+    # Other applications may write to the configured folder meanwhile.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     rows, sizes = records(corpus_pipeline.run(spark, small_tables)), Counter()
-    assert len(set(shared.find("*/*")) - before) == 1
+    assert len(list(tmp_path.glob("*/*"))) == 1
     for row in rows:
         sizes[row["shard"]] += row["size"]
     longest = max(row["size"] for row in rows)
