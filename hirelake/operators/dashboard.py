@@ -1,7 +1,8 @@
 """The dashboard's figures.
 
 They take postings with a ``filter_id`` and answer for all filters at once. Rows are counted on the
-map side first, so a filter that passes everything is no hot key.
+map side first, so a filter that passes everything is no hot key. The breakdowns by seniority, work
+mode, day and area also take rows that stand for several postings, from ``tally_saved_filters``.
 """
 
 from datetime import date
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import seniority_label, work_mode_group
 from hirelake.functions.lists import labelled_entries
+from hirelake.operators.filters import TALLY
 from hirelake.operators.relational import conform, top_per_group, union_all
 from hirelake.schemas import CLEAN_POSTINGS
 
 
 def _count_by(filtered: DataFrame, column: str, count: str = "postings") -> DataFrame:
-    return filtered.groupBy("filter_id", column).agg(F.count("*").alias(count))
+    postings = F.sum(TALLY) if TALLY in filtered.columns else F.count("*")
+    return filtered.groupBy("filter_id", column).agg(postings.alias(count))
 
 
 def _most_frequent(filtered: DataFrame, column: str, k: int, rank: str, count: str = "postings") -> DataFrame:
@@ -131,14 +134,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def panels(dimension: DataFrame, filtered: DataFrame) -> DataFrame:
+def panels(dimension: DataFrame, filtered: DataFrame, tallied: DataFrame) -> DataFrame:
     """All breakdowns in one table. The column profile covers the whole dimension, and so has no filter."""
     breakdowns = {
-        "seniority_distribution": (seniority_distribution(filtered), "seniority", "postings"),
-        "work_mode_distribution": (work_mode_distribution(filtered), "work_mode", "postings"),
-        "top_areas": (top_areas(filtered), "main_area", "postings", "area_rank"),
+        "seniority_distribution": (seniority_distribution(tallied), "seniority", "postings"),
+        "work_mode_distribution": (work_mode_distribution(tallied), "work_mode", "postings"),
+        "top_areas": (top_areas(tallied), "main_area", "postings", "area_rank"),
         "top_tech_skills": (top_tech_skills(filtered), "skill", "mentions", "skill_rank"),
-        "daily_postings": (daily_postings(filtered), "published_on", "postings"),
+        "daily_postings": (daily_postings(tallied), "published_on", "postings"),
         "company_ranking": (top_companies(filtered), "company", "postings", "company_rank"),
         "column_profile": (column_profile(dimension), "column_name", "null_rows"),
     }

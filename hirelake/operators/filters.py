@@ -16,6 +16,9 @@ from hirelake.functions.labels import SENIORITY_OF_LABEL, look_up
 
 ALL_AREAS = "Todas"
 DEFAULT_VIEW_DAYS = 30
+# The column that tells how many postings a row stands for.
+TALLY = "tally"
+_SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,23 @@ def match_saved_filters(postings: DataFrame, saved_filters: DataFrame) -> DataFr
     keyed = postings.withColumn("_posting_area", F.expr("explode(array(nullif(main_area, ''), ''))"))
     clauses = [clause for column, clause in _SAVED_CLAUSES.items() if column in columns]
     salts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("posting_id" if "posting_id" in columns else columns[0]), F.lit(salts))
+    salted_by = ["posting_id"] if "posting_id" in columns else [columns[0], *sorted(_SAVED_CLAUSES.keys() & columns)]
+    salt = F.pmod(F.xxhash64(*salted_by), F.lit(salts))
     settings = settings.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     passes = F.expr(" AND ".join(["_posting_area = _area", *clauses])) & (salt == F.col("_salt"))
     return keyed.join(settings, passes).select("filter_id", *columns)
+
+
+def tally_saved_filters(postings: DataFrame, saved_filters: DataFrame) -> DataFrame:
+    """Like ``match_saved_filters``, for counting by area, seniority, work mode or day of publication.
+
+    Postings that no filter can tell apart meet the filters as one row with their ``tally``. Times are
+    cut to the UTC day and all companies that no filter names count as one, so the join doesn't grow
+    with the postings.
+    """
+    named = saved_filters.select(F.explode("companies").alias("_named")).distinct()
+    day = F.timestamp_seconds(F.unix_date(utc_date("published_at")).cast("bigint") * _SECONDS_PER_DAY)
+    alike = postings.join(named, F.expr("company = _named"), "left").groupBy(
+        "main_area", "seniority", "work_mode", day.alias("published_at"), F.col("_named").alias("company")
+    )
+    return match_saved_filters(alike.agg(F.count("*").alias(TALLY)), saved_filters).drop("company")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs import side_by_side
 from hirelake.operators import analytics, dashboard
-from hirelake.operators.filters import match_saved_filters
+from hirelake.operators.filters import match_saved_filters, tally_saved_filters
 from hirelake.operators.relational import union_all
 from hirelake.plans.lake import Lake
 from hirelake.schemas import DIMENSION
@@ -57,4 +57,5 @@ def analytic_partitions(lake: Lake) -> DataFrame:
 def dashboard_panels(lake: Lake, saved_filters: DataFrame) -> DataFrame:
     """The dashboard's breakdowns for every filter, from the dimension as it is stored; none without one."""
     dimension = lake.posting_dimension.read_or_empty(DIMENSION)
-    return dashboard.panels(dimension, match_saved_filters(dimension, saved_filters))
+    filtered, tallied = match_saved_filters(dimension, saved_filters), tally_saved_filters(dimension, saved_filters)
+    return dashboard.panels(dimension, filtered, tallied)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import analytics, dashboard, explorer, phrases
-from hirelake.operators.filters import PostingFilter, match_saved_filters
+from hirelake.operators.filters import PostingFilter, match_saved_filters, tally_saved_filters
 from hirelake.operators.relational import lead_with
 from hirelake.plans.analytic import build_analytic_tables, dashboard_panels
 from hirelake.plans.clean import clean_day
@@ -38,6 +38,10 @@ def _filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     return match_saved_filters(postings(spark, sf_dir), read(spark, sf_dir, "saved_filters"))
 
 
+def _tallied(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return tally_saved_filters(postings(spark, sf_dir), read(spark, sf_dir, "saved_filters"))
+
+
 def filter_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postings that pass each saved filter."""
     return _filtered(spark, sf_dir).select("filter_id", "posting_id")
@@ -50,22 +54,22 @@ def dashboard_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def seniority_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each filter's postings by seniority."""
-    return dashboard.seniority_distribution(_filtered(spark, sf_dir))
+    return dashboard.seniority_distribution(_tallied(spark, sf_dir))
 
 
 def work_mode_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each filter's postings by work mode, with each mode's share."""
-    return dashboard.work_mode_distribution(_filtered(spark, sf_dir))
+    return dashboard.work_mode_distribution(_tallied(spark, sf_dir))
 
 
 def daily_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each filter's postings per day of publication."""
-    return dashboard.daily_postings(_filtered(spark, sf_dir))
+    return dashboard.daily_postings(_tallied(spark, sf_dir))
 
 
 def top_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each filter's ten areas with the most postings."""
-    return dashboard.top_areas(_filtered(spark, sf_dir))
+    return dashboard.top_areas(_tallied(spark, sf_dir))
 
 
 def top_tech_skills(spark: SparkSession, sf_dir: str) -> DataFrame:

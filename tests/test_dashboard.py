@@ -1,14 +1,15 @@
 import csv
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from hirelake.operators import dashboard, explorer
-from hirelake.operators.filters import PostingFilter, match_saved_filters
+from hirelake.operators.filters import PostingFilter, match_saved_filters, tally_saved_filters
 from hirelake.operators.relational import lead_with
 from hirelake.schemas import CLEAN_POSTINGS, DIMENSION, SAVED_FILTERS
 from hirelake.sources.csv_files import export_csv
-from tests.support import DAY, NOON, assert_rows, at, clean_row, frame, plan_of, settings, values
+from tests.support import DAY, NOON, assert_rows, at, clean_row, frame, plan_of, settings, tuples, values
 
 POSTINGS = [
     clean_row("a", main_area="dados", seniority=2, work_mode="remoto", company="X", published_at=datetime(2026, 1, 15)),
@@ -46,6 +47,20 @@ def test_saved_filters_and_the_panel_pass_the_same_postings(postings, saved):
         assert "".join(values(PostingFilter(**panel).apply(postings), "posting_id")) == passing
 
 
+@pytest.mark.parametrize("name", ["seniority_distribution", "work_mode_distribution", "daily_postings", "top_areas"])
+def test_tallied_postings_give_the_same_breakdown_as_single_ones(postings, saved, name):
+    breakdown, twice = getattr(dashboard, name), postings.union(postings)
+    expected = Counter(tuples(breakdown(match_saved_filters(twice, saved))))
+    assert expected and Counter(tuples(breakdown(tally_saved_filters(twice, saved)))) == expected
+
+
+def test_postings_that_no_filter_tells_apart_meet_the_filters_as_one_row(spark):
+    rows = [clean_row(str(number), company=f"c{number}", published_at=at(minutes=number)) for number in range(100)]
+    saved = frame(spark, SAVED_FILTERS, [{"filter_id": 1}, {"filter_id": 2, "companies": ["c7", "c7", None]}])
+    tallied = tally_saved_filters(frame(spark, CLEAN_POSTINGS, rows), saved)
+    assert_rows(tallied, "filter_id tally", [(1, 1), (1, 99), (2, 1)])
+
+
 def test_a_clause_is_skipped_if_its_column_is_absent(postings, saved):
     only_ids = postings.select("posting_id")
     assert match_saved_filters(only_ids, saved).count() == len(POSTINGS) * len(FILTERS)
