@@ -12,11 +12,25 @@ from hirelake.sources.scratch import materialize
 
 # Up to this many stems are handed to the scan as a filter. The join finds the hits either way.
 _STEMS_IN_FILTER = 1000
+# The most used words, up to this many and this long, are broadcast. All others find their stems by a shuffle.
+_COMMON_WORDS, _COMMON_WORD_LENGTH = 200_000, 64
+# The index entries of this much text take about 200 MB to sort.
+_SEGMENT_BYTES = 16 << 20
+
+
+def _portuguese(stop_words: DataFrame) -> DataFrame:
+    return stop_words.where("lang = 'pt'").selectExpr("lower(word) AS word")
 
 
 def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    portuguese = stop_words.where("lang = 'pt'").selectExpr("lower(word) AS word")
-    return join_on(rows, portuguese, ["word"], "left_anti")
+    return join_on(rows, _portuguese(stop_words), ["word"], "left_anti")
+
+
+def in_segments(served: DataFrame, *order: str) -> DataFrame:
+    """The postings in ranges of ``order`` and id, so many that a task can sort the words of one in memory."""
+    text_bytes = served.agg(F.sum(F.octet_length(F.concat_ws(" ", "title", "clean_description")))).first()[0] or 0
+    segments = max(text_bytes // _SEGMENT_BYTES + 1, served.sparkSession.sparkContext.defaultParallelism)
+    return served.repartitionByRange(segments, *order, "posting_id")
 
 
 def posting_words(served: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -49,17 +63,26 @@ def look_up_word(index: DataFrame, word: str) -> DataFrame:
 
 
 def stemmed_vocabulary(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each distinct ``word`` of ``posting_words`` that is no stop word, with its ``stem``."""
-    vocabulary = _without_stop_words(_occurrences(postings).select("word").distinct(), stop_words)
-    return with_costly_column(vocabulary, "stem", portuguese_stem("word"))
+    """Each distinct ``word`` of ``posting_words`` with its ``uses`` and its ``stem``, which is null for a stop word."""
+    counted = _occurrences(postings).groupBy("word").agg(F.count("*").alias("uses"))
+    marked = counted.join(_portuguese(stop_words).distinct().withColumn("stop", F.lit(True)), "word", "left")
+    stemmed = with_costly_column(marked, "stem", portuguese_stem("word"))
+    return stemmed.selectExpr("word", "uses", "IF(stop, NULL, stem) AS stem")
 
 
 def stem_index(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A positional index: one row for each place at which a posting has a word of the vocabulary.
+    """A positional index: one row for each place at which a posting has a word with a stem in the vocabulary.
 
     Nothing is counted until a search has picked its few stems, which spares two shuffles of all words.
     """
-    return join_on(_occurrences(postings), vocabulary, ["word"])
+    short = vocabulary.where(F.length("word") <= _COMMON_WORD_LENGTH)
+    common = F.broadcast(short.orderBy(F.desc("uses"), "word").limit(_COMMON_WORDS))
+    rare = vocabulary.join(common, "word", "left_anti")
+    occurrences = _occurrences(postings)
+    entries = join_on(occurrences, common, ["word"])
+    if not rare.isEmpty():
+        entries = entries.unionByName(join_on(occurrences.join(common, "word", "left_anti"), rare, ["word"]))
+    return entries.where("stem IS NOT NULL").drop("uses")
 
 
 def stemmed_search(index: DataFrame, stop_words: DataFrame, searches: DataFrame) -> DataFrame:

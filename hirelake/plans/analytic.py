@@ -39,7 +39,9 @@ def build_analytic_tables(lake: Lake, run_date: date, tables: Collection[str] =
         "market_trends": analytics.market_trends,
     }
     chosen = {name: derive(clean) for name, derive in derivations.items() if name in tables}
-    side_by_side(lake.spark, *(partial(lake.tables[name].overwrite, rows) for name, rows in chosen.items()))
+    # Choosing the current versions has just spread the dimension's texts evenly.
+    writes = (partial(lake.tables[name].overwrite, chosen[name], direct=name == "posting_dimension") for name in chosen)
+    side_by_side(lake.spark, *writes)
 
 
 def analytic_partitions(lake: Lake) -> DataFrame:

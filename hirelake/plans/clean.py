@@ -129,7 +129,7 @@ def clean_day(
         rows, recipes, report = clean_days(lake, inputs, scratch, (day, day), run_time, processors, done)
         if not (trusted and recipes.isEmpty()):
             stored = clean.read_or_empty(CLEAN_POSTINGS, clean.partitions_of(rows)).where(F.col("load_date") == day)
-            clean.append(_not_stored(rows, stored, run_time))
+            clean.append(_not_stored(rows, stored, run_time), direct=True)
             memory.replace(set() if trusted else None, recipes, {clean.path: clean.version().number})
         return _store_report(lake, report)
 

@@ -76,7 +76,7 @@ def ingest(
         rows = feeds.stamp(feeds.pick_records(responses, lasting)).select(*RAW_POSTINGS, "load_id")
         fetches = feeds.stamp(responses).select("load_date", "load_id").distinct()
         written_before = join_on(fetches, pending, ["load_id"], "left_semi")
-        replace_matching(lake.raw, rows, reloads.select("source_name"), written_before)
+        replace_matching(lake.raw, rows, reloads.select("source_name"), written_before, direct=True)
         if lost_pages:
             done = summary.join(loads.complete_loads(modes, seen, dates, limits), "load_id")
         lake.checkpoints.record(done)

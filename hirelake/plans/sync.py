@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.jobs import side_by_side
 from hirelake.operators.relational import conform
-from hirelake.operators.search import posting_words, stem_index, stemmed_vocabulary, word_index
+from hirelake.operators.search import in_segments, posting_words, stem_index, stemmed_vocabulary, word_index
 from hirelake.operators.serving import meets_constraints, serving_rows
 from hirelake.plans.lake import Lake
 from hirelake.schemas import SERVED_POSTINGS
@@ -20,14 +20,15 @@ from hirelake.sources.targets import SERVING_PARTITION, ServingTarget
 log = logging.getLogger(__name__)
 
 
-def sync_serving(dimension: DataFrame, target: ServingTarget, set_aside: Table) -> int:
+def sync_serving(dimension: DataFrame, target: ServingTarget, set_aside: Table, *, is_stored: bool = False) -> int:
     """Upsert the postings into the target and return how many were set aside.
 
     Postings without id, title or description would break the target's constraints; they go to
-    ``set_aside`` instead. A sync that was stopped is completed by running it again.
+    ``set_aside`` instead. A sync that was stopped is completed by running it again. The dimension is read
+    several times, so it is staged first unless it ``is_stored``.
     """
     with scratch_folder(dimension.sparkSession) as scratch:
-        rows = scratch.keep(serving_rows(dimension))
+        rows = serving_rows(dimension) if is_stored else scratch.keep(serving_rows(dimension))
         fit, unfit = rows.where(meets_constraints()), rows.where(~meets_constraints())
         writes = partial(set_aside.overwrite, unfit), partial(target.upsert, fit)
         refused, *_ = side_by_side(rows.sparkSession, unfit.count, *writes)
@@ -36,20 +37,24 @@ def sync_serving(dimension: DataFrame, target: ServingTarget, set_aside: Table)
 
 
 def refresh_stem_index(lake: Lake, inputs: Inputs) -> None:
-    """Index anew the months of the serving table that changed since the last time; all, if there was none."""
+    """Index anew the months of the serving table that changed since the last time; all, if there was none.
+
+    Each file holds one segment's entries in stem order, so the texts are shuffled but not their words.
+    """
     with scratch_folder(lake.spark) as scratch:
 
         def index(served: DataFrame) -> DataFrame:
             served = conform(served, {**SERVED_POSTINGS, SERVING_PARTITION: "date"})
-            postings = scratch.keep(posting_words(served, [SERVING_PARTITION]))
-            return stem_index(postings, scratch.keep(stemmed_vocabulary(postings, inputs.read_optional("stop_words"))))
+            vocabulary = scratch.keep(stemmed_vocabulary(posting_words(served), inputs.read_optional("stop_words")))
+            return stem_index(posting_words(in_segments(served, SERVING_PARTITION), [SERVING_PARTITION]), vocabulary)
 
-        refresh(lake.stem_index, lake.serving.table, index)
+        refresh(lake.stem_index, lake.serving.table, index, direct=True)
 
 
 def sync_lake(lake: Lake, inputs: Inputs, target: ServingTarget) -> int:
     """Sync the lake's dimension, and then the search index if the target is the lake's own serving table."""
-    refused = sync_serving(lake.posting_dimension.read(), target, lake.set_aside)
+    dimension = lake.posting_dimension
+    refused = sync_serving(dimension.read(), target, lake.set_aside, is_stored=dimension.is_stored())
     if target is lake.serving:
         refresh_stem_index(lake, inputs)
     return refused

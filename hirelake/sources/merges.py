@@ -34,17 +34,23 @@ def _within_range_of(keys: DataFrame, name: str) -> Column:
 
 
 def upsert(
-    table: Table, updates: DataFrame, key: Sequence[str], version: Sequence[str] = (), then_by: Sequence[str] = ()
+    table: Table,
+    updates: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    then_by: Sequence[str] = (),
+    *,
+    direct: bool = False,
 ) -> None:
     """Insert or replace rows by key, as in ``merge_rows``. Rows of other keys stay exactly as they are.
 
     Keys and versions alone decide which updates win. Only partitions that hold a replaced row are
     rewritten, so a row whose partition values change leaves its old partition. If no update wins,
-    nothing is written.
+    nothing is written. With ``direct`` the updates are shuffled by key only, not again for the write.
     """
     newest = first_per_key(updates, key, [F.desc(name) for name in (*version, *then_by)] or [F.lit(0)])
     if table.initial is None and not table.is_stored():
-        table.overwrite(newest)
+        table.overwrite(newest, direct=direct)
         return
     columns = dict(updates.dtypes)
     with scratch_folder(table.spark) as scratch:
@@ -58,7 +64,8 @@ def upsert(
         if table.is_stored() and winners.isEmpty():
             return
         affected = table.partitions_of(join_on(stored, winners, key, "left_semi"))
-        table.replace(affected, winners, carried=join_on(table.read(affected), winners.select(*key), key, "left_anti"))
+        carried = join_on(table.read(affected), winners.select(*key), key, "left_anti")
+        table.replace(affected, winners, carried=carried, direct=direct)
 
 
 def changed_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,7 +74,7 @@ def changed_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
     return join_on(digested, known.select(*key, "digest"), [*key, "digest"], "left_anti").drop("digest")
 
 
-def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> None:
+def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame, direct: bool = False) -> None:
     """Remove the stored rows that agree with a row of an ``obsolete`` frame on its columns; add ``rows``."""
     stored_columns = set(table.read_or_empty(dict(rows.dtypes)).columns)
     obsolete = [keys for keys in obsolete if set(keys.columns) <= stored_columns]
@@ -75,7 +82,7 @@ def replace_matching(table: Table, rows: DataFrame, *obsolete: DataFrame) -> Non
     remaining = table.read_or_empty(dict(rows.dtypes), affected)
     for keys in obsolete:
         remaining = join_on(remaining, keys, keys.columns, "left_anti")
-    table.replace(affected, rows, carried=remaining)
+    table.replace(affected, rows, carried=remaining, direct=direct)
 
 
 def add_counts(table: Table, changes: DataFrame, count: str, marks: Marks, thereof: Sequence[str] = ()) -> None:
@@ -90,10 +97,10 @@ def add_counts(table: Table, changes: DataFrame, count: str, marks: Marks, there
     table.replace(affected, totals.where(f"{count} <> 0"), marks)
 
 
-def refresh(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+def refresh(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame], *, direct: bool = False) -> None:
     """Derive anew the partitions that changed in ``source``, which is partitioned the same way."""
     applied = derived.version().marks.get(source.path)
     newest = source.version().number
     if applied != newest:
         changed = source.partitions_changed_since(applied) if applied else None
-        derived.replace(changed, derive(source.read(changed)), {source.path: newest})
+        derived.replace(changed, derive(source.read(changed)), {source.path: newest}, direct=direct)

@@ -70,6 +70,9 @@ class Table:
 
     ``sort_by`` orders the stored rows. ``initial`` holds rows taken over from elsewhere: they are
     the table's content until its first write, which stores them along with the change.
+
+    A write shuffles its rows into as few files as it can. One that is ``direct`` spares that shuffle, for
+    rows that are evenly spread already: each task sorts its own and writes a file per partition among them.
     """
 
     spark: SparkSession
@@ -134,19 +137,19 @@ class Table:
         """The partitions that gained or lost files after the given version."""
         return set(map(_partition_of, set(self.version().folders) ^ set(self.version(number).folders)))
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None, *, direct: bool = False) -> None:
         """Replace all rows and the schema."""
         try:
             base = self.version()
         except DamagedTableError:
             base = Version(self._newest_number())
-        self._publish(base, self._arranged(rows), dict(rows.dtypes), [], marks)
+        self._publish(base, self._arranged(rows, direct), dict(rows.dtypes), [], marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, direct: bool = False) -> None:
         """Add rows, which may bring new columns, without touching stored files."""
         if self.initial is not None and not self.is_stored():
             rows = self.initial.unionByName(rows, allowMissingColumns=True)
-        self.replace(set(), rows, marks)
+        self.replace(set(), rows, marks, direct=direct)
 
     def replace(
         self,
@@ -154,6 +157,8 @@ class Table:
         rows: DataFrame,
         marks: Marks | None = None,
         carried: DataFrame | None = None,
+        *,
+        direct: bool = False,
     ) -> None:
         """Empty the given partitions (None means all) and add the rows, in one step.
 
@@ -164,9 +169,9 @@ class Table:
             return new if carried is None else carried.unionByName(new, allowMissingColumns=True)
 
         if partitions is None or not self.is_stored():
-            self.overwrite(with_carried(rows), marks)
+            self.overwrite(with_carried(rows), marks, direct=direct)
             return
-        base, rows = self.version(), with_carried(self._arranged(rows))
+        base, rows = self.version(), with_carried(self._arranged(rows, direct))
         columns = {**base.columns, **dict(rows.dtypes)}
         if retyped := [name for name, kind in base.columns.items() if columns[name] != kind]:
             raise ValueError(f"{self.path} stores {', '.join(retyped)} with another type")
@@ -186,12 +191,12 @@ class Table:
             Location(self.spark, f"{self.path}/data/{folder}").remove()
             self._own_folders.remove(folder)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Both layouts spread a hot partition over many tasks and give a small one a single file."""
+    def _arranged(self, rows: DataFrame, direct: bool) -> DataFrame:
+        """Both shuffles spread a hot partition over many tasks and give a small one a single file."""
         if not self.sort_by:
-            return rows.hint("rebalance", *map(F.col, self.partition_by))
+            return rows if direct else rows.hint("rebalance", *map(F.col, self.partition_by))
         order = [*self.partition_by, *self.sort_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return (rows if direct else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Store rows in a new folder and list its partition folders."""

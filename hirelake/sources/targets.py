@@ -43,7 +43,7 @@ class TableTarget:
             stored = conform(self.table.read(), dict(rows.dtypes)).withColumn("digest", row_digest(rows.columns))
             rows = merges.changed_rows(rows, stored, [SERVING_KEY])
         rows = rows.withColumn(SERVING_PARTITION, F.trunc(utc_date("published_at"), "month"))
-        merges.upsert(self.table, rows, [SERVING_KEY], version)
+        merges.upsert(self.table, rows, [SERVING_KEY], version, direct=True)
 
     def read(self) -> DataFrame:
         return conform(self.table.read_or_empty(SERVED_POSTINGS), SERVED_POSTINGS)

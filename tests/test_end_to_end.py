@@ -17,7 +17,10 @@ from tests.support import (
     land,
     load_row,
     page_row,
+    planned_writes,
     record,
+    settings,
+    shuffles,
     stopping_before_write,
     term_rows,
     tuples,
@@ -60,6 +63,16 @@ def test_a_stopped_run_is_completed_by_the_next_and_a_third_changes_nothing(lake
     assert_rows(lake.serving.read(), "posting_id seniority work_mode skills_tech", expected)
 
 
+def test_a_run_shuffles_no_single_words_and_no_texts_just_to_partition_them(spark, lake, inputs, monkeypatch):
+    with planned_writes(monkeypatch) as plans, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_end_to_end(lake, inputs, RUN_TIME, target=lake.serving).raise_on_failure()
+    for step in (step for plan in plans for step in shuffles(plan)):
+        columns, origin = set(step.schema().fieldNames()), step.shuffleOrigin().toString()
+        assert "position" not in columns
+        assert not (columns & {"description", "clean_description"} and origin == "REBALANCE_PARTITIONS_BY_COL")
+    assert_rows(lake.stem_index.read().where("posting_id = '1'"), "word", [("analista",), ("jr",), ("sql",)])
+
+
 def test_an_unconfigured_sync_fails_the_run_but_keeps_its_tables(lake, inputs, monkeypatch):
     monkeypatch.delenv(cli.DATABASE_URL_VARIABLE, raising=False)
     run = ["run", "--lake", lake.root, "--inputs", inputs.folder, "--run-time", str(RUN_TIME), "--target", "database"]

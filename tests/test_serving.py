@@ -11,7 +11,7 @@ from hirelake.plans.sync import build_search_index, refresh_stem_index, sync_lak
 from hirelake.schemas import DIMENSION, SEARCH_REQUESTS, SERVED_POSTINGS
 from hirelake.sources.table import Table
 from hirelake.sources.targets import DatabaseTarget
-from tests.support import Stopped, assert_rows, clean_row, frame, land, plan_of, stopping_before_write
+from tests.support import Stopped, assert_rows, clean_row, frame, land, plan_of, stopping_before_write, values
 
 OLD_FORM = "posting_id string, title string, clean_description string, company string"
 OLD_ROWS = [("stays", "Old", "", "X"), ("replaced", "Old", "", "X"), ("untitled", "Old", "", "X")]
@@ -122,3 +122,22 @@ def test_the_index_follows_every_sync_even_after_a_stop(spark, lake, tmp_path, m
     expected = [("vend", "stays", 1, 1), ("dad", "edited", 2, 2)]
     entries = search.entries_by(lake.stem_index.read(), "stem")
     assert_rows(entries, "stem posting_id occurrences first_position", expected)
+
+
+@pytest.mark.parametrize("common_words", [1, 3, 100])
+def test_words_that_are_not_broadcast_are_indexed_all_the_same(spark, lake, tmp_path, monkeypatch, common_words):
+    monkeypatch.setattr(search, "_COMMON_WORDS", common_words)
+    lake.serving.upsert(frame(spark, SERVED_POSTINGS, [("1", "Dados", f"de dados em filas de {'x' * 99} dados")]))
+    refresh_stem_index(lake, land(spark, tmp_path, stop_words=[("de", "pt"), ("DE", "pt"), ("em", "pt")]))
+    expected = [*(("dad", "dados", place) for place in (1, 3, 8)), ("fil", "filas", 5), ("x" * 99, "x" * 99, 7)]
+    assert_rows(lake.stem_index.read(), "stem word position", expected)
+
+
+def test_more_text_is_indexed_in_more_segments_each_in_stem_order(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "_SEGMENT_BYTES", 100)
+    segments = spark.sparkContext.defaultParallelism + 4
+    lake.serving.upsert(frame(spark, SERVED_POSTINGS, [(str(n), "sql", "go etl") for n in range(10 * segments)]))
+    refresh_stem_index(lake, land(spark, tmp_path))
+    files = [values(spark.read.parquet(file), "stem") for file in lake.stem_index.read().inputFiles()]
+    assert len(files) >= segments and sum(map(len, files)) == 30 * segments
+    assert all(stems == sorted(stems) and set(stems) == {"etl", "go", "sql"} for stems in files)
