@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import documents
 from hirelake.functions.dates import parse_instant
-from hirelake.operators.relational import with_costly_column
+from hirelake.operators.relational import possibly_among, with_costly_column
 from hirelake.schemas import FEED_KEYS, POSTING_FIELDS
 
 # Per declared type: what to extract a JSON value as, and the SQL that types it or gives null.
@@ -72,7 +72,7 @@ def dates_only(responses: DataFrame) -> DataFrame:
 def pick_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """The records that ``chosen`` names by ``page_id`` and ``record_pos``, with its other columns."""
     per_page = chosen.groupBy(*chosen.drop("record_pos").columns).agg(F.collect_list("record_pos").alias("positions"))
-    records = unnest_records(responses.join(per_page, "page_id"))
+    records = unnest_records(possibly_among(responses, chosen, "page_id").join(per_page, "page_id"))
     return records.where("array_contains(positions, record_pos)").drop("positions")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import Columns
 
+# Of 64 bits each. With two million keys, one in seventeen of the other rows gets through.
+_SIEVE_SLOTS = 1 << 19
+
 
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -42,6 +45,17 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """All rows whose value of ``name`` is in ``keys``, and some others: it thins out wide rows before a join.
+
+    Only a bitmap of the keys' hashes is broadcast, whose size is bounded however many they are.
+    """
+    slot = F.pmod(F.shiftright(F.xxhash64(name), 6), F.lit(_SIEVE_SLOTS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{name}`) & 63))")
+    bitmap = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (slot == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Types widen, and columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

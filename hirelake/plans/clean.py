@@ -50,7 +50,7 @@ def _process_apart(
 
     def succeeds(name: str, rows: DataFrame) -> bool:
         try:
-            staged.append(scratch.keep(cleaner.process(rows, name)))
+            staged.append(scratch.keep(cleaner.process(rows, name), compact=True))
         except Exception as error:
             log.error("processor %s raised %s: %.300s", name, type(error).__name__, error)
             return False
@@ -95,7 +95,9 @@ def clean_days(
     cleaner = cleaning.Cleaner(sources, dictionary, run_time, processors)
     candidates = cleaner.candidates(raw, batches)
     candidates = candidates.withColumn("recipe", F.xxhash64(row_digest(candidates.columns), F.lit(dictionary.digest())))
-    candidates = scratch.keep(candidates if done is None else join_on(candidates, done, list(_RECIPES), "left_anti"))
+    if done is not None:
+        candidates = join_on(candidates, done, list(_RECIPES), "left_anti")
+    candidates = scratch.keep(candidates, compact=True)
     staged, failed = _process_apart(cleaner, candidates, scratch)
     raised = F.col("source_name").isin(failed)
     batches = batches.withColumn("fails", F.col("fails") | raised)
@@ -104,13 +106,18 @@ def clean_days(
     return Cleaned(rows, candidates.where(~raised).select(*_RECIPES), report)
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows that differ from their fetch's newest stored result, and from any of this run time."""
+def _not_stored(rows: DataFrame, stored: DataFrame, run_time: datetime, scratch: ScratchFolder) -> DataFrame:
+    """The rows that differ from their fetch's newest stored result, and from any of this run time.
+
+    Digests find the repeated rows, so texts are shuffled only if those are too many to broadcast.
+    """
     result = row_digest(name for name in CLEAN_POSTINGS if name != "processed_at")
     results = conform(stored, CLEAN_POSTINGS).select(*_FETCH, "processed_at", result.alias("_result"))
     of_this_run = results.where(F.col("processed_at") == wall_clock(run_time))
     known = latest_per_key(results, _FETCH, ["processed_at"]).union(of_this_run)
-    return join_on(rows.withColumn("_result", result), known, [*_FETCH, "_result"], "left_anti").drop("_result")
+    key, digested = [*_FETCH, "_result"], rows.withColumn("_result", result)
+    repeated = scratch.keep(join_on(digested.select(*key), known, key, "left_semi"))
+    return join_on(digested, repeated, key, "left_anti").drop("_result")
 
 
 def clean_day(
@@ -129,7 +136,7 @@ def clean_day(
         rows, recipes, report = clean_days(lake, inputs, scratch, (day, day), run_time, processors, done)
         if not (trusted and recipes.isEmpty()):
             stored = clean.read_or_empty(CLEAN_POSTINGS, clean.partitions_of(rows)).where(F.col("load_date") == day)
-            clean.append(_not_stored(rows, stored, run_time), direct=True)
+            clean.append(_not_stored(rows, stored, run_time, scratch), direct=True)
             memory.replace(set() if trusted else None, recipes, {clean.path: clean.version().number})
         return _store_report(lake, report)
 

@@ -53,7 +53,8 @@ def ingest(
 
     def parse(pages: DataFrame) -> DataFrame:
         # The range of ids reaches the scan, which then skips the files of loads that are long done.
-        return scratch.keep(feeds.parse_responses(pages.where(F.col("load_id").between(first_id, last_id))))
+        in_range = pages.where(F.col("load_id").between(first_id, last_id))
+        return scratch.keep(feeds.parse_responses(in_range), compact=True)
 
     with scratch_folder(lake.spark) as scratch:
         pending, lost_loads = inputs.read_sound("feed_loads", choose)

@@ -54,7 +54,7 @@ def upsert(
         return
     columns = dict(updates.dtypes)
     with scratch_folder(table.spark) as scratch:
-        winners = newest = scratch.keep(newest)
+        winners = newest = scratch.keep(newest, compact=True)
         deciding = {name: columns[name] for name in (*key, *version, *table.partition_by)}
         stored = conform(table.read(), deciding).where(_within_range_of(newest, key[-1]))
         if version:

@@ -38,10 +38,10 @@ class ScratchFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, into this folder, and read them from there."""
+    def keep(self, rows: DataFrame, *, compact: bool = False) -> DataFrame:
+        """Compute the rows once, into this folder, and read them from there. ``compact`` pays off for long texts."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd" if compact else None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

@@ -5,15 +5,31 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators import phrases, tagging
+from hirelake.operators import feeds, phrases, tagging
 from hirelake.operators.filters import match_saved_filters
 from hirelake.operators.relational import join_on, latest_per_key
 from hirelake.operators.segments import skill_vectorizer
 from hirelake.operators.terms import Dictionary
+from hirelake.plans.clean import clean_day
 from hirelake.queries.catalog import QUERIES
-from hirelake.schemas import CLEAN_POSTINGS, SAVED_FILTERS
+from hirelake.schemas import CLEAN_POSTINGS, RAW_POSTINGS, SAVED_FILTERS
 from hirelake.sources.table import Table
-from tests.support import clean_row, dictionary_of, frame, plan_of, settings, values
+from tests.support import (
+    DAY,
+    assert_rows,
+    at,
+    clean_row,
+    dictionary_of,
+    frame,
+    land,
+    plan_of,
+    planned_writes,
+    raw_row,
+    settings,
+    shuffles,
+    term_rows,
+    values,
+)
 
 NO_BROADCAST_AND_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +89,27 @@ def test_both_passes_of_a_sliced_computation_share_one_scan(spark, small_tables,
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_pages_without_a_chosen_record_are_not_shuffled(spark):
+    responses = spark.range(-500, 500).selectExpr("id AS page_id", "array(struct(string(id) AS title)) AS records")
+    chosen = frame(spark, "page_id bigint, record_pos int", [(page, 0) for page in range(-500, 500, 100)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        picked = feeds.pick_records(responses, chosen)
+        assert sorted(int(row.title) for row in picked.collect()) == list(range(-500, 500, 100))
+    steps = shuffles(picked._jdf.queryExecution().executedPlan())
+    moved = [step.metrics().apply("shuffleRecordsWritten") for step in steps if "records" in step.schemaString()]
+    assert [count.value() for count in moved] == [10]
+
+
+def test_cleaned_texts_are_not_shuffled_to_meet_a_large_clean_layer(spark, lake, tmp_path, monkeypatch):
+    inputs = land(spark, tmp_path, feed_sources=[("a", True, "standard")], term_lists=term_rows(tech=["sql"]))
+    lake.raw.overwrite(frame(spark, RAW_POSTINGS, [raw_row("new")]))
+    lake.clean.overwrite(frame(spark, CLEAN_POSTINGS, [clean_row(str(number)) for number in range(5000)]))
+    with planned_writes(monkeypatch) as plans, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        clean_day(lake, inputs, DAY, at(600))
+    assert not any("clean_description" in step.schemaString() for plan in plans for step in shuffles(plan))
+    assert_rows(lake.clean.read().where("clean_description = 'sql'"), "posting_id", [("new",)])
+
+
 def test_term_lists_and_stop_words_may_be_of_any_size(spark):
     many = spark.range(100_001)
     terms = many.selectExpr("id AS term_id", "'tech' AS list_kind", "'tech' AS list_name", "'SQL' AS term")
