@@ -1,13 +1,12 @@
 """Key phrases of descriptions, by rapid automatic keyword extraction (Rose et al., 2010).
 
-Every window and aggregation here is per posting. They share one partitioning by ``posting_id``, so
-words are not shuffled while the stop words are few enough to broadcast, and no group is larger than
-one description.
+Phrases are scored within their posting's row, so that takes the memory of one description, however
+many postings a task has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.lists import flatten_list
@@ -20,9 +19,9 @@ _WORD_OR_SIGNS = f"({WORD_CHAR}++)|[^{WORD_CHAR}{WHITE_SPACE}]++"
 
 
 def _phrases(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each unbroken run of words that are no stop words, as ``phrase`` with its ``phrase_no``.
+    """Each posting's ``phrases``: the unbroken runs of words that are no stop words.
 
-    A null word behind each text keeps a posting without phrases, and every posting's first phrase is empty.
+    A null word behind each text keeps a posting without phrases.
     """
     tokens = F.regexp_extract_all(F.lower("clean_description"), F.lit(_WORD_OR_SIGNS), 1)
     numbered = F.posexplode_outer(F.array_append(tokens, F.lit(None))).alias("pos", "word")
@@ -33,10 +32,52 @@ def _phrases(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) ->
         .join(stop_words.selectExpr("lower(word) AS word").distinct(), "word", "left_anti")
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(pos, word))) AS words"))
-        .selectExpr(*key, rf"posexplode_outer(split(array_join({spaced}, ''), '\n')) AS (phrase_no, phrase)")
+        .selectExpr(*key, rf"array_remove(split(array_join({spaced}, ''), '\n'), '') AS phrases")
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _grouped(entries: Column, field: str) -> Column:
+    """A list of structs as one list for each value of their first field, in the time that sorting them takes."""
+
+    def cut(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda own, i: F.when(~own[field].eqNullSafe(F.get(ordered, i + 1)[field]), i))
+
+        def spans(last: Column) -> Column:
+            return F.transform(last, lambda end, i: F.sequence(F.coalesce(F.get(last, i - 1) + 1, F.lit(0)), end))
+
+        return F.transform(_once(F.array_compact(ends), spans), lambda span: F.transform(span, lambda i: ordered[i]))
+
+    return _once(F.sort_array(entries), cut)
+
+
+def _ranked(phrases: Column) -> Column:
+    """One posting's phrases by descending score."""
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    def uses_in(words: Column, phrase_no: Column) -> Column:
+        place = phrase_no.alias("phrase_no"), F.size(words).alias("length")
+        return F.transform(words, lambda word: F.struct(word.alias("word"), *place))
+
+    def scored(uses: Column) -> Column:
+        def with_score(mean: Column) -> Column:
+            return F.transform(uses, lambda use: F.struct(use["phrase_no"].alias("phrase_no"), mean.alias("score")))
+
+        return _once(total(uses["length"]) / F.size(uses), with_score)
+
+    uses = F.flatten(F.transform(F.transform(phrases, lambda phrase: F.split(phrase, " ")), uses_in))
+    word_scores = F.flatten(F.transform(_grouped(uses, "word"), scored))
+    scores = F.transform(_grouped(word_scores, "phrase_no"), lambda words: F.round(total(words["score"]), 9))
+    pairs = F.zip_with(scores, phrases, lambda score, phrase: F.struct(score.alias("score"), phrase.alias("phrase")))
+    return F.sort_array(pairs, asc=False)["phrase"]
+
+
 def key_phrases(
     postings: DataFrame, stop_words: DataFrame, carry: Sequence[str] = (), k: int = PHRASES_PER_POSTING
 ) -> DataFrame:
@@ -46,21 +87,8 @@ def key_phrases(
     words' scores. ``postings`` has one row per id; the short columns named in ``carry`` are kept.
     """
     key = ["posting_id", *carry]
-    words = (
-        _phrases(postings, stop_words, key)
-        .selectExpr(*key, "phrase_no", "split(phrase, ' ') AS words", "nullif(phrase, '') AS phrase")
-        .withColumn("length", F.size("words"))
-        # Only the first word carries the phrase, which can be as long as the whole text.
-        .selectExpr(*key, "phrase_no", "length", "inline_outer(arrays_zip(words, array(phrase))) AS (word, phrase)")
-    )
-    ranked = "sort_array(collect_list(struct(score, phrase)) FILTER (WHERE phrase IS NOT NULL), false)"
-    return (
-        words.withColumn("score", F.avg("length").over(Window.partitionBy("posting_id", "word")))
-        .groupBy(*key, "phrase_no")
-        .agg(F.expr("round(sum(score), 9) AS score"), F.expr("max(phrase) AS phrase"))
-        .groupBy(*key)
-        .agg(F.expr(f"slice({ranked}.phrase, 1, {k}) AS phrases"))
-    )
+    best = F.slice(_once(F.col("phrases"), _ranked), 1, k)
+    return _phrases(postings, stop_words, key).select(*key, best.alias("phrases"))
 
 
 def keywords(postings: DataFrame, stop_words: DataFrame) -> DataFrame:

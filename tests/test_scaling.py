@@ -110,6 +110,14 @@ def test_cleaned_texts_are_not_shuffled_to_meet_a_large_clean_layer(spark, lake,
     assert_rows(lake.clean.read().where("clean_description = 'sql'"), "posting_id", [("new",)])
 
 
+def test_phrases_are_scored_without_sorting_the_words_of_a_whole_task(spark):
+    rows = [clean_row(str(number), clean_description="dados e banco grande") for number in range(3)]
+    stop_words, known = frame(spark, "word string", [("e",)]), frame(spark, "term string", [("dados",)])
+    suggested = phrases.suggest_terms(frame(spark, CLEAN_POSTINGS, rows), stop_words, known)
+    assert not re.search(r"Sort \[.*\b(word|phrase_no)#", plan_of(suggested))
+    assert_rows(suggested, "*", [("geral", "banco grande", 3, 1)])
+
+
 def test_term_lists_and_stop_words_may_be_of_any_size(spark):
     many = spark.range(100_001)
     terms = many.selectExpr("id AS term_id", "'tech' AS list_kind", "'tech' AS list_name", "'SQL' AS term")
