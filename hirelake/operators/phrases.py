@@ -1,7 +1,7 @@
 """Key phrases of descriptions, by rapid automatic keyword extraction (Rose et al., 2010).
 
-Phrases are scored within their posting's row, so that takes the memory of one description, however
-many postings a task has.
+Phrases are formed and scored within their posting's row, so that takes the memory of one description,
+however many postings a task has. Only a very long list of stop words is joined to the single words.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,25 +11,36 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.lists import flatten_list
 from hirelake.functions.patterns import WHITE_SPACE, WORD_CHAR
+from hirelake.functions.text import or_empty
 from hirelake.operators.relational import join_on, top_per_group
 
 PHRASES_PER_POSTING = 5
 # Signs give an empty token, which takes up a position and so ends a phrase.
 _WORD_OR_SIGNS = f"({WORD_CHAR}++)|[^{WORD_CHAR}{WHITE_SPACE}]++"
+# Up to this many different stop words are looked up within the row. The phrases are the same either way.
+_STOP_WORDS_IN_LOOKUP = 10_000
 
 
 def _phrases(postings: DataFrame, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each posting's ``phrases``: the unbroken runs of words that are no stop words.
-
-    A null word behind each text keeps a posting without phrases.
-    """
-    tokens = F.regexp_extract_all(F.lower("clean_description"), F.lit(_WORD_OR_SIGNS), 1)
+    """Each posting's ``phrases``: the unbroken runs of words that are no stop words."""
+    tokens = F.regexp_extract_all(F.lower(or_empty("clean_description")), F.lit(_WORD_OR_SIGNS), 1)
+    stop_words = stop_words.selectExpr("lower(word) AS word").dropna().distinct()
+    postings = postings.hint("repartition", "posting_id")
+    listed = [row.word for row in stop_words.take(_STOP_WORDS_IN_LOOKUP + 1)]
+    if len(listed) > _STOP_WORDS_IN_LOOKUP:
+        return _phrases_by_join(postings, tokens, stop_words, key)
+    lines = F.array_join(F.transform(tokens, lambda word: F.when(word.isin("", *listed), "\n").otherwise(word)), " ")
+    return postings.select(*key, F.regexp_extract_all(lines, F.lit(r"[^ \n][^\n]*(?<! )"), 0).alias("phrases"))
+
+
+def _phrases_by_join(postings: DataFrame, tokens: Column, stop_words: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A null word behind each text keeps a posting without phrases."""
     numbered = F.posexplode_outer(F.array_append(tokens, F.lit(None))).alias("pos", "word")
-    words = postings.hint("repartition", "posting_id").select(*key, numbered)
+    words = postings.select(*key, numbered)
     spaced = r"transform(words, (own, i) -> IF(own.pos = get(words, i - 1).pos + 1, ' ', '\n') || own.word)"
     return (
         words.where("word IS DISTINCT FROM ''")
-        .join(stop_words.selectExpr("lower(word) AS word").distinct(), "word", "left_anti")
+        .join(stop_words, "word", "left_anti")
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(pos, word))) AS words"))
         .selectExpr(*key, rf"array_remove(split(array_join({spaced}, ''), '\n'), '') AS phrases")

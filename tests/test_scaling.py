@@ -118,6 +118,17 @@ def test_phrases_are_scored_without_sorting_the_words_of_a_whole_task(spark):
     assert_rows(suggested, "*", [("geral", "banco grande", 3, 1)])
 
 
+def test_phrases_are_formed_within_the_row_just_as_by_a_join(spark, monkeypatch):
+    cases = {"E x\u00a0y\ne e z, x; y y": "y y, x y, x, z", " e. ": "", "x": "x", None: ""}
+    postings = frame(spark, "posting_id string, clean_description string", [(text, text) for text in cases])
+    stop_words = frame(spark, "word string", [("e",), ("E",), (None,), ("",)])
+    keywords = phrases.keywords(postings, stop_words)
+    assert not re.search(r"\b(Generate|Sort|\w*Aggregate)\b", plan_of(keywords))
+    assert_rows(keywords, "*", cases.items())
+    monkeypatch.setattr(phrases, "_STOP_WORDS_IN_LOOKUP", 0)
+    assert_rows(phrases.keywords(postings, stop_words), "*", cases.items())
+
+
 def test_term_lists_and_stop_words_may_be_of_any_size(spark):
     many = spark.range(100_001)
     terms = many.selectExpr("id AS term_id", "'tech' AS list_kind", "'tech' AS list_name", "'SQL' AS term")
